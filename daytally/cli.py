@@ -1,0 +1,178 @@
+"""The command line: `python -m daytally COMMAND`, or `spark-submit daytally/__main__.py COMMAND` on a cluster."""
+
+from __future__ import annotations
+
+import json
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from daytally.jobs.backfill import Backfill
+from daytally.jobs.buckets import BucketJob
+from daytally.jobs.daily import OK, DailyJob, DayStatus
+from daytally.plans.profiles import ALL_ORDERS, PROFILES
+from daytally.queries import catalogue
+from daytally.session import build_session
+from daytally.sinks import transports
+from daytally.sinks.clients import Login
+from daytally.sinks.outbox import Outbox
+from daytally.sinks.recording import Recording
+from daytally.sources.dated_files import DatedFiles
+from daytally.sources.queue import Queue
+from daytally.sources.uploads import read_buckets
+from daytally.streaming.arrivals import RunOnArrival, new_files
+from daytally.streaming.messages import Inbox
+
+# Read from the environment, so that the password shows in no process list or shell history.
+PASSWORD_VARIABLE = "DAYTALLY_BROKER_PASSWORD"
+
+# Each transport, and the command line options that it takes besides the address and the login.
+_TRANSPORTS = {
+    "sqs": (transports.sqs, ("region", "endpoint_url")),
+    "amqp": (transports.amqp, ("port", "virtual_host", "summary_queue", "error_queue", "durable")),
+    "mqtt": (transports.mqtt, ("port", "summary_topic", "error_topic", "pause")),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a day or batch failed."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _publish and not options.broker:
+        parser.error("publish needs --broker")
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    return options.command(build_session(options.master), options)
+
+
+def _run(spark: SparkSession, options: Namespace) -> int:
+    """Reconcile the files of some days, write the results, and publish them if a broker is given."""
+    return _report(_daily_job(spark, options).run_days(options.date or [date.today()]))
+
+
+def _watch(spark: SparkSession, options: Namespace) -> int:
+    """Run each day as soon as its three files are there."""
+    trigger = RunOnArrival(_daily_job(spark, options), f"{options.output}/arrivals")
+    trigger.start(new_files(spark, options.source), options.every).awaitTermination()
+    return 0
+
+
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    """Send the stored days that are not marked as sent, for example after a broker outage."""
+    sent = Outbox(spark, f"{options.output}/outbox").publish(_transport(spark, options))
+    print(json.dumps({"messages_sent": sent.total()}))
+    return 0
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> int:
+    """Reconcile a range of days into tables, skipping those that an earlier attempt finished."""
+    backfill = Backfill(DatedFiles(spark, options.source), options.output, PROFILES[options.profile])
+    return _report(backfill.run(options.first, options.last))
+
+
+def _buckets(spark: SparkSession, options: Namespace) -> int:
+    """Reconcile all days of many shops, each of which has a bucket or folder of small files."""
+    job = BucketJob(spark, options.output, PROFILES[options.profile])
+    job.run(read_buckets(spark, options.bucket))
+    failures = job.failures.read().count()
+    print(json.dumps({"failures": failures}))
+    return int(failures > 0)
+
+
+def _consume(spark: SparkSession, options: Namespace) -> int:
+    """Drain an SQS queue into a table, deleting each message once it is stored."""
+    queue = Queue.sqs(options.queue_url, region=options.region, endpoint_url=options.endpoint_url, login=_login(options))
+    Inbox(spark, options.output, queue).start(queue.deliveries(spark, options.pollers), options.every).awaitTermination()
+    return 0
+
+
+def _query(spark: SparkSession, options: Namespace) -> int:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = catalogue()[options.name](spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
+def _daily_job(spark: SparkSession, options: Namespace) -> DailyJob:
+    return DailyJob(
+        DatedFiles(spark, options.source),
+        options.output,
+        profile=PROFILES[options.profile],
+        transport=_transport(spark, options) if options.broker else None,
+        write_json=not options.no_json,
+    )
+
+
+def _transport(spark: SparkSession, options: Namespace) -> transports.Transport:
+    build, names = _TRANSPORTS[options.transport]
+    given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+    transport = build(options.broker, login=_login(options), max_connections=options.max_connections, **given)
+    return transport.through(Recording(spark, options.record_to).connect) if options.record_to else transport
+
+
+def _login(options: Namespace) -> Login | None:
+    return Login(options.username, os.environ.get(PASSWORD_VARIABLE, "")) if options.username else None
+
+
+def _report(statuses: Sequence[DayStatus]) -> int:
+    fields = ("batch_date", "outcome", "status_code", "reason", "sent_over", "summaries_sent", "errors_sent")
+    for status in statuses:
+        print(json.dumps({name: getattr(status, name) for name in fields}, default=str))
+    return int(any(status.outcome != OK for status in statuses))
+
+
+def _parser() -> ArgumentParser:
+    output, source, profile, json_files, schedule, login, broker = (ArgumentParser(add_help=False) for _ in range(7))
+    output.add_argument("--output", required=True, help="folder for the results and the job's state")
+    source.add_argument("--source", required=True, help="folder or bucket with <entity>_<ddMMyyyy>.csv files")
+    profile.add_argument("--profile", choices=PROFILES, default=ALL_ORDERS.name, help="which orders count")
+    json_files.add_argument("--no-json", action="store_true", help="do not write the two JSON outputs")
+    schedule.add_argument("--every", help="keep running at an interval such as '1 minute'; default: one pass")
+    login.add_argument("--username", help=f"user or access key; the secret is read from {PASSWORD_VARIABLE}")
+    login.add_argument("--region", help="SQS region")
+    login.add_argument("--endpoint-url", help="SQS endpoint, if not the region's own")
+    broker.add_argument("--transport", choices=_TRANSPORTS, default="sqs")
+    broker.add_argument("--broker", help="SQS queue URL, or AMQP or MQTT host")
+    broker.add_argument("--port", type=int, help="AMQP or MQTT port")
+    broker.add_argument("--virtual-host", help="AMQP virtual host")
+    broker.add_argument("--summary-queue", help="AMQP queue for summaries")
+    broker.add_argument("--error-queue", help="AMQP queue for errors")
+    broker.add_argument("--durable", action="store_true", help="declare the AMQP queues as durable")
+    broker.add_argument("--summary-topic", help="MQTT topic for summaries")
+    broker.add_argument("--error-topic", help="MQTT topic for errors")
+    broker.add_argument("--pause", type=float, help=f"seconds after each MQTT message; default {transports.MQTT_PAUSE}")
+    broker.add_argument("--max-connections", type=int, help="how many tasks may send at once")
+    broker.add_argument("--record-to", metavar="FOLDER", help="dry run: record the sends there and contact no broker")
+
+    parser = ArgumentParser(prog="daytally", description="Reconcile daily customers, orders and items.")
+    parser.add_argument("--master", help="Spark master; default: that of spark-submit, or local")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command, *parents: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    run = add("run", _run, source, output, profile, json_files, broker, login)
+    run.add_argument("--date", type=date.fromisoformat, nargs="+", help="days as YYYY-MM-DD; default: today")
+    add("watch", _watch, source, output, profile, json_files, schedule, broker, login)
+    add("publish", _publish, output, broker, login)
+    backfill = add("backfill", _backfill, source, output, profile)
+    backfill.add_argument("--first", type=date.fromisoformat, default=date.min, help="default: the earliest day")
+    backfill.add_argument("--last", type=date.fromisoformat, default=date.max, help="default: the latest day")
+    buckets = add("buckets", _buckets, output, profile)
+    buckets.add_argument("bucket", nargs="+", help="addresses or patterns such as '/data/shop-*'")
+    consume = add("consume", _consume, output, schedule, login)
+    consume.add_argument("--queue-url", required=True)
+    consume.add_argument("--pollers", type=int, default=8, help="how many tasks poll at once")
+    query = add("query", _query)
+    query.add_argument("name", choices=catalogue(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, help="folder with <table>.parquet")
+    query.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
+    return parser

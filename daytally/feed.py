@@ -32,6 +32,7 @@ class Feed:
 
     Each frame has the `batch` columns, a `row_id` that sorts in file order within a batch, and its
     entity's `FIELDS`. References are never null, so that after a join null can only mean "no partner".
+    They lead the join keys because Spark sorts fastest when the first key column tells rows apart.
     """
 
     customers: DataFrame
@@ -42,19 +43,23 @@ class Feed:
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame], batch: Sequence[str] = ("batch_date",)) -> Feed:
         """Build a feed from one frame per entity, reading null references as empty ones."""
+        # Joins infer this test for some of their inputs. Stating it for all lets equal shuffles be reused.
+        in_a_batch = " AND ".join(f"{name} IS NOT NULL" for name in batch)
         filled = {
-            entity: frames[entity].withColumns({name: or_empty(name) for name in REFERENCES if name in fields})
+            entity: frames[entity]
+            .where(in_a_batch)
+            .withColumns({name: or_empty(name) for name in REFERENCES if name in fields})
             for entity, fields in FIELDS.items()
         }
         return cls(**filled, batch=tuple(batch))
 
     @property
     def customer_key(self) -> list[str]:
-        return [*self.batch, "customer_reference"]
+        return ["customer_reference", *self.batch]
 
     @property
     def order_key(self) -> list[str]:
-        return [*self.batch, "order_reference"]
+        return ["order_reference", *self.batch]
 
     def batches(self) -> DataFrame:
         """One row per batch that has a row in any of the three frames."""

@@ -23,6 +23,11 @@ def strict_amount(text: Column) -> Column:
     return _amount(text, rf"\A\s*+({NUMBER_PATTERN})\s*+\z")
 
 
+def optional_amount(text: Column) -> Column:
+    """Like `strict_amount`, but an empty field is a price of 0."""
+    return F.when(text != "", strict_amount(text)).otherwise(F.lit(0).cast(PRICE_TYPE))
+
+
 def required_amount(text: Column) -> Column:
     """Like `strict_amount`, but the job fails on a price that is not valid, and the error quotes it."""
     shown = F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("null"))
@@ -59,6 +64,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)
 
 
+def whole_total(number: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers, 0 if there are none."""
+    return F.coalesce(F.sum(number), F.lit(0))
+
+
 def _amount(text: Column, pattern: str) -> Column:
     """Nearly all prices look like 12.50 and need one cast; only the rest pay for the general pattern."""
     number = F.regexp_extract(text, pattern, 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -22,16 +22,18 @@ def envelope(envelope_id: Column, record: Column) -> Column:
     return encode(F.struct(envelope_id.alias("Id"), record.alias("MessageBody")))
 
 
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of a JSON object as a struct of variants; null unless the text is exactly one object.
+def with_object_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add the column `name`: a struct of a JSON object's `fields` as variants, or null if the text is no object.
 
     `from_json` stops after the first value and keeps what it has read of a text that breaks off. So the
-    text is parsed as the first of two array elements, and counts only if the second one is reached.
+    text is parsed as the first of two array elements, and counts only if the second one is reached. The
+    result comes out of a generator, which keeps later filters from parsing the text again.
     """
-    fields = ", ".join(f"`{name}`: variant" for name in names)
+    variants = ", ".join(f"`{field}`: variant" for field in fields)
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(marked, f"array<struct<{fields}, {_END_MARK}: boolean>>", _STANDARD_JSON)
-    return F.when(F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+    parsed = F.from_json(marked, f"array<struct<{variants}, {_END_MARK}: boolean>>", _STANDARD_JSON)
+    if_complete = F.when(F.get(name, 1)[_END_MARK], F.slice(name, 1, 1))
+    return rows.withColumn(name, parsed).withColumn(name, F.explode_outer(if_complete))
 
 
 def first_given(*values: Column) -> Column:

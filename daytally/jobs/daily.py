@@ -79,7 +79,7 @@ class DailyJob:
         self.profile = profile
         self.transport = transport
         self.outbox = Outbox(source.spark, f"{output}/outbox")
-        self.json = JsonResults(source.spark, output, profile.layout) if write_json else None
+        self.json = JsonResults(source.spark, output, profile.layout, rebalance=False) if write_json else None
 
     def run(self, day: date | None = None) -> DayStatus:
         """Run one day, by default today."""

@@ -40,12 +40,12 @@ class ErrorNotices:
     def trace(received: DataFrame) -> DataFrame:
         """Read recorded bare messages back into the `source` entity and `row_id` that each one is about."""
         id_parts = F.split("message_id", "/")
-        return received.withColumn("error", ALL_ORDERS_LAYOUT.decode(F.col("payload"))).select(
+        return ALL_ORDERS_LAYOUT.decode(received, "payload").select(
             id_parts[2].alias("source"),
             id_parts[3].cast("bigint").alias("row_id"),
             "batch_date",
-            "error.customer_reference",
-            "error.order_reference",
-            "error.message",
+            "customer_reference",
+            "order_reference",
+            "message",
             "times_sent",
         )

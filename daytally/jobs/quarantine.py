@@ -83,8 +83,8 @@ class QuarantinedSummary:
         days = distinct_days(feed.batches())
         books = Books(feed)
         with cached(books.item_totals):
-            summary = summaries.all_orders(books).withColumnRenamed("flagged_prices", "invalid_prices")
-            affected = books.priced_orders.where(F.col("flagged_prices") > 0)
+            summary = summaries.all_orders(books)
+            affected = books.priced_orders.where(F.col("invalid_prices") > 0)
             met = books.with_listing(affected).where("listed").select(*feed.order_key).distinct()
             invalid = feed.items.where(strict_amount(F.col("total_price")).isNull())
             side_by_side(

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import TOTAL_TYPE, total
+from daytally.functions.amounts import TOTAL_TYPE, total, whole_total
 from daytally.operators.reshape import stack
-from daytally.plans.period import LATEST_ROW, LINE_FIELDS, distinct_lines, line_totals
+from daytally.plans.period import LATEST_ROW, LINE_FIELDS, line_texts, line_totals
 from daytally.storage.table import Table
 
 
@@ -109,8 +109,8 @@ class OrderBook:
         The number only advances with the book, so lines that a stopped merge left behind are added too.
         """
         merge_no = self._book.notes().get("merges", 0) + 1
-        unseen = distinct_lines(items).join(self._lines.read(), LINE_FIELDS, "left_anti")
-        self._lines.append(unseen.withColumn("merge_no", F.lit(merge_no)))
+        lines = stack([self._lines.read(), line_texts(items)]).groupBy(*LINE_FIELDS).agg(F.min("merge_no").alias("seen"))
+        self._lines.append(lines.where(F.isnull("seen")).withColumn("merge_no", F.lit(merge_no)))
 
         head = [*LATEST_ROW, "customer_reference", "order_status"]
         added = line_totals(self._lines.read().where(F.col("merge_no") == merge_no))
@@ -120,7 +120,7 @@ class OrderBook:
             .groupBy("order_reference")
             .agg(
                 F.max(F.struct(*head)).alias("head"),
-                F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count"),
+                whole_total("line_count").alias("line_count"),
                 total("total_price").alias("total_price"),
             )
         )

@@ -21,11 +21,11 @@ def repeat_order_forecast(orders: DataFrame, horizon: int = 7) -> DataFrame:
     model is a logistic regression that learns from the same question asked one horizon earlier, so no
     row after the cutoff reaches it.
     """
-    named = orders.where(F.col("customer_reference") != "").withColumn("day", F.unix_date("batch_date"))
-    visits = pin(count_per_key(named, ["customer_reference", "day"], "orders"))
-    first_day, last_day = (day or 0 for day in visits.agg(F.min("day"), F.max("day")).first())
+    counts = pin(count_per_key(orders.withColumn("day", F.unix_date("batch_date")), ["customer_reference", "day"], "orders"))
+    first_day, last_day = (day or 0 for day in counts.agg(F.min("day"), F.max("day")).first())
     cutoff = last_day - horizon
 
+    visits = counts.where(F.col("customer_reference") != "")
     lessons = _as_of(visits.where(F.col("day") <= cutoff), first_day, cutoff - horizon, horizon)
     return _as_of(visits, first_day, cutoff, horizon).select(
         "customer_reference", "past_orders", "ordered_again", _learn(lessons).alias("probability")

@@ -24,6 +24,16 @@ def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def unmatched_keys(reduced: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key is not in `known`. Both must have one row per key.
+
+    This is an outer join and a filter. Spark moves an anti join below the aggregate when it expects to
+    broadcast `known`; if that then turns out too large, all raw rows of a hot key meet in one task.
+    """
+    marked = known.select(*keys, F.lit(True).alias("_known"))
+    return reduced.join(marked, list(keys), "left").where(F.isnull("_known")).select(*reduced.columns)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, name: str) -> DataFrame:
     """The first `size` rows of each key, with their place from 1 in the column `name`.
 

@@ -13,10 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from daytally.operators.keyed import count_per_key
+from daytally.operators.reshape import stack
 
 MIN_HOT_ROWS_SETTING = "spark.daytally.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
-MAX_BROADCAST_ROWS = 200_000
 
 _DRAWS_PER_HOT_KEY = 200
 _SLICES_PER_PARTITION = 8
@@ -26,7 +29,7 @@ _SLICES_PER_PARTITION = 8
 class HotKeys:
     """Key values that are too frequent for one task, each with the number of slices to cut it into."""
 
-    columns: tuple[str, ...]
+    key_type: StructType
     slices: Mapping[tuple, int]
 
     def __bool__(self) -> bool:
@@ -34,15 +37,16 @@ class HotKeys:
 
     def holds_row(self) -> Column:
         """Whether a row's key is hot."""
-        return F.struct(*self.columns).isin([self._literal(key) for key in self.slices])
+        return F.struct(*self.key_type.names).isin([self._literal(key) for key in self.slices])
 
     def slice_count(self) -> Column:
         """The number of slices of a row's key: 1 unless it is hot."""
         entries = [part for key, count in self.slices.items() for part in (self._literal(key), F.lit(count))]
-        return F.when(self.holds_row(), F.create_map(*entries)[F.struct(*self.columns)]).otherwise(1)
+        return F.when(self.holds_row(), F.create_map(*entries)[F.struct(*self.key_type.names)]).otherwise(1)
 
     def _literal(self, key: tuple) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in zip(self.columns, key, strict=True)))
+        parts = zip(self.key_type, key, strict=True)
+        return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in parts))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -66,7 +70,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         for key, count in draws.items()
         if count > per_partition / 2
     }
-    return HotKeys(tuple(keys), slices)
+    return HotKeys(drawn.schema["key"].dataType, slices)
 
 
 def skew_join(
@@ -78,6 +82,7 @@ def skew_join(
     left_id: str = "row_id",
     right_id: str | None = None,
     left_hot: HotKeys | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Give the rows of `left.join(right, keys, how)` without sending all rows of a hot key to one task.
 
@@ -87,9 +92,10 @@ def skew_join(
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
-        left_id: a column that tells the left rows of one key apart.
+        left_id: a column that is unique among the left rows of one key.
         right_id: the same for `right`. Give it if `right` can have hot keys too; it must never be null.
         left_hot: the hot keys of `left`, if they are cheaper to find on the table that it came from.
+        condition: a further test that a pair of rows must pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot spread a {how!r} join.")
@@ -108,17 +114,22 @@ def skew_join(
 
     partner = {name: f"_partner_{name}" for name in (*keys, *salts)}
     tests = [F.col(name) == F.col(other) for name, other in partner.items()]
-    joined = left.join(right.withColumnsRenamed(partner), tests, how)
+    joined = left.join(right.withColumnsRenamed(partner), tests if condition is None else [*tests, condition], how)
     if right_hot and how == "left":
-        # A key that is hot on the right has partners, even if one of its slices was dealt none.
-        joined = joined.where(F.col(right_id).isNotNull() | ~right_hot.holds_row())
+        # A left row that was copied to several slices is without a partner only if it found none in any.
+        # Its key does occur on the right, so only a condition can bring that about.
+        alone_in_slice = F.isnull(right_id) & right_hot.holds_row()
+        misses = count_per_key(joined.where(alone_in_slice), left.columns, "_misses")
+        joined = joined.where(~alone_in_slice)
+        if condition is not None:
+            joined = stack([joined, misses.where(F.col("_misses") == right_hot.slice_count()).drop("_misses")])
     return joined.drop(*salts, *partner.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if there are at most `max_rows`; more are left to a shuffle join."""
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Fetch `rows` and mark them for broadcast if they are within both limits; else leave them to a shuffle."""
     head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

@@ -8,54 +8,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.feed import Feed
-from daytally.functions.amounts import lenient_amount, starts_negative, strict_amount, total
+from daytally.functions.amounts import starts_negative, strict_amount, total
 from daytally.operators.keyed import count_per_key, first_per_key
-from daytally.operators.reshape import is_blank
 from daytally.operators.skew import HotKeys, hot_keys, skew_join
 
+# Turns the text of a price into an amount, or into null if the price is invalid.
+PriceParser = Callable[[Column], Column]
 
-class PriceRule(NamedTuple):
-    """How the text of a price becomes an amount (null adds 0), and which (text, amount) pairs are flagged."""
 
-    amount: Callable[[Column], Column]
-    flagged: Callable[[Column, Column], Column]
-
-
-FLAG_INVALID = PriceRule(strict_amount, lambda text, amount: amount.isNull())
-FLAG_MALFORMED = PriceRule(strict_amount, lambda text, amount: amount.isNull() & ~is_blank(text))
-FLAG_NEGATIVE = PriceRule(lenient_amount, lambda text, amount: starts_negative(text))
-
-
-def sum_items(items: DataFrame, keys: Sequence[str], prices: PriceRule = FLAG_INVALID) -> DataFrame:
-    """Per key: `item_rows`, `total_price`, `flagged_prices` and the row_id of the `first_item`."""
+def sum_items(items: DataFrame, keys: Sequence[str], parse: PriceParser = strict_amount) -> DataFrame:
+    """Per key: `item_rows`, their `total_price`, and how many are `invalid_prices` and `negative_prices`."""
     text = F.col("total_price")
     return (
-        items.withColumn("amount", prices.amount(text))
+        items.withColumn("amount", parse(text))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("item_rows"),
             total("amount").alias("total_price"),
-            F.count_if(prices.flagged(text, F.col("amount"))).alias("flagged_prices"),
-            F.min("row_id").alias("first_item"),
+            F.count_if(F.isnull("amount")).alias("invalid_prices"),
+            F.count_if(starts_negative(text)).alias("negative_prices"),
         )
     )
 
 
 def first_buyers(orders: DataFrame, order_key: Sequence[str]) -> DataFrame:
-    """Per order: the `customer_reference` on its first row."""
-    return first_per_key(orders.select(*order_key, "customer_reference", "row_id"), order_key).drop("row_id")
+    """Per order: the `customer_reference` on its first row, and `has_order` to mark a match after a join."""
+    first_rows = first_per_key(orders.select(*order_key, "customer_reference", "row_id"), order_key)
+    return first_rows.select(*order_key, "customer_reference", F.lit(True).alias("has_order"))
 
 
 class Books:
-    """The reduced frames of one feed, and the joins between them that several plans share."""
+    """The reduced frames of one feed, and the joins between them that several plans share.
 
-    def __init__(self, feed: Feed, prices: PriceRule = FLAG_INVALID, order_fields: Sequence[str] = ()) -> None:
+    Attributes:
+        listings: one row per listed customer, with the number of `customer_rows`.
+        orders: every order row with its references, the `order_fields`, and a `row_hash` to salt by.
+        item_totals: `sum_items` per order.
+    """
+
+    def __init__(self, feed: Feed, parse: PriceParser = strict_amount, order_fields: Sequence[str] = ()) -> None:
+        self._feed = feed
         self.batch = feed.batch
         self.customer_key = feed.customer_key
         self.order_key = feed.order_key
@@ -63,23 +60,23 @@ class Books:
         self.orders = feed.orders.select(
             *feed.order_key, "customer_reference", *order_fields, F.xxhash64("row_id").alias("row_hash")
         )
-        self.first_buyers = first_buyers(feed.orders, feed.order_key)
-        self.item_totals = sum_items(feed.items, feed.order_key, prices)
-
-    @property
-    def frames(self) -> tuple[DataFrame, ...]:
-        """Cache these to build any number of results from one scan of each input."""
-        return self.listings, self.orders, self.first_buyers, self.item_totals
+        self.item_totals = sum_items(feed.items, feed.order_key, parse)
 
     @cached_property
     def priced_orders(self) -> DataFrame:
         """Every order row with the totals of its items, which are null if it has none."""
         return skew_join(self.orders, self.item_totals, self.order_key, "left", left_id="row_hash")
 
+    @cached_property
+    def placed_items(self) -> DataFrame:
+        """The item totals with `has_order`, which is null if there is no such order."""
+        known = self.orders.select(*self.order_key).distinct().withColumn("has_order", F.lit(True))
+        return self.item_totals.join(known, self.order_key, "left")
+
     @cached_property
     def credited_items(self) -> DataFrame:
-        """The item totals of every order with its first buyer, who is null if there is no such order."""
-        return self.item_totals.join(self.first_buyers, self.order_key, "left")
+        """`placed_items` with the `customer_reference` on the order's first row."""
+        return self.item_totals.join(first_buyers(self._feed.orders, self.order_key), self.order_key, "left")
 
     @cached_property
     def hot_buyers(self) -> HotKeys:
@@ -87,5 +84,6 @@ class Books:
 
     def with_listing(self, orders: DataFrame) -> DataFrame:
         """Tell for some or all of the order rows whether their customer is `listed`."""
-        joined = skew_join(orders, self.listings, self.customer_key, "left", left_id="row_hash", left_hot=self.hot_buyers)
-        return joined.withColumn("listed", F.col("customer_rows").isNotNull())
+        listed = self.listings.select(*self.customer_key, F.lit(True).alias("listed"))
+        joined = skew_join(orders, listed, self.customer_key, "left", left_id="row_hash", left_hot=self.hot_buyers)
+        return joined.withColumn("listed", F.isnotnull("listed"))

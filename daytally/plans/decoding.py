@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.json_text import as_integer, as_number, as_string, first_given, object_fields
+from daytally.functions.json_text import as_integer, as_number, as_string, first_given, with_object_fields
 from daytally.plans.messages import ERROR, SUMMARY
 
 INVALID = "invalid"
@@ -35,11 +35,10 @@ def with_record_fields(messages: DataFrame) -> DataFrame:
         "message": F.coalesce(*(as_string(record[name]) for name in _TEXT_FIELDS)),
     }
     has_customer, has_count, has_total = map(F.isnotnull, ("customer_reference", "order_count", "total_price"))
-    # Each parse goes through a one-row generator, past which later filters cannot push copies of it.
+    opened = with_object_fields(messages, "_outer", F.col("body"), ["Id", "MessageBody"])
+    opened = opened.withColumn("_inner", as_string(F.col("_outer.MessageBody")))
     return (
-        messages.withColumn("_outer", F.explode(F.array(object_fields(F.col("body"), ["Id", "MessageBody"]))))
-        .withColumn("_inner", as_string(F.col("_outer.MessageBody")))
-        .withColumn("_record", F.explode(F.array(object_fields(F.coalesce(inner, "body"), names))))
+        with_object_fields(opened, "_record", F.coalesce(inner, "body"), names)
         .withColumns(fields)
         .withColumn("is_summary", has_customer & has_count & has_total)
         .drop("_outer", "_inner", "_record")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.feed import Feed
+from daytally.functions.amounts import starts_negative
 from daytally.operators.keyed import first_per_key
 from daytally.operators.reshape import prefer_right, suffix_clashes
 from daytally.operators.sequence import collect_pages
@@ -43,8 +44,13 @@ def customers_without_orders(feed: Feed) -> DataFrame:
     return _filter_by(feed.customers, feed.orders, feed.customer_key, "left_anti")
 
 
+def items_with_negative_price(feed: Feed) -> DataFrame:
+    """Item rows whose price starts with a number below zero."""
+    return feed.items.where(starts_negative(F.col("total_price")))
+
+
 def items_with_buyer(feed: Feed) -> DataFrame:
-    """Every item row with the `customer_reference` of its first order row, or null if it has no order."""
+    """Every item row with the columns of `first_buyers`, which are null if it has no order."""
     return skew_join(feed.items, first_buyers(feed.orders, feed.order_key), feed.order_key, "left")
 
 
@@ -100,12 +106,12 @@ def item_pages(feed: Feed, page_size: int = 1_000) -> DataFrame:
     item = F.struct("row_id", "id", "item_name", "quantity", "total_price")
     pages = collect_pages(feed.items, feed.order_key, ["row_id"], item, page_size)
     return pages.select(
-        *feed.order_key, "page_no", F.size("page").alias("item_count"), F.col("page").alias("item_list")
+        *feed.batch, "order_reference", "page_no", F.size("page").alias("item_count"), F.col("page").alias("item_list")
     )
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return skew_join(rows, other.select(*keys).distinct(), keys, how)
+    return skew_join(rows, other.select(*keys).distinct(), keys, how).select(*rows.columns)
 
 
 def _with_named_row_ids(feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -51,16 +51,22 @@ class Layout:
         summary, error = (encode(F.struct(*self.fields(message_type))) for message_type in MESSAGE_TYPES)
         return F.when(F.col("type") == SUMMARY, summary).otherwise(error)
 
-    def decode(self, record: Column) -> Column:
-        """Undo `encode` for a layout that has a `type` field: a struct of the `MESSAGE_COLUMNS`."""
-        summary, error = (self._decode_as(record, message_type) for message_type in MESSAGE_TYPES)
-        return F.when(F.get_json_object(record, "$.type") == SUMMARY, summary).otherwise(error)
-
-    def _decode_as(self, record: Column, message_type: str) -> Column:
-        names = {column: name for name, column in self.of_type(message_type).items()}
-        on_wire = ", ".join(f"{names.get(column, f'no_{column}')} {kind}" for column, kind in MESSAGE_COLUMNS.items())
-        renamed = ", ".join(f"{column}: {kind}" for column, kind in MESSAGE_COLUMNS.items())
-        return F.from_json(record, on_wire).cast(f"struct<{renamed}>")
+    def decode(self, rows: DataFrame, record: str) -> DataFrame:
+        """Undo `encode` for a layout that has a `type` field: add the `MESSAGE_COLUMNS` read from JSON text."""
+        # Where the two types share a field name, the error's type is text, which can also hold a number.
+        kinds = {name: MESSAGE_COLUMNS[column] for name, column in {**self.summary, **self.error}.items()}
+        parsed = rows.withColumn("_json", F.from_json(record, ", ".join(map(" ".join, kinds.items()))))
+
+        def value(column: str, fields: Mapping[str, str]) -> Column:
+            found = (F.col("_json")[name] for name in fields if fields[name] == column)
+            return next(found, F.lit(None)).cast(MESSAGE_COLUMNS[column])
+
+        is_summary = F.col("_json.type") == SUMMARY
+        columns = (
+            F.when(is_summary, value(name, self.summary)).otherwise(value(name, self.error)).alias(name)
+            for name in MESSAGE_COLUMNS
+        )
+        return parsed.select(*rows.columns, *columns)
 
 
 def _fields(*names: str, **holding: str) -> dict[str, str]:

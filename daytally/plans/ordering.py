@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.json_text import encode
+from daytally.operators.keyed import unmatched_keys
 from daytally.operators.reshape import stack
 from daytally.operators.sequence import number_large_groups, pages_of
 from daytally.plans import summaries
-from daytally.plans.books import Books
+from daytally.plans.books import Books, first_buyers
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ERROR, tagged
 from daytally.plans.profiles import ITEM_DRIVEN, MATCHED
 from daytally.plans.validation import REFERENTIAL_RULES, Rule, traced_errors
@@ -43,10 +44,12 @@ def error_sequence(feed: Feed, rules: Sequence[Rule] = REFERENTIAL_RULES) -> Dat
 
 def summary_sequence(feed: Feed) -> DataFrame:
     """Number the summaries of the other two profiles: matched by reference, item-driven by first item."""
-    books = Books(feed)
-    by_reference = summaries.matched(books).select(*feed.customer_key, F.lit(MATCHED.name).alias("profile"))
+    by_reference = summaries.matched(Books(feed)).select(*feed.customer_key, F.lit(MATCHED.name).alias("profile"))
     by_first_item = (
-        books.credited_items.groupBy(*feed.batch, summaries.credited_customer())
+        feed.items.groupBy(*feed.order_key)
+        .agg(F.min("row_id").alias("first_item"))
+        .join(first_buyers(feed.orders, feed.order_key), feed.order_key, "left")
+        .groupBy(summaries.credited_customer(), *feed.batch)
         .agg(F.min("first_item").alias("first_item"))
         .withColumn("profile", F.lit(ITEM_DRIVEN.name))
     )
@@ -68,7 +71,7 @@ def error_pages(feed: Feed, page_size: int = 100, rules: Sequence[Rule] = REFERE
         F.element_at("page", -1)["order_reference"].alias("last_order_reference"),
         encode(F.col("page")).alias("json_text"),
     )
-    clean = feed.batches().join(errors.where(F.col("seq") == 1), list(feed.batch), "left_anti")
+    clean = unmatched_keys(feed.batches(), errors.where(F.col("seq") == 1), feed.batch)
     return stack([filled, clean.withColumns({"page_no": F.lit(1), "record_count": F.lit(0), "json_text": F.lit("[]")})])
 
 

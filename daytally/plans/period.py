@@ -20,10 +20,9 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return last_per_key(named, ["order_reference"], LATEST_ROW)
 
 
-def distinct_lines(items: DataFrame) -> DataFrame:
-    """The lines of all orders that have a reference. Rows with the same text in all fields are one line."""
-    named = items.where(F.col("order_reference") != "")
-    return named.select(*(or_empty(name).alias(name) for name in LINE_FIELDS)).distinct()
+def line_texts(items: DataFrame) -> DataFrame:
+    """The fields of the item rows that name an order, with null as ''. Equal rows are one and the same line."""
+    return items.where(F.col("order_reference") != "").select(*(or_empty(name).alias(name) for name in LINE_FIELDS))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def period_summary(feed: Feed) -> DataFrame:
     """Order count and spend over all days, for each customer who owns an order and was ever listed."""
     owners = current_orders(feed.orders.select("order_reference", "customer_reference", *LATEST_ROW))
     buyers = (
-        owners.join(line_totals(distinct_lines(feed.items)), "order_reference", "left")
+        owners.join(line_totals(line_texts(feed.items).distinct()), "order_reference", "left")
         .groupBy("customer_reference")
         .agg(F.count("*").alias("order_count"), total("total_price").alias("total_price"))
     )

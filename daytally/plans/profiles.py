@@ -1,9 +1,9 @@
-"""Profiles: which summary, price rule, validation rules and message layout belong together."""
+"""Profiles: which summary, price parser, validation rules and message layout belong together."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
 from typing import NamedTuple
@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.feed import Feed
+from daytally.functions.amounts import lenient_amount, optional_amount, strict_amount
 from daytally.operators.skew import broadcast_if_small
 from daytally.plans import summaries
-from daytally.plans.books import FLAG_INVALID, FLAG_MALFORMED, FLAG_NEGATIVE, Books, PriceRule
+from daytally.plans.books import Books, PriceParser
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ITEM_DRIVEN_LAYOUT, MATCHED_LAYOUT, Layout, as_messages
 from daytally.plans.validation import ITEM_DRIVEN_RULES, REFERENTIAL_RULES, Rule, errors
 from daytally.session import cached
 
 
 class Stop(Enum):
-    """When a flagged price stops its whole batch."""
+    """When an invalid price stops its whole batch."""
 
     IF_SUMMED = auto()
     ALWAYS = auto()
@@ -30,22 +31,41 @@ class Stop(Enum):
 
 @dataclass(frozen=True)
 class Profile:
-    """One way to reconcile a batch."""
+    """One way to reconcile a batch. `shared` names the frames that both the summary and the rules read."""
 
     name: str
     summarise: Callable[[Books], DataFrame]
-    prices: PriceRule
+    parse: PriceParser
     stop: Stop
-    rules: tuple[Rule, ...]
+    rules: Sequence[Rule]
     layout: Layout
+    shared: Callable[[Books], Sequence[DataFrame]] = lambda books: [books.listings, books.orders, books.item_totals]
 
 
 ALL_ORDERS = Profile(
-    "all_orders", summaries.all_orders, FLAG_INVALID, Stop.IF_SUMMED, REFERENTIAL_RULES, ALL_ORDERS_LAYOUT
+    name="all_orders",
+    summarise=summaries.all_orders,
+    parse=strict_amount,
+    stop=Stop.IF_SUMMED,
+    rules=REFERENTIAL_RULES,
+    layout=ALL_ORDERS_LAYOUT,
+)
+MATCHED = Profile(
+    name="matched",
+    summarise=summaries.matched,
+    parse=optional_amount,
+    stop=Stop.ALWAYS,
+    rules=REFERENTIAL_RULES,
+    layout=MATCHED_LAYOUT,
 )
-MATCHED = Profile("matched", summaries.matched, FLAG_MALFORMED, Stop.ALWAYS, REFERENTIAL_RULES, MATCHED_LAYOUT)
 ITEM_DRIVEN = Profile(
-    "item_driven", summaries.item_driven, FLAG_NEGATIVE, Stop.NEVER, ITEM_DRIVEN_RULES, ITEM_DRIVEN_LAYOUT
+    name="item_driven",
+    summarise=summaries.item_driven,
+    parse=lenient_amount,
+    stop=Stop.NEVER,
+    rules=ITEM_DRIVEN_RULES,
+    layout=ITEM_DRIVEN_LAYOUT,
+    shared=lambda books: [books.credited_items],
 )
 PROFILES = {profile.name: profile for profile in (ALL_ORDERS, MATCHED, ITEM_DRIVEN)}
 
@@ -63,14 +83,16 @@ def reconcile(feed: Feed, profile: Profile = ALL_ORDERS) -> Iterator[Reconciled]
 
     The books are cached until the block ends, so write the results inside it.
     """
-    books = Books(feed, profile.prices)
-    with cached(*books.frames):
+    books = Books(feed, profile.parse)
+    with ExitStack() as caches:
+        caches.enter_context(cached(*profile.shared(books)))
         summary = profile.summarise(books)
-        with cached(summary):
-            messages = as_messages(summary, errors(books, profile.rules), feed.batch)
-            if profile.stop is Stop.NEVER:
-                yield Reconciled(messages, messages.select(*feed.batch).limit(0))
-                return
-            met = summary if profile.stop is Stop.IF_SUMMED else books.item_totals
-            stopped = broadcast_if_small(met.where(F.col("flagged_prices") > 0).select(*feed.batch).distinct())
-            yield Reconciled(messages.join(stopped, list(feed.batch), "left_anti"), stopped)
+        if profile.stop is Stop.IF_SUMMED:
+            caches.enter_context(cached(summary))
+        messages = as_messages(summary, errors(books, profile.rules), feed.batch)
+        if profile.stop is Stop.NEVER:
+            yield Reconciled(messages, messages.select(*feed.batch).limit(0))
+        else:
+            judged = summary if profile.stop is Stop.IF_SUMMED else books.item_totals
+            stopped = judged.where(F.col("invalid_prices") > 0).select(*feed.batch).distinct()
+            yield Reconciled(messages.join(broadcast_if_small(stopped), list(feed.batch), "left_anti"), stopped)

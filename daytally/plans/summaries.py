@@ -9,26 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import TOTAL_TYPE, total
+from daytally.functions.amounts import TOTAL_TYPE, total, whole_total
 from daytally.functions.text import or_null
 from daytally.plans.books import Books
 
-UNDEFINED_CUSTOMER = "undefined"
+# The account to which the item-driven summary credits items without an order.
+NO_ORDER_ACCOUNT = "undefined"
+
+_COLUMNS = ("customer_reference", "order_count", "total_price")
 
 
 def all_orders(books: Books) -> DataFrame:
     """Count and sum every order row of a listed customer, with or without items.
 
-    The further column `flagged_prices` says how often a flagged price was met in the customer's sum.
+    The further column `invalid_prices` says how often an invalid price was met in the customer's sum.
     Buyers are summed before they are checked against the listings, so that both sides of that join have
     one row per customer, a walk-in account included.
     """
     buyers = books.priced_orders.groupBy(*books.customer_key).agg(
         F.count("*").alias("order_count"),
         total("total_price").alias("total_price"),
-        F.coalesce(F.sum("flagged_prices"), F.lit(0)).alias("flagged_prices"),
+        whole_total("invalid_prices").alias("invalid_prices"),
     )
-    return buyers.join(books.listings.select(*books.customer_key), books.customer_key)
+    return buyers.join(books.listings, books.customer_key).select(*books.batch, *_COLUMNS, "invalid_prices")
 
 
 def matched(books: Books) -> DataFrame:
@@ -44,7 +47,8 @@ def matched(books: Books) -> DataFrame:
         .agg(F.count(or_null("order_reference")).alias("order_count"), total("total_price").alias("total_price"))
     )
     multiplied = (F.col("total_price") * F.col("customer_rows")).cast(TOTAL_TYPE)
-    return buyers.join(books.listings, books.customer_key).withColumn("total_price", multiplied).drop("customer_rows")
+    listed = buyers.join(books.listings, books.customer_key)
+    return listed.withColumn("total_price", multiplied).select(*books.batch, *_COLUMNS)
 
 
 def item_driven(books: Books) -> DataFrame:
@@ -56,4 +60,4 @@ def item_driven(books: Books) -> DataFrame:
 
 def credited_customer() -> Column:
     """Whom an item counts for: its order's first buyer, or a catch-all account if it has no order."""
-    return F.coalesce("customer_reference", F.lit(UNDEFINED_CUSTOMER)).alias("customer_reference")
+    return F.coalesce("customer_reference", F.lit(NO_ORDER_ACCOUNT)).alias("customer_reference")

@@ -1,92 +1,51 @@
 """The four validation rules. Each gives one error per offending row, so equal errors rightly repeat.
 
-A rule can be asked in two ways. Its `tally` says how many rows of which order offend; it works on the
-books and is all that messages and rates need. Its `rows` names the offending rows themselves, which
-costs a join of the item rows.
+Messages and rates only need to know how many rows of which order offend, and get that from the books
+without shuffling an item row. `traced_errors` applies the same rules to the rows themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.amounts import starts_negative
-from daytally.operators.reshape import is_blank, repeat_rows, stack
+from daytally.operators.reshape import repeat_rows, stack
 from daytally.plans import lines
 from daytally.plans.books import Books
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A check of the rows of one entity. `tally` gives frames with the number of offenders in `copies`."""
+class Rule(NamedTuple):
+    """A check of one entity's rows.
+
+    `offenders` is a SQL expression for how many of the rows behind a checked row break the rule. For
+    orders it can use `listed`. For items it can use `item_rows`, `negative_prices`, `has_order` and, if
+    the rule `needs_buyer`, the `customer_reference` on the order's first row.
+    """
 
     name: str
     entity: str
     message: str
-    tally: Callable[[Books], DataFrame]
-    rows: Callable[[Feed], DataFrame]
-
-    def error_columns(self) -> list[Column]:
-        """What an error says. Only errors about orders name a customer."""
-        customer = F.col("customer_reference") if self.entity == "orders" else F.lit(None).cast("string")
-        return [
-            F.lit(self.name).alias("rule"),
-            customer.alias("customer_reference"),
-            F.col("order_reference"),
-            F.lit(self.message).alias("message"),
-        ]
-
-
-def _tally_unknown_customers(books: Books) -> DataFrame:
-    return books.with_listing(books.orders).where(~F.col("listed")).withColumn("copies", F.lit(1))
-
-
-def _tally_unknown_orders(books: Books) -> DataFrame:
-    known = books.orders.select(*books.order_key).distinct()
-    return books.item_totals.join(known, books.order_key, "left_anti").withColumnRenamed("item_rows", "copies")
-
-
-def _tally_negative_prices(books: Books) -> DataFrame:
-    """Needs books that were drawn up with `FLAG_NEGATIVE`."""
-    return books.item_totals.withColumnRenamed("flagged_prices", "copies").where(F.col("copies") > 0)
-
-
-def _tally_undefined_customers(books: Books) -> DataFrame:
-    return books.credited_items.where(is_blank("customer_reference")).withColumnRenamed("item_rows", "copies")
+    offenders: str
+    needs_buyer: bool = False
 
 
 # Queue consumers match on these four message texts.
-UNKNOWN_CUSTOMER = Rule(
-    name="unknown_customer",
-    entity="orders",
-    message="Customer reference not found in customers.",
-    tally=_tally_unknown_customers,
-    rows=lines.orders_of_unlisted_customers,
-)
-UNKNOWN_ORDER = Rule(
-    name="unknown_order",
-    entity="items",
-    message="Order reference not found in orders.",
-    tally=_tally_unknown_orders,
-    rows=lines.items_without_order,
-)
-NEGATIVE_PRICE = Rule(
-    name="negative_price",
-    entity="items",
-    message="Total price should not be negative.",
-    tally=_tally_negative_prices,
-    rows=lambda feed: feed.items.where(starts_negative(F.col("total_price"))),
-)
+UNKNOWN_CUSTOMER = Rule("unknown_customer", "orders", "Customer reference not found in customers.", "if(listed, 0, 1)")
+UNKNOWN_ORDER = Rule("unknown_order", "items", "Order reference not found in orders.", "if(has_order, 0, item_rows)")
+NEGATIVE_PRICE = Rule("negative_price", "items", "Total price should not be negative.", "negative_prices")
 UNDEFINED_CUSTOMER = Rule(
-    name="undefined_customer",
-    entity="items",
-    message="Customer reference is undefined.",
-    tally=_tally_undefined_customers,
-    rows=lambda feed: lines.items_with_buyer(feed).where(is_blank("customer_reference")),
+    "undefined_customer",
+    "items",
+    "Customer reference is undefined.",
+    "if(customer_reference != '', 0, item_rows)",
+    needs_buyer=True,
 )
 
 REFERENTIAL_RULES = (UNKNOWN_CUSTOMER, UNKNOWN_ORDER)
@@ -94,16 +53,47 @@ ITEM_DRIVEN_RULES = (NEGATIVE_PRICE, UNDEFINED_CUSTOMER)
 ALL_RULES = REFERENTIAL_RULES + ITEM_DRIVEN_RULES
 
 
-def error_tallies(books: Books, rules: Sequence[Rule]) -> DataFrame:
-    """The batch columns, `Rule.error_columns`, and in `copies` how many rows give that error."""
-    return stack(rule.tally(books).select(*books.batch, *rule.error_columns(), "copies") for rule in rules)
+def checked_books(books: Books, rules: Sequence[Rule], entity: str) -> DataFrame:
+    """The cheapest frame of the books on which these rules can be evaluated for an entity."""
+    if entity == "orders":
+        return books.with_listing(books.orders)
+    return books.credited_items if any(rule.needs_buyer for rule in rules) else books.placed_items
 
 
 def errors(books: Books, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule and offending row: the batch columns and `Rule.error_columns`."""
-    return repeat_rows(error_tallies(books, rules), "copies")
+    """One row per rule and offending row: the batch columns, `rule`, both references and `message`."""
+    return repeat_rows(_offences(partial(checked_books, books, rules), rules, books.batch), "offenders")
 
 
 def traced_errors(feed: Feed, rules: Sequence[Rule]) -> DataFrame:
     """The same rows as `errors`, each with the `row_id` of the row that caused it."""
-    return stack(rule.rows(feed).select(*feed.batch, "row_id", *rule.error_columns()) for rule in rules)
+    return _offences(partial(_checked_rows, feed), rules, [*feed.batch, "row_id"]).drop("offenders")
+
+
+def _checked_rows(feed: Feed, entity: str) -> DataFrame:
+    if entity == "orders":
+        return lines.orders_of_unlisted_customers(feed).withColumn("listed", F.lit(False))
+    negative = starts_negative(F.col("total_price")).cast("int")
+    items = feed.items.withColumn("negative_prices", negative)
+    return lines.items_with_buyer(replace(feed, items=items)).withColumn("item_rows", F.lit(1))
+
+
+def _offences(checked: Callable[[str], DataFrame], rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
+    """All rules of an entity share one pass over it. Only errors about orders name a customer."""
+    passes = []
+    for entity in dict.fromkeys(rule.entity for rule in rules):
+        own = [rule for rule in rules if rule.entity == entity]
+        verdicts = [
+            F.struct(
+                F.lit(rule.name).alias("rule"),
+                F.lit(rule.message).alias("message"),
+                F.expr(rule.offenders).cast("bigint").alias("offenders"),
+            )
+            for rule in own
+        ]
+        customer = F.col("customer_reference") if entity == "orders" else F.lit(None).cast("string")
+        suspects = checked(entity).where(" OR ".join(f"{rule.offenders} > 0" for rule in own))
+        passes.append(
+            suspects.select(*keep, customer.alias("customer_reference"), "order_reference", F.inline(F.array(verdicts)))
+        )
+    return stack(passes).where(F.col("offenders") > 0)

@@ -4,3 +4,24 @@ Every public function in these modules takes `(spark, folder)` and returns a Dat
 something do so in a new folder under `spark.checkpoint.dir`. A constant named `<QUERY>_SQL` beside a
 query states its result in plain DuckDB SQL, with no regard for speed; the tests hold the two together.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daytally.queries import buckets, estimates, quality, reconciliation, recovery, rows, spend, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries by name, topic by topic."""
+    return {
+        name: member
+        for module in (reconciliation, rows, buckets, streams, recovery, quality, spend, estimates)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -22,7 +22,7 @@ from daytally.sources.tables import FeedTables, read_feed
 
 def summary_all_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed customer's order rows and spend per day. An invalid price adds 0."""
-    return _summary(spark, folder, ALL_ORDERS).drop("flagged_prices")
+    return _summary(spark, folder, ALL_ORDERS).drop("invalid_prices")
 
 
 SUMMARY_ALL_ORDERS_SQL = f"{FEED} SELECT * EXCLUDE (invalid_prices) FROM all_orders_summary"
@@ -215,11 +215,11 @@ GROUP BY batch_date, page_no
 
 
 def _summary(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:
-    return profile.summarise(Books(read_feed(spark, folder), profile.prices))
+    return profile.summarise(Books(read_feed(spark, folder), profile.parse))
 
 
 def _error_records(spark: SparkSession, folder: str, rules: Sequence[validation.Rule]) -> DataFrame:
-    errors = validation.errors(Books(read_feed(spark, folder), ITEM_DRIVEN.prices), rules)
+    errors = validation.errors(Books(read_feed(spark, folder)), rules)
     return tagged(errors, ERROR).select("batch_date", *ALL_ORDERS_LAYOUT.fields(ERROR))
 
 

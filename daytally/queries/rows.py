@@ -9,8 +9,7 @@ from daytally.functions import amounts
 from daytally.jobs.quarantine import BuyerSplit, TypedLoad
 from daytally.operators.reshape import stack
 from daytally.plans import lines
-from daytally.plans.books import Books
-from daytally.plans.validation import NEGATIVE_PRICE
+from daytally.plans.books import sum_items
 from daytally.queries.definitions import FEED
 from daytally.reports.quality import last_rows
 from daytally.session import new_work_folder
@@ -119,21 +118,20 @@ ANTI_JOIN_ITEMS_SQL = f"{FEED} SELECT {_ITEM_ROW_SQL} FROM items ANTI JOIN order
 
 def filter_negative(spark: SparkSession, folder: str) -> DataFrame:
     """The whole item rows whose price starts with a number below zero, such as refunds."""
-    return NEGATIVE_PRICE.rows(read_feed(spark, folder))
+    return lines.items_with_negative_price(read_feed(spark, folder))
 
 
 FILTER_NEGATIVE_SQL = f"{FEED} SELECT {_ITEM_ROW_SQL} FROM items WHERE is_negative"
 
 
-def order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of items, their sum and the invalid prices among them, per day and order."""
-    totals = Books(read_feed(spark, folder)).item_totals
-    return totals.withColumnRenamed("flagged_prices", "invalid_prices").drop("first_item")
+def sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and order: the number of items, their sum, and the invalid and negative prices among them."""
+    return sum_items(read_feed(spark, folder).items, ["batch_date", "order_reference"])
 
 
-ORDER_TOTALS_SQL = f"""{FEED}
+SUM_BY_KEY_SQL = f"""{FEED}
 SELECT batch_date, order_reference, count(*) AS item_rows, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_price,
-    count(*) - count(amount) AS invalid_prices
+    count(*) - count(amount) AS invalid_prices, count(*) FILTER (is_negative) AS negative_prices
 FROM items GROUP BY ALL
 """
 

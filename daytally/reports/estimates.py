@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.text import or_empty, or_null
-from daytally.operators.keyed import count_per_key
+from daytally.operators.keyed import count_per_key, unmatched_keys
 from daytally.operators.reshape import stack
 from daytally.plans.books import sum_items
 
@@ -99,15 +99,15 @@ def screen_orphans(feed: Feed, max_filter_words: int = 4 * 2**20) -> DataFrame:
     orphans are shuffled. A filter of more than `max_filter_words` 64-bit words is too large to broadcast;
     then the items are counted per order and checked by a join, which misses nothing.
     """
+    key = [*feed.batch, "order_reference"]
     words = max(feed.orders.count() // _ORDERS_PER_WORD, _MIN_FILTER_WORDS)
     if words > max_filter_words:
-        known = feed.orders.select(*feed.order_key).distinct()
-        return count_per_key(feed.items, feed.order_key, "item_rows").join(known, feed.order_key, "left_anti")
+        return unmatched_keys(count_per_key(feed.items, key, "item_rows"), feed.orders.select(*key).distinct(), key)
 
-    bloom = _with_filter_bits(feed.orders, feed.order_key, words).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    probed = _with_filter_bits(feed.items, feed.order_key, words).join(F.broadcast(bloom), "word", "left")
+    bloom = _with_filter_bits(feed.orders, key, words).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
+    probed = _with_filter_bits(feed.items, key, words).join(F.broadcast(bloom), "word", "left")
     certainly_absent = ~F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return count_per_key(probed.where(certainly_absent), feed.order_key, "item_rows")
+    return count_per_key(probed.where(certainly_absent), key, "item_rows")
 
 
 def _with_filter_bits(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:

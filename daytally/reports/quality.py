@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.feed import FIELDS, Feed
-from daytally.functions.amounts import PRICE_TYPE, TOTAL_TYPE, strict_amount, usable_quantity
+from daytally.functions.amounts import PRICE_TYPE, TOTAL_TYPE, strict_amount, usable_quantity, whole_total
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import count_per_key, last_per_key, top_per_key
 from daytally.operators.reshape import stack
 from daytally.operators.sequence import running_total
 from daytally.operators.skew import broadcast_if_small, hot_keys, skew_join
 from daytally.plans import lines
-from daytally.plans.books import FLAG_NEGATIVE, Books
+from daytally.plans.books import Books
 from daytally.plans.period import LINE_FIELDS
-from daytally.plans.validation import ALL_RULES, REFERENTIAL_RULES, error_tallies, traced_errors
+from daytally.plans.validation import ALL_RULES, REFERENTIAL_RULES, checked_books, traced_errors
 from daytally.session import pin
 
 # The field that is meant to be unique within a day's file.
@@ -26,21 +26,29 @@ _UNIQUE_FIELD = {"customers": "customer_reference", "orders": "order_reference"}
 
 def error_rates(feed: Feed, days_before: int = 7) -> DataFrame:
     """Per day and rule: rows checked, errors, their ratio, and that ratio over the calendar days before."""
-    errors = error_tallies(Books(feed, FLAG_NEGATIVE), ALL_RULES).select("batch_date", "rule", "copies")
-    rows = stack(getattr(feed, entity).select("batch_date", F.lit(entity).alias("entity")) for entity in FIELDS)
-    rules = F.array(*(F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.entity).alias("of")) for rule in ALL_RULES))
-    checked = (
-        count_per_key(rows, ["batch_date", "entity"], "rows")
-        .select("*", F.inline(rules))
-        .select("batch_date", "rule", F.when(F.col("entity") == F.col("of"), F.col("rows")).alias("rows"))
+    books = Books(feed)
+    rows_behind = {"orders": F.lit(1), "items": F.col("item_rows")}
+    tallies = (
+        checked_books(books, ALL_RULES, entity).select(
+            "batch_date",
+            rows.alias(entity),
+            *(F.expr(rule.offenders).alias(rule.name) for rule in ALL_RULES if rule.entity == entity),
+        )
+        for entity, rows in rows_behind.items()
     )
-    daily = (
-        stack([checked, errors])
-        .groupBy("batch_date", "rule")
-        .agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_checked"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("error_count"),
+    per_rule = (
+        F.struct(
+            F.lit(rule.name).alias("rule"),
+            whole_total(rule.entity).alias("rows_checked"),
+            whole_total(rule.name).alias("error_count"),
         )
+        for rule in ALL_RULES
+    )
+    daily = (
+        stack([feed.customers.select("batch_date"), *tallies])
+        .groupBy("batch_date")
+        .agg(F.array(*per_rule).alias("rules"))
+        .select("batch_date", F.inline("rules"))
     )
     prior = Window.partitionBy("rule").orderBy(F.unix_date("batch_date")).rangeBetween(-days_before, -1)
     return daily.withColumns(
@@ -77,13 +85,13 @@ def silent_gaps(feed: Feed) -> DataFrame:
 
 def last_rows(feed: Feed) -> DataFrame:
     """One row per day and customer, and per day and order: the last in the file, as a whole."""
-    key = [*feed.batch, "reference"]
+    key = ["reference", *feed.batch]
     winners = (
         last_per_key(_keyed(feed, entity).drop("order_reference"), key).withColumn("entity", F.lit(entity))
         for entity in _UNIQUE_FIELD
     )
     details = ["id", "customer_reference", "first_name", "last_name", "status", "order_status", "order_timestamp"]
-    return stack(winners).select("entity", *key, "row_id", *details)
+    return stack(winners).select("entity", *feed.batch, "reference", "row_id", *details)
 
 
 def duplicate_references(feed: Feed) -> DataFrame:

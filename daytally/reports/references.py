@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.feed import Feed
 from daytally.functions.text import fold
 from daytally.operators.components import connected_components
-from daytally.operators.keyed import count_per_key, first_per_key, last_per_key
+from daytally.operators.keyed import count_per_key, first_per_key, last_per_key, unmatched_keys
 from daytally.operators.near_match import one_edit_join
 from daytally.operators.nearest import absences_with_neighbours
 from daytally.operators.skew import skew_join
@@ -25,7 +25,8 @@ def resolve_orphan_items(feed: Feed) -> DataFrame:
     later_is_nearer = F.datediff("after.batch_date", "batch_date") < F.datediff("batch_date", "before.batch_date")
     match = F.when(later_is_nearer, F.col("after")).otherwise(F.coalesce("before", "after"))
     return orphans.withColumn("match", match).select(
-        *feed.order_key,
+        *feed.batch,
+        "order_reference",
         "item_rows",
         F.col("match.row_id").alias("order_row_id"),
         F.col("match.batch_date").alias("order_date"),
@@ -37,7 +38,7 @@ def resolve_orphan_items(feed: Feed) -> DataFrame:
 def resolve_unknown_customers(feed: Feed) -> DataFrame:
     """For each order row of an unlisted customer: were they listed before, are they listed later, or never?"""
     named = F.col("customer_reference") != ""
-    orders = feed.orders.where(named).select("row_id", *feed.customer_key, "order_reference")
+    orders = feed.orders.where(named).select("row_id", *feed.batch, "customer_reference", "order_reference")
     customers = feed.customers.where(named).select(*feed.customer_key, "status", "row_id")
     listings = last_per_key(customers, feed.customer_key).drop("row_id")
     unlisted = absences_with_neighbours(orders.select(*feed.customer_key).distinct(), listings, "customer_reference")
@@ -61,13 +62,13 @@ def repair_candidates(feed: Feed) -> DataFrame:
     """All listed customers that an unknown one differs from only by case, padding or one character."""
     listed = feed.customers.select(*feed.customer_key).distinct()
     buyers = count_per_key(feed.orders, feed.customer_key, "order_rows")
-    unknown = buyers.join(listed, feed.customer_key, "left_anti")
+    unknown = unmatched_keys(buyers, listed, feed.customer_key)
 
     typed = unknown.withColumn("typed", fold("customer_reference")).where(F.col("typed") != "")
     candidates = listed.withColumnRenamed("customer_reference", "candidate")
     meant = candidates.withColumn("meant", fold("candidate")).where(F.col("meant") != "")
     pairs = one_edit_join(typed, meant, feed.batch, "typed", "meant")
-    return pairs.select(*feed.customer_key, "candidate", "distance", "order_rows")
+    return pairs.select(*feed.batch, "customer_reference", "candidate", "distance", "order_rows")
 
 
 def linked_accounts(orders: DataFrame) -> DataFrame:

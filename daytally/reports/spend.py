@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.feed import Feed
-from daytally.functions.amounts import TOTAL_TYPE, strict_amount, total, usable_quantity
+from daytally.functions.amounts import TOTAL_TYPE, strict_amount, total, usable_quantity, whole_total
 from daytally.functions.text import fold, or_empty, or_null
 from daytally.operators.keyed import last_per_key, top_per_key
+from daytally.operators.reshape import stack
 from daytally.operators.skew import skew_join
 from daytally.plans import summaries
 from daytally.plans.books import Books
+from daytally.session import pin
 
 
 def daily_summaries(feed: Feed) -> DataFrame:
     """Each listed customer's order count and spend per day."""
-    return summaries.all_orders(Books(feed)).drop("flagged_prices")
+    return summaries.all_orders(Books(feed)).drop("invalid_prices")
 
 
 def running_spend(daily: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def running_spend(daily: DataFrame) -> DataFrame:
 
 def top_spenders(daily: DataFrame, size: int = 20) -> DataFrame:
     """The `size` highest rows of each day in `daily_summaries`, with their `place` and share of the day."""
-    # Both branches read the same columns, so that Spark computes the summaries once and reuses the shuffle.
-    day_totals = daily.groupBy("batch_date").agg(F.sum(F.when(F.col("order_count") > 0, F.col("total_price"))).alias("day_total"))
+    daily = pin(daily)
+    day_totals = daily.groupBy("batch_date").agg(F.sum("total_price").alias("day_total"))
     top = top_per_key(daily, ["batch_date"], [F.desc("total_price"), "customer_reference"], size, "place")
     share = F.try_divide(F.col("total_price").cast("double"), F.col("day_total").cast("double"))
     return top.join(day_totals, "batch_date").select(
@@ -80,7 +82,7 @@ def control_totals(feed: Feed) -> DataFrame:
         .groupBy(*feed.batch)
         .agg(
             F.sum("item_rows").alias("item_rows"),
-            F.sum("flagged_prices").alias("invalid_prices"),
+            F.sum("invalid_prices").alias("invalid_prices"),
             total(price).alias("item_total"),
             total(F.when(times.isNull(), price)).alias("orphan_total"),
             total(F.when(times == 0, price)).alias("unlisted_total"),
@@ -95,18 +97,16 @@ def compare_profiles(feed: Feed) -> DataFrame:
     """The three summaries side by side under one price rule, and whether they `agree` on a customer."""
     books = Books(feed)
     definitions = {"all": summaries.all_orders, "matched": summaries.matched, "item": summaries.item_driven}
-    first, *others = (
+    results = stack(
         summarise(books).select(
             *feed.customer_key, F.col("order_count").alias(f"{name}_count"), F.col("total_price").alias(f"{name}_total")
         )
         for name, summarise in definitions.items()
     )
-    for other in others:
-        first = first.join(other, feed.customer_key, "full")
-    agree = F.lit(True)
-    for name in ("matched", "item"):
-        agree &= (F.col(f"{name}_count") == F.col("all_count")) & (F.col(f"{name}_total") == F.col("all_total"))
-    return first.withColumn("agree", F.coalesce(agree, F.lit(False)))
+    measures = [name for name in results.columns if name not in feed.customer_key]
+    together = results.groupBy(*feed.batch, "customer_reference").agg(*(F.max(name).alias(name) for name in measures))
+    first, second, third = (F.array(f"{name}_count", f"{name}_total") for name in definitions)
+    return together.withColumn("agree", (first == second) & (second == third))
 
 
 def item_summary(items: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def item_summary(items: DataFrame) -> DataFrame:
     return per_order.groupBy("item_name").agg(
         F.sum("line_count").alias("line_count"),
         F.count("order_reference").alias("order_count"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        whole_total("units").alias("units"),
         total("total_price").alias("total_price"),
         total("refund_total").alias("refund_total"),
     )

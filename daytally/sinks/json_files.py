@@ -19,7 +19,14 @@ from daytally.storage.table import Table
 class JsonResults:
     """Two JSON Lines outputs, `<root>/summaries` and `<root>/errors`, with null fields written out."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout, labels: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout,
+        labels: Mapping[str, str] | None = None,
+        rebalance: bool = True,
+    ) -> None:
         """`labels` are further columns and their types, such as a shop's bucket, to write into each record."""
         self._spark = spark
         self._layout = layout
@@ -32,6 +39,7 @@ class JsonResults:
                 f"{leading}, {layout.schema(message_type)}",
                 by_day="batch_date",
                 file_format="json",
+                rebalance=rebalance,
             )
             for message_type, name in ((SUMMARY, "summaries"), (ERROR, "errors"))
         }

@@ -51,7 +51,7 @@ def _send_partition(transport: Transport, destination: str, rows: Iterator[pa.Re
             for name in dict.fromkeys([transport.summary_destination, transport.error_destination]):
                 client.declare(name, transport.durable)
         for batch in chain([first], rows):
-            messages = map(Message, *(column.to_pylist() for column in batch.columns))
+            messages = map(Message, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             for call in batched(messages, transport.messages_per_call):
                 client.send(destination, call)
                 if transport.pause:

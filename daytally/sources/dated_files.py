@@ -10,14 +10,15 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed, FileProblem
 from daytally.functions.csv_text import is_whole_record
-from daytally.functions.dates import batch_date_of, batch_file_name, day_of_file, file_name
+from daytally.functions.dates import batch_file_name, day_of_file, file_name
 from daytally.functions.text import or_empty
+from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import no_rows, stack
 from daytally.operators.sequence import number_runs
 from daytally.session import pin, side_by_side
@@ -44,6 +45,7 @@ class UnreadableInput(Exception):
 
 
 class _File(NamedTuple):
+    day: date
     name: str
     header: tuple[str, ...] = ()
     largest_part: int = 0
@@ -93,17 +95,17 @@ class DatedFiles:
     def _inspect(self, entity: str, day: date) -> _File:
         name = file_name(entity, day)
         if not self._folder.exists(name):
-            return _File(name, problem=FileProblem(name, "missing"))
+            return _File(day, name, problem=FileProblem(name, "missing"))
         parts = {part: size for part, size in self._folder.file_sizes(name).items() if size}
         header = self._read_header(min(parts)) if parts else ()
         absent = tuple(column for column in REQUIRED_FIELDS[entity] if column not in header)
         if not header:
-            return _File(name, problem=FileProblem(name, "empty"))
+            return _File(day, name, problem=FileProblem(name, "empty"))
         if any("\N{REPLACEMENT CHARACTER}" in column for column in header):
-            return _File(name, problem=FileProblem(name, "undecodable"))
+            return _File(day, name, problem=FileProblem(name, "undecodable"))
         if absent:
-            return _File(name, problem=FileProblem(name, "missing_columns", absent))
-        return _File(name, header, max(parts.values()))
+            return _File(day, name, problem=FileProblem(name, "missing_columns", absent))
+        return _File(day, name, header, max(parts.values()))
 
     def _read_header(self, name: str) -> tuple[str, ...]:
         """Read more of the file until a second record shows that the first one is complete."""
@@ -120,20 +122,20 @@ class DatedFiles:
         if not files:
             fields = ", ".join(f"{name} string" for name in FIELDS[entity])
             return no_rows(self.spark, f"batch_date date, row_id {_POSITION_TYPE}, {fields}")
-        splittable = self._splittable(files)
+        splittable = self._splittable_days(entity, files)
         scans = defaultdict(list)
         for file in files:
-            scans[file.header, file.name in splittable].append(self._folder.address(file.name))
+            scans[file.header, file.day in splittable].append(self._folder.address(file.name))
         return stack(self._scan(entity, header, paths, by_line) for (header, by_line), paths in scans.items())
 
-    def _splittable(self, files: Sequence[_File]) -> set[str]:
-        """The large files that many tasks can read at once, because none of their records spans lines."""
-        large = [file.name for file in files if file.largest_part > self._split_above_bytes]
+    def _splittable_days(self, entity: str, files: Sequence[_File]) -> set[date]:
+        """The days whose file is large and can be read by many tasks, as none of its records spans lines."""
+        large = [file for file in files if file.largest_part > self._split_above_bytes]
         if not large:
             return set()
-        lines = self.spark.read.text([self._folder.address(name) for name in large])
-        spanning = lines.where(~is_whole_record(F.col("value"))).select(_file_of_row()).distinct()
-        return set(large) - {name for (name,) in spanning.collect()}
+        lines = self.spark.read.text([self._folder.address(file.name) for file in large])
+        spanning = lines.where(~is_whole_record(F.col("value"))).select(self._batch_date(entity))
+        return {file.day for file in large} - set(distinct_days(spanning))
 
     def _scan(self, entity: str, header: Sequence[str], paths: list[str], by_line: bool) -> DataFrame:
         # Under their own names, Spark verifies the header of every part. It cannot where names repeat.
@@ -149,13 +151,14 @@ class DatedFiles:
         position = F.struct(
             F.struct(F.octet_length(part), part), "_metadata.file_block_start", F.monotonically_increasing_id()
         )
-        return rows.select(
-            _file_of_row().alias("file_name"), position.cast(_POSITION_TYPE).alias("row_id"), *fields
-        ).select(batch_date_of(F.col("file_name")).alias("batch_date"), "row_id", *FIELDS[entity])
-
-
-def _file_of_row():
-    return F.regexp_extract("_metadata.file_path", r"/([a-z]+_[0-9]{8}\.csv)(?:/[^/]+)?\z", 1)
+        return rows.select(self._batch_date(entity), position.cast(_POSITION_TYPE).alias("row_id"), *fields)
+
+    def _batch_date(self, entity: str) -> Column:
+        """The day of a scanned row. Its digits lie at a known place in the path, which spares a search per row."""
+        start = self._folder.file_path_prefix_bytes() + len(f"{entity}_") + 1
+        digits = F.substring(F.col("_metadata.file_path").cast("binary"), start, 8).cast("string").cast("int")
+        day, month, year = (digits / 1_000_000).cast("int"), (digits / 10_000).cast("int") % 100, digits % 10_000
+        return F.make_date(year, month, day).alias("batch_date")
 
 
 def _number_records(entity: str, rows: DataFrame) -> DataFrame:

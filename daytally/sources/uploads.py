@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed
@@ -22,6 +22,22 @@ BATCH_KEY = ("bucket_name", "batch_date")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
+def read_buckets(spark: SparkSession, buckets: Sequence[str]) -> DataFrame:
+    """The CSV objects now at the top of these buckets or folders, as uploads. An address may be a pattern.
+
+    A file's `bucket_name` is the last part of its address: 'shop-1' for `s3a://shop-1` or `/data/shop-1`.
+    """
+    files = spark.read.format("binaryFile").load(list(buckets), pathGlobFilter="*.csv")
+    segments = F.split("path", "/")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.element_at(segments, -2).alias("bucket_name"),
+        F.element_at(segments, -1).alias("object_key"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def current_objects(uploads: DataFrame) -> DataFrame:
     """The upload that each bucket now holds under each key."""
     return last_per_key(uploads, OBJECT_KEY, UPLOAD_ORDER)

@@ -27,6 +27,10 @@ class Folder:
         """The folder's own address with special characters escaped, for libraries other than Spark."""
         return self._root.toUri().toASCIIString()
 
+    def file_path_prefix_bytes(self) -> int:
+        """How many bytes precede a name of this folder in Spark's `_metadata.file_path`."""
+        return len(self._path("_").toUri().toString().encode()) - 1
+
     def create(self) -> None:
         """Make the folder and its parents if they are not there."""
         self._files.mkdirs(self._root)

@@ -49,7 +49,7 @@ class BucketErrorReports(StreamJob):
         batch.append(self._uploads, rows)
         touched = pin(rows.select(*BATCH_KEY).distinct())
         history = self._uploads.read(distinct_days(touched))
-        files = objects.current_batch_files(history).join(touched, list(BATCH_KEY), "left_semi").where("batch_ok")
+        files = objects.current_batch_files(history).join(touched, list(BATCH_KEY)).where("batch_ok")
         with cached(files):
             found = errors(Books(objects.as_feed(files)), REFERENTIAL_RULES)
             batch.append(self.reports, stack([touched, found]).withColumn("revision", F.lit(self.reports.version() + 1)))

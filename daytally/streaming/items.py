@@ -6,21 +6,22 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import TOTAL_TYPE, total
+from daytally.functions.amounts import TOTAL_TYPE, lenient_amount, total
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import stack
 from daytally.operators.skew import skew_join
-from daytally.plans.books import FLAG_NEGATIVE, first_buyers, sum_items
+from daytally.plans.books import first_buyers, sum_items
 from daytally.plans.summaries import credited_customer
 from daytally.session import cached, pin, side_by_side
 from daytally.storage.table import Table
 from daytally.streaming.job import MicroBatch, StreamJob
 
-_ORDER_KEY = ["batch_date", "order_reference"]
+_ORDER_KEY = ["order_reference", "batch_date"]
+_DAYS_PER_PERIOD = 32
 
 
 class CustomerSpend(StreamJob):
@@ -39,11 +40,11 @@ class CustomerSpend(StreamJob):
         return self.table.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("row_id", "batch_date", or_empty("order_reference").alias("order_reference"), "total_price")
+        return stream.select("batch_date", or_empty("order_reference").alias("order_reference"), "total_price")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         """An order's items may come in many micro-batches, so the orders that were counted are kept."""
-        totals = pin(sum_items(rows, _ORDER_KEY, FLAG_NEGATIVE).select(*_ORDER_KEY, "item_rows", "total_price"))
+        totals = pin(sum_items(rows, _ORDER_KEY, lenient_amount).select(*_ORDER_KEY, "item_rows", "total_price"))
         days = distinct_days(totals)
         counted = self._counted.read(days).withColumn("counted", F.lit(True))
         totals = totals.join(counted, _ORDER_KEY, "left").withColumn("order_count", F.isnull("counted").cast("int"))
@@ -109,11 +110,11 @@ class OrderItemMatch(StreamJob):
             items = rows.where(F.col("item_row_id").isNotNull()).select(*self._items.columns)
             orders = rows.where(F.col("order_row_id").isNotNull()).select(*self._orders.columns)
             earlier_orders = self._orders.read(self._around(distinct_days(items, "item_date")))
-            earlier_items = self._items.read(self._around(distinct_days(orders, "order_date")))
-            found = [
-                self._pair(items, stack([earlier_orders, orders]), "left").withColumn("order_came_later", F.lit(False)),
-                self._pair(earlier_items, orders, "inner").withColumn("order_came_later", F.lit(True)),
-            ]
+            found = [self._pair(items, stack([earlier_orders, orders]), "left")]
+            reached_days = self._around(distinct_days(orders, "order_date"))
+            if self._items.folders(reached_days):
+                late = self._pair(self._items.read(reached_days), orders, "inner")
+                found.append(late.withColumn("order_came_later", F.lit(True)))
             # The pairs go first, as they must be worked out while both sides hold only earlier rows.
             batch.append(self._matches, stack(found))
             side_by_side(self.spark, partial(batch.append, self._items, items), partial(batch.append, self._orders, orders))
@@ -122,8 +123,18 @@ class OrderItemMatch(StreamJob):
         return {day + timedelta(offset) for day in days for offset in range(-self._reach, self._reach + 1)}
 
     def _pair(self, items: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-        """An order row is offered on each day within its reach, which makes the range an equi-join."""
-        reach = F.sequence(F.date_sub("order_date", self._reach), F.date_add("order_date", self._reach))
-        offers = orders.withColumn("item_date", F.explode(reach))
-        keys = ["item_date", "order_reference"]
-        return skew_join(items, offers, keys, how, left_id="item_row_id", right_id="order_row_id")
+        """Rows meet by reference and period. An order near the edge of its period is offered in the next too."""
+        first, last = (_period(F.date_add("order_date", days)) for days in (-self._reach, self._reach))
+        return skew_join(
+            items.withColumn("period", _period(F.col("item_date"))),
+            orders.withColumn("period", F.explode(F.sequence(first, last))),
+            ["order_reference", "period"],
+            how,
+            left_id="item_row_id",
+            right_id="order_row_id",
+            condition=F.abs(F.datediff("item_date", "order_date")) <= self._reach,
+        )
+
+
+def _period(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_PERIOD)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_date, utc_hour
-from daytally.operators.keyed import distinct_days
+from daytally.operators.keyed import distinct_days, unmatched_keys
 from daytally.operators.reshape import is_blank, stack
 from daytally.plans.decoding import INVALID, decode, with_record_fields
 from daytally.plans.messages import ERROR, SUMMARY
@@ -165,4 +165,4 @@ def _dated(messages: DataFrame) -> DataFrame:
 
 
 def _unseen(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["message_id"]).join(stored.select("message_id"), "message_id", "left_anti")
+    return unmatched_keys(deliveries.dropDuplicates(["message_id"]), stored, ["message_id"])
