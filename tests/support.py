@@ -9,7 +9,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from os.path import commonprefix
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 from daytally.feed import ENTITIES, FIELDS, Feed
 from daytally.functions.dates import file_name
 from daytally.sources.tables import SCHEMAS
+from daytally.storage.folder import Folder
 
 DAY = date(2024, 2, 28)
 
@@ -118,6 +121,13 @@ def money(amount: str | int) -> Decimal:
     return Decimal(amount).quantize(Decimal("0.01"))
 
 
+def edit_distance(one: str, other: str) -> int:
+    """0 or 1 for texts that are that many edits apart, and 2 for all others."""
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    return 0 if one == other else 1 if one[1:] == other[1:] or one[1:] == other or one == other[1:] else 2
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -156,6 +166,24 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class PowerCut(Exception):
+    pass
+
+
+@contextmanager
+def power_cut(table: str) -> Iterator[None]:
+    """Stop a job when it has written rows for the table in a folder of this name, but not yet its manifest."""
+    add = Folder.add
+
+    def add_or_stop(folder: Folder, name: str, content: bytes) -> None:
+        if folder.address().endswith(f"/{table}/manifests/"):
+            raise PowerCut
+        add(folder, name, content)
+
+    with patch.object(Folder, "add", add_or_stop):
+        yield
+
+
 def _comparable(table: pa.Table) -> Counter:
     def plain(value):
         if isinstance(value, float):
