@@ -104,7 +104,7 @@ def skew_join(
 
     left_hot = hot_keys(left, keys) if left_hot is None else left_hot
     right_hot = hot_keys(right, keys) if right_id else None
-    salts = []
+    left_columns, salts = left.columns, []
     if left_hot:
         left, right = _salt(left, right, left_hot, left_id, "_left_slice")
         salts.append("_left_slice")
@@ -119,7 +119,7 @@ def skew_join(
         # A left row that was copied to several slices is without a partner only if it found none in any.
         # Its key does occur on the right, so only a condition can bring that about.
         alone_in_slice = F.isnull(right_id) & right_hot.holds_row()
-        misses = count_per_key(joined.where(alone_in_slice), left.columns, "_misses")
+        misses = count_per_key(joined.where(alone_in_slice), left_columns, "_misses")
         joined = joined.where(~alone_in_slice)
         if condition is not None:
             joined = stack([joined, misses.where(F.col("_misses") == right_hot.slice_count()).drop("_misses")])
