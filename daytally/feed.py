@@ -53,6 +53,10 @@ class Feed:
         }
         return cls(**filled, batch=tuple(batch))
 
+    def entity(self, name: str) -> DataFrame:
+        """The frame of one of the `ENTITIES`."""
+        return {"customers": self.customers, "orders": self.orders, "items": self.items}[name]
+
     @property
     def customer_key(self) -> list[str]:
         return ["customer_reference", *self.batch]
@@ -80,6 +84,14 @@ class FileProblem(NamedTuple):
         return f"{self.file_name} is {self.status}"
 
 
+class Intake(NamedTuple):
+    """The `feed` of the `days` that can be read, and the `problems` of all other days that were asked for."""
+
+    feed: Feed
+    days: list[date]
+    problems: dict[date, list[FileProblem]]
+
+
 class FeedSource(Protocol):
     """Where the daily jobs get their batches."""
 
@@ -88,8 +100,5 @@ class FeedSource(Protocol):
     def days(self) -> list[date]:
         """The days for which the source holds anything, in ascending order."""
 
-    def check(self, days: Sequence[date]) -> dict[date, list[FileProblem]]:
-        """The problems of those days that cannot be read."""
-
-    def read(self, days: Sequence[date]) -> Feed:
-        """The batches of these days."""
+    def intake(self, days: Sequence[date]) -> Intake:
+        """Check the inputs of these days, and read those that pass."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from daytally.feed import FeedSource
 from daytally.functions.amounts import TOTAL_TYPE
 from daytally.jobs.daily import OK, DayStatus
-from daytally.operators.keyed import distinct_days
 from daytally.plans.messages import ERROR, SUMMARY
 from daytally.plans.profiles import ALL_ORDERS, Profile, reconcile
 from daytally.session import side_by_side
@@ -57,17 +56,16 @@ class Backfill:
         return statuses
 
     def _run_step(self, days: Sequence[date], attempt: int) -> list[DayStatus]:
-        problems = self._source.check(days)
-        readable = [day for day in days if day not in problems]
-        with reconcile(self._source.read(readable), self._profile) as result:
+        intake = self._source.intake(days)
+        with reconcile(intake.feed, self._profile) as result:
             messages = result.messages.withColumn("attempt", F.lit(attempt))
             side_by_side(
                 self._source.spark,
-                partial(self.summaries.replace, messages.where(F.col("type") == SUMMARY), readable),
-                partial(self.errors.replace, messages.where(F.col("type") == ERROR), readable),
+                partial(self.summaries.replace, messages.where(F.col("type") == SUMMARY), intake.days),
+                partial(self.errors.replace, messages.where(F.col("type") == ERROR), intake.days),
             )
-            stopped = distinct_days(result.stopped)
-        statuses = [DayStatus(day, problems.get(day, ()), stopped_by_price=day in stopped) for day in days]
+            stopped = [day for (day,) in result.stopped.collect()]
+        statuses = [DayStatus(day, intake.problems.get(day, ()), stopped_by_price=day in stopped) for day in days]
         for status in statuses:
             if status.outcome != OK:
                 log.warning("%s was not backfilled: %s", status.batch_date, status.reason)

@@ -36,6 +36,5 @@ class BucketJob:
         with cached(files), reconcile(objects.as_feed(files.where("batch_ok")), self._profile) as result:
             unusable = objects.check_batches(files).where(F.col("status") != "ok").withColumnRenamed("status", "reason")
             failures = stack([unusable, result.stopped.withColumn("reason", F.lit(INVALID_PRICE))])
-            side_by_side(
-                uploads.sparkSession, partial(self.json.write, result.messages), partial(self.failures.replace, failures)
-            )
+            writes = partial(self.json.write, result.messages), partial(self.failures.replace, failures)
+            side_by_side(uploads.sparkSession, *writes)

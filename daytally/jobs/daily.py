@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.feed import FeedSource, FileProblem
-from daytally.operators.keyed import distinct_days
 from daytally.plans.messages import ERROR, SUMMARY
 from daytally.plans.profiles import ALL_ORDERS, Profile, reconcile
+from daytally.session import side_by_side
 from daytally.sinks.json_files import JsonResults
 from daytally.sinks.outbox import Outbox
+from daytally.sinks.publish import SendCounts
 from daytally.sinks.transports import Transport
 
 log = logging.getLogger(__name__)
@@ -88,30 +90,33 @@ class DailyJob:
     def run_days(self, days: Iterable[date]) -> list[DayStatus]:
         """Run many days in the same Spark jobs. A day that fails sends nothing and stops no other."""
         days = sorted(set(days))
-        problems = self.source.check(days)
-        readable = [day for day in days if day not in problems]
-        stopped = self._store(readable) if readable else []
-        sent = self.outbox.publish(self.transport, readable) if self.transport else Counter()
+        intake = self.source.intake(days)
+        stopped, sent = [], Counter()
+        if intake.days:
+            with reconcile(intake.feed, self.profile) as result:
+                self.outbox.store(result.messages, intake.days, self.profile.layout)
+                stopped = [day for (day,) in result.stopped.collect()]
+            _, sent = side_by_side(
+                self.source.spark, partial(self._write_json, intake.days), partial(self._publish, intake.days)
+            )
 
         statuses = []
         for day in days:
-            if day in problems or day in stopped:
-                status = DayStatus(day, problems.get(day, ()), stopped_by_price=day in stopped)
+            status = DayStatus(day, intake.problems.get(day, ()), stopped_by_price=day in stopped)
+            if status.outcome != OK:
                 log.warning("%s was not reconciled: %s", day, status.reason)
-            else:
-                sent_over = self.transport.name if self.transport else None
-                status = DayStatus(day, (), False, sent_over, sent[day, SUMMARY], sent[day, ERROR])
+            elif self.transport:
+                counts = {"summaries_sent": sent[day, SUMMARY], "errors_sent": sent[day, ERROR]}
+                status = replace(status, sent_over=self.transport.name, **counts)
             statuses.append(status)
         return statuses
 
-    def _store(self, days: list[date]) -> list[date]:
-        """Replace the output of these days and return those that a price stopped."""
-        with reconcile(self.source.read(days), self.profile) as result:
-            self.outbox.store(result.messages, days, self.profile.layout)
-            stopped = distinct_days(result.stopped)
+    def _write_json(self, days: list[date]) -> None:
         if self.json:
             self.json.write(self.outbox.read(days), days)
-        return stopped
+
+    def _publish(self, days: list[date]) -> SendCounts:
+        return self.outbox.publish(self.transport, days) if self.transport else Counter()
 
 
 def status_report(spark: SparkSession, statuses: Iterable[DayStatus]) -> DataFrame:

@@ -12,9 +12,10 @@ from daytally.feed import ENTITIES, FIELDS, Feed
 from daytally.functions.amounts import PRICE_TYPE, TOTAL_TYPE, strict_amount, whole_number
 from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import is_blank, split_on_blank, stack
-from daytally.operators.skew import skew_join
+from daytally.operators.skew import broadcast_if_small, skew_join
 from daytally.plans import lines, summaries
-from daytally.plans.books import Books
+from daytally.plans.books import JoinedBooks
+from daytally.plans.profiles import ALL_ORDERS
 from daytally.session import cached, side_by_side
 from daytally.sources.tables import SCHEMAS
 from daytally.storage.table import Table
@@ -81,16 +82,17 @@ class QuarantinedSummary:
     def run(self, feed: Feed) -> None:
         """Replace the feed's days. An item is quarantined once, and only if some customer's sum met it."""
         days = distinct_days(feed.batches())
-        books = Books(feed)
-        with cached(books.item_totals):
-            summary = summaries.all_orders(books)
-            affected = books.priced_orders.where(F.col("invalid_prices") > 0)
-            met = books.with_listing(affected).where("listed").select(*feed.order_key).distinct()
-            invalid = feed.items.where(strict_amount(F.col("total_price")).isNull())
+        books = JoinedBooks(feed)
+        with cached(books.ledger):
+            met = books.ledger.where(ALL_ORDERS.stop_if).select(*feed.order_key)
+            # Bad prices come in bursts, so few days of items need to be read again.
+            suspects = feed.items.where(F.col("batch_date").isin(distinct_days(met)))
+            invalid = suspects.where(strict_amount(F.col("total_price")).isNull())
+            set_aside = skew_join(invalid, broadcast_if_small(met.distinct()), feed.order_key, "left_semi")
             side_by_side(
                 self._spark,
-                partial(self.summaries.replace, summary, days),
-                lambda: self.quarantine.replace(skew_join(invalid, met, feed.order_key, "left_semi"), days),
+                partial(self.summaries.replace, summaries.all_orders(books), days),
+                partial(self.quarantine.replace, set_aside, days),
             )
 
 

@@ -24,7 +24,8 @@ class CustomerTotals:
     def __init__(self, spark: SparkSession, root: str) -> None:
         measures = f"customer_reference string, order_count bigint, total_price {TOTAL_TYPE}"
         self._daily = Table(spark, f"{root}/daily", f"batch_date date, {measures}", by_day="batch_date")
-        self._totals = Table(spark, f"{root}/totals", f"{measures}, active_days bigint, first_date date, last_date date")
+        activity = "active_days bigint, first_date date, last_date date"
+        self._totals = Table(spark, f"{root}/totals", f"{measures}, {activity}")
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -109,7 +110,8 @@ class OrderBook:
         The number only advances with the book, so lines that a stopped merge left behind are added too.
         """
         merge_no = self._book.notes().get("merges", 0) + 1
-        lines = stack([self._lines.read(), line_texts(items)]).groupBy(*LINE_FIELDS).agg(F.min("merge_no").alias("seen"))
+        old_and_new = stack([self._lines.read(), line_texts(items)])
+        lines = old_and_new.groupBy(*LINE_FIELDS).agg(F.min("merge_no").alias("seen"))
         self._lines.append(lines.where(F.isnull("seen")).withColumn("merge_no", F.lit(merge_no)))
 
         head = [*LATEST_ROW, "customer_reference", "order_status"]

@@ -11,6 +11,9 @@ from daytally.operators.keyed import count_per_key
 from daytally.operators.skew import skew_join
 from daytally.session import cached, pin
 
+# The baskets that contain a given set are mined in one task only if they hold no more names than this.
+_NAMES_PER_TASK = 200_000
+
 
 def frequent_item_sets(items: DataFrame, min_baskets: int = 10, one_in: int = 500) -> DataFrame:
     """The pairs and triples of item names in at least `min_baskets` and in one of every `one_in` baskets.
@@ -34,7 +37,8 @@ def frequent_item_sets(items: DataFrame, min_baskets: int = 10, one_in: int = 50
         )
     # The miner rounds its share up to whole baskets; half a basket less keeps float error out of that.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    found = PrefixSpan(minSupport=share, maxPatternLength=3).findFrequentSequentialPatterns(baskets)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=3, maxLocalProjDBSize=_NAMES_PER_TASK)
+    found = miner.findFrequentSequentialPatterns(baskets)
     names = F.sort_array(F.flatten("sequence"))
     return found.where((F.size(names) > 1) & (F.col("freq") >= needed)).select(
         F.get(names, 0).alias("item_a"),

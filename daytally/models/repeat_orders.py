@@ -21,7 +21,8 @@ def repeat_order_forecast(orders: DataFrame, horizon: int = 7) -> DataFrame:
     model is a logistic regression that learns from the same question asked one horizon earlier, so no
     row after the cutoff reaches it.
     """
-    counts = pin(count_per_key(orders.withColumn("day", F.unix_date("batch_date")), ["customer_reference", "day"], "orders"))
+    dated = orders.withColumn("day", F.unix_date("batch_date"))
+    counts = pin(count_per_key(dated, ["customer_reference", "day"], "orders"))
     first_day, last_day = (day or 0 for day in counts.agg(F.min("day"), F.max("day")).first())
     cutoff = last_day - horizon
 
@@ -50,7 +51,8 @@ def _learn(lessons: DataFrame) -> Column:
     """The fitted probability. Without both outcomes to learn from, it is that of a Poisson process."""
     features = ["log_rate", "idle"]
     rounded = lessons.withColumns({name: F.round(name, _FEATURE_DECIMALS) for name in features})
-    examples = pin(count_per_key(rounded, [*features, "ordered_again"], "weight").sortWithinPartitions(*features, "ordered_again"))
+    cell = [*features, "ordered_again"]
+    examples = pin(count_per_key(rounded, cell, "weight").sortWithinPartitions(*cell))
     if examples.select("ordered_again").distinct().count() < 2:
         return 1 - F.exp(-F.exp("log_rate"))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, tol=1e-4).fit(

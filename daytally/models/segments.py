@@ -40,9 +40,9 @@ def customer_segments(daily: DataFrame, segments: int = 5, starts: int = 5) -> D
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         grid = pin(_weighted_grid(customers, features))
-        fits = (partial(KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.002).fit, grid) for seed in range(starts))
-        best = min(side_by_side(daily.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(points)
+        learners = (KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.002) for seed in range(starts))
+        models = side_by_side(daily.sparkSession, *(partial(learner.fit, grid) for learner in learners))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     return assigned.select(
         "customer_reference", "order_count", "total_price", "idle_days", (F.col("prediction") + 1).alias("segment")
     )

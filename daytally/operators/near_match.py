@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_edit_join(left: DataFrame, right: DataFrame, groups: Sequence[str], left_text: str, right_text: str) -> DataFrame:
+def one_edit_join(
+    left: DataFrame, right: DataFrame, groups: Sequence[str], left_text: str, right_text: str
+) -> DataFrame:
     """Join the rows of a group whose texts are equal or differ by one inserted, deleted or replaced character.
 
     Adds `distance`, 0 or 1. A right text is filed under (n, the text without its nth character) for each

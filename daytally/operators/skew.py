@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from daytally.operators.keyed import count_per_key
 from daytally.operators.reshape import stack
+from daytally.session import fits_broadcast
 
 MIN_HOT_ROWS_SETTING = "spark.daytally.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
 _DRAWS_PER_HOT_KEY = 200
 _SLICES_PER_PARTITION = 8
+_BYTES_NOT_WORTH_SPREADING = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -49,28 +51,48 @@ class HotKeys:
         return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in parts))
 
 
+NO_HOT_KEYS = HotKeys(StructType(), {})
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill more than half of an average shuffle partition on their own.
 
-    This runs one small job on a sample of the key columns. There can be no more such keys than twice
-    the number of partitions, whatever the size of `rows`. The answer only steers where rows are
-    processed: no result depends on it.
+    This runs one job on a sample of the key columns. There can be no more such keys than twice the
+    number of partitions, whatever the size of `rows`. The answer only steers where rows are processed:
+    no result depends on it.
     """
+    return hot_keys_of_each(rows, keys)[0]
+
+
+def hot_keys_of_each(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """`hot_keys` for several sets of key columns, from a single pass over the rows."""
+    key_columns = rows.select(*dict.fromkeys(name for keys in key_sets for name in keys))
+    if fits_broadcast(key_columns, _BYTES_NOT_WORTH_SPREADING):
+        return [NO_HOT_KEYS] * len(key_sets)
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / min_rows)
 
-    drawn = rows.select(*keys).sample(fraction=fraction, seed=0).select(F.struct(*keys).alias("key"))
-    frequent = drawn.rollup("key").count().where(F.col("count") >= min_rows * fraction)
-    draws = dict(frequent.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-    per_partition = draws.pop(None, 0) / partitions
+    sample = key_columns.sample(fraction=fraction, seed=0)
+    drawn = sample.select(*(F.struct(*keys).alias(f"key_{place}") for place, keys in enumerate(key_sets)))
+    counts = drawn.groupingSets([[], *([name] for name in drawn.columns)], *drawn.columns).agg(
+        F.count("*").alias("draws")
+    )
+    most_frequent = counts.where(F.col("draws") >= min_rows * fraction).orderBy(F.desc("draws"))
+    found = most_frequent.limit(2 * partitions * len(key_sets) + 1).collect()
+
+    # No count is larger than the grand total, so that is the first one.
+    per_partition = found[0].draws / partitions if found else 0
     slices = {
-        tuple(key): math.ceil(_SLICES_PER_PARTITION * count / per_partition)
-        for key, count in draws.items()
-        if count > per_partition / 2
+        row: math.ceil(_SLICES_PER_PARTITION * row.draws / per_partition)
+        for row in found
+        if row.draws > per_partition / 2
     }
-    return HotKeys(drawn.schema["key"].dataType, slices)
+    return [
+        HotKeys(key.dataType, {tuple(row[key.name]): count for row, count in slices.items() if row[key.name]})
+        for key in drawn.schema
+    ]
 
 
 def skew_join(
@@ -87,23 +109,31 @@ def skew_join(
     """Give the rows of `left.join(right, keys, how)` without sending all rows of a hot key to one task.
 
     Left rows of a hot key are dealt into slices by a hash of `left_id`, and their partners are copied to
-    every slice. The hash is deterministic, so a retried task deals its rows the same way. Without hot
-    keys this is the plain join.
+    every slice. The hash is deterministic, so a retried task deals its rows the same way. This is the
+    plain join if no key is hot, or if Spark finds `right` small enough to broadcast.
 
     Args:
-        how: 'inner', 'left', 'left_semi' or 'left_anti'.
-        left_id: a column that is unique among the left rows of one key.
-        right_id: the same for `right`. Give it if `right` can have hot keys too; it must never be null.
+        how: 'inner', 'left', 'full', 'left_semi' or 'left_anti'.
+        left_id: a column that is never null, and unique among the left rows of one key.
+        right_id: the same for `right`. Give it if `right` can have hot keys too.
         left_hot: the hot keys of `left`, if they are cheaper to find on the table that it came from.
+            For a full join, each of them must occur in `left`.
         condition: a further test that a pair of rows must pass.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "full", "left_semi", "left_anti"):
         raise ValueError(f"Cannot spread a {how!r} join.")
     if right_id and how not in ("inner", "left"):
-        raise ValueError(f"Cannot spread the right side of a {how!r} join; reduce it to its distinct keys.")
+        raise ValueError(f"Cannot spread the right side of a {how!r} join; reduce it to one row per key.")
+    if condition is not None and how == "full":
+        raise ValueError("Cannot spread a full join that has a condition.")
+
+    right_hot = NO_HOT_KEYS
+    if how != "full" and fits_broadcast(right):
+        left_hot = NO_HOT_KEYS
+    else:
+        left_hot = hot_keys(left, keys) if left_hot is None else left_hot
+        right_hot = hot_keys(right, keys) if right_id else NO_HOT_KEYS
 
-    left_hot = hot_keys(left, keys) if left_hot is None else left_hot
-    right_hot = hot_keys(right, keys) if right_id else None
     left_columns, salts = left.columns, []
     if left_hot:
         left, right = _salt(left, right, left_hot, left_id, "_left_slice")
@@ -115,14 +145,13 @@ def skew_join(
     partner = {name: f"_partner_{name}" for name in (*keys, *salts)}
     tests = [F.col(name) == F.col(other) for name, other in partner.items()]
     joined = left.join(right.withColumnsRenamed(partner), tests if condition is None else [*tests, condition], how)
-    if right_hot and how == "left":
-        # A left row that was copied to several slices is without a partner only if it found none in any.
-        # Its key does occur on the right, so only a condition can bring that about.
-        alone_in_slice = F.isnull(right_id) & right_hot.holds_row()
-        misses = count_per_key(joined.where(alone_in_slice), left_columns, "_misses")
-        joined = joined.where(~alone_in_slice)
-        if condition is not None:
-            joined = stack([joined, misses.where(F.col("_misses") == right_hot.slice_count()).drop("_misses")])
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, partner[name]) for name in keys})
+        joined = _without_lone_copies(joined, left_hot, left_id)
+    elif how == "left" and right_hot:
+        # A hot key does occur on the right, so only a condition can leave one of its rows without any partner.
+        unmatched = [] if condition is None else [_alone_in_every_slice(joined, right_hot, right_id, left_columns)]
+        joined = stack([_without_lone_copies(joined, right_hot, right_id), *unmatched])
     return joined.drop(*salts, *partner.values())
 
 
@@ -140,3 +169,13 @@ def _salt(dealt: DataFrame, copied: DataFrame, hot: HotKeys, row_id: str, salt:
         dealt.withColumn(salt, F.pmod(F.xxhash64(row_id), slices).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
+
+
+def _without_lone_copies(joined: DataFrame, hot: HotKeys, dealt_id: str) -> DataFrame:
+    """An outer join keeps the copies that met no partner in their slice, though the row may have one in another."""
+    return joined.where(F.isnotnull(dealt_id) | ~hot.holds_row()) if hot else joined
+
+
+def _alone_in_every_slice(joined: DataFrame, hot: HotKeys, dealt_id: str, copied_columns: Sequence[str]) -> DataFrame:
+    lone_copies = count_per_key(joined.where(F.isnull(dealt_id) & hot.holds_row()), copied_columns, "_copies")
+    return lone_copies.where(F.col("_copies") == hot.slice_count()).drop("_copies")

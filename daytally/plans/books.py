@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daytally.feed import Feed
 from daytally.functions.amounts import starts_negative, strict_amount, total
 from daytally.operators.keyed import count_per_key, first_per_key
-from daytally.operators.skew import HotKeys, hot_keys, skew_join
+from daytally.operators.skew import HotKeys, hot_keys_of_each, skew_join
 
 # Turns the text of a price into an amount, or into null if the price is invalid.
 PriceParser = Callable[[Column], Column]
@@ -43,7 +43,7 @@ def first_buyers(orders: DataFrame, order_key: Sequence[str]) -> DataFrame:
 
 
 class Books:
-    """The reduced frames of one feed, and the joins between them that several plans share.
+    """The reduced frames of one feed, and the joins between them. A plan pays only for those that it uses.
 
     Attributes:
         listings: one row per listed customer, with the number of `customer_rows`.
@@ -65,25 +65,73 @@ class Books:
     @cached_property
     def priced_orders(self) -> DataFrame:
         """Every order row with the totals of its items, which are null if it has none."""
-        return skew_join(self.orders, self.item_totals, self.order_key, "left", left_id="row_hash")
+        return self._with_item_totals(self.orders, "left")
 
     @cached_property
-    def placed_items(self) -> DataFrame:
-        """The item totals with `has_order`, which is null if there is no such order."""
-        known = self.orders.select(*self.order_key).distinct().withColumn("has_order", F.lit(True))
-        return self.item_totals.join(known, self.order_key, "left")
+    def checked_orders(self) -> DataFrame:
+        """Every order row with its `customer_rows`, which is null if the customer is not listed."""
+        return self._with_listings(self.orders)
 
     @cached_property
     def credited_items(self) -> DataFrame:
-        """`placed_items` with the `customer_reference` on the order's first row."""
+        """The item totals with the columns of `first_buyers`, which are null if there is no such order."""
         return self.item_totals.join(first_buyers(self._feed.orders, self.order_key), self.order_key, "left")
 
     @cached_property
-    def hot_buyers(self) -> HotKeys:
-        return hot_keys(self.orders, self.customer_key)
-
-    def with_listing(self, orders: DataFrame) -> DataFrame:
-        """Tell for some or all of the order rows whether their customer is `listed`."""
-        listed = self.listings.select(*self.customer_key, F.lit(True).alias("listed"))
-        joined = skew_join(orders, listed, self.customer_key, "left", left_id="row_hash", left_hot=self.hot_buyers)
-        return joined.withColumn("listed", F.isnotnull("listed"))
+    def orphan_items(self) -> DataFrame:
+        """The item totals that have no order."""
+        return self.credited_items.where(F.isnull("has_order"))
+
+    @property
+    def buyer_key(self) -> list[str]:
+        """What to group `priced_orders` by for `only_listed`."""
+        return self.customer_key
+
+    def only_listed(self, buyers: DataFrame) -> DataFrame:
+        """Keep the listed customers of a frame with one row per `buyer_key`, and give them `customer_rows`.
+
+        Grouping first leaves one row per customer on both sides of this join, a walk-in account included.
+        """
+        return buyers.join(self.listings, self.customer_key)
+
+    @cached_property
+    def hot(self) -> dict[str, HotKeys]:
+        """The 'customers' and the 'orders' that are hot among the order rows."""
+        customers, orders = hot_keys_of_each(self.orders, self.customer_key, self.order_key)
+        return {"customers": customers, "orders": orders}
+
+    def _with_listings(self, orders: DataFrame) -> DataFrame:
+        hot = self.hot["customers"]
+        return skew_join(orders, self.listings, self.customer_key, "left", left_id="row_hash", left_hot=hot)
+
+    def _with_item_totals(self, orders: DataFrame, how: str) -> DataFrame:
+        hot = self.hot["orders"]
+        return skew_join(orders, self.item_totals, self.order_key, how, left_id="row_hash", left_hot=hot)
+
+
+class JoinedBooks(Books):
+    """Books for a job that needs summaries and errors at once: their frames are read off a single `ledger`."""
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Every order row with its listing and its item totals, and the item totals that have no order."""
+        return self._with_item_totals(self._with_listings(self.orders).withColumn("has_order", F.lit(True)), "full")
+
+    @cached_property
+    def priced_orders(self) -> DataFrame:
+        return self.ledger.where("has_order")
+
+    @cached_property
+    def checked_orders(self) -> DataFrame:
+        return self.ledger.where("has_order")
+
+    @cached_property
+    def orphan_items(self) -> DataFrame:
+        return self.ledger.where(F.isnull("has_order"))
+
+    @property
+    def buyer_key(self) -> list[str]:
+        return [*self.customer_key, "customer_rows"]
+
+    def only_listed(self, buyers: DataFrame) -> DataFrame:
+        return buyers.where(F.isnotnull("customer_rows"))

@@ -21,6 +21,7 @@ from daytally.plans.books import Books, first_buyers
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ERROR, tagged
 from daytally.plans.profiles import ITEM_DRIVEN, MATCHED
 from daytally.plans.validation import REFERENTIAL_RULES, Rule, traced_errors
+from daytally.session import pin
 
 
 def message_sequence(feed: Feed) -> DataFrame:
@@ -76,5 +77,6 @@ def error_pages(feed: Feed, page_size: int = 100, rules: Sequence[Rule] = REFERE
 
 
 def _number_by_section(rows: DataFrame, batch: Sequence[str], column: str, sections: list[str]) -> DataFrame:
-    ranked = rows.withColumn("_section", F.array_position(F.lit(sections), F.col(column)))
+    """Pinning spares the joins behind the rows a second run when they are sampled for the ranges."""
+    ranked = pin(rows).withColumn("_section", F.array_position(F.lit(sections), F.col(column)))
     return number_large_groups(ranked, batch, ["_section", "row_id"], "seq").drop("_section")

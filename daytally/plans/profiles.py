@@ -3,75 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
-from enum import Enum, auto
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.amounts import lenient_amount, optional_amount, strict_amount
 from daytally.operators.skew import broadcast_if_small
 from daytally.plans import summaries
-from daytally.plans.books import Books, PriceParser
+from daytally.plans.books import Books, JoinedBooks, PriceParser
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ITEM_DRIVEN_LAYOUT, MATCHED_LAYOUT, Layout, as_messages
 from daytally.plans.validation import ITEM_DRIVEN_RULES, REFERENTIAL_RULES, Rule, errors
 from daytally.session import cached
 
 
-class Stop(Enum):
-    """When an invalid price stops its whole batch."""
-
-    IF_SUMMED = auto()
-    ALWAYS = auto()
-    NEVER = auto()
-
-
 @dataclass(frozen=True)
 class Profile:
-    """One way to reconcile a batch. `shared` names the frames that both the summary and the rules read."""
+    """One way to reconcile a batch.
+
+    Attributes:
+        basis: the one frame of the books from which both the summary and the errors follow.
+        stop_if: a SQL test on the rows of that frame. A batch in which a row meets it gives no messages.
+    """
 
     name: str
     summarise: Callable[[Books], DataFrame]
     parse: PriceParser
-    stop: Stop
     rules: Sequence[Rule]
     layout: Layout
-    shared: Callable[[Books], Sequence[DataFrame]] = lambda books: [books.listings, books.orders, books.item_totals]
+    basis: Callable[[JoinedBooks], DataFrame]
+    stop_if: str | None
 
 
 ALL_ORDERS = Profile(
     name="all_orders",
     summarise=summaries.all_orders,
     parse=strict_amount,
-    stop=Stop.IF_SUMMED,
     rules=REFERENTIAL_RULES,
     layout=ALL_ORDERS_LAYOUT,
+    basis=attrgetter("ledger"),
+    stop_if="invalid_prices > 0 AND customer_rows > 0",
 )
 MATCHED = Profile(
     name="matched",
     summarise=summaries.matched,
     parse=optional_amount,
-    stop=Stop.ALWAYS,
     rules=REFERENTIAL_RULES,
     layout=MATCHED_LAYOUT,
+    basis=attrgetter("ledger"),
+    stop_if="invalid_prices > 0",
 )
 ITEM_DRIVEN = Profile(
     name="item_driven",
     summarise=summaries.item_driven,
     parse=lenient_amount,
-    stop=Stop.NEVER,
     rules=ITEM_DRIVEN_RULES,
     layout=ITEM_DRIVEN_LAYOUT,
-    shared=lambda books: [books.credited_items],
+    basis=attrgetter("credited_items"),
+    stop_if=None,
 )
 PROFILES = {profile.name: profile for profile in (ALL_ORDERS, MATCHED, ITEM_DRIVEN)}
 
 
 class Reconciled(NamedTuple):
-    """The messages of all batches that went through, and the batch columns of those that a price stopped."""
+    """The messages of all batches that went through, and one row for each batch that a price stopped."""
 
     messages: DataFrame
     stopped: DataFrame
@@ -79,20 +77,16 @@ class Reconciled(NamedTuple):
 
 @contextmanager
 def reconcile(feed: Feed, profile: Profile = ALL_ORDERS) -> Iterator[Reconciled]:
-    """Reconcile all batches of a feed together, each by itself, scanning every input once.
+    """Reconcile all batches of a feed together, each by itself, scanning the items only once.
 
-    The books are cached until the block ends, so write the results inside it.
+    The profile's basis is cached until the block ends, so write the results inside it.
     """
-    books = Books(feed, profile.parse)
-    with ExitStack() as caches:
-        caches.enter_context(cached(*profile.shared(books)))
-        summary = profile.summarise(books)
-        if profile.stop is Stop.IF_SUMMED:
-            caches.enter_context(cached(summary))
-        messages = as_messages(summary, errors(books, profile.rules), feed.batch)
-        if profile.stop is Stop.NEVER:
-            yield Reconciled(messages, messages.select(*feed.batch).limit(0))
+    books = JoinedBooks(feed, profile.parse)
+    basis = profile.basis(books)
+    with cached(basis):
+        messages = as_messages(profile.summarise(books), errors(books, profile.rules), feed.batch)
+        if profile.stop_if:
+            stopped = broadcast_if_small(basis.where(profile.stop_if).select(*feed.batch).distinct())
+            yield Reconciled(messages.join(stopped, list(feed.batch), "left_anti"), stopped)
         else:
-            judged = summary if profile.stop is Stop.IF_SUMMED else books.item_totals
-            stopped = judged.where(F.col("invalid_prices") > 0).select(*feed.batch).distinct()
-            yield Reconciled(messages.join(broadcast_if_small(stopped), list(feed.batch), "left_anti"), stopped)
+            yield Reconciled(messages, basis.select(*feed.batch).limit(0))

@@ -23,15 +23,13 @@ def all_orders(books: Books) -> DataFrame:
     """Count and sum every order row of a listed customer, with or without items.
 
     The further column `invalid_prices` says how often an invalid price was met in the customer's sum.
-    Buyers are summed before they are checked against the listings, so that both sides of that join have
-    one row per customer, a walk-in account included.
     """
-    buyers = books.priced_orders.groupBy(*books.customer_key).agg(
+    buyers = books.priced_orders.groupBy(*books.buyer_key).agg(
         F.count("*").alias("order_count"),
         total("total_price").alias("total_price"),
         whole_total("invalid_prices").alias("invalid_prices"),
     )
-    return buyers.join(books.listings, books.customer_key).select(*books.batch, *_COLUMNS, "invalid_prices")
+    return books.only_listed(buyers).select(*books.batch, *_COLUMNS, "invalid_prices")
 
 
 def matched(books: Books) -> DataFrame:
@@ -41,14 +39,13 @@ def matched(books: Books) -> DataFrame:
     """
     buyers = (
         books.priced_orders.where(F.col("item_rows").isNotNull() & (F.col("customer_reference") != ""))
-        .groupBy(*books.customer_key, "order_reference")
+        .groupBy(*books.buyer_key, "order_reference")
         .agg(total("total_price").alias("total_price"))
-        .groupBy(*books.customer_key)
+        .groupBy(*books.buyer_key)
         .agg(F.count(or_null("order_reference")).alias("order_count"), total("total_price").alias("total_price"))
     )
     multiplied = (F.col("total_price") * F.col("customer_rows")).cast(TOTAL_TYPE)
-    listed = buyers.join(books.listings, books.customer_key)
-    return listed.withColumn("total_price", multiplied).select(*books.batch, *_COLUMNS)
+    return books.only_listed(buyers).withColumn("total_price", multiplied).select(*books.batch, *_COLUMNS)
 
 
 def item_driven(books: Books) -> DataFrame:

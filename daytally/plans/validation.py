@@ -24,28 +24,40 @@ from daytally.plans.books import Books
 class Rule(NamedTuple):
     """A check of one entity's rows.
 
-    `offenders` is a SQL expression for how many of the rows behind a checked row break the rule. For
-    orders it can use `listed`. For items it can use `item_rows`, `negative_prices`, `has_order` and, if
-    the rule `needs_buyer`, the `customer_reference` on the order's first row.
+    `offenders` is a SQL expression for how many of the rows behind a checked row break the rule. It can
+    use the columns of `Books.checked_orders` or, for items, those of `Books.credited_items`.
     """
 
     name: str
     entity: str
     message: str
     offenders: str
-    needs_buyer: bool = False
 
 
 # Queue consumers match on these four message texts.
-UNKNOWN_CUSTOMER = Rule("unknown_customer", "orders", "Customer reference not found in customers.", "if(listed, 0, 1)")
-UNKNOWN_ORDER = Rule("unknown_order", "items", "Order reference not found in orders.", "if(has_order, 0, item_rows)")
-NEGATIVE_PRICE = Rule("negative_price", "items", "Total price should not be negative.", "negative_prices")
+UNKNOWN_CUSTOMER = Rule(
+    name="unknown_customer",
+    entity="orders",
+    message="Customer reference not found in customers.",
+    offenders="if(customer_rows IS NULL, 1, 0)",
+)
+UNKNOWN_ORDER = Rule(
+    name="unknown_order",
+    entity="items",
+    message="Order reference not found in orders.",
+    offenders="if(has_order, 0, item_rows)",
+)
+NEGATIVE_PRICE = Rule(
+    name="negative_price",
+    entity="items",
+    message="Total price should not be negative.",
+    offenders="negative_prices",
+)
 UNDEFINED_CUSTOMER = Rule(
-    "undefined_customer",
-    "items",
-    "Customer reference is undefined.",
-    "if(customer_reference != '', 0, item_rows)",
-    needs_buyer=True,
+    name="undefined_customer",
+    entity="items",
+    message="Customer reference is undefined.",
+    offenders="if(customer_reference != '', 0, item_rows)",
 )
 
 REFERENTIAL_RULES = (UNKNOWN_CUSTOMER, UNKNOWN_ORDER)
@@ -53,16 +65,9 @@ ITEM_DRIVEN_RULES = (NEGATIVE_PRICE, UNDEFINED_CUSTOMER)
 ALL_RULES = REFERENTIAL_RULES + ITEM_DRIVEN_RULES
 
 
-def checked_books(books: Books, rules: Sequence[Rule], entity: str) -> DataFrame:
-    """The cheapest frame of the books on which these rules can be evaluated for an entity."""
-    if entity == "orders":
-        return books.with_listing(books.orders)
-    return books.credited_items if any(rule.needs_buyer for rule in rules) else books.placed_items
-
-
 def errors(books: Books, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and offending row: the batch columns, `rule`, both references and `message`."""
-    return repeat_rows(_offences(partial(checked_books, books, rules), rules, books.batch), "offenders")
+    return repeat_rows(_offences(partial(_checked_books, books, rules), rules, books.batch), "offenders")
 
 
 def traced_errors(feed: Feed, rules: Sequence[Rule]) -> DataFrame:
@@ -70,9 +75,16 @@ def traced_errors(feed: Feed, rules: Sequence[Rule]) -> DataFrame:
     return _offences(partial(_checked_rows, feed), rules, [*feed.batch, "row_id"]).drop("offenders")
 
 
+def _checked_books(books: Books, rules: Sequence[Rule], entity: str) -> DataFrame:
+    """The cheapest frame of the books on which these rules can be evaluated for an entity."""
+    if entity == "orders":
+        return books.checked_orders
+    return books.orphan_items if set(rules) <= set(REFERENTIAL_RULES) else books.credited_items
+
+
 def _checked_rows(feed: Feed, entity: str) -> DataFrame:
     if entity == "orders":
-        return lines.orders_of_unlisted_customers(feed).withColumn("listed", F.lit(False))
+        return lines.orders_of_unlisted_customers(feed).withColumn("customer_rows", F.lit(None))
     negative = starts_negative(F.col("total_price")).cast("int")
     items = feed.items.withColumn("negative_prices", negative)
     return lines.items_with_buyer(replace(feed, items=items)).withColumn("item_rows", F.lit(1))

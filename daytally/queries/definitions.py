@@ -165,7 +165,8 @@ WITH bodies AS (
         [v FOR v IN json_extract(record, ['$.total_price', '$.total_amount_spent'])
             IF json_type(v) <> 'NULL'][1] AS given_total,
         [if(json_type(v) = 'VARCHAR', v ->> '$', NULL) FOR v IN
-            json_extract(record, ['$.customer_reference', '$.order_reference', '$.message', '$.error_message'])] AS texts
+            json_extract(record, ['$.customer_reference', '$.order_reference', '$.message', '$.error_message'])]
+            AS texts
     FROM unwrapped
 ), received AS (
     SELECT message_id, sent_at, enveloped,

@@ -96,7 +96,8 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 FEED_PROFILE_SQL = r"""
 SELECT entity, batch_date, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-    count(*) FILTER (value = '') AS empty_count, count(*) FILTER (regexp_matches(value, '^[ \t]|[ \t]$')) AS padded_count,
+    count(*) FILTER (value = '') AS empty_count,
+    count(*) FILTER (regexp_matches(value, '^[ \t]|[ \t]$')) AS padded_count,
     count(DISTINCT value) AS distinct_count, max(length(value))::INT AS max_length
 FROM (
     SELECT 'customers' AS entity, * FROM daily_customers
@@ -140,7 +141,9 @@ ORPHAN_ITEMS_RESOLVED_SQL = f"""{FEED}, orphans AS (
 SELECT i.*, o.row_id AS order_row_id, o.batch_date AS order_date, (o.batch_date - i.batch_date)::INT AS days_apart,
     customer_reference
 FROM orphans i LEFT JOIN orders o USING (order_reference)
-QUALIFY row_number() OVER (PARTITION BY i.batch_date, order_reference ORDER BY abs(days_apart), order_date, o.row_id) = 1
+WINDOW nearest AS (PARTITION BY i.batch_date, order_reference ORDER BY abs(o.batch_date - i.batch_date), o.batch_date,
+    o.row_id)
+QUALIFY row_number() OVER nearest = 1
 """
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.jobs.daily import DailyJob
 from daytally.operators.reshape import stack
-from daytally.plans import ordering, summaries, validation
+from daytally.plans import ordering, validation
 from daytally.plans.books import Books
-from daytally.plans.messages import ALL_ORDERS_LAYOUT, COMPACT_LAYOUT, ERROR, SUMMARY, as_messages, tagged
-from daytally.plans.profiles import ALL_ORDERS, ITEM_DRIVEN, MATCHED, Profile
+from daytally.plans.messages import ALL_ORDERS_LAYOUT, COMPACT_LAYOUT, ERROR, SUMMARY, tagged
+from daytally.plans.profiles import ALL_ORDERS, ITEM_DRIVEN, MATCHED, Profile, reconcile
 from daytally.queries.definitions import FEED
 from daytally.session import new_work_folder, pin
 from daytally.sinks import transports
@@ -129,7 +130,7 @@ FROM referential_errors
 
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the destination and payload that each transport would give every message, sending nothing."""
-    messages = pin(_messages(spark, folder)).withColumn("record", ALL_ORDERS_LAYOUT.encode())
+    messages = _messages(spark, folder).withColumn("record", ALL_ORDERS_LAYOUT.encode())
     presets = (transports.sqs("results"), transports.amqp("localhost"), transports.mqtt("localhost"))
     routed = stack(preset.route(messages).withColumn("transport", F.lit(preset.name)) for preset in presets)
     return routed.select("transport", "batch_date", "type", "destination", "payload")
@@ -224,5 +225,5 @@ def _error_records(spark: SparkSession, folder: str, rules: Sequence[validation.
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    books = Books(read_feed(spark, folder))
-    return as_messages(summaries.all_orders(books), validation.errors(books, ALL_ORDERS.rules), books.batch)
+    with reconcile(read_feed(spark, folder), replace(ALL_ORDERS, stop_if=None)) as result:
+        return pin(result.messages)

@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.jobs.backfill import Backfill
 from daytally.jobs.error_notices import ErrorNotices

@@ -18,6 +18,8 @@ from daytally.sources.tables import FeedTables, read_feed
 _ORDER = ["customer_reference", "order_status", "order_reference", "order_timestamp"]
 _ITEM = ["item_name", "quantity", "total_price"]
 _CUSTOMER = ["first_name", "last_name", "status"]
+_ORDER_DETAILS = ["customer_reference", "order_status", "order_timestamp"]
+_FIRST_ORDER_LINE = ["batch_date", "id", "order_reference", *_ITEM, *_ORDER_DETAILS]
 _ITEM_ROW_SQL = "row_id, batch_date, id, order_reference, item_name, quantity, total_price"
 
 
@@ -60,8 +62,6 @@ SELECT o.row_id AS order_row_id, i.row_id AS item_row_id, batch_date, customer_r
 FROM listed_orders o LEFT JOIN items i USING (batch_date, order_reference)
 """
 
-_FIRST_ORDER_LINE = ["batch_date", "id", "order_reference", *_ITEM, "customer_reference", "order_status", "order_timestamp"]
-
 
 def lookup_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """Every item with the fields of its first order row. Reads no customers."""

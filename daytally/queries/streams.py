@@ -11,10 +11,11 @@ from daytally.queries.definitions import FEED, QUEUE, UPLOADS
 from daytally.session import new_work_folder
 from daytally.sinks.recording import Recording
 from daytally.sources.queue import Queue
-from daytally.sources.tables import FeedTables, read_table, stream_table
+from daytally.sources.tables import FeedTables, stream_table
 from daytally.streaming.arrivals import RunOnArrival
 from daytally.streaming.corrections import BucketErrorReports
 from daytally.streaming.items import CustomerSpend, OrderItemMatch
+from daytally.streaming.job import LiveResult
 from daytally.streaming.messages import DecodedMessages, HourlyErrorCounts, Inbox, LatestSummaries
 
 
@@ -44,9 +45,7 @@ STREAM_CONSUME_MESSAGES_SQL = "SELECT DISTINCT message_id, sent_at, body FROM qu
 
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Bring queue messages of every layout to one typed form, and quarantine those that cannot be read."""
-    job = DecodedMessages(spark, new_work_folder(spark, "decoded-messages"))
-    job.catch_up(stream_table(spark, folder, "queue_messages"))
-    return job.read()
+    return _caught_up(DecodedMessages, spark, folder)
 
 
 STREAM_DECODE_MESSAGES_SQL = f"""{QUEUE}
@@ -63,9 +62,7 @@ FROM received r
 
 def stream_latest_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current summary per customer and day, although reruns publish a day several times."""
-    job = LatestSummaries(spark, new_work_folder(spark, "latest-summaries"))
-    job.catch_up(stream_table(spark, folder, "queue_messages"))
-    return job.read()
+    return _caught_up(LatestSummaries, spark, folder)
 
 
 STREAM_LATEST_SUMMARIES_SQL = f"""{QUEUE}
@@ -78,9 +75,7 @@ QUALIFY row_number() OVER (PARTITION BY sent_date, customer_reference ORDER BY s
 
 def stream_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the queue's error messages per hour and text, for alerting."""
-    job = HourlyErrorCounts(spark, new_work_folder(spark, "error-counts"))
-    job.catch_up(stream_table(spark, folder, "queue_messages"))
-    return job.read()
+    return _caught_up(HourlyErrorCounts, spark, folder)
 
 
 STREAM_ERROR_COUNTS_SQL = f"""{QUEUE}
@@ -92,9 +87,7 @@ FROM received WHERE message IS NOT NULL GROUP BY ALL
 
 def stream_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the item-driven summary current while items come in."""
-    job = CustomerSpend(read_table(spark, folder, "daily_orders"), new_work_folder(spark, "customer-spend"))
-    job.catch_up(stream_table(spark, folder, "daily_items"))
-    return job.read()
+    return _caught_up(CustomerSpend, spark, folder)
 
 
 STREAM_CUSTOMER_SPEND_SQL = f"""{FEED}
@@ -106,9 +99,7 @@ FROM credited_items GROUP BY ALL
 
 def stream_order_item_match(spark: SparkSession, folder: str) -> DataFrame:
     """Match streaming items to streaming orders within three days, leaving only real orphans unmatched."""
-    job = OrderItemMatch(spark, new_work_folder(spark, "order-item-match"))
-    job.catch_up(job.both(stream_table(spark, folder, "daily_orders"), stream_table(spark, folder, "daily_items")))
-    return job.read()
+    return _caught_up(OrderItemMatch, spark, folder)
 
 
 STREAM_ORDER_ITEM_MATCH_SQL = f"""{FEED}
@@ -121,9 +112,7 @@ FROM items i LEFT JOIN orders o
 
 def stream_bucket_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every shop's error reports current while files arrive and are overwritten."""
-    job = BucketErrorReports(spark, new_work_folder(spark, "bucket-corrections"))
-    job.catch_up(stream_table(spark, folder, "bucket_uploads"))
-    return job.read()
+    return _caught_up(BucketErrorReports, spark, folder)
 
 
 STREAM_BUCKET_CORRECTIONS_SQL = f"""{UPLOADS}
@@ -136,3 +125,9 @@ SELECT bucket_name, batch_date, NULL, order_reference, 'Order reference not foun
 FROM (FROM usable_records WHERE entity = 'items')
 ANTI JOIN (FROM usable_records WHERE entity = 'orders') USING (bucket_name, batch_date, order_reference)
 """
+
+
+def _caught_up(kind: type[LiveResult], spark: SparkSession, folder: str) -> DataFrame:
+    job, stream = kind.over_tables(spark, folder, new_work_folder(spark, kind.__name__))
+    job.catch_up(stream)
+    return job.read()

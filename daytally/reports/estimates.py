@@ -79,8 +79,9 @@ def dominant_values(feed: Feed, min_share: float = 0.0015) -> DataFrame:
     examined = ((feed.orders, ["customer_reference"]), (feed.items, ["order_reference", "item_name"]))
     cells = stack(rows.unpivot([], names, "column_name", "value") for rows, names in examined)
     # Sketches are merged in two levels, so that no task has to take in those of all scan tasks.
+    lane = F.pmod(F.spark_partition_id(), _MERGE_TASKS)
     partial = (
-        cells.select("column_name", or_empty("value").alias("value"), F.pmod(F.spark_partition_id(), _MERGE_TASKS).alias("lane"))
+        cells.select("column_name", or_empty("value").alias("value"), lane.alias("lane"))
         .groupBy("column_name", "lane")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,24 +18,25 @@ from daytally.operators.skew import broadcast_if_small, hot_keys, skew_join
 from daytally.plans import lines
 from daytally.plans.books import Books
 from daytally.plans.period import LINE_FIELDS
-from daytally.plans.validation import ALL_RULES, REFERENTIAL_RULES, checked_books, traced_errors
+from daytally.plans.validation import ALL_RULES, REFERENTIAL_RULES, traced_errors
 from daytally.session import pin
 
 # The field that is meant to be unique within a day's file.
 _UNIQUE_FIELD = {"customers": "customer_reference", "orders": "order_reference"}
+_CENT = Decimal("0.01")
 
 
 def error_rates(feed: Feed, days_before: int = 7) -> DataFrame:
     """Per day and rule: rows checked, errors, their ratio, and that ratio over the calendar days before."""
     books = Books(feed)
-    rows_behind = {"orders": F.lit(1), "items": F.col("item_rows")}
+    checked = {"orders": (books.checked_orders, F.lit(1)), "items": (books.credited_items, F.col("item_rows"))}
     tallies = (
-        checked_books(books, ALL_RULES, entity).select(
+        rows.select(
             "batch_date",
-            rows.alias(entity),
+            rows_behind.alias(entity),
             *(F.expr(rule.offenders).alias(rule.name) for rule in ALL_RULES if rule.entity == entity),
         )
-        for entity, rows in rows_behind.items()
+        for entity, (rows, rows_behind) in checked.items()
     )
     per_rule = (
         F.struct(
@@ -121,22 +123,19 @@ def duplicate_references(feed: Feed) -> DataFrame:
 
 def repeated_lines(items: DataFrame) -> DataFrame:
     """Item lines that came more than once, within or across days, and the spend that their copies add."""
-    per_day = items.groupBy(*(or_empty(name).alias(name) for name in LINE_FIELDS), "batch_date").agg(
-        F.count("*").alias("copies"), F.min("row_id").alias("row_id")
-    )
-    repeated = (
-        per_day.groupBy(*LINE_FIELDS)
-        .agg(
-            F.min_by("row_id", "batch_date").alias("first_row_id"),
-            F.min("batch_date").alias("first_date"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("day_count"),
-        )
-        .where(F.col("copies") > 1)
+    distinct_lines = items.groupBy(*(or_empty(name).alias(name) for name in LINE_FIELDS)).agg(
+        F.min(F.struct("batch_date", "row_id")).alias("first"),
+        F.count("*").alias("copies"),
+        F.collect_set("batch_date").alias("days"),
     )
     surplus = F.coalesce(strict_amount(F.col("total_price")), F.lit(0)) * (F.col("copies") - 1)
-    return repeated.withColumn("surplus_total", surplus.cast(TOTAL_TYPE)).select(
-        "first_row_id", "first_date", "order_reference", "copies", "day_count", "surplus_total"
+    return distinct_lines.where(F.col("copies") > 1).select(
+        F.col("first.row_id").alias("first_row_id"),
+        F.col("first.batch_date").alias("first_date"),
+        "order_reference",
+        "copies",
+        F.size("days").cast("bigint").alias("day_count"),
+        surplus.cast(TOTAL_TYPE).alias("surplus_total"),
     )
 
 
@@ -151,7 +150,8 @@ def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
         for entity, rows in frames.items()
     )
     value = F.col("value")
-    tests = {"null_count": value.isNull(), "empty_count": value == "", "padded_count": value != F.btrim(value, F.lit(" \t"))}
+    padded = value.startswith(" ") | value.endswith(" ") | value.startswith("\t") | value.endswith("\t")
+    tests = {"null_count": value.isNull(), "empty_count": value == "", "padded_count": padded}
     return (
         count_per_key(cells, [*column, "value"], "rows")
         .groupBy(*column)
@@ -165,30 +165,36 @@ def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def price_outliers(items: DataFrame, factor: int = 10) -> DataFrame:
-    """Lines whose unit price is more than `factor` times above or below the exact median of their item."""
+    """Lines whose unit price is more than `factor` times above or below the exact median of their item.
+
+    Unit prices are held as whole cents, since dividing and comparing decimals costs several times as much.
+    """
     named = items.where(F.col("item_name") != "")
-    amount, quantity = F.col("amount"), F.col("quantity")
-    priced = (
-        named.withColumns({"amount": strict_amount(F.col("total_price")), "quantity": usable_quantity(quantity)})
-        .withColumn("unit_price", F.when(amount > 0, (amount / quantity).cast(PRICE_TYPE)))
-        .select("row_id", "batch_date", "item_name", "unit_price")
-    )
-    price, median = F.col("unit_price"), F.col("median_unit_price")
-    medians = broadcast_if_small(_median_unit_prices(priced))
-    return (
-        skew_join(priced, medians, ["item_name"], left_hot=hot_keys(named, ["item_name"]))
-        .withColumn("direction", F.when(price > median * factor, "high").when(price * factor < median, "low"))
-        .where(F.col("direction").isNotNull())
+    cents, units = (strict_amount(F.col("total_price")) * 100).cast("bigint"), usable_quantity(F.col("quantity"))
+    unit_cents = F.expr("if(cents > 0, (2 * cents + units) div (2 * units), NULL)").alias("unit_cents")
+    priced = named.withColumns({"cents": cents, "units": units}).select("row_id", "batch_date", "item_name", unit_cents)
+
+    medians = broadcast_if_small(_median_unit_cents(priced))
+    judged = skew_join(priced, medians, ["item_name"], left_hot=hot_keys(named, ["item_name"]))
+    price, median = F.col("unit_cents"), F.col("median_cents")
+    far = (price > F.try_multiply(median, F.lit(factor))) | (median > F.try_multiply(price, F.lit(factor)))
+    return judged.where(far).select(
+        "row_id",
+        "batch_date",
+        "item_name",
+        (price * F.lit(_CENT)).cast(PRICE_TYPE).alias("unit_price"),
+        (median * F.lit(_CENT)).cast(PRICE_TYPE).alias("median_unit_price"),
+        F.when(price > median, "high").otherwise("low").alias("direction"),
     )
 
 
-def _median_unit_prices(priced: DataFrame) -> DataFrame:
+def _median_unit_cents(priced: DataFrame) -> DataFrame:
     """The lower median per item, read off a histogram so that no item's prices are gathered in one task."""
-    histogram = priced.groupBy("item_name", "unit_price").agg(F.count("unit_price").alias("rows")).where("rows > 0")
-    ranked = running_total(histogram, ["item_name"], ["unit_price"], "rows", "rows_so_far", "all_rows")
+    histogram = priced.groupBy("item_name", "unit_cents").agg(F.count("unit_cents").alias("rows")).where("rows > 0")
+    ranked = running_total(histogram, ["item_name"], ["unit_cents"], "rows", "rows_so_far", "all_rows")
     upper_half = ranked.where(2 * F.col("rows_so_far") >= F.col("all_rows"))
-    return upper_half.groupBy("item_name").agg(F.min("unit_price").alias("median_unit_price"))
+    return upper_half.groupBy("item_name").agg(F.min("unit_cents").alias("median_cents"))
 
 
 def _keyed(feed: Feed, entity: str) -> DataFrame:
-    return getattr(feed, entity).withColumn("reference", F.col(_UNIQUE_FIELD[entity]))
+    return feed.entity(entity).withColumn("reference", F.col(_UNIQUE_FIELD[entity]))

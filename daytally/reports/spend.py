@@ -56,7 +56,7 @@ def spend_by_status(feed: Feed) -> DataFrame:
     )
     listed = last_per_key(feed.customers.select(*feed.customer_key, "status", "row_id"), feed.customer_key)
     return (
-        skew_join(buyers, listed, feed.customer_key, left_id="order_status", left_hot=books.hot_buyers)
+        skew_join(buyers, listed, feed.customer_key, left_id="order_status", left_hot=books.hot["customers"])
         .groupBy(*feed.batch, "order_status", fold("status").alias("customer_status"))
         .agg(
             F.sum("order_count").alias("order_count"),
@@ -74,8 +74,7 @@ def control_totals(feed: Feed) -> DataFrame:
     to the counted total and gives `reported_total`.
     """
     books = Books(feed)
-    orders = books.with_listing(books.orders)
-    claims = orders.groupBy(*feed.order_key).agg(F.count_if("listed").alias("times_counted"))
+    claims = books.checked_orders.groupBy(*feed.order_key).agg(F.count("customer_rows").alias("times_counted"))
     price, times = F.col("total_price"), F.col("times_counted")
     return (
         books.item_totals.join(claims, feed.order_key, "left")

@@ -108,7 +108,8 @@ def corrections(uploads: DataFrame) -> DataFrame:
     previous = history.select(
         *OBJECT_KEY, (F.col("version") + 1).alias("version"), F.col("upload_id").alias("previous_upload_id")
     )
-    overwrites = pin(history.join(previous, [*OBJECT_KEY, "version"]).select("upload_id", "previous_upload_id", *OBJECT_KEY))
+    successions = history.join(previous, [*OBJECT_KEY, "version"])
+    overwrites = pin(successions.select("upload_id", "previous_upload_id", *OBJECT_KEY))
 
     sides = overwrites.select(
         F.col("upload_id").alias("overwrite"),
@@ -141,7 +142,8 @@ def summary_changes(uploads: DataFrame) -> DataFrame:
         F.min(upload)["upload_id"].alias("old"), F.max(upload)["upload_id"].alias("new")
     )
     corrected = F.bool_or(F.col("old") != F.col("new")).over(Window.partitionBy(*BATCH_KEY))
-    compared = ends.withColumn("corrected", corrected).where("corrected").unpivot([], ["old", "new"], "side", "upload_id")
+    changed = ends.withColumn("corrected", corrected).where("corrected")
+    compared = changed.unpivot([], ["old", "new"], "side", "upload_id")
     feed = objects.as_feed(pin(objects.decoded(files.join(compared, "upload_id"))), [*BATCH_KEY, "side"])
 
     measures = {"count": "order_count", "total": "total_price"}

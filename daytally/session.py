@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -60,6 +61,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether Spark's own estimate of the size is within `spark.sql.autoBroadcastJoinThreshold` and `max_bytes`."""
+    limit = min(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), max_bytes)
+    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache the frames for the length of a block. Lost partitions are recomputed from their lineage."""

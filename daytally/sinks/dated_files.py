@@ -6,8 +6,7 @@ import uuid
 from collections.abc import Collection
 from datetime import date
 from functools import partial
-
-from pyspark.sql import DataFrame
+from itertools import product
 
 from daytally.feed import ENTITIES, FIELDS, Feed
 from daytally.functions.dates import file_name
@@ -16,37 +15,32 @@ from daytally.sources.dated_files import CSV_DIALECT
 from daytally.storage.folder import Folder
 
 
-def write_dated_files(feed: Feed, root: str, only: Collection[str] | None = None) -> list[date]:
-    """Write the three files of every day in the feed, or `only` those with these names, and return the days.
+def write_dated_files(feed: Feed, root: str, keep_order: Collection[str] = ENTITIES) -> list[date]:
+    """Write the three files of every day in the feed, and return the days.
 
-    Each file is a folder of parts in `row_id` order, so that a large day is written by many tasks. An
+    Each file is a folder of parts, so that a large day is written by many tasks. The entities named in
+    `keep_order` are sorted by `row_id` across the parts; the others are written without a shuffle. An
     entity without rows on a day gets a file with just the header. Existing files are never overwritten.
     """
     spark = feed.orders.sparkSession
     folder = Folder(spark, root)
     draft = f"_draft-{uuid.uuid4().hex}"
-    writes = (partial(_write_parts, feed, entity, folder.address(f"{draft}/{entity}")) for entity in ENTITIES)
-    side_by_side(spark, *writes)
 
+    def write_parts(entity: str) -> None:
+        rows = feed.entity(entity).orderBy("batch_date", "row_id") if entity in keep_order else feed.entity(entity)
+        writer = rows.select("batch_date", *FIELDS[entity]).write.options(**CSV_DIALECT)
+        writer.partitionBy("batch_date").csv(folder.address(f"{draft}/{entity}"))
+
+    side_by_side(spark, *(partial(write_parts, entity) for entity in ENTITIES))
     written = {
         (entity, date.fromisoformat(name.removeprefix("batch_date="))): f"{draft}/{entity}/{name}"
         for entity in ENTITIES
         for name in folder.names(f"{draft}/{entity}")
     }
     days = sorted({day for _, day in written})
-    for day in days:
-        for entity in ENTITIES:
-            name = file_name(entity, day)
-            if only is not None and name not in only:
-                continue
-            if (entity, day) in written:
-                folder.move(written[entity, day], name)
-            else:
-                folder.add(name, (",".join(FIELDS[entity]) + "\n").encode())
+    for entity, day in product(ENTITIES, days):
+        if (entity, day) in written:
+            folder.move(written[entity, day], file_name(entity, day))
+        else:
+            folder.add(file_name(entity, day), (",".join(FIELDS[entity]) + "\n").encode())
     return days
-
-
-def _write_parts(feed: Feed, entity: str, address: str) -> None:
-    rows: DataFrame = getattr(feed, entity)
-    ordered = rows.orderBy("batch_date", "row_id").select("batch_date", *FIELDS[entity])
-    ordered.write.options(**CSV_DIALECT).partitionBy("batch_date").csv(address)

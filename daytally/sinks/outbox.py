@@ -24,7 +24,7 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-        self._table = Table(spark, root, schema, by_day="batch_date")
+        self._table = Table(spark, root, schema, by_day="batch_date", rebalance=False)
 
     def store(self, messages: DataFrame, days: Sequence[date], layout: Layout) -> None:
         """Replace the messages of these days, which makes the days due for sending again.
@@ -32,6 +32,8 @@ class Outbox:
         Messages that do not bring a `message_id` get a random one. Equal errors rightly repeat, so only
         this id tells a consumer a second delivery from a second error.
         """
+        # Ids are drawn after the last shuffle. Before it, a task that is run again could give one to another row.
+        messages = messages.hint("rebalance", "batch_date")
         if "message_id" not in messages.columns:
             messages = messages.withColumn("message_id", F.expr("uuid()"))
         marks = {day.isoformat(): _STORED for day in days}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,13 +10,12 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daytally.sinks.clients import BrokerError, Delivery, Message
-from daytally.storage.folder import Folder
+from daytally.storage.folder import Folder, open_in_task
 
 OUTAGE = "The broker went down for a drill."
 
@@ -70,7 +68,7 @@ class RecordingClient:
 
     def __init__(self, uri: str, outage_on: str | None = None) -> None:
         self._outage_on = outage_on
-        self._files, self._folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        self._files, self._folder = open_in_task(uri)
         self._connection = uuid.uuid4().hex
         self._call_no = 0
         self._rows: list[tuple] = []

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed, FileProblem
+from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed, FileProblem, Intake
 from daytally.functions.csv_text import is_whole_record
 from daytally.functions.dates import batch_file_name, day_of_file, file_name
 from daytally.functions.text import or_empty
@@ -48,7 +48,7 @@ class _File(NamedTuple):
     day: date
     name: str
     header: tuple[str, ...] = ()
-    largest_part: int = 0
+    part_size: float = 0
     problem: FileProblem | None = None
 
 
@@ -68,36 +68,36 @@ class DatedFiles:
         """The days that have at least one file."""
         return sorted({day_of_file(name) for name in self._folder.names()} - {None})
 
-    def check(self, days: Sequence[date]) -> dict[date, list[FileProblem]]:
-        """What is wrong with the files of these days, judging by names and headers. Good days are left out."""
-        files = {day: [self._inspect(entity, day) for entity in ENTITIES] for day in days}
-        problems = {day: [file.problem for file in files[day] if file.problem] for day in days}
-        return {day: found for day, found in problems.items() if found}
+    def intake(self, days: Sequence[date]) -> Intake:
+        """Judge the files of these days by their names and headers, and read the days that have three good ones.
 
-    def read(self, days: Sequence[date] | None = None) -> Feed:
-        """The batches of these days, by default today's, with every field as text and empty fields as ''.
-
-        Raises `UnreadableInput` before any Spark job starts if `check` would report a problem.
+        Every field is read as text, and an empty field as ''.
         """
-        days = [date.today()] if days is None else sorted(set(days))
-        files = {entity: [self._inspect(entity, day) for day in days] for entity in ENTITIES}
-        problems = [file.problem for entity in ENTITIES for file in files[entity] if file.problem]
-        if problems:
-            raise UnreadableInput(problems)
-        return Feed.of({entity: self._scan_entity(entity, files[entity]) for entity in ENTITIES})
+        files = {day: {entity: self._inspect(entity, day) for entity in ENTITIES} for day in sorted(set(days))}
+        findings = {day: [file.problem for file in own.values() if file.problem] for day, own in files.items()}
+        problems = {day: found for day, found in findings.items() if found}
+        good_days = [day for day in files if day not in problems]
+        frames = {entity: self._scan_entity(entity, [files[day][entity] for day in good_days]) for entity in ENTITIES}
+        return Intake(Feed.of(frames), good_days, problems)
+
+    def read(self, days: Sequence[date] | None = None) -> Feed:
+        """The batches of these days, by default today's. Raises `UnreadableInput` if any file cannot be used."""
+        intake = self.intake([date.today()] if days is None else days)
+        if intake.problems:
+            raise UnreadableInput([problem for problems in intake.problems.values() for problem in problems])
+        return intake.feed
 
     def records(self, days: Sequence[date] | None = None) -> DataFrame:
         """All records of `read` in one frame, with `entity`, `file_name` and `record_no` from 1 in each file."""
         feed = self.read(days)
-        numberings = (partial(_number_records, entity, getattr(feed, entity)) for entity in ENTITIES)
-        return stack(side_by_side(self.spark, *numberings))
+        return stack(side_by_side(self.spark, *(partial(number_records, feed, entity) for entity in ENTITIES)))
 
     def _inspect(self, entity: str, day: date) -> _File:
         name = file_name(entity, day)
         if not self._folder.exists(name):
             return _File(day, name, problem=FileProblem(name, "missing"))
-        parts = {part: size for part, size in self._folder.file_sizes(name).items() if size}
-        header = self._read_header(min(parts)) if parts else ()
+        part = self._folder.any_part(name)
+        header = self._read_header(part) if part else ()
         absent = tuple(column for column in REQUIRED_FIELDS[entity] if column not in header)
         if not header:
             return _File(day, name, problem=FileProblem(name, "empty"))
@@ -105,7 +105,7 @@ class DatedFiles:
             return _File(day, name, problem=FileProblem(name, "undecodable"))
         if absent:
             return _File(day, name, problem=FileProblem(name, "missing_columns", absent))
-        return _File(day, name, header, max(parts.values()))
+        return _File(day, name, header, self._folder.mean_part_size(name))
 
     def _read_header(self, name: str) -> tuple[str, ...]:
         """Read more of the file until a second record shows that the first one is complete."""
@@ -130,7 +130,7 @@ class DatedFiles:
 
     def _splittable_days(self, entity: str, files: Sequence[_File]) -> set[date]:
         """The days whose file is large and can be read by many tasks, as none of its records spans lines."""
-        large = [file for file in files if file.largest_part > self._split_above_bytes]
+        large = [file for file in files if file.part_size > self._split_above_bytes]
         if not large:
             return set()
         lines = self.spark.read.text([self._folder.address(file.name) for file in large])
@@ -161,9 +161,10 @@ class DatedFiles:
         return F.make_date(year, month, day).alias("batch_date")
 
 
-def _number_records(entity: str, rows: DataFrame) -> DataFrame:
-    """The scan is pinned, since its splits depend on how many executors there are when an action starts."""
-    scanned = pin(rows.select("batch_date", "row_id.*", *FIELDS[entity]))
+def number_records(feed: Feed, entity: str) -> DataFrame:
+    """One entity's part of `DatedFiles.records`, given the feed that was read from the files."""
+    # The scan is pinned, since its splits depend on how many executors there are when an action starts.
+    scanned = pin(feed.entity(entity).select("batch_date", "row_id.*", *FIELDS[entity]))
     numbered = number_runs(scanned, ["batch_date"], ["part", "split"], "counter", "record_no")
     name = batch_file_name(F.lit(entity), F.col("batch_date"))
     return numbered.select(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daytally.session import ship_with_tasks
-from daytally.sinks.clients import SQS_MAX_ENTRIES, Login, Receiver, SqsClient
+from daytally.sinks.clients import SQS_MAX_ENTRIES, Delivery, Login, Receiver, SqsClient
 
+_DELIVERIES_PER_BATCH = 1_000
 _DELIVERIES = pa.schema(
     {"message_id": pa.string(), "sent_at": pa.timestamp("us", tz="UTC"), "body": pa.string(), "receipt": pa.string()}
 )
@@ -38,7 +39,9 @@ class Queue:
     poll_seconds: float = 60.0
 
     @classmethod
-    def sqs(cls, url: str, *, region: str | None = None, endpoint_url: str | None = None, login: Login | None = None) -> Queue:
+    def sqs(
+        cls, url: str, *, region: str | None = None, endpoint_url: str | None = None, login: Login | None = None
+    ) -> Queue:
         return cls(url, partial(SqsClient, region, endpoint_url, login))
 
     def deliveries(self, spark: SparkSession, pollers: int = 8) -> DataFrame:
@@ -57,13 +60,17 @@ class Queue:
         return deleted.agg(F.sum("receipts")).first()[0] or 0
 
     def _poll(self, ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in ticks:
+            for deliveries in batched(self._receive(), _DELIVERIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*deliveries, strict=True)), schema=_DELIVERIES)
+
+    def _receive(self) -> Iterator[Delivery]:
         deadline = time.monotonic() + self.poll_seconds
         with closing(self.connect()) as client:
-            for _ in ticks:
-                while polled := client.receive(self.url, self.messages_per_poll, self.wait_seconds, self.hide_seconds):
-                    yield pa.record_batch(list(zip(*polled, strict=True)), schema=_DELIVERIES)
-                    if time.monotonic() >= deadline:
-                        break
+            while polled := client.receive(self.url, self.messages_per_poll, self.wait_seconds, self.hide_seconds):
+                yield from polled
+                if time.monotonic() >= deadline:
+                    break
 
     def _delete(self, receipts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as client:

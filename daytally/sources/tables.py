@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.feed import ENTITIES, FIELDS, Feed, FileProblem
+from daytally.feed import ENTITIES, FIELDS, Feed, Intake
 from daytally.operators.keyed import distinct_days
 from daytally.storage.folder import Folder
 
@@ -22,7 +22,9 @@ SCHEMAS = {
     "daily_orders": _feed_schema("orders"),
     "daily_items": _feed_schema("items"),
     "arrival_notices": "notice_id bigint, event_time timestamp, object_key string",
-    "bucket_uploads": "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp, file_bytes binary",
+    "bucket_uploads": (
+        "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp, file_bytes binary"
+    ),
     "queue_messages": "message_id string, sent_at timestamp, body string",
 }
 
@@ -56,9 +58,9 @@ class FeedTables:
     def days(self) -> list[date]:
         return distinct_days(Feed.of(self.frames).batches())
 
-    def check(self, days: Sequence[date]) -> dict[date, list[FileProblem]]:
+    def intake(self, days: Sequence[date]) -> Intake:
         """Every day can be read: one without rows stands for files that have only a header."""
-        return {}
+        return Intake(self.read(days), list(days), {})
 
     def read(self, days: Sequence[date]) -> Feed:
         wanted = F.col("batch_date").isin(list(days))

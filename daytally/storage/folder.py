@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -24,7 +26,7 @@ class Folder:
         return f"{self._address}/{name}"
 
     def uri(self) -> str:
-        """The folder's own address with special characters escaped, for libraries other than Spark."""
+        """The folder's own address with special characters escaped, for `open_in_task`."""
         return self._root.toUri().toASCIIString()
 
     def file_path_prefix_bytes(self) -> int:
@@ -48,12 +50,18 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._path(name)))
         return sorted(entry for entry in entries if not entry.startswith(_HIDDEN))
 
-    def file_sizes(self, name: str) -> dict[str, int]:
-        """The size in bytes of a file, or of each visible part if the name is that of a folder."""
-        if not self.is_folder(name):
-            return {name: self._files.getFileStatus(self._path(name)).getLen()}
-        sizes = {status.getPath().getName(): status.getLen() for status in self._files.listStatus(self._path(name))}
-        return {f"{name}/{part}": size for part, size in sizes.items() if not part.startswith(_HIDDEN)}
+    def any_part(self, name: str) -> str | None:
+        """The name of a file that is not empty, or of one such part if it is a folder; None if there is none."""
+        for status in self._files.listStatus(self._path(name)):
+            part = status.getPath().getName()
+            if status.getLen() and status.isFile() and not part.startswith(_HIDDEN):
+                return f"{name}/{part}" if self.is_folder(name) else name
+        return None
+
+    def mean_part_size(self, name: str) -> float:
+        """The size in bytes of a file, or the mean size of the parts in a folder."""
+        summary = self._files.getContentSummary(self._path(name))
+        return summary.getLength() / max(summary.getFileCount(), 1)
 
     def read(self, name: str, max_bytes: int = 2**31 - 9) -> bytes:
         """The content of a small file, or the first `max_bytes` of a large one."""
@@ -82,3 +90,8 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(self.address(name))
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a `Folder.uri`, for Python tasks, which cannot reach Hadoop's."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -1,8 +1,8 @@
 """Job output that changes all at once or not at all.
 
 Spark's overwrite mode deletes before it has finished writing, cannot empty a day, and cannot read the
-table that it is replacing. So every write here goes to a new folder, and a small manifest that is written
-afterwards names the folders that now make up the table::
+table that it is replacing. So every write here is a plain Spark write to a new folder, and a small
+manifest that is written afterwards names the folders that now make up the table::
 
     <root>/data/load=<id>/batch_date=2024-02-19/part-*.parquet
     <root>/manifests/0000000007.json
@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -28,9 +29,14 @@ from daytally.storage.folder import Folder
 
 Notes = Mapping[str, Any]
 
+MAX_FOLDERS_PER_DAY = 64
+
 
 @dataclass(frozen=True)
 class _Manifest:
+    schema: str
+    by_day: str | None
+    file_format: str
     version: int = 0
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -59,6 +65,7 @@ class Table:
         Switch it off if the rows already arrive clustered by day, or must keep their order.
         """
         self.spark = spark
+        self._empty = _Manifest(schema, by_day, file_format)
         self._schema = StructType.fromDDL(schema)
         self._by_day = by_day
         self._format = file_format
@@ -67,6 +74,14 @@ class Table:
         self._manifests = Folder(spark, f"{root}/manifests")
         self._last_seen: _Manifest | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Table:
+        """A table that some job has written, with the schema and format that its manifest records."""
+        stored = _latest_manifest(Folder(spark, f"{root}/manifests"))
+        if stored is None:
+            raise FileNotFoundError(f"There is no table at {root}.")
+        return cls(spark, root, stored.schema, by_day=stored.by_day, file_format=stored.file_format)
+
     @property
     def columns(self) -> list[str]:
         return self._schema.fieldNames()
@@ -75,7 +90,7 @@ class Table:
         """The rows as they are now, of all days or of these. Later changes do not alter the result."""
         folders = self.folders(days)
         if not folders:
-            return no_rows(self.spark, self._schema.toDDL())
+            return no_rows(self.spark, self._empty.schema)
         reader = self.spark.read.format(self._format).schema(self._schema).option("basePath", self._data.address())
         return reader.load(folders).select(*self.columns)
 
@@ -84,10 +99,14 @@ class Table:
         folders = self._current().folders
         return [self._data.address(name) for name in (folders if days is None else self._of_days(folders, days))]
 
-    def unused_folders(self) -> list[str]:
-        """Loads that were replaced in full or never finished. They can be expired while no job is running."""
+    def expired(self) -> list[str]:
+        """Old manifests, and loads that were replaced in full or never finished.
+
+        Nothing here deletes them. That is left to housekeeping, at a time when no job uses the table.
+        """
         in_use = {name.partition("/")[0] for name in self._current().folders}
-        return [self._data.address(load) for load in self._data.names() if load not in in_use]
+        loads = [self._data.address(load) for load in self._data.names() if load not in in_use]
+        return loads + [self._manifests.address(name) for name in self._manifests.names()[:-1]]
 
     def version(self) -> int:
         """How many changes the table has had."""
@@ -97,9 +116,14 @@ class Table:
         return self._current().notes
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows."""
+        """Add rows. A day that has come to lie in too many folders, as in a stream, is then rewritten as one."""
         base = self._current()
-        self._commit(base, base.folders + self._write(rows), notes)
+        folders = base.folders + self._write(rows)
+        self._commit(base, folders, notes)
+        if self._by_day:
+            crowded = [day for day, count in Counter(map(_day_of, folders)).items() if count > MAX_FOLDERS_PER_DAY]
+            if crowded:
+                self.replace(self.read(crowded), crowded)
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None, notes: Notes | None = None) -> None:
         """Replace the whole table, or exactly these days. A listed day without rows becomes empty."""
@@ -120,6 +144,7 @@ class Table:
         self._commit(base, base.folders, notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
+        # The letter keeps Spark from taking an id that happens to look like a number for one.
         load = f"load=x{uuid.uuid4().hex}"
         partitioning = [self._by_day] if self._by_day else []
         rows = rows.to(self._schema)
@@ -132,21 +157,32 @@ class Table:
     def _of_days(self, folders: list[str], days: Iterable[date]) -> list[str]:
         if not self._by_day:
             raise ValueError("This table is not stored by day.")
-        wanted = {f"{self._by_day}={day.isoformat()}" for day in days}
-        return [name for name in folders if name.partition("/")[2] in wanted]
+        wanted = set(days)
+        return [name for name in folders if _day_of(name) in wanted]
 
     def _current(self) -> _Manifest:
         if self._last_seen is None or self._manifests.exists(_manifest_name(self._last_seen.version + 1)):
-            names = self._manifests.names()
-            self._last_seen = _Manifest(**json.loads(self._manifests.read(names[-1]))) if names else _Manifest()
+            stored = _latest_manifest(self._manifests) or self._empty
+            if stored.schema != self._empty.schema:
+                raise ValueError(f"{self._data.address()} holds a table with other columns: {stored.schema}")
+            self._last_seen = stored
         return self._last_seen
 
     def _commit(self, base: _Manifest, folders: list[str], notes: Notes | None) -> None:
         """Fails with FileExistsError if another writer has changed the table since `base`."""
-        manifest = _Manifest(base.version + 1, folders, {**base.notes, **(notes or {})})
+        manifest = replace(base, version=base.version + 1, folders=folders, notes={**base.notes, **(notes or {})})
         self._manifests.add(_manifest_name(manifest.version), json.dumps(asdict(manifest), indent=1).encode())
         self._last_seen = manifest
 
 
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def _latest_manifest(manifests: Folder) -> _Manifest | None:
+    names = manifests.names()
+    return _Manifest(**json.loads(manifests.read(names[-1]))) if names else None
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010}.json"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import distinct_days
+from daytally.operators.keyed import distinct_days, narrowed_to
 from daytally.operators.reshape import stack
 from daytally.plans.books import Books
 from daytally.plans.validation import REFERENTIAL_RULES, errors
@@ -14,15 +14,16 @@ from daytally.sources import uploads as objects
 from daytally.sources.tables import SCHEMAS
 from daytally.sources.uploads import BATCH_KEY
 from daytally.storage.table import Table
-from daytally.streaming.job import MicroBatch, StreamJob
+from daytally.streaming.job import LiveResult, MicroBatch
 
+_UPLOADS = f"{SCHEMAS['bucket_uploads']}, batch_date date"
 _REPORTS = (
     "bucket_name string, batch_date date, revision bigint, customer_reference string, order_reference string, "
     "message string"
 )
 
 
-class BucketErrorReports(StreamJob):
+class BucketErrorReports(LiveResult):
     """Takes a stream of uploads and keeps the broken references of each batch's latest files.
 
     Every batch that gets an upload is checked again, and its report is appended as a new revision, so the
@@ -30,9 +31,11 @@ class BucketErrorReports(StreamJob):
     message. If the files cannot be used, that row is all it has, which withdraws the earlier report.
     """
 
+    source = "bucket_uploads"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._uploads = Table(spark, f"{root}/uploads", f"{SCHEMAS['bucket_uploads']}, batch_date date", by_day="batch_date")
+        self._uploads = Table(spark, f"{root}/uploads", _UPLOADS, by_day="batch_date")
         self.reports = Table(spark, f"{root}/reports", _REPORTS, by_day="batch_date")
 
     def read(self) -> DataFrame:
@@ -48,8 +51,8 @@ class BucketErrorReports(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         batch.append(self._uploads, rows)
         touched = pin(rows.select(*BATCH_KEY).distinct())
-        history = self._uploads.read(distinct_days(touched))
+        history = narrowed_to(self._uploads.read(distinct_days(touched)), touched, BATCH_KEY)
         files = objects.current_batch_files(history).join(touched, list(BATCH_KEY)).where("batch_ok")
         with cached(files):
-            found = errors(Books(objects.as_feed(files)), REFERENTIAL_RULES)
-            batch.append(self.reports, stack([touched, found]).withColumn("revision", F.lit(self.reports.version() + 1)))
+            reports = stack([touched, errors(Books(objects.as_feed(files)), REFERENTIAL_RULES)])
+            batch.append(self.reports, reports.withColumn("revision", F.lit(self.reports.version() + 1)))

@@ -5,36 +5,46 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.feed import REFERENCES
 from daytally.functions.amounts import TOTAL_TYPE, lenient_amount, total
 from daytally.functions.text import or_empty
-from daytally.operators.keyed import distinct_days
+from daytally.operators.keyed import distinct_days, narrowed_to
 from daytally.operators.reshape import stack
 from daytally.operators.skew import skew_join
 from daytally.plans.books import first_buyers, sum_items
 from daytally.plans.summaries import credited_customer
 from daytally.session import cached, pin, side_by_side
+from daytally.sources.tables import read_table, stream_table
 from daytally.storage.table import Table
-from daytally.streaming.job import MicroBatch, StreamJob
+from daytally.streaming.job import LiveResult, MicroBatch
 
 _ORDER_KEY = ["order_reference", "batch_date"]
 _DAYS_PER_PERIOD = 32
 
+_SUMMARY = f"batch_date date, customer_reference string, order_count bigint, item_rows bigint, total_price {TOTAL_TYPE}"
+_COUNTED = "batch_date date, order_reference string"
+_ITEMS = "item_row_id bigint, item_date date, order_reference string"
+_ORDERS = "order_row_id bigint, order_date date, order_reference string, customer_reference string"
+_MATCHES = f"item_row_id bigint, item_date date, {_ORDERS}, order_came_later boolean"
 
-class CustomerSpend(StreamJob):
+
+class CustomerSpend(LiveResult):
     """The item-driven summary of each day, kept current from a stream of items against orders at rest."""
 
     def __init__(self, orders: DataFrame, root: str) -> None:
         super().__init__(orders.sparkSession, root)
-        self._orders = orders.withColumns({name: or_empty(name) for name in ("order_reference", "customer_reference")})
-        schema = (
-            f"batch_date date, customer_reference string, order_count bigint, item_rows bigint, total_price {TOTAL_TYPE}"
-        )
-        self.table = Table(self.spark, f"{root}/summary", schema, by_day="batch_date")
-        self._counted = Table(self.spark, f"{root}/counted", "batch_date date, order_reference string", by_day="batch_date")
+        self._orders = orders.withColumns({name: or_empty(name) for name in REFERENCES})
+        self.table = Table(self.spark, f"{root}/summary", _SUMMARY, by_day="batch_date")
+        self._counted = Table(self.spark, f"{root}/counted", _COUNTED, by_day="batch_date")
+
+    @classmethod
+    def over_tables(cls, spark: SparkSession, folder: str, root: str) -> tuple[Self, DataFrame]:
+        return cls(read_table(spark, folder, "daily_orders"), root), stream_table(spark, folder, "daily_items")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,12 +56,12 @@ class CustomerSpend(StreamJob):
         """An order's items may come in many micro-batches, so the orders that were counted are kept."""
         totals = pin(sum_items(rows, _ORDER_KEY, lenient_amount).select(*_ORDER_KEY, "item_rows", "total_price"))
         days = distinct_days(totals)
-        counted = self._counted.read(days).withColumn("counted", F.lit(True))
+        orders = narrowed_to(self._orders.where(F.col("batch_date").isin(days)), totals, _ORDER_KEY)
+        counted = narrowed_to(self._counted.read(days), totals, _ORDER_KEY).withColumn("counted", F.lit(True))
         totals = totals.join(counted, _ORDER_KEY, "left").withColumn("order_count", F.isnull("counted").cast("int"))
 
-        buyers = first_buyers(self._orders.where(F.col("batch_date").isin(days)), _ORDER_KEY)
         summary = (
-            stack([self.table.read(days), totals.join(buyers, _ORDER_KEY, "left")])
+            stack([self.table.read(days), totals.join(first_buyers(orders, _ORDER_KEY), _ORDER_KEY, "left")])
             .groupBy("batch_date", credited_customer())
             .agg(
                 F.sum("order_count").alias("order_count"),
@@ -63,7 +73,7 @@ class CustomerSpend(StreamJob):
         batch.append(self._counted, totals.where(F.isnull("counted")))
 
 
-class OrderItemMatch(StreamJob):
+class OrderItemMatch(LiveResult):
     """Matches each item to the order rows that are at most `max_days_apart` from it, whichever comes first.
 
     It takes the stream made by `both`. A micro-batch pairs its new items with all orders, and its new
@@ -73,31 +83,30 @@ class OrderItemMatch(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_days_apart: int = 3) -> None:
         super().__init__(spark, root)
         self._reach = max_days_apart
-        item = "item_row_id bigint, item_date date, order_reference string"
-        order = "order_row_id bigint, order_date date, customer_reference string"
-        self._items = Table(spark, f"{root}/items", item, by_day="item_date", rebalance=False)
-        self._orders = Table(spark, f"{root}/orders", f"{order}, order_reference string", by_day="order_date", rebalance=False)
-        self._matches = Table(spark, f"{root}/matches", f"{item}, {order}, order_came_later boolean")
+        self._items = Table(spark, f"{root}/items", _ITEMS, by_day="item_date", rebalance=False)
+        self._orders = Table(spark, f"{root}/orders", _ORDERS, by_day="order_date", rebalance=False)
+        self._matches = Table(spark, f"{root}/matches", _MATCHES, by_day="item_date", rebalance=False)
+
+    @classmethod
+    def over_tables(cls, spark: SparkSession, folder: str, root: str) -> tuple[Self, DataFrame]:
+        orders, items = (stream_table(spark, folder, name) for name in ("daily_orders", "daily_items"))
+        return cls(spark, root), cls.both(orders, items)
 
     @staticmethod
     def both(orders: DataFrame, items: DataFrame) -> DataFrame:
         """One stream of the order rows and item rows of two, so that they share a checkpoint."""
-        reference = or_empty("order_reference").alias("order_reference")
-        customer = or_empty("customer_reference").alias("customer_reference")
-        return stack(
-            [
-                orders.select(F.col("row_id").alias("order_row_id"), F.col("batch_date").alias("order_date"), reference, customer),
-                items.select(F.col("row_id").alias("item_row_id"), F.col("batch_date").alias("item_date"), reference),
-            ]
-        )
+        customer, order = (or_empty(name).alias(name) for name in REFERENCES)
+        row_id, day = F.col("row_id"), F.col("batch_date")
+        order_rows = orders.select(row_id.alias("order_row_id"), day.alias("order_date"), order, customer)
+        return stack([order_rows, items.select(row_id.alias("item_row_id"), day.alias("item_date"), order)])
 
     def read(self) -> DataFrame:
         """All pairs so far, and one row without an order for every item that is still unmatched."""
         matches = self._matches.read()
-        unmatched = F.col("order_row_id").isNull()
+        paired = F.isnotnull("order_row_id")
         settled = matches.where("order_came_later").select("item_row_id").distinct()
-        current = matches.where(~unmatched).unionByName(matches.where(unmatched).join(settled, "item_row_id", "left_anti"))
-        return current.select(
+        waiting = matches.where(~paired).join(settled, "item_row_id", "left_anti")
+        return stack([matches.where(paired), waiting]).select(
             "item_row_id", "order_row_id", "item_date", "order_date", "order_reference", "customer_reference"
         )
 
@@ -110,14 +119,17 @@ class OrderItemMatch(StreamJob):
             items = rows.where(F.col("item_row_id").isNotNull()).select(*self._items.columns)
             orders = rows.where(F.col("order_row_id").isNotNull()).select(*self._orders.columns)
             earlier_orders = self._orders.read(self._around(distinct_days(items, "item_date")))
-            found = [self._pair(items, stack([earlier_orders, orders]), "left")]
+            all_orders = stack([narrowed_to(earlier_orders, items, ["order_reference"]), orders])
+            found = [self._pair(items, all_orders, "left")]
             reached_days = self._around(distinct_days(orders, "order_date"))
             if self._items.folders(reached_days):
                 late = self._pair(self._items.read(reached_days), orders, "inner")
                 found.append(late.withColumn("order_came_later", F.lit(True)))
             # The pairs go first, as they must be worked out while both sides hold only earlier rows.
             batch.append(self._matches, stack(found))
-            side_by_side(self.spark, partial(batch.append, self._items, items), partial(batch.append, self._orders, orders))
+            side_by_side(
+                self.spark, partial(batch.append, self._items, items), partial(batch.append, self._orders, orders)
+            )
 
     def _around(self, days: Iterable[date]) -> set[date]:
         return {day + timedelta(offset) for day in days for offset in range(-self._reach, self._reach + 1)}

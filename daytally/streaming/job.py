@@ -11,10 +11,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daytally.sources.tables import stream_table
 from daytally.storage.table import Table
 
 _NOTE = "micro_batch"
@@ -73,3 +75,18 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(rows, MicroBatch(f"{query_id}/{batch_id}"))
+
+
+class LiveResult(StreamJob):
+    """A job that keeps one result current. Unless it overrides `over_tables`, it reads one `source` table."""
+
+    source: str
+
+    @classmethod
+    def over_tables(cls, spark: SparkSession, folder: str, root: str) -> tuple[Self, DataFrame]:
+        """The job at `root`, and the stream to start it with, from a folder of Parquet tables."""
+        return cls(spark, root), stream_table(spark, folder, cls.source)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last stored micro-batch."""

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_date, utc_hour
-from daytally.operators.keyed import distinct_days, unmatched_keys
+from daytally.operators.keyed import distinct_days, narrowed_to, unmatched_keys
 from daytally.operators.reshape import is_blank, stack
 from daytally.plans.decoding import INVALID, decode, with_record_fields
 from daytally.plans.messages import ERROR, SUMMARY
 from daytally.session import cached, pin, side_by_side
 from daytally.sources.queue import Queue
 from daytally.storage.table import Table
-from daytally.streaming.job import MicroBatch, StreamJob
+from daytally.streaming.job import LiveResult, MicroBatch, StreamJob
 
 _IDS = "sent_date date, message_id string"
 
@@ -36,6 +36,13 @@ class Inbox(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("sent_date")
 
+    def drain(self, pollers: int = 8) -> None:
+        """Poll the queue, one micro-batch after another, until a micro-batch finds it empty."""
+        version = None
+        while version != self.table.version():
+            version = self.table.version()
+            self.catch_up(self._queue.deliveries(self.spark, pollers))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated(stream)
 
@@ -49,9 +56,11 @@ class Inbox(StreamJob):
             self._queue.delete(deliveries)
 
 
-class DecodedMessages(StreamJob):
+class DecodedMessages(LiveResult):
     """Sorts messages into the typed tables `summaries` and `errors`, and unreadable ones into `quarantine`."""
 
+    source = "queue_messages"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         common = f"{_IDS}, sent_at timestamp, enveloped boolean, envelope_id string"
@@ -78,18 +87,22 @@ class DecodedMessages(StreamJob):
         days = distinct_days(rows, "sent_date")
         stored = stack(table.read(days).select("message_id") for table in self.tables.values())
         fresh = decode(_unseen(rows, stored))
+        writes = (
+            partial(batch.append, table, fresh.where(F.col("type") == message_type))
+            for message_type, table in self.tables.items()
+        )
         with cached(fresh):
-            writes = (partial(batch.append, table, fresh.where(F.col("type") == name)) for name, table in self.tables.items())
             side_by_side(self.spark, *writes)
 
 
-class _RunningAggregate(StreamJob):
+class _RunningAggregate(LiveResult):
     """A table by `sent_date` into which every message is folded once.
 
     `prepare` turns each message into a row of the table as if it were the only one, and `combine` merges
     such rows. The ids are stored last: until then a repeated micro-batch finds the same messages new.
     """
 
+    source = "queue_messages"
     schema: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -165,4 +178,5 @@ def _dated(messages: DataFrame) -> DataFrame:
 
 
 def _unseen(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    return unmatched_keys(deliveries.dropDuplicates(["message_id"]), stored, ["message_id"])
+    key = ["message_id"]
+    return unmatched_keys(deliveries.dropDuplicates(key), narrowed_to(stored.select(*key), deliveries, key), key)

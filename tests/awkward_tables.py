@@ -12,7 +12,8 @@ from daytally.feed import ENTITIES, FIELDS
 from daytally.functions.dates import file_name
 from tests.support import add_part, day, moment
 
-TEXTS = [None, "", " ", "NA", "null", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "#1", "\té", "e\u0301"]
+TEXTS = [None, "", " ", "NA", "null", 'say "hi"', "a,b", "back\\slash\\"]
+TEXTS += ["two\nlines", "cr\r\nlf", "\r", "#1", "\té", "e\u0301"]
 CUSTOMERS = [None, "", " ", "undefined", "C1", "c1 ", "é", "e\u0301", "\uffff", "😀", *(f"c{n}" for n in range(14))]
 ORDERS = [None, "", " ", "O1", "007", "7", *(f"o{n}" for n in range(60))]
 VALID_PRICES = ["12.5", " 7 ", "+3.10", "1E2", ".5", "3.", "-0.004", "-2.345", "-0.00", "\t9\n", "0", "1200", "0.01"]
@@ -51,7 +52,9 @@ RECORDS = [
     None,
     "just text",
 ]
-BROKEN_JSON = ["", "ping", '{"message": "cut', '{"message": "x"} more', '{"message": "x"},{}', "{'message': 'x'}", '{"message": "x"}]']
+BROKEN_JSON = ["", "ping", '{"message": "cut', '{"message": "x"} more']
+BROKEN_JSON += ['{"message": "x"},{}', "{'message': 'x'}", '{"message": "x"}]']
+BROKEN_FILES = [b"", b"\n\r\n", b"\xef\xbb\xbf", b"id;total_price\n1;2\n", "id,é\n1,2\n".encode("latin-1")]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
@@ -114,9 +117,10 @@ def _uploads(random: Random) -> list[tuple]:
 
 def _file(random: Random, entity: str) -> bytes:
     if random.random() < 0.08:
-        return random.choice([b"", b"\n\r\n", b"\xef\xbb\xbf", b"id;total_price\n1;2\n", "id,é\n1,2\n".encode("latin-1")])
+        return random.choice(BROKEN_FILES)
     bad_prices = BAD_PRICES if random.random() < 0.15 else []
-    records = [list(FIELDS[entity])] + [_record(random, entity, bad_prices) for _ in range(random.choice([0, 9, 20, 20]))]
+    records = [list(FIELDS[entity])]
+    records += [_record(random, entity, bad_prices) for _ in range(random.choice([0, 9, 20, 20]))]
     records += [_record(Random(0), entity, [])] * random.randrange(3)
     places = random.sample(range(5), 5)
     shadowed = [random.choice(FIELDS[entity])] if random.random() < 0.2 else []

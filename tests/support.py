@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from daytally.feed import ENTITIES, FIELDS, Feed
 from daytally.functions.dates import file_name
+from daytally.sinks.clients import Delivery
 from daytally.sources.tables import SCHEMAS
 from daytally.storage.folder import Folder
 
@@ -89,12 +91,13 @@ def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFram
 
 def feed_rows(batches: Mapping[date, Mapping[str, str]], entity: str) -> list[tuple]:
     """The table rows of one entity, from CSV text by day and entity. Columns that a text lacks are null."""
-    records = [(when, row) for when, batch in batches.items() for row in csv.DictReader(io.StringIO(batch.get(entity, "")))]
+    texts = {when: batch.get(entity, "") for when, batch in batches.items()}
+    records = [(when, row) for when, text in texts.items() for row in csv.DictReader(io.StringIO(text))]
     return [(row_id, when, *map(row.get, FIELDS[entity])) for row_id, (when, row) in enumerate(records, start=1)]
 
 
 def feed_of(spark: SparkSession, batches: Mapping[date, Mapping[str, str]]) -> Feed:
-    return Feed.of({entity: frame(spark, SCHEMAS[f"daily_{entity}"], feed_rows(batches, entity)) for entity in ENTITIES})
+    return Feed.of({name: frame(spark, SCHEMAS[f"daily_{name}"], feed_rows(batches, name)) for name in ENTITIES})
 
 
 def write_batch(folder: Path, when: date, batch: Mapping[str, str | bytes]) -> None:
@@ -166,6 +169,37 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class FolderQueue:
+    """A queue for the tests. Each message is a file whose suffix says whether it is waiting, hidden or deleted."""
+
+    def __init__(self, folder: Path) -> None:
+        self.folder = folder
+
+    def send(self, destination, messages):
+        for message in messages:
+            (self.folder / f"{uuid.uuid4().hex}.waiting").write_text(message.payload)
+
+    def receive(self, queue, max_messages, wait_seconds, hide_seconds):
+        assert (max_messages, wait_seconds, hide_seconds) == (10, 5, 300)
+        taken = []
+        for path in self.folder.glob("*.waiting"):
+            try:
+                hidden = path.rename(path.with_suffix(".hidden"))
+            except FileNotFoundError:
+                continue
+            taken.append(Delivery(path.stem, moment(0), hidden.read_text(), hidden.name))
+            if len(taken) == max_messages:
+                break
+        return taken
+
+    def delete(self, queue, receipts):
+        for receipt in receipts:
+            (self.folder / receipt).rename((self.folder / receipt).with_suffix(".deleted"))
+
+    def close(self):
+        pass
+
+
 class PowerCut(Exception):
     pass
 

@@ -9,6 +9,7 @@ import pytest
 from daytally.cli import main
 from daytally.sinks.outbox import Outbox
 from daytally.sinks.recording import Recording
+from daytally.storage.table import Table
 from tests.support import DAY, EDGE_BATCH, bag, day, write_batch
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -56,6 +57,19 @@ def test_query_writes_its_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(output).count() > 0
 
 
+def test_ingested_files_feed_the_merges_and_streams(spark, tmp_path, folders, capsys):
+    source, output, tables = folders[:2], folders[2:], ["--tables", str(tmp_path / "tables")]
+    assert main(["ingest", *source, *tables, "--last", "2024-02-28"]) == 0
+    assert main(["merge", *tables, *output, "--date", "2024-02-28"]) == 0
+    assert main(["stream", "customer-spend", *tables, *output]) == 0
+
+    totals = Table.open(spark, str(tmp_path / "out" / "customer-totals" / "totals")).read()
+    assert set(bag(totals, "customer_reference", "total_price")) == {("c1", 11.5), ("c2", 4), ("c3", 0)}
+    capsys.readouterr()
+    assert main(["files", str(tmp_path / "out" / "summary")]) == 0
+    assert spark.read.parquet(*(line["address"] for line in printed(capsys))).count() == 5
+
+
 def test_publish_needs_a_broker(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["publish", "--output", str(tmp_path)])

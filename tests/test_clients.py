@@ -32,7 +32,11 @@ def sent_entries(library) -> list[list[dict]]:
 def test_sqs_sends_equal_messages_under_different_entry_ids(library):
     transports.sqs("url", region="eu-west-1", login=LOGIN).connect().send("url", MESSAGES)
     library.client.assert_called_once_with(
-        "sqs", region_name="eu-west-1", endpoint_url=None, aws_access_key_id="test-user", aws_secret_access_key="test-password"
+        "sqs",
+        region_name="eu-west-1",
+        endpoint_url=None,
+        aws_access_key_id="test-user",
+        aws_secret_access_key="test-password",
     )
     [entries] = sent_entries(library)
     assert [(entry["Id"], entry["MessageBody"]) for entry in entries] == [("0", '{"a":"é"}'), ("1", '{"a":"é"}')]
@@ -59,7 +63,11 @@ def test_sqs_receives_and_deletes(library):
     sent_at = datetime(1970, 1, 1, 0, 0, 1, 500_000, timezone.utc)
     assert [client.receive("url", 10, 5, 300) for _ in range(2)] == [[Delivery("m", sent_at, "text", "r")], []]
     sqs.receive_message.assert_called_with(
-        QueueUrl="url", MaxNumberOfMessages=10, WaitTimeSeconds=5, VisibilityTimeout=300, AttributeNames=["SentTimestamp"]
+        QueueUrl="url",
+        MaxNumberOfMessages=10,
+        WaitTimeSeconds=5,
+        VisibilityTimeout=300,
+        AttributeNames=["SentTimestamp"],
     )
     client.delete("url", ["r"])
     sqs.delete_message_batch.assert_called_once_with(QueueUrl="url", Entries=[{"Id": "0", "ReceiptHandle": "r"}])

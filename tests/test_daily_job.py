@@ -17,6 +17,8 @@ from daytally.sinks.recording import Recording
 from daytally.sources.dated_files import DatedFiles
 from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, with_item, write_batch
 
+ERROR_FIELDS = ["type", "customer_reference", "order_reference", "message"]
+CREDITED_SPEND = {"c1": 7.5, "c2": 4, "c9": 7, "": 1.25, "undefined": 2}
 BROKEN_REFERENCES = [
     ("c9", "o5", "Customer reference not found in customers."),
     ("", "o6", "Customer reference not found in customers."),
@@ -34,7 +36,8 @@ ITEM_FAULTS = [
 
 def written_records(job: DailyJob, message_type: str) -> list[dict]:
     folders = (Path(folder.removeprefix("file:")) for folder in job.json.tables[message_type].folders())
-    return [json.loads(line) for folder in folders for part in folder.glob("*.json") for line in part.read_text().splitlines()]
+    parts = (part for folder in folders for part in folder.glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
 
 @pytest.mark.parametrize(
@@ -55,7 +58,7 @@ def written_records(job: DailyJob, message_type: str) -> list[dict]:
         (
             ITEM_DRIVEN,
             ["customer_reference", "order_count", "total_price", "type"],
-            [(name, 1, spend, SUMMARY) for name, spend in {"c1": 7.5, "c2": 4, "c9": 7, "": 1.25, "undefined": 2}.items()],
+            [(name, 1, spend, SUMMARY) for name, spend in CREDITED_SPEND.items()],
             ITEM_FAULTS,
         ),
     ],
@@ -72,7 +75,7 @@ def test_each_profile_writes_and_sends_its_own_records(spark, tmp_path, profile,
     assert (status.status_code, status.summaries_sent, status.errors_sent) == (200, len(summaries), len(errors))
     written_summaries, written_errors = written_records(job, SUMMARY), written_records(job, ERROR)
     assert all(list(record) == fields for record in written_summaries)
-    assert all(list(record) == ["type", "customer_reference", "order_reference", "message"] for record in written_errors)
+    assert all(list(record) == ERROR_FIELDS for record in written_errors)
     written = Counter(tuple(record.values()) for record in written_summaries + written_errors)
     assert written == Counter(summaries + [(ERROR, *error) for error in errors])
     assert Counter(tuple(json.loads(row.payload).values()) for row in broker.messages().collect()) == written
@@ -84,16 +87,18 @@ def test_which_prices_stop_a_day(spark, profile, stopped):
     feed = feed_of(spark, {day(offset): with_item(line) for offset, line in enumerate(lines)})
     with reconcile(feed, profile) as result:
         assert set(bag(result.stopped)) == {(day(offset),) for offset in stopped}
-        assert set(bag(result.messages, "batch_date")) == {(day(offset),) for offset in range(4) if offset not in stopped}
+        assert set(bag(result.messages, "batch_date")) == {(day(n),) for n in range(4) if n not in stopped}
 
 
 def test_a_failed_day_sends_nothing_and_stops_no_other(spark, tmp_path, caplog):
-    batches = [EDGE_BATCH, with_item("8,o1,H,1,tbd"), {"orders": EDGE_BATCH["orders"]}, {**EDGE_BATCH, "items": "id\n1\n"}]
+    only_orders, no_prices = {"orders": EDGE_BATCH["orders"]}, {**EDGE_BATCH, "items": "id\n1\n"}
+    batches = [EDGE_BATCH, with_item("8,o1,H,1,tbd"), only_orders, no_prices]
     for offset, batch in enumerate(batches):
         write_batch(tmp_path / "in", day(offset), batch)
     broker = Recording(spark, str(tmp_path / "broker"))
     transport = transports.sqs("results").through(broker.connect)
-    job = DailyJob(DatedFiles(spark, str(tmp_path / "in")), str(tmp_path / "out"), transport=transport, write_json=False)
+    source = DatedFiles(spark, str(tmp_path / "in"))
+    job = DailyJob(source, str(tmp_path / "out"), transport=transport, write_json=False)
 
     statuses = job.run_days(map(day, range(4)))
 

@@ -25,7 +25,7 @@ def test_a_feed_survives_the_round_trip_exactly_and_in_order(spark, awkward_dir,
     assert DatedFiles(spark, root).days() == days
     for entity, fields in FIELDS.items():
         expected, counts = Counter(), Counter()
-        for row in sorted(getattr(feed, entity).collect()):
+        for row in sorted(feed.entity(entity).collect()):
             counts[row.batch_date] += 1
             texts = (row[name] or "" for name in fields)
             expected[row.batch_date, file_name(entity, row.batch_date), counts[row.batch_date], *texts] += 1

@@ -43,7 +43,8 @@ def test_distinct_counts_are_within_five_percent(spark, sketched_folder):
         sketched_folder,
         """SELECT d.batch_date, span, count(*), count(DISTINCT nullif(customer_reference, '')),
             count(DISTINCT nullif(order_reference, ''))
-        FROM (SELECT DISTINCT batch_date FROM orders) d, (VALUES ('day', 0), ('week', 6), ('to_date', 999)) s(span, back)
+        FROM (SELECT DISTINCT batch_date FROM orders) d,
+            (VALUES ('day', 0), ('week', 6), ('to_date', 999)) s(span, back)
         JOIN orders o ON d.batch_date - o.batch_date BETWEEN 0 AND back GROUP BY ALL""",
     )
     estimated = estimates.approx_distinct_counts(spark, str(sketched_folder)).collect()
@@ -54,9 +55,8 @@ def test_distinct_counts_are_within_five_percent(spark, sketched_folder):
 
 def test_percentiles_are_real_order_values_near_their_rank(spark, sketched_folder):
     totals = "SELECT batch_date, coalesce(sum(amount), 0) AS total FROM items WHERE order_reference <> ''"
-    values = dict(
-        fetch(sketched_folder, f"SELECT batch_date, list_sort(list(total)) FROM ({totals} GROUP BY 1, order_reference) GROUP BY 1")
-    )
+    by_day = f"SELECT batch_date, list_sort(list(total)) FROM ({totals} GROUP BY 1, order_reference) GROUP BY 1"
+    values = dict(fetch(sketched_folder, by_day))
     rows = estimates.approx_order_value_quantiles(spark, str(sketched_folder)).collect()
     assert sorted(row[:2] for row in rows) == sorted(product(values, (50, 90, 99)))
     for when, percentile, count, value in rows:
@@ -69,7 +69,8 @@ def test_percentiles_are_real_order_values_near_their_rank(spark, sketched_folde
 def test_hot_values_are_all_found_and_no_rare_one_is(spark, sketched_folder):
     reported = estimates.approx_hot_references(spark, str(sketched_folder)).collect()
     for table, column in (("orders", "customer_reference"), ("items", "order_reference"), ("items", "item_name")):
-        counts = Counter(dict(fetch(sketched_folder, f"SELECT coalesce({column}, ''), count(*) FROM {table} GROUP BY 1")))
+        exact = fetch(sketched_folder, f"SELECT coalesce({column}, ''), count(*) FROM {table} GROUP BY 1")
+        counts = Counter(dict(exact))
         size = counts.total()
         found = [row for row in reported if row.column_name == column]
         assert {row.value for row in found} >= {value for value, count in counts.items() if count > 0.002 * size}
@@ -90,7 +91,8 @@ def test_repair_candidates_are_all_listed_customers_within_one_edit(spark, folde
     listed = defaultdict(list)
     for when, customer in fetch(folder, "SELECT DISTINCT batch_date, customer_reference FROM customers"):
         listed[when].append(customer)
-    unknown = "SELECT batch_date, customer_reference, count(*) FROM all_errors WHERE rule = 'unknown_customer' GROUP BY ALL"
+    unknown = """SELECT batch_date, customer_reference, count(*) FROM all_errors
+        WHERE rule = 'unknown_customer' GROUP BY ALL"""
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
     expected = Counter()
     for when, customer, rows in fetch(folder, unknown):
@@ -119,8 +121,9 @@ def inertia_of_plain_k_means(points: np.ndarray, seed: int) -> float:
 
 def test_segments_are_nearly_as_tight_as_the_best_of_ten_fits(spark, folder):
     segments = estimates.customer_segments(spark, str(folder))
-    totals = f"""{FEED} SELECT customer_reference, sum(order_count)::BIGINT AS order_count, sum(total_price) AS total_price,
-        max(max(batch_date)) OVER () - max(batch_date) AS idle_days FROM all_orders_summary GROUP BY 1"""
+    totals = f"""{FEED} SELECT customer_reference, sum(order_count)::BIGINT AS order_count,
+        sum(total_price) AS total_price, max(max(batch_date)) OVER () - max(batch_date) AS idle_days
+        FROM all_orders_summary GROUP BY 1"""
     assert_matches_sql(segments.drop("segment"), totals, folder)
 
     rows = segments.collect()
@@ -134,8 +137,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_fits(spark, folder):
 
 def test_every_invalid_price_and_the_last_day_get_a_positive_estimate(spark, folder):
     imputed = estimates.price_imputation(spark, str(folder))
-    wanted = f"""{FEED} SELECT row_id, batch_date, if(amount IS NULL, 'imputed', 'holdout') AS role, amount AS actual_price
-        FROM items WHERE amount IS NULL OR batch_date = (SELECT max(batch_date) FROM items)"""
+    wanted = f"""{FEED} SELECT row_id, batch_date, if(amount IS NULL, 'imputed', 'holdout') AS role,
+        amount AS actual_price FROM items WHERE amount IS NULL OR batch_date = (SELECT max(batch_date) FROM items)"""
     assert_matches_sql(imputed.drop("predicted_price"), wanted, folder)
     assert all(0 < price < math.inf for (price,) in bag(imputed, "predicted_price"))
 

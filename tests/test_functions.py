@@ -93,7 +93,8 @@ def test_required_amount_names_the_price_that_stops_it(spark, text, shown):
 
 def test_whole_numbers_and_quantities(spark):
     texts = ["\x0b+5\f", "-0", "2.0", "1e2", "2147483648", "0" * 30 + "1", "000000002", "0", " ", None]
-    assert apply(spark, lambda text: amounts.whole_number(text, "int"), texts) == [5, 0, None, None, None, 1, 2, 0, None, None]
+    integers = apply(spark, lambda text: amounts.whole_number(text, "int"), texts)
+    assert integers == [5, 0, None, None, None, 1, 2, 0, None, None]
     assert apply(spark, amounts.usable_quantity, texts) == [None] * 6 + [2, None, None, None]
 
 
@@ -103,12 +104,14 @@ def test_fold_touches_only_ascii_letters_and_spaces(spark):
 
 def test_file_names_read_alike_in_python_and_spark(spark):
     good = {"items_29022024.csv": date(2024, 2, 29), "customers_01010987.csv": date(987, 1, 1)}
-    bad = ["items_29022023.csv", "Items_01012024.csv", "old/items_01012024.csv", "items_01012024.csv\n", "items_01010000.csv"]
+    bad = ["items_29022023.csv", "Items_01012024.csv", "old/items_01012024.csv"]
+    bad += ["items_01012024.csv\n", "items_01010000.csv"]
     names, expected = [*good, *bad], [*good.values(), *[None] * len(bad)]
     assert [dates.day_of_file(name) for name in names] == expected
     assert apply(spark, dates.batch_date_of, names) == expected
     assert [dates.file_name(name.partition("_")[0], when) for name, when in good.items()] == list(good)
-    assert apply(spark, lambda key: dates.batch_file_name(dates.entity_of(key), dates.batch_date_of(key)), good) == list(good)
+    rebuilt = apply(spark, lambda key: dates.batch_file_name(dates.entity_of(key), dates.batch_date_of(key)), good)
+    assert rebuilt == list(good)
 
 
 @few_large_examples
@@ -122,7 +125,8 @@ def test_csv_text_reads_back_what_was_written(spark, records, quoting, line_end)
     csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
 
     def parse(column):
-        return F.transform(csv_text.records(column), lambda record: F.transform(csv_text.raw_fields(record), csv_text.unquote))
+        quoted = F.transform(csv_text.records(column), csv_text.raw_fields)
+        return F.transform(quoted, lambda fields: F.transform(fields, csv_text.unquote))
 
     assert apply(spark, parse, [text.getvalue()]) == [records]
 

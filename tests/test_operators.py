@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate, groupby, product
+from itertools import accumulate, groupby, pairwise, product
 from random import Random
 
 import pytest
@@ -13,8 +13,8 @@ from daytally.operators import keyed, sequence
 from daytally.operators.components import connected_components
 from daytally.operators.near_match import one_edit_join
 from daytally.operators.reshape import repeat_rows
-from daytally.operators.skew import broadcast_if_small, hot_keys, skew_join
-from tests.support import bag, edit_distance, frame, physical_plan
+from daytally.operators.skew import broadcast_if_small, hot_keys, hot_keys_of_each, skew_join
+from tests.support import bag, edit_distance, frame, physical_plan, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -37,6 +37,7 @@ def with_hot_key(spark, size: int):
         ("left", None, True),
         ("left", "other_id", False),
         ("left", "other_id", True),
+        ("full", None, False),
         ("left_semi", None, False),
         ("left_anti", None, False),
     ],
@@ -51,8 +52,9 @@ def test_skew_join_gives_the_rows_of_the_plain_join(spark, how, right_id, condit
     spread = skew_join(left, right, ["key"], how, right_id=right_id, condition=condition)
 
     assert "_left_slice" in physical_plan(spread)
+    key = F.coalesce(left.key, right.key) if how == "full" else left.key
     plain = left.join(right, [left.key == right.key, F.lit(True) if condition is None else condition], how)
-    assert bag(spread) == bag(plain.drop(right.key))
+    assert bag(spread) == bag(plain.select("row_id", key, *plain.columns[2:3]))
 
 
 def test_skew_join_spreads_a_hot_key_against_an_aggregate(spark):
@@ -68,13 +70,36 @@ def test_only_keys_beyond_half_a_partition_are_hot(spark):
     assert not hot_keys(spark.range(0), ["id"])
 
 
-@pytest.mark.parametrize(("how", "right_id"), [("full", None), ("left_anti", "id")])
+def test_one_pass_finds_the_hot_values_of_several_keys(spark):
+    rows = with_hot_key(spark, 1_000).withColumns({"day": F.lit("monday"), "blank": F.lit(None).cast("string")})
+    found = hot_keys_of_each(rows, ["key", "day"], ["row_id", "day"], ["blank"])
+    assert [set(hot.slices) for hot in found] == [{(0, "monday")}, set(), {(None,)}]
+
+
+def test_nothing_is_sampled_or_salted_against_a_side_that_is_broadcast(spark):
+    rows = with_hot_key(spark, 10**15)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = physical_plan(skew_join(rows, spark.range(10).toDF("key"), ["key"]))
+    assert "BroadcastHashJoin" in plan and "slice" not in plan
+
+
+@pytest.mark.parametrize(("wanted", "kept"), [(10, 10), (50_000, 100_000)])
+def test_a_large_stored_side_is_narrowed_only_to_few_keys(spark, wanted, kept):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = keyed.narrowed_to(spark.range(100_000), spark.range(wanted), ["id"])
+        assert "hashpartitioning" not in physical_plan(narrowed)
+        assert narrowed.count() == kept
+
+
+@pytest.mark.parametrize(("how", "right_id"), [("right", None), ("full", "id"), ("left_anti", "id")])
 def test_skew_join_refuses_what_salting_would_get_wrong(spark, how, right_id):
     with pytest.raises(ValueError, match="Cannot spread"):
         skew_join(spark.range(1), spark.range(1), ["id"], how, right_id=right_id)
 
 
-@pytest.mark.parametrize(("limits", "small"), [({"max_rows": 10}, True), ({"max_rows": 9}, False), ({"max_bytes": 8}, False)])
+@pytest.mark.parametrize(
+    ("limits", "small"), [({"max_rows": 10}, True), ({"max_rows": 9}, False), ({"max_bytes": 8}, False)]
+)
 def test_broadcast_happens_only_within_the_limits(spark, limits, small):
     joined = spark.range(100).join(broadcast_if_small(spark.range(10), **limits), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == small
@@ -124,7 +149,8 @@ def test_running_total_carries_over_ranges(spark, grouped_values):
 
 
 def test_pages_are_full_and_in_order(spark, grouped_values):
-    pages = sequence.collect_pages(frame(spark, "g string, value bigint", grouped_values), ["g"], ["value"], F.col("value"), 7)
+    rows = frame(spark, "g string, value bigint", grouped_values)
+    pages = sequence.collect_pages(rows, ["g"], ["value"], F.col("value"), 7)
     expected = {
         (group, start // 7 + 1): values[start : start + 7]
         for group, values in sorted_groups(grouped_values)
@@ -145,6 +171,6 @@ def test_one_edit_join_finds_exactly_the_near_pairs(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(3).sample(range(1_000, 1_200), 200)
-    links = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(400, 600)), (1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
+    links = [*pairwise(chain), *((500, spoke) for spoke in range(400, 600)), (1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
     expected = {**dict.fromkeys(chain, 1_000), **dict.fromkeys(range(400, 600), 400), 1: 1, 2: 1, 3: 1}
     assert bag(connected_components(frame(spark, "a int, b int", links), "a", "b")) == Counter(expected.items())

@@ -24,7 +24,8 @@ DAYS = [day(0), day(1), day(2)]
 
 def sample_messages(spark, days=DAYS):
     """Twelve summaries and three equal errors a day."""
-    summaries = [(when, SUMMARY, f'c"{n}\\é', None, n, money("123456789012345678.91"), None) for when in days for n in range(12)]
+    spend = money("123456789012345678.91")
+    summaries = [(when, SUMMARY, f'c"{n}\\é', None, n, spend, None) for when in days for n in range(12)]
     errors = [(when, ERROR, None, "o9", None, None, "Lost.") for when in days] * 3
     return frame(spark, SCHEMA, errors + summaries)
 
@@ -60,7 +61,9 @@ def test_a_message_survives_its_layout_and_an_envelope(spark, layout):
     ],
     ids=["sqs", "amqp", "amqp_single", "amqp_durable", "mqtt"],
 )
-def test_connections_declare_send_and_close_with_summaries_first(outbox, broker, transport, summaries_to, errors_to, declaration):
+def test_connections_declare_send_and_close_with_summaries_first(
+    outbox, broker, transport, summaries_to, errors_to, declaration
+):
     counts = outbox.publish(transport.through(broker.connect))
 
     assert counts == {(when, kind): count for when in DAYS for kind, count in ((SUMMARY, 12), (ERROR, 3))}
@@ -125,4 +128,5 @@ def test_json_arrays_are_written_by_day_in_page_order(spark, tmp_path):
     write_json_arrays(frame(spark, "batch_date date, page_no int, json_text string", pages), str(tmp_path))
     for when in DAYS:
         parts = sorted(tmp_path.glob(f"data/*/batch_date={when}/part-*"))
-        assert [json.loads(line) for part in parts for line in part.read_text().splitlines()] == [[n] for n in range(1, 41)]
+        arrays = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+        assert arrays == [[n] for n in range(1, 41)]

@@ -22,7 +22,15 @@ def plan_of(spark, data_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["compact_messages", "error_trace", "error_rates", "matched_lines", "csv_scan_inferred", "reference_repair_candidates"],
+    [
+        "profile_comparison",
+        "errors_referential",
+        "error_trace",
+        "error_rates",
+        "matched_lines",
+        "csv_scan_inferred",
+        "reference_repair_candidates",
+    ],
 )
 def test_the_work_stays_in_the_jvm_and_in_equi_joins(plan_of, name):
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan_of(name))

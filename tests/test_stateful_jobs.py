@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from daytally.feed import ENTITIES
+from daytally.feed import ENTITIES, FIELDS
 from daytally.jobs.backfill import Backfill
 from daytally.jobs.buckets import BucketJob
+from daytally.jobs.ingest import ingest_days
 from daytally.jobs.quarantine import QuarantinedSummary, TypedLoad
 from daytally.jobs.standing import CustomerMaster, CustomerTotals, OrderBook
 from daytally.sources.dated_files import DatedFiles
+from daytally.sources.tables import read_feed
 from daytally.sources.uploads import read_buckets
 from tests.support import DAY, EDGE_BATCH, PowerCut, bag, day, feed_of, frame, money, power_cut, with_item, write_batch
 
@@ -74,7 +76,10 @@ def test_the_order_book_keeps_early_items_and_counts_a_line_once(spark, tmp_path
     book = OrderBook(spark, str(tmp_path))
 
     def merge(when, orders, items):
-        batch = {"orders": "order_reference,customer_reference\n" + orders, "items": "id,order_reference,total_price\n" + items}
+        batch = {
+            "orders": "order_reference,customer_reference\n" + orders,
+            "items": "id,order_reference,total_price\n" + items,
+        }
         feed = feed_of(spark, {when: batch})
         book.merge(feed.orders, feed.items)
 
@@ -92,12 +97,12 @@ def test_typed_load_quarantines_raw_text_and_a_rerun_replaces_its_days(spark, tm
 
     def load(batches):
         feed = feed_of(spark, batches)
-        job.run({entity: getattr(feed, entity) for entity in ENTITIES})
+        job.run({entity: feed.entity(entity) for entity in ENTITIES})
 
     load({DAY: with_item("8,o1,H,2 pcs,$5"), day(1): EDGE_BATCH})
     [faulty] = job.quarantine.read().collect()
     assert (faulty.id, faulty.bad_columns) == (8, "quantity,total_price")
-    assert faulty.raw == {"id": "8", "order_reference": "o1", "item_name": "H", "quantity": "2 pcs", "total_price": "$5"}
+    assert faulty.raw == dict(zip(FIELDS["items"], ["8", "o1", "H", "2 pcs", "$5"], strict=True))
 
     load({DAY: with_item("8,o1,H,2,5")})
     assert job.quarantine.read().count() == 0
@@ -124,10 +129,25 @@ def test_a_failed_bucket_is_reported_and_stops_no_other(spark, tmp_path):
 
     job.run(read_buckets(spark, [f"{tmp_path}/shops/*"]))
 
-    assert bag(job.json.read(), "bucket_name", "type") == {("good", "customer_message"): 3, ("good", "error_message"): 4}
+    written = bag(job.json.read(), "bucket_name", "type")
+    assert written == {("good", "customer_message"): 3, ("good", "error_message"): 4}
     assert set(bag(job.failures.read())) == {
         ("priced", DAY, "invalid_price", None, None),
         ("broken", DAY, "undecodable", "customers_28022024.csv", None),
         ("broken", DAY, "missing_columns", "orders_28022024.csv", "customer_reference,order_reference"),
         ("broken", DAY, "missing", "items_28022024.csv", None),
     }
+
+
+def test_ingest_adds_each_readable_day_once_with_row_ids_in_file_order(spark, tmp_path):
+    for offset, batch in enumerate([EDGE_BATCH, EDGE_BATCH, {"items": EDGE_BATCH["items"]}]):
+        write_batch(tmp_path / "in", day(offset), batch)
+    source, tables = DatedFiles(spark, str(tmp_path / "in")), str(tmp_path / "tables")
+
+    ingest_days(source, tables, [day(1)])
+    statuses = ingest_days(source, tables, source.days())
+
+    assert [status.outcome for status in statuses] == ["ok", "ok", "missing_file"]
+    items = sorted(read_feed(spark, tables).items.collect())
+    assert [(row.batch_date, row.id) for row in items] == [(day(n), str(line)) for n in (0, 1) for line in range(1, 8)]
+    assert len({row.row_id for row in items}) == 14

@@ -54,7 +54,24 @@ def test_a_table_can_be_replaced_by_its_own_rows_and_names_what_is_left_over(tab
     old_load = table.folders()[0].rpartition("/")[0]
     table.replace(table.read().withColumn("value", F.upper("value")))
     assert bag(table.read(), "value") == {("A",): 1, ("B",): 1, ("C",): 1}
-    assert table.unused_folders() == [old_load]
+    assert table.expired() == [old_load, old_load.partition("/data/load=")[0] + "/manifests/0000000001.json"]
+
+
+def test_a_table_can_be_opened_without_its_schema_but_not_with_another(spark, tmp_path, table):
+    assert bag(Table.open(spark, str(tmp_path / "a table")).read([day(1)])) == {(day(1), "b"): 1}
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, str(tmp_path / "a table"), "batch_date date, other int").read()
+    with pytest.raises(FileNotFoundError):
+        Table.open(spark, str(tmp_path / "no table"))
+
+
+def test_a_day_that_gets_many_appends_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("daytally.storage.table.MAX_FOLDERS_PER_DAY", 2)
+    other_days = table.folders([day(1), day(2)])
+    for value in "xy":
+        table.append(frame(spark, SCHEMA, [(day(0), value)]), {"last": value})
+    assert (len(table.folders([day(0)])), table.folders([day(1), day(2)])) == (1, other_days)
+    assert (sorted(bag(table.read([day(0)]), "value").elements()), table.notes()["last"]) == (list(zip("axy")), "y")
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path, table, monkeypatch):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import file_name
 from daytally.jobs.daily import DailyJob
+from daytally.jobs.round_trip import delivery_audit, run_round_trip
 from daytally.queries import streams
 from daytally.session import ship_with_tasks
-from daytally.sinks.clients import Delivery
+from daytally.sinks import transports
 from daytally.sinks.recording import Recording
 from daytally.sources.dated_files import DatedFiles
 from daytally.sources.queue import Queue
@@ -23,7 +23,19 @@ from daytally.streaming.arrivals import RunOnArrival
 from daytally.streaming.corrections import BucketErrorReports
 from daytally.streaming.items import CustomerSpend, OrderItemMatch
 from daytally.streaming.messages import DecodedMessages, HourlyErrorCounts, Inbox, LatestSummaries
-from tests.support import DAY, EDGE_BATCH, add_part, assert_matches_sql, bag, moment, power_cut, with_item, write_batch
+from tests.support import (
+    DAY,
+    EDGE_BATCH,
+    FolderQueue,
+    add_part,
+    assert_matches_sql,
+    bag,
+    frame,
+    moment,
+    power_cut,
+    with_item,
+    write_batch,
+)
 
 
 @pytest.mark.parametrize(
@@ -110,44 +122,38 @@ def test_nothing_is_deleted_from_the_queue_before_it_is_stored(spark, tmp_path):
     assert bag(deletes.calls().where("action = 'delete'"), "message_id") == {("m1",): 2, ("m2",): 1}
 
 
-class FolderQueue:
-    """A queue for the tests. Each message is a file whose suffix says whether it is waiting, hidden or deleted."""
-
-    def __init__(self, folder: Path) -> None:
-        self.folder = folder
-
-    def receive(self, queue, max_messages, wait_seconds, hide_seconds):
-        assert (max_messages, wait_seconds, hide_seconds) == (10, 5, 300)
-        taken = []
-        for path in self.folder.glob("*.waiting"):
-            try:
-                hidden = path.rename(path.with_suffix(".hidden"))
-            except FileNotFoundError:
-                continue
-            taken.append(Delivery(path.stem, moment(0), hidden.read_text(), hidden.name))
-            if len(taken) == max_messages:
-                break
-        return taken
-
-    def delete(self, queue, receipts):
-        for receipt in receipts:
-            (self.folder / receipt).rename((self.folder / receipt).with_suffix(".deleted"))
-
-    def close(self):
-        pass
-
-
 def test_several_pollers_drain_a_live_queue_and_an_empty_poll_is_no_error(spark, tmp_path):
     ship_with_tasks(__name__)
     for number in range(45):
         (tmp_path / f"m{number}.waiting").write_text(f"body {number}")
-    queue = Queue("results", partial(FolderQueue, tmp_path))
+    queue = Queue("results", partial(FolderQueue, tmp_path), poll_seconds=0)
     inbox = Inbox(spark, str(tmp_path / "inbox"), queue)
 
-    inbox.catch_up(queue.deliveries(spark, pollers=3))
-    inbox.catch_up(queue.deliveries(spark, pollers=3))
+    inbox.drain(pollers=3)
+    assert inbox.table.version() == 2
     (tmp_path / "m45.waiting").write_text("body 45")
-    inbox.catch_up(queue.deliveries(spark, pollers=3))
+    inbox.drain(pollers=3)
 
     assert bag(inbox.read(), "message_id", "body") == {(f"m{n}", f"body {n}"): 1 for n in range(46)}
     assert len(list(tmp_path.glob("*.deleted"))) == 46
+
+
+def test_a_round_trip_gets_back_all_that_it_sent(spark, tmp_path):
+    ship_with_tasks(__name__)
+    write_batch(tmp_path / "in", DAY, EDGE_BATCH)
+    (tmp_path / "stray.waiting").write_text("left over from another sender")
+    connect = partial(FolderQueue, tmp_path)
+    transport = transports.sqs("results").through(connect)
+    job = DailyJob(DatedFiles(spark, str(tmp_path / "in")), str(tmp_path / "out"), transport=transport)
+
+    [status], audit = run_round_trip(job, Inbox(spark, str(tmp_path / "inbox"), Queue("results", connect)), [DAY], 2)
+
+    assert status.status_code == 200
+    assert set(bag(audit)) == {("customer_message", 3, 3, 0, 0), ("error_message", 4, 4, 0, 0), ("foreign", 0, 1, 0, 1)}
+    assert len(list(tmp_path.glob("*.deleted"))) == 8
+
+
+def test_in_an_audit_a_second_delivery_does_not_make_up_for_a_lost_message(spark):
+    sent = frame(spark, "type string, payload string", [("error", "a"), ("error", "a"), ("error", "b")])
+    received = frame(spark, "body string", zip("abb"))
+    assert bag(delivery_audit(sent, received)) == {("error", 3, 3, 1, 1): 1}
