@@ -1,4 +1,4 @@
-"""Batch file names, `<entity>_<ddMMyyyy>.csv`, and UTC calendar units."""
+"""Batch file names, `<entity>_<ddMMyyyy>.csv`, order timestamps, and UTC calendar units."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Entity, day, month and year. Python and Java read this pattern alike.
 _FILE_NAME = r"(customers|orders|items)_([0-9]{2})([0-9]{2})(?!0000)([0-9]{4})\.csv"
 _WHOLE_FILE_NAME = rf"\A{_FILE_NAME}\z"
+_EPOCH_TIME = r"\A[1-9][0-9]{9}(?:[0-9]{3})?\z"
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9:.]++Z?)?\z"
 
 
 def file_name(entity: str, day: date) -> str:
@@ -42,6 +44,16 @@ def entity_of(key: Column) -> Column:
     return F.when(batch_date_of(key).isNotNull(), F.substring_index(key, "_", 1))
 
 
+def order_date(text: Column) -> Column:
+    """The UTC date of an `order_timestamp` in epoch seconds, milliseconds or ISO text; else null.
+
+    Seconds must have ten digits, which tells a real time since 2001 from 0 or one that was cut short.
+    """
+    start = F.left(text, F.lit(10))
+    of_epoch = utc_date(F.timestamp_seconds(start.try_cast("bigint")))
+    return F.when(text.rlike(_EPOCH_TIME), of_epoch).when(text.rlike(_ISO_TIME), start.try_cast("date"))
+
+
 def utc_date(moment: Column | str) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

@@ -64,8 +64,8 @@ class Backfill:
                 partial(self.summaries.replace, messages.where(F.col("type") == SUMMARY), intake.days),
                 partial(self.errors.replace, messages.where(F.col("type") == ERROR), intake.days),
             )
-            stopped = [day for (day,) in result.stopped.collect()]
-        statuses = [DayStatus(day, intake.problems.get(day, ()), stopped_by_price=day in stopped) for day in days]
+            stopped = dict(result.stopped.collect())
+        statuses = [DayStatus(day, intake.problems.get(day, ()), stopped.get(day)) for day in days]
         for status in statuses:
             if status.outcome != OK:
                 log.warning("%s was not backfilled: %s", status.batch_date, status.reason)

@@ -15,14 +15,17 @@ from daytally.sinks.json_files import JsonResults
 from daytally.sources import uploads as objects
 from daytally.storage.table import Table
 
-_FAILURES = "bucket_name string, batch_date date, reason string, file_name string, missing_columns string"
+_FAILURES = (
+    "bucket_name string, batch_date date, reason string, file_name string, missing_columns string, "
+    "order_reference string"
+)
 
 
 class BucketJob:
     """Writes `<output>/summaries` and `<output>/errors` as JSON, and `<output>/failures` as a table.
 
     A batch is one bucket's files of one day. There can be millions, so a failed one is a row in
-    `failures` and not an exception: its `reason` is a file's status or 'invalid_price'.
+    `failures` and not an exception: its `reason` is the status of a file, or 'invalid_price' in an order.
     """
 
     def __init__(self, spark: SparkSession, output: str, profile: Profile = ALL_ORDERS) -> None:

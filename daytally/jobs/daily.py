@@ -31,11 +31,14 @@ INVALID_PRICE = "invalid_price"
 
 @dataclass(frozen=True)
 class DayStatus:
-    """How one day went. The counts are those of the messages that the broker accepted."""
+    """How one day went. The counts are those of the messages that the broker accepted.
+
+    If a price stopped the day, `stopped_by` is an order that has an item with such a price.
+    """
 
     batch_date: date
     problems: Sequence[FileProblem] = ()
-    stopped_by_price: bool = False
+    stopped_by: str | None = None
     sent_over: str | None = None
     summaries_sent: int = 0
     errors_sent: int = 0
@@ -48,7 +51,7 @@ class DayStatus:
     def outcome(self) -> str:
         if self.problems:
             return MISSING_FILE if self.missing_files else UNREADABLE_FILE
-        return INVALID_PRICE if self.stopped_by_price else OK
+        return OK if self.stopped_by is None else INVALID_PRICE
 
     @property
     def status_code(self) -> int | None:
@@ -58,7 +61,9 @@ class DayStatus:
     @property
     def reason(self) -> str:
         """Why the day failed; '' if it did not."""
-        return "a price is not a valid number" if self.stopped_by_price else "; ".join(map(str, self.problems))
+        if self.stopped_by is not None:
+            return f"a price of order {self.stopped_by!r} is not a valid number"
+        return "; ".join(map(str, self.problems))
 
 
 class DailyJob:
@@ -91,18 +96,18 @@ class DailyJob:
         """Run many days in the same Spark jobs. A day that fails sends nothing and stops no other."""
         days = sorted(set(days))
         intake = self.source.intake(days)
-        stopped, sent = [], Counter()
+        stopped, sent = {}, Counter()
         if intake.days:
             with reconcile(intake.feed, self.profile) as result:
                 self.outbox.store(result.messages, intake.days, self.profile.layout)
-                stopped = [day for (day,) in result.stopped.collect()]
+                stopped = dict(result.stopped.collect())
             _, sent = side_by_side(
                 self.source.spark, partial(self._write_json, intake.days), partial(self._publish, intake.days)
             )
 
         statuses = []
         for day in days:
-            status = DayStatus(day, intake.problems.get(day, ()), stopped_by_price=day in stopped)
+            status = DayStatus(day, intake.problems.get(day, ()), stopped.get(day))
             if status.outcome != OK:
                 log.warning("%s was not reconciled: %s", day, status.reason)
             elif self.transport:

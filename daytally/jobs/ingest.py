@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from daytally.feed import ENTITIES, FIELDS
@@ -27,18 +28,21 @@ def ingest_days(source: DatedFiles, folder: str, days: Sequence[date]) -> list[D
     that follow the tables see every row once.
     """
     spark = source.spark
-    intake = source.intake(days)
+    stored = {entity: _stored_days(spark, folder, f"daily_{entity}") for entity in ENTITIES}
+    intake = source.intake(sorted(set(days) - set.intersection(*stored.values())))
 
     def append(entity: str) -> None:
-        table = f"daily_{entity}"
-        due = set(intake.days)
-        if Folder(spark, folder).exists(f"{table}.parquet"):
-            due -= set(distinct_days(read_table(spark, folder, table)))
-        if due:
+        if due := set(intake.days) - stored[entity]:
             row_id = F.unix_date("batch_date").cast("bigint") * _IDS_PER_DAY + F.col("record_no")
-            records = number_records(source.read(sorted(due)), entity)
+            records = number_records(intake.feed, entity).where(F.col("batch_date").isin(due))
             rows = records.select(row_id.alias("row_id"), "batch_date", *FIELDS[entity])
-            rows.write.mode("append").parquet(f"{folder}/{table}.parquet")
+            rows.write.mode("append").parquet(f"{folder}/daily_{entity}.parquet")
 
     side_by_side(spark, *(partial(append, entity) for entity in ENTITIES))
     return [DayStatus(day, intake.problems.get(day, ())) for day in days]
+
+
+def _stored_days(spark: SparkSession, folder: str, table: str) -> set[date]:
+    if not Folder(spark, folder).exists(f"{table}.parquet"):
+        return set()
+    return set(distinct_days(read_table(spark, folder, table)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import TOTAL_TYPE, total, whole_total
+from daytally.operators.keyed import narrowed_to
 from daytally.operators.reshape import stack
 from daytally.plans.period import LATEST_ROW, LINE_FIELDS, line_texts, line_totals
 from daytally.storage.table import Table
@@ -33,15 +34,19 @@ class CustomerTotals:
     def merge(self, summaries: DataFrame, days: Sequence[date]) -> None:
         """Merge the daily customer summaries of these days.
 
-        New days are added to the standing totals. A day that was merged before may have been corrected,
-        so then the totals are added up again from the kept daily rows.
+        New days are added to the standing totals. A day that was merged before is told by its checksum
+        to be a repeat, which is left out, or a correction, after which the kept daily rows are added up anew.
         """
         self._daily.replace(summaries, days)
-        merged = {date.fromisoformat(day) for day in self._totals.notes().get("days", [])}
-        if merged.isdisjoint(days):
-            parts = stack([self._totals.read(), self._single_days(days)])
+        merged = {date.fromisoformat(day): checksum for day, checksum in self._totals.notes().items()}
+        changed = {day: checksum for day, checksum in self._checksums(days).items() if merged.get(day) != checksum}
+        if not changed:
+            return
+        if merged.keys().isdisjoint(changed):
+            parts = stack([self._totals.read(), self._single_days(list(changed))])
         else:
-            parts = self._single_days([*merged, *days])
+            changed = self._checksums([*merged, *changed])
+            parts = self._single_days(list(changed))
         totals = parts.groupBy("customer_reference").agg(
             F.sum("order_count").alias("order_count"),
             total("total_price").alias("total_price"),
@@ -49,7 +54,11 @@ class CustomerTotals:
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
-        self._totals.replace(totals, notes={"days": sorted(day.isoformat() for day in merged.union(days))})
+        self._totals.replace(totals, notes={day.isoformat(): checksum for day, checksum in changed.items()})
+
+    def _checksums(self, days: Sequence[date]) -> dict[date, int]:
+        checksums = self._daily.read(days).groupBy("batch_date").agg(F.bit_xor(F.xxhash64(*self._daily.columns)))
+        return dict.fromkeys(days, 0) | dict(checksums.collect())
 
     def _single_days(self, days: Sequence[date]) -> DataFrame:
         day = F.col("batch_date")
@@ -110,7 +119,7 @@ class OrderBook:
         The number only advances with the book, so lines that a stopped merge left behind are added too.
         """
         merge_no = self._book.notes().get("merges", 0) + 1
-        old_and_new = stack([self._lines.read(), line_texts(items)])
+        old_and_new = stack([narrowed_to(self._lines.read(), items, ["order_reference"]), line_texts(items)])
         lines = old_and_new.groupBy(*LINE_FIELDS).agg(F.min("merge_no").alias("seen"))
         self._lines.append(lines.where(F.isnull("seen")).withColumn("merge_no", F.lit(merge_no)))
 

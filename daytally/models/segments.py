@@ -36,12 +36,13 @@ def customer_segments(daily: DataFrame, segments: int = 5, starts: int = 5) -> D
     points = customers.withColumns(
         {"idle_days": F.lit(latest).cast("int") - F.col("last_day"), "features": array_to_vector(F.array(*features))}
     )
-    if latest is None:
+    grid = pin(_weighted_grid(customers, features))
+    if grid.count() < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        grid = pin(_weighted_grid(customers, features))
-        learners = (KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.002) for seed in range(starts))
-        models = side_by_side(daily.sparkSession, *(partial(learner.fit, grid) for learner in learners))
+        # The default solver fails if there are fewer distinct points than segments.
+        learner = partial(KMeans, k=segments, weightCol="weight", maxIter=50, tol=0.002, solver="row")
+        models = side_by_side(daily.sparkSession, *(partial(learner(seed=seed).fit, grid) for seed in range(starts)))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     return assigned.select(
         "customer_reference", "order_count", "total_price", "idle_days", (F.col("prediction") + 1).alias("segment")

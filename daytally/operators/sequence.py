@@ -41,7 +41,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], na
 
 
 def running_total(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, so_far: str, overall: str
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, so_far: str, overall: str = "overall"
 ) -> DataFrame:
     """Add the sum of `value` up to and including each row (`so_far`) and over its whole group (`overall`)."""
     ranges = pin(_ranges(rows, groups, order))

@@ -9,6 +9,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.amounts import lenient_amount, optional_amount, strict_amount
@@ -69,7 +70,10 @@ PROFILES = {profile.name: profile for profile in (ALL_ORDERS, MATCHED, ITEM_DRIV
 
 
 class Reconciled(NamedTuple):
-    """The messages of all batches that went through, and one row for each batch that a price stopped."""
+    """The messages of all batches that went through, and one row for each batch that a price stopped.
+
+    That row has the batch columns and the `order_reference` of one of the items with such a price.
+    """
 
     messages: DataFrame
     stopped: DataFrame
@@ -86,7 +90,8 @@ def reconcile(feed: Feed, profile: Profile = ALL_ORDERS) -> Iterator[Reconciled]
     with cached(basis):
         messages = as_messages(profile.summarise(books), errors(books, profile.rules), feed.batch)
         if profile.stop_if:
-            stopped = broadcast_if_small(basis.where(profile.stop_if).select(*feed.batch).distinct())
+            example = F.min("order_reference").alias("order_reference")
+            stopped = broadcast_if_small(basis.where(profile.stop_if).groupBy(*feed.batch).agg(example))
             yield Reconciled(messages.join(stopped, list(feed.batch), "left_anti"), stopped)
         else:
-            yield Reconciled(messages, basis.select(*feed.batch).limit(0))
+            yield Reconciled(messages, basis.select(*feed.batch, "order_reference").limit(0))

@@ -119,6 +119,24 @@ GROUP BY bucket_name, batch_date, first_at, complete_at
 """
 
 
+def header_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a shop's file gained or lost columns."""
+    return reports.header_changes(_uploads(spark, folder))
+
+
+HEADER_CHANGES_SQL = f"""{UPLOADS}, named AS (
+    SELECT bucket_name, entity, batch_date, list(column_name ORDER BY column_name) AS names
+    FROM uploads JOIN headers USING (upload_id) WHERE is_latest AND entity IS NOT NULL GROUP BY ALL
+)
+SELECT now.bucket_name, now.entity, now.batch_date, past.batch_date AS previous_date,
+    [name FOR name IN now.names IF NOT list_contains(past.names, name)] AS added_columns,
+    [name FOR name IN past.names IF NOT list_contains(now.names, name)] AS removed_columns
+FROM named now ASOF JOIN named past
+    ON now.bucket_name = past.bucket_name AND now.entity = past.entity AND now.batch_date > past.batch_date
+WHERE now.names <> past.names
+"""
+
+
 def upload_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """For every overwrite of a CSV object, the records that it kept, added and removed."""
     return reports.corrections(_uploads(spark, folder))

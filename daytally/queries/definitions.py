@@ -1,5 +1,7 @@
 """The terms that the SQL statements share, as DuckDB common table expressions."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PADDING = r"[ \t\n\v\f\r]*"
 _FIELD = r'(?:"[^"]*")*[^,\r\n]*'
@@ -178,3 +180,8 @@ WITH bodies AS (
         customer_reference IS NOT NULL AND order_count IS NOT NULL AND total_price IS NOT NULL AS is_summary
     FROM candidates
 )"""
+
+
+def folded(column: str) -> str:
+    """A status without surrounding spaces and with A to Z in lower case."""
+    return f"translate(trim(coalesce({column}, ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}')"

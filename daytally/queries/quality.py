@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.queries.definitions import FEED
-from daytally.reports import quality, references
+from daytally.queries.definitions import FEED, folded
+from daytally.reports import history, quality, references
 from daytally.sources.tables import FeedTables, read_feed
 
 
@@ -89,6 +89,45 @@ HAVING count(*) > 1
 """
 
 
+def order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that are sent again on a later day, and whether their customer or status changed."""
+    return history.order_changes(read_feed(spark, folder).orders)
+
+
+ORDER_CHANGES_SQL = f"""{FEED}, daily AS (
+    SELECT order_reference, batch_date, customer_reference, {folded("order_status")} AS status
+    FROM orders WHERE order_reference <> ''
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY order_reference, batch_date)
+)
+SELECT now.order_reference, now.batch_date, past.batch_date AS previous_date, past.customer_reference AS old_customer,
+    now.customer_reference AS new_customer, past.status AS old_status, now.status AS new_status,
+    CASE WHEN old_customer <> new_customer THEN 'rebooked' WHEN old_status <> new_status THEN 'status'
+        ELSE 'none' END AS change_kind
+FROM daily now ASOF JOIN daily past ON now.order_reference = past.order_reference AND now.batch_date > past.batch_date
+"""
+
+
+def order_export_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's orders were really placed on that day, going by their timestamps."""
+    return quality.export_lag(read_feed(spark, folder).orders)
+
+
+ORDER_EXPORT_LAG_SQL = """
+SELECT batch_date, count(*) AS order_rows, count(*) FILTER (placed = batch_date) AS same_day,
+    count(*) FILTER (placed < batch_date) AS exported_late, count(*) FILTER (placed > batch_date) AS dated_ahead,
+    count(*) - count(placed) AS undated, (batch_date - min(placed))::INT AS max_days_late
+FROM (
+    SELECT batch_date, CASE
+        WHEN order_timestamp SIMILAR TO '[1-9][0-9]{9}' THEN epoch_ms(order_timestamp::BIGINT * 1000)::DATE
+        WHEN order_timestamp SIMILAR TO '[1-9][0-9]{12}' THEN epoch_ms(order_timestamp::BIGINT)::DATE
+        WHEN order_timestamp SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9:.]+Z?)?'
+            THEN TRY_CAST(order_timestamp[:10] AS DATE) END AS placed
+    FROM daily_orders
+)
+GROUP BY batch_date
+"""
+
+
 def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every column of every daily file, in which a changed or broken export stands out."""
     return quality.column_profile(FeedTables(spark, folder).frames)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs.quarantine import QuarantinedSummary
 from daytally.plans import period
-from daytally.queries.definitions import FEED
+from daytally.queries.definitions import FEED, folded
 from daytally.reports import history, spend
 from daytally.session import new_work_folder
 from daytally.sources.tables import read_feed
@@ -112,9 +110,7 @@ def spend_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPEND_BY_STATUS_SQL = f"""{FEED}
-SELECT batch_date,
-    translate(trim(coalesce(order_status, ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS order_status,
-    translate(trim(coalesce(status, ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS customer_status,
+SELECT batch_date, {folded("order_status")} AS order_status, {folded("status")} AS customer_status,
     count(DISTINCT o.row_id) AS order_count, count(DISTINCT customer_reference) AS customer_count,
     coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_price
 FROM orders o JOIN (

@@ -1,11 +1,11 @@
-"""The daily customer files as a slowly changing dimension."""
+"""How customers and orders change from one day's file to a later one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.text import or_empty
+from daytally.functions.text import fold, or_empty
 from daytally.operators.keyed import last_per_key
 
 _TRACKED = ("first_name", "last_name", "status")
@@ -33,3 +33,32 @@ def customer_history(customers: DataFrame) -> DataFrame:
     )
     valid_to = F.lead("valid_from").over(customer.orderBy("version_no")).alias("valid_to")
     return versions.select("customer_reference", "version_no", *_TRACKED, "valid_from", valid_to, "days_listed")
+
+
+def order_changes(orders: DataFrame) -> DataFrame:
+    """One row for each later day on which an order is sent again, and so counted again by the daily job.
+
+    `change_kind` is 'rebooked' if the customer differs from that of the order's previous day, else 'status'
+    if the folded status does, else 'none'. A day's last row stands for that day.
+    """
+    rows = orders.where(F.col("order_reference") != "").select(
+        "order_reference", "batch_date", "row_id", "customer_reference", "order_status"
+    )
+    daily = last_per_key(rows, ["order_reference", "batch_date"])
+    by_day = Window.partitionBy("order_reference").orderBy("batch_date")
+    previous = F.lag(F.struct("batch_date", "customer_reference", "order_status")).over(by_day)
+    resent = daily.withColumn("old", previous).where(F.isnotnull("old"))
+    kind = (
+        F.when(F.col("old_customer") != F.col("new_customer"), "rebooked")
+        .when(F.col("old_status") != F.col("new_status"), "status")
+        .otherwise("none")
+    )
+    return resent.select(
+        "order_reference",
+        "batch_date",
+        F.col("old.batch_date").alias("previous_date"),
+        F.col("old.customer_reference").alias("old_customer"),
+        F.col("customer_reference").alias("new_customer"),
+        fold("old.order_status").alias("old_status"),
+        fold("order_status").alias("new_status"),
+    ).withColumn("change_kind", kind)

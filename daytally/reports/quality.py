@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daytally.feed import FIELDS, Feed
 from daytally.functions.amounts import PRICE_TYPE, TOTAL_TYPE, strict_amount, usable_quantity, whole_total
+from daytally.functions.dates import order_date
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import count_per_key, last_per_key, top_per_key
 from daytally.operators.reshape import stack
@@ -139,6 +140,26 @@ def repeated_lines(items: DataFrame) -> DataFrame:
     )
 
 
+def export_lag(orders: DataFrame) -> DataFrame:
+    """Per day: how many order rows were placed on that day, on an earlier or a later one, or at no readable time.
+
+    The daily job goes by the file's date alone, so a late export moves spend to another day.
+    """
+    lag = F.col("lag")
+    return (
+        orders.withColumn("lag", F.datediff("batch_date", order_date(F.col("order_timestamp"))))
+        .groupBy("batch_date")
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count_if(lag == 0).alias("same_day"),
+            F.count_if(lag > 0).alias("exported_late"),
+            F.count_if(lag < 0).alias("dated_ahead"),
+            F.count_if(lag.isNull()).alias("undated"),
+            F.max(lag).alias("max_days_late"),
+        )
+    )
+
+
 def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Counts of nulls, empty, padded and distinct values and the longest value, per daily file and column.
 

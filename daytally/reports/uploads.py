@@ -98,6 +98,26 @@ def inferred_types(uploads: DataFrame) -> DataFrame:
     )
 
 
+def header_changes(uploads: DataFrame) -> DataFrame:
+    """The days on which a shop's file has other columns than on its previous day, as after a software update.
+
+    Only current uploads that have a header count, and only their headers are shuffled.
+    """
+    headers = objects.decoded(objects.batch_files(uploads)).drop("text")
+    current = objects.current_objects(headers).where(F.isnotnull("header"))
+    by_day = Window.partitionBy("bucket_name", "entity").orderBy("batch_date")
+    paired = current.withColumn("old", F.lag(F.struct("batch_date", "header")).over(by_day))
+    added, removed = F.array_except("header", "old.header"), F.array_except("old.header", "header")
+    return paired.where(F.size(added) + F.size(removed) > 0).select(
+        "bucket_name",
+        "entity",
+        "batch_date",
+        F.col("old.batch_date").alias("previous_date"),
+        F.sort_array(added).alias("added_columns"),
+        F.sort_array(removed).alias("removed_columns"),
+    )
+
+
 def corrections(uploads: DataFrame) -> DataFrame:
     """For every overwrite of a CSV object: how many records it kept, added and removed.
 

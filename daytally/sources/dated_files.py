@@ -5,23 +5,25 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed, FileProblem, Intake
-from daytally.functions.csv_text import is_whole_record
+from daytally.functions.csv_text import is_whole_record, raw_fields, unquote
 from daytally.functions.dates import batch_file_name, day_of_file, file_name
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import no_rows, stack
-from daytally.operators.sequence import number_runs
+from daytally.operators.sequence import number_large_groups, number_runs
+from daytally.operators.skew import broadcast_if_small
 from daytally.session import pin, side_by_side
+from daytally.sources.long_records import SplitLines
 from daytally.storage.folder import Folder
 
 # RFC 4180: a quote is escaped by doubling it, a backslash is plain text, and padding belongs to the field.
@@ -33,6 +35,7 @@ CSV_DIALECT = {
 }
 
 _HEADER_READ_SIZES = (2**10, 2**14, 2**17)
+_PART = ["batch_date", "part"]
 _POSITION_TYPE = "struct<part: struct<length: int, name: string>, split: bigint, counter: bigint>"
 
 
@@ -44,12 +47,29 @@ class UnreadableInput(Exception):
         self.problems = list(problems)
 
 
-class _File(NamedTuple):
+@dataclass(frozen=True)
+class _File:
+    entity: str
     day: date
-    name: str
+    exists: bool = False
     header: tuple[str, ...] = ()
-    part_size: float = 0
-    problem: FileProblem | None = None
+    undecodable: bool = False
+    long_records: bool = False
+
+    @property
+    def name(self) -> str:
+        return file_name(self.entity, self.day)
+
+    @property
+    def problem(self) -> FileProblem | None:
+        if not self.exists:
+            return FileProblem(self.name, "missing")
+        if self.undecodable:
+            return FileProblem(self.name, "undecodable")
+        if not self.header:
+            return FileProblem(self.name, "empty")
+        absent = tuple(column for column in REQUIRED_FIELDS[self.entity] if column not in self.header)
+        return FileProblem(self.name, "missing_columns", absent) if absent else None
 
 
 class DatedFiles:
@@ -59,26 +79,36 @@ class DatedFiles:
     also be a folder of parts with the same header, which count in the order of their names, shorter first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, split_above_bytes: int = 128 * 2**20) -> None:
+    def __init__(self, spark: SparkSession, root: str, *, trusted: bool = False) -> None:
+        """A first pass over the lines finds out whether a file is UTF-8, and how it can be split among tasks.
+
+        `trusted` skips that pass and gives each part to one task. It is for exports such as those of
+        `write_dated_files`, which are known to be UTF-8 with LF line ends, in parts of a task's size.
+        """
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._split_above_bytes = split_above_bytes
+        self._trusted = trusted
 
     def days(self) -> list[date]:
         """The days that have at least one file."""
         return sorted({day_of_file(name) for name in self._folder.names()} - {None})
 
     def intake(self, days: Sequence[date]) -> Intake:
-        """Judge the files of these days by their names and headers, and read the days that have three good ones.
+        """Check the files of these days, and read the days that have three good ones.
 
         Every field is read as text, and an empty field as ''.
         """
-        files = {day: {entity: self._inspect(entity, day) for entity in ENTITIES} for day in sorted(set(days))}
-        findings = {day: [file.problem for file in own.values() if file.problem] for day, own in files.items()}
-        problems = {day: found for day, found in findings.items() if found}
-        good_days = [day for day in files if day not in problems]
-        frames = {entity: self._scan_entity(entity, [files[day][entity] for day in good_days]) for entity in ENTITIES}
-        return Intake(Feed.of(frames), good_days, problems)
+        days = sorted(set(days))
+        files = [self._with_header(_File(entity, day)) for day in days for entity in ENTITIES]
+        if not self._trusted:
+            files = self._examined(files)
+        problems = defaultdict(list)
+        for file in files:
+            if file.problem:
+                problems[file.day].append(file.problem)
+        good = [file for file in files if file.day not in problems]
+        frames = {name: self._scan_entity(name, [file for file in good if file.entity == name]) for name in ENTITIES}
+        return Intake(Feed.of(frames), [day for day in days if day not in problems], dict(problems))
 
     def read(self, days: Sequence[date] | None = None) -> Feed:
         """The batches of these days, by default today's. Raises `UnreadableInput` if any file cannot be used."""
@@ -92,66 +122,69 @@ class DatedFiles:
         feed = self.read(days)
         return stack(side_by_side(self.spark, *(partial(number_records, feed, entity) for entity in ENTITIES)))
 
-    def _inspect(self, entity: str, day: date) -> _File:
-        name = file_name(entity, day)
-        if not self._folder.exists(name):
-            return _File(day, name, problem=FileProblem(name, "missing"))
-        part = self._folder.any_part(name)
-        header = self._read_header(part) if part else ()
-        absent = tuple(column for column in REQUIRED_FIELDS[entity] if column not in header)
-        if not header:
-            return _File(day, name, problem=FileProblem(name, "empty"))
-        if any("\N{REPLACEMENT CHARACTER}" in column for column in header):
-            return _File(day, name, problem=FileProblem(name, "undecodable"))
-        if absent:
-            return _File(day, name, problem=FileProblem(name, "missing_columns", absent))
-        return _File(day, name, header, self._folder.mean_part_size(name))
-
-    def _read_header(self, name: str) -> tuple[str, ...]:
+    def _with_header(self, file: _File) -> _File:
         """Read more of the file until a second record shows that the first one is complete."""
+        if not self._folder.exists(file.name):
+            return file
+        part = self._folder.any_part(file.name)
         for size in _HEADER_READ_SIZES:
-            start = self._folder.read(name, size)
+            start = self._folder.read(part, size) if part else b""
             records = filter(None, csv.reader(io.StringIO(start.decode("utf-8-sig", "replace"), newline="")))
             header = next(records, [])
             if len(start) < size or next(records, None):
                 break
-        return tuple(header)
+        return replace(file, exists=True, header=tuple(header))
+
+    def _examined(self, files: Sequence[_File]) -> list[_File]:
+        """Look at every line of all the files in one job, which returns a row for each file that is unusual."""
+        by_entity = _grouped((file for file in files if file.header), "entity")
+        if not by_entity:
+            return list(files)
+        lines = stack(self._lines(alike).withColumn("entity", F.lit(alike[0].entity)) for alike in by_entity)
+        line = F.col("line")
+        undecodable = ~F.is_valid_utf8(line)
+        # Spark's CSV reader would also end a line at a carriage return inside a field.
+        goes_on = ~is_whole_record(line) | (line.contains('"') & line.contains("\r") & line.rlike(r'\r[^"]*+"'))
+        unusual = lines.where(undecodable | goes_on).groupBy("entity", "batch_date").agg(F.bool_or(undecodable))
+        found = {(entity, day): {"undecodable": bad, "long_records": True} for entity, day, bad in unusual.collect()}
+        return [replace(file, **found.get((file.entity, file.day), {})) for file in files]
 
     def _scan_entity(self, entity: str, files: Sequence[_File]) -> DataFrame:
-        """Spark binds CSV columns by position, so there is one scan for each distinct header."""
+        """Spark binds CSV columns by position, so there is one scan for each distinct header and way of reading."""
         if not files:
             fields = ", ".join(f"{name} string" for name in FIELDS[entity])
             return no_rows(self.spark, f"batch_date date, row_id {_POSITION_TYPE}, {fields}")
-        splittable = self._splittable_days(entity, files)
-        scans = defaultdict(list)
-        for file in files:
-            scans[file.header, file.day in splittable].append(self._folder.address(file.name))
-        return stack(self._scan(entity, header, paths, by_line) for (header, by_line), paths in scans.items())
-
-    def _splittable_days(self, entity: str, files: Sequence[_File]) -> set[date]:
-        """The days whose file is large and can be read by many tasks, as none of its records spans lines."""
-        large = [file for file in files if file.part_size > self._split_above_bytes]
-        if not large:
-            return set()
-        lines = self.spark.read.text([self._folder.address(file.name) for file in large])
-        spanning = lines.where(~is_whole_record(F.col("value"))).select(self._batch_date(entity))
-        return {file.day for file in large} - set(distinct_days(spanning))
-
-    def _scan(self, entity: str, header: Sequence[str], paths: list[str], by_line: bool) -> DataFrame:
+        return stack(
+            self._scan_long_records(alike) if alike[0].long_records else self._scan(alike, by_line=not self._trusted)
+            for alike in _grouped(files, "header", "long_records")
+        )
+
+    def _scan(self, files: Sequence[_File], by_line: bool) -> DataFrame:
+        entity, header = files[0].entity, files[0].header
         # Under their own names, Spark verifies the header of every part. It cannot where names repeat.
         verifiable = len({name.lower() for name in header} - {"", "_metadata"}) == len(header)
         names = header if verifiable else [f"field_{index}" for index in range(len(header))]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        reader = self.spark.read.schema(schema).options(**CSV_DIALECT)
-        rows = reader.csv(paths, multiLine=not by_line, enforceSchema=not verifiable)
-
-        column_of = dict(zip(header, names, strict=True))
-        fields = [(or_empty(column_of[name]) if name in header else F.lit("")).alias(name) for name in FIELDS[entity]]
-        part = F.col("_metadata.file_name")
-        position = F.struct(
-            F.struct(F.octet_length(part), part), "_metadata.file_block_start", F.monotonically_increasing_id()
-        )
-        return rows.select(self._batch_date(entity), position.cast(_POSITION_TYPE).alias("row_id"), *fields)
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=not by_line, enforceSchema=not verifiable)
+        rows = reader.csv(self._paths(files), StructType([StructField(name, StringType()) for name in names]))
+        fields = _fields(entity, dict(zip(header, names, strict=True)))
+        return rows.select(self._batch_date(entity), _position(), *fields)
+
+    def _scan_long_records(self, files: Sequence[_File]) -> DataFrame:
+        """Only a file that has stray quotes as well, against RFC 4180, must be read from its start by one task."""
+        lines = SplitLines(self._lines(files), _PART)
+        stray_days = distinct_days(lines.with_stray_quotes())
+        records = lines.records().where(~F.col("batch_date").isin(stray_days))
+        rows = _data_fields(records, files[0].entity, files[0].header)
+        strays = [file for file in files if file.day in stray_days]
+        return stack([rows, self._scan(strays, by_line=False)]) if strays else rows
+
+    def _lines(self, files: Sequence[_File]) -> DataFrame:
+        text = self.spark.read.text(self._paths(files), lineSep="\n")
+        part, line = F.col("_metadata.file_name").alias("part"), F.col("value").alias("line")
+        return text.select(self._batch_date(files[0].entity), part, _position(), line)
+
+    def _paths(self, files: Sequence[_File]) -> list[str]:
+        return [self._folder.address(file.name) for file in files]
 
     def _batch_date(self, entity: str) -> Column:
         """The day of a scanned row. Its digits lie at a known place in the path, which spares a search per row."""
@@ -170,3 +203,32 @@ def number_records(feed: Feed, entity: str) -> DataFrame:
     return numbered.select(
         F.lit(entity).alias("entity"), "batch_date", "record_no", name.alias("file_name"), *FIELDS[entity]
     )
+
+
+def _grouped(files: Iterable[_File], *attributes: str) -> list[list[_File]]:
+    groups = defaultdict(list)
+    for file in files:
+        groups[tuple(getattr(file, name) for name in attributes)].append(file)
+    return list(groups.values())
+
+
+def _position() -> Column:
+    """The `row_id` of a scanned row: its part, the offset of its split, and a counter within the task."""
+    name = F.col("_metadata.file_name")
+    part = F.struct(F.octet_length(name), name)
+    position = F.struct(part, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return position.cast(_POSITION_TYPE).alias("row_id")
+
+
+def _fields(entity: str, by_header_name: Mapping[str, Column | str]) -> list[Column]:
+    return [or_empty(by_header_name.get(name, F.lit(""))).alias(name) for name in FIELDS[entity]]
+
+
+def _data_fields(records: DataFrame, entity: str, header: Sequence[str]) -> DataFrame:
+    """Cut `SplitLines.records` into the entity's fields, leaving out the first record of each part."""
+    headers = broadcast_if_small(records.groupBy(*_PART).agg(F.min("row_id").alias("row_id")))
+    data = records.join(headers, [*_PART, "row_id"], "left_anti").withColumn("fields", raw_fields(F.col("record")))
+    fields = _fields(entity, {name: unquote(F.get("fields", index)) for index, name in enumerate(header)})
+    # The counter counted lines, and `number_records` needs it without gaps.
+    numbered = number_large_groups(data.select("batch_date", "row_id", *fields), ["batch_date"], ["row_id"], "counter")
+    return numbered.withColumn("row_id", F.col("row_id").withField("counter", F.col("counter"))).drop("counter")

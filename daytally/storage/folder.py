@@ -58,11 +58,6 @@ class Folder:
                 return f"{name}/{part}" if self.is_folder(name) else name
         return None
 
-    def mean_part_size(self, name: str) -> float:
-        """The size in bytes of a file, or the mean size of the parts in a folder."""
-        summary = self._files.getContentSummary(self._path(name))
-        return summary.getLength() / max(summary.getFileCount(), 1)
-
     def read(self, name: str, max_bytes: int = 2**31 - 9) -> bytes:
         """The content of a small file, or the first `max_bytes` of a large one."""
         stream = self._files.open(self._path(name))

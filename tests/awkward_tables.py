@@ -64,7 +64,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "daily_orders": _feed_rows(random, "orders", 220, [0, 0, 0, 1, 2, 3, 9, 10, 41]),
         "daily_items": _feed_rows(random, "items", 900, [-2, 0, 0, 0, 1, 2, 9, 10, 13, 41]),
         "arrival_notices": _notices(random),
-        "bucket_uploads": _uploads(random),
+        "bucket_uploads": _uploads(random) + _uploads_with_changing_headers(),
         "queue_messages": _deliveries(random),
     }
     for name, rows in tables.items():
@@ -115,6 +115,14 @@ def _uploads(random: Random) -> list[tuple]:
     ]
 
 
+def _uploads_with_changing_headers() -> list[tuple]:
+    headers = [(0, "a,b"), (1, "b,a,a"), (2, "gone"), (2, ""), (3, "a,B,,😀"), (9, "overwritten"), (9, "a")]
+    return [
+        (1_000 + number, "updated shop", file_name("orders", day(offset)), moment(0), header.encode())
+        for number, (offset, header) in enumerate(headers)
+    ]
+
+
 def _file(random: Random, entity: str) -> bytes:
     if random.random() < 0.08:
         return random.choice(BROKEN_FILES)

@@ -10,13 +10,17 @@ from daytally.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
+SMALL_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", SMALL_MACHINE)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

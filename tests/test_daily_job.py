@@ -86,7 +86,7 @@ def test_which_prices_stop_a_day(spark, profile, stopped):
     lines = ["8,o1,summed,1,", "8,o1,summed,1,12 net", "8,o5,not summed,1,", "8,o5,not summed,1,12 net"]
     feed = feed_of(spark, {day(offset): with_item(line) for offset, line in enumerate(lines)})
     with reconcile(feed, profile) as result:
-        assert set(bag(result.stopped)) == {(day(offset),) for offset in stopped}
+        assert set(bag(result.stopped)) == {(day(offset), lines[offset].split(",")[1]) for offset in stopped}
         assert set(bag(result.messages, "batch_date")) == {(day(n),) for n in range(4) if n not in stopped}
 
 
@@ -110,7 +110,7 @@ def test_a_failed_day_sends_nothing_and_stops_no_other(spark, tmp_path, caplog):
     ]
     assert bag(broker.messages(), "batch_date") == {(day(0),): 7}
     assert "items_02032024.csv lacks order_reference, total_price" in caplog.text
-    assert "2024-02-29 was not reconciled: a price" in caplog.text
+    assert "2024-02-29 was not reconciled: a price of order 'o1'" in caplog.text
     assert not (tmp_path / "out" / "summaries").exists()
 
 

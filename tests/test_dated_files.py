@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.feed import FIELDS
 from daytally.functions.dates import file_name
 from daytally.sinks.dated_files import write_dated_files
-from daytally.sources.dated_files import DatedFiles, UnreadableInput
+from daytally.sources.dated_files import DatedFiles, UnreadableInput, number_records
 from daytally.sources.tables import read_feed
 from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, settings, write_batch
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_feed_survives_the_round_trip_exactly_and_in_order(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("trusted", [False, True])
+def test_a_feed_survives_the_round_trip_exactly_and_in_order(spark, awkward_dir, tmp_path, trusted):
     feed = read_feed(spark, str(awkward_dir))
     root = str(tmp_path / "é 100%" / "items_01012000.csv")
     days = write_dated_files(feed, root)
-    records = DatedFiles(spark, root).records(days)
+    records = DatedFiles(spark, root, trusted=trusted).records(days)
 
     assert DatedFiles(spark, root).days() == days
     for entity, fields in FIELDS.items():
@@ -39,8 +43,8 @@ def test_an_export_never_overwrites(spark, tmp_path):
     assert (tmp_path / file_name("customers", DAY)).read_text() == "keep me"
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, 2**20])
-def test_every_file_is_read_by_its_own_header(spark, tmp_path, split_above_bytes):
+@pytest.mark.parametrize("trusted", [False, True])
+def test_every_file_is_read_by_its_own_header(spark, tmp_path, trusted):
     dialects = [
         "order_reference,total_price\n007,1.5",
         '﻿total_price,note,order_reference\r\n1.5,"a, ""b""",007\r\n',
@@ -52,22 +56,36 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, split_above_bytes
     ]
     for offset, items in enumerate(dialects):
         write_batch(tmp_path, day(offset), {**EDGE_BATCH, "items": items})
-    source = DatedFiles(spark, tmp_path.as_uri(), split_above_bytes)
+    source = DatedFiles(spark, tmp_path.as_uri(), trusted=trusted)
 
     items = bag(source.read(source.days()).items, "batch_date", "order_reference", "total_price", "item_name")
     assert items == {(day(offset), "007", "1.5", ""): 1 for offset in range(len(dialects))}
 
 
-@pytest.mark.parametrize(("name", "splits"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, name, splits):
-    lines = "".join(f"{n},o{n},{name},1\n" for n in range(1, 3_001))
-    write_batch(tmp_path, DAY, {**EDGE_BATCH, "items": "id,order_reference,item_name,total_price\n" + lines})
-    source = DatedFiles(spark, str(tmp_path), split_above_bytes=10_000)
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("endings", "in_parallel"),
+    [
+        (['"a, ""b"""\n', 'cable 12"\r\n'], True),
+        (['"carriage\rreturn"\n', "plain\r\n"], True),
+        (['"two\nlines"\n', "plain\r\n", '"crlf\r\n\n""and"" 1,2\n"\r\n', '"one\nfield","and\nanother"\n'], True),
+        (['"two\nlines"\n', 'cable 12"\n'], False),
+    ],
+    ids=["single_lines", "carriage_returns", "long_records", "long_records_and_stray_quotes"],
+)
+def test_a_large_file_is_read_in_parallel_unless_its_quotes_forbid_that(spark, tmp_path, endings, in_parallel):
+    lines = "".join(f"{n},o{n},1,{endings[n % len(endings)]}" for n in range(1, 3_001))
+    write_batch(tmp_path, DAY, {**EDGE_BATCH, "items": "\ufeff\nid,order_reference,total_price,item_name\n" + lines})
+    source = DatedFiles(spark, str(tmp_path))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert (source.read([DAY]).items.rdd.getNumPartitions() > 1) == splits
-        numbered = bag(source.records([DAY]).where("entity = 'items'"), "record_no", "id")
-    assert numbered == {(n, str(n)): 1 for n in range(1, 3_001)}
+        feed = source.read([DAY])
+        rows_per_task = bag(feed.items.select(F.spark_partition_id()))
+        numbered = bag(number_records(feed, "items"), "record_no", "id", "item_name")
+
+    assert (max(rows_per_task.values()) < 1_000) == in_parallel
+    records = csv.reader(io.StringIO(lines, newline=""))
+    assert numbered == Counter((number, record[0], record[3]) for number, record in enumerate(records, start=1))
 
 
 def test_parts_count_in_natural_order_and_must_share_their_header(spark, tmp_path):
@@ -88,12 +106,14 @@ def test_parts_count_in_natural_order_and_must_share_their_header(spark, tmp_pat
 def test_one_error_names_every_unusable_file(spark, tmp_path):
     write_batch(tmp_path, DAY, {"orders": "id;customer_reference;order_reference\n", "items": ""})
     write_batch(tmp_path, day(1), {**EDGE_BATCH, "customers": "customer_reference,prénom\n".encode("latin-1")})
+    write_batch(tmp_path, day(1), {"items": (EDGE_BATCH["items"] * 100 + "8,o1,café,1,1").encode("latin-1")})
     with pytest.raises(UnreadableInput) as error:
         DatedFiles(spark, str(tmp_path)).read([DAY, day(1)])
     assert sorted(str(error.value).split("; ")) == [
         "customers_28022024.csv is missing",
         "customers_29022024.csv is undecodable",
         "items_28022024.csv is empty",
+        "items_29022024.csv is undecodable",
         "orders_28022024.csv lacks customer_reference, order_reference",
     ]
 

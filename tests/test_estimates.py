@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from daytally.models.prices import impute_prices
 from daytally.models.repeat_orders import repeat_order_forecast
+from daytally.models.segments import customer_segments
 from daytally.queries import estimates, quality
 from daytally.queries.definitions import FEED
 from daytally.reports.estimates import screen_orphans
 from daytally.sources.tables import read_feed
-from tests.support import assert_matches_sql, bag, database, day, edit_distance, feed_of
+from tests.support import assert_matches_sql, bag, database, day, edit_distance, feed_of, frame, money
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -135,6 +136,15 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_fits(spark, folder):
     assert to_own.sum() <= 1.25 * min(inertia_of_plain_k_means(points, seed) for seed in range(10))
 
 
+@pytest.mark.parametrize("order_counts", [[], [1], [2, 2, 2], [1, 9], [1, 9, 9, 80]])
+def test_fewer_than_five_kinds_of_customer_get_a_segment_each(spark, order_counts):
+    schema = "batch_date date, customer_reference string, order_count bigint, total_price decimal(28,2)"
+    daily = frame(spark, schema, [(day(0), f"c{n}", count, money(-5)) for n, count in enumerate(order_counts)])
+    assigned = bag(customer_segments(daily, starts=1), "order_count", "segment")
+    assert assigned.total() == len(order_counts)
+    assert sorted(segment for _, segment in assigned) == list(range(1, len(set(order_counts)) + 1))
+
+
 def test_every_invalid_price_and_the_last_day_get_a_positive_estimate(spark, folder):
     imputed = estimates.price_imputation(spark, str(folder))
     wanted = f"""{FEED} SELECT row_id, batch_date, if(amount IS NULL, 'imputed', 'holdout') AS role,

@@ -102,6 +102,12 @@ def test_fold_touches_only_ascii_letters_and_spaces(spark):
     assert apply(spark, fold, [" AbC ", "\tÉİ ", None]) == ["abc", "\tÉİ ", ""]
 
 
+def test_order_dates_in_every_form_that_the_exports_use(spark):
+    leap_day = ["1709251199", "1709164800000", "2024-02-29", "2024-02-29 23:59:59", "2024-02-29T00:00:00.5Z"]
+    undated = [None, "", "0", "170925119", "-1709251199", "2023-02-29", "2024-02-29T23:00:00-05:00"]
+    assert apply(spark, dates.order_date, leap_day + undated) == [date(2024, 2, 29)] * 5 + [None] * 7
+
+
 def test_file_names_read_alike_in_python_and_spark(spark):
     good = {"items_29022024.csv": date(2024, 2, 29), "customers_01010987.csv": date(987, 1, 1)}
     bad = ["items_29022023.csv", "Items_01012024.csv", "old/items_01012024.csv"]

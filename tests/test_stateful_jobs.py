@@ -54,10 +54,17 @@ def test_customer_totals_count_each_day_once_and_follow_corrections(spark, tmp_p
     assert bag(totals.read()) == before
 
     merge(day(0), a=5)
+    stored = totals.read().inputFiles()
     merge(day(0), a=5)
+    assert totals.read().inputFiles() == stored
     assert sorted(bag(totals.read())) == [("a", 2, 15, 2, day(0), day(1)), ("b", 1, 1, 1, day(1), day(1))]
+
+    with power_cut("totals"), pytest.raises(PowerCut):
+        merge(day(1), a=20)
     merge(day(1), a=20)
     assert sorted(bag(totals.read())) == [("a", 2, 25, 2, day(0), day(1))]
+    merge(day(1))
+    assert sorted(bag(totals.read())) == [("a", 1, 5, 1, day(0), day(0))]
 
 
 def test_a_late_or_repeated_customer_file_does_not_undo_newer_values(spark, tmp_path):
@@ -132,10 +139,10 @@ def test_a_failed_bucket_is_reported_and_stops_no_other(spark, tmp_path):
     written = bag(job.json.read(), "bucket_name", "type")
     assert written == {("good", "customer_message"): 3, ("good", "error_message"): 4}
     assert set(bag(job.failures.read())) == {
-        ("priced", DAY, "invalid_price", None, None),
-        ("broken", DAY, "undecodable", "customers_28022024.csv", None),
-        ("broken", DAY, "missing_columns", "orders_28022024.csv", "customer_reference,order_reference"),
-        ("broken", DAY, "missing", "items_28022024.csv", None),
+        ("priced", DAY, "invalid_price", None, None, "o1"),
+        ("broken", DAY, "undecodable", "customers_28022024.csv", None, None),
+        ("broken", DAY, "missing_columns", "orders_28022024.csv", "customer_reference,order_reference", None),
+        ("broken", DAY, "missing", "items_28022024.csv", None, None),
     }
 
 
