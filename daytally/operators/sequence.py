@@ -79,10 +79,9 @@ def _numbered_parts(rows: DataFrame, groups: Sequence[str], order: Sequence[str]
     hot = hot_keys(rows, groups)
     if not hot:
         return [rows.withColumn(name, in_one_task)]
-    return [
-        rows.where(~hot.holds_row()).withColumn(name, in_one_task),
-        number_large_groups(rows.where(hot.holds_row()), groups, order, name),
-    ]
+    marked = hot.with_slices(rows, "_parts")
+    small, large = (marked.where(test).drop("_parts") for test in ("_parts = 1", "_parts > 1"))
+    return [small.withColumn(name, in_one_task), number_large_groups(large, groups, order, name)]
 
 
 def _ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,12 +8,14 @@ when one of them was just aggregated on the key, as lookup tables are. So hot ke
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField
 
 from daytally.operators.keyed import count_per_key
 from daytally.operators.reshape import stack
@@ -29,29 +31,24 @@ _BYTES_NOT_WORTH_SPREADING = 4 * 2**20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values that are too frequent for one task, each with the number of slices to cut it into."""
+    """Key values that are too frequent for one task.
 
-    key_type: StructType
-    slices: Mapping[tuple, int]
-
-    def __bool__(self) -> bool:
-        return bool(self.slices)
+    `table` has a row for each: the struct `_key`, and the number of `_slices` to cut it into.
+    """
 
-    def holds_row(self) -> Column:
-        """Whether a row's key is hot."""
-        return F.struct(*self.key_type.names).isin([self._literal(key) for key in self.slices])
+    table: DataFrame | None
 
-    def slice_count(self) -> Column:
-        """The number of slices of a row's key: 1 unless it is hot."""
-        entries = [part for key, count in self.slices.items() for part in (self._literal(key), F.lit(count))]
-        return F.when(self.holds_row(), F.create_map(*entries)[F.struct(*self.key_type.names)]).otherwise(1)
+    def __bool__(self) -> bool:
+        return self.table is not None
 
-    def _literal(self, key: tuple) -> Column:
-        parts = zip(self.key_type, key, strict=True)
-        return F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in parts))
+    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: the number of slices of each row's key, which is 1 unless it is hot."""
+        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.table.schema["_key"].dataType.names]
+        marked = rows.join(F.broadcast(self.table), same_key, "left")
+        return marked.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias(name))
 
 
-NO_HOT_KEYS = HotKeys(StructType(), {})
+NO_HOT_KEYS = HotKeys(None)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -76,23 +73,23 @@ def hot_keys_of_each(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]
 
     sample = key_columns.sample(fraction=fraction, seed=0)
     drawn = sample.select(*(F.struct(*keys).alias(f"key_{place}") for place, keys in enumerate(key_sets)))
-    counts = drawn.groupingSets([[], *([name] for name in drawn.columns)], *drawn.columns).agg(
-        F.count("*").alias("draws")
-    )
-    most_frequent = counts.where(F.col("draws") >= min_rows * fraction).orderBy(F.desc("draws"))
-    found = most_frequent.limit(2 * partitions * len(key_sets) + 1).collect()
-
-    # No count is larger than the grand total, so that is the first one.
-    per_partition = found[0].draws / partitions if found else 0
-    slices = {
-        row: math.ceil(_SLICES_PER_PARTITION * row.draws / per_partition)
-        for row in found
-        if row.draws > per_partition / 2
-    }
-    return [
-        HotKeys(key.dataType, {tuple(row[key.name]): count for row, count in slices.items() if row[key.name]})
-        for key in drawn.schema
-    ]
+    each_and_all = drawn.groupingSets([*([name] for name in drawn.columns), []], *drawn.columns)
+    counts = each_and_all.agg(F.count("*").alias("draws")).where(F.col("draws") >= min_rows * fraction)
+    top = counts.orderBy(F.desc("draws")).limit(2 * partitions * len(key_sets) + 1).collect()
+
+    # The largest count is the grand total.
+    per_partition = top[0].draws / partitions if top else 0
+
+    def hot_values(key: StructField) -> HotKeys:
+        hot = [
+            {"_key": row[key.name].asDict(), "_slices": math.ceil(_SLICES_PER_PARTITION * row.draws / per_partition)}
+            for row in top
+            if row[key.name] and row.draws > per_partition / 2
+        ]
+        schema = pa.schema({"_key": to_arrow_type(key.dataType), "_slices": pa.int32()})
+        return HotKeys(rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot, schema)) if hot else None)
+
+    return [hot_values(key) for key in drawn.schema]
 
 
 def skew_join(
@@ -136,23 +133,29 @@ def skew_join(
 
     left_columns, salts = left.columns, []
     if left_hot:
-        left, right = _salt(left, right, left_hot, left_id, "_left_slice")
+        left, right = _salt(left, right, left_hot, left_id, "_left_slice", "_right_copies")
         salts.append("_left_slice")
     if right_hot:
-        right, left = _salt(right, left, right_hot, right_id, "_right_slice")
+        right, left = _salt(right, left, right_hot, right_id, "_right_slice", "_left_copies")
         salts.append("_right_slice")
 
     partner = {name: f"_partner_{name}" for name in (*keys, *salts)}
     tests = [F.col(name) == F.col(other) for name, other in partner.items()]
     joined = left.join(right.withColumnsRenamed(partner), tests if condition is None else [*tests, condition], how)
+
+    # An outer join keeps a copy that met no partner in its slice, though the row has partners in others.
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, partner[name]) for name in keys})
-        joined = _without_lone_copies(joined, left_hot, left_id)
+        if left_hot:
+            joined = joined.where(F.isnotnull(left_id) | (F.col("_right_copies") == 1))
     elif how == "left" and right_hot:
-        # A hot key does occur on the right, so only a condition can leave one of its rows without any partner.
-        unmatched = [] if condition is None else [_alone_in_every_slice(joined, right_hot, right_id, left_columns)]
-        joined = stack([_without_lone_copies(joined, right_hot, right_id), *unmatched])
-    return joined.drop(*salts, *partner.values())
+        is_lone_copy = F.isnull(right_id) & (F.col("_left_copies") > 1)
+        lone_copies, joined = joined.where(is_lone_copy), joined.where(~is_lone_copy)
+        if condition is not None:
+            # Only a condition can leave every copy of a row alone, and then the row must be kept once.
+            misses = count_per_key(lone_copies, [*left_columns, "_left_copies"], "_misses")
+            joined = stack([joined, misses.where(F.col("_misses") == F.col("_left_copies")).drop("_misses")])
+    return joined.drop(*salts, *partner.values(), "_left_copies", "_right_copies")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000, max_bytes: int = 32 * 2**20) -> DataFrame:
@@ -163,19 +166,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000, max_bytes: int
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def _salt(dealt: DataFrame, copied: DataFrame, hot: HotKeys, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    slices = hot.slice_count()
+def _salt(
+    dealt: DataFrame, copied: DataFrame, hot: HotKeys, row_id: str, salt: str, copies: str
+) -> tuple[DataFrame, DataFrame]:
+    slices = F.col(copies)
     return (
-        dealt.withColumn(salt, F.pmod(F.xxhash64(row_id), slices).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
+        hot.with_slices(dealt, copies).withColumn(salt, F.pmod(F.xxhash64(row_id), slices).cast("int")).drop(copies),
+        hot.with_slices(copied, copies).withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
-
-
-def _without_lone_copies(joined: DataFrame, hot: HotKeys, dealt_id: str) -> DataFrame:
-    """An outer join keeps the copies that met no partner in their slice, though the row may have one in another."""
-    return joined.where(F.isnotnull(dealt_id) | ~hot.holds_row()) if hot else joined
-
-
-def _alone_in_every_slice(joined: DataFrame, hot: HotKeys, dealt_id: str, copied_columns: Sequence[str]) -> DataFrame:
-    lone_copies = count_per_key(joined.where(F.isnull(dealt_id) & hot.holds_row()), copied_columns, "_copies")
-    return lone_copies.where(F.col("_copies") == hot.slice_count()).drop("_copies")

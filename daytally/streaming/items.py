@@ -18,7 +18,7 @@ from daytally.operators.reshape import stack
 from daytally.operators.skew import skew_join
 from daytally.plans.books import first_buyers, sum_items
 from daytally.plans.summaries import credited_customer
-from daytally.session import cached, pin, side_by_side
+from daytally.session import pin, side_by_side
 from daytally.sources.tables import read_table, stream_table
 from daytally.storage.table import Table
 from daytally.streaming.job import LiveResult, MicroBatch
@@ -28,9 +28,11 @@ _DAYS_PER_PERIOD = 32
 
 _SUMMARY = f"batch_date date, customer_reference string, order_count bigint, item_rows bigint, total_price {TOTAL_TYPE}"
 _COUNTED = "batch_date date, order_reference string"
-_ITEMS = "item_row_id bigint, item_date date, order_reference string"
-_ORDERS = "order_row_id bigint, order_date date, order_reference string, customer_reference string"
-_MATCHES = f"item_row_id bigint, item_date date, {_ORDERS}, order_came_later boolean"
+_ITEM = "item_row_id bigint, item_date date"
+_ORDER = "order_row_id bigint, order_date date, customer_reference string"
+_ITEMS = f"{_ITEM}, order_reference string, load_no bigint"
+_ORDERS = f"{_ORDER}, order_reference string, load_no bigint"
+_MATCHES = f"{_ITEM}, {_ORDER}, order_reference string, order_came_later boolean"
 
 
 class CustomerSpend(LiveResult):
@@ -115,21 +117,22 @@ class OrderItemMatch(LiveResult):
         return stream.where(F.col("order_row_id").isNull() | (F.col("order_reference") != ""))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            items = rows.where(F.col("item_row_id").isNotNull()).select(*self._items.columns)
-            orders = rows.where(F.col("order_row_id").isNotNull()).select(*self._orders.columns)
-            earlier_orders = self._orders.read(self._around(distinct_days(items, "item_date")))
-            all_orders = stack([narrowed_to(earlier_orders, items, ["order_reference"]), orders])
-            found = [self._pair(items, all_orders, "left")]
-            reached_days = self._around(distinct_days(orders, "order_date"))
-            if self._items.folders(reached_days):
-                late = self._pair(self._items.read(reached_days), orders, "inner")
-                found.append(late.withColumn("order_came_later", F.lit(True)))
-            # The pairs go first, as they must be worked out while both sides hold only earlier rows.
-            batch.append(self._matches, stack(found))
-            side_by_side(
-                self.spark, partial(batch.append, self._items, items), partial(batch.append, self._orders, orders)
-            )
+        """Both sides are stored first, under a number that only advances once their pairs are stored too."""
+        load_no = self._matches.version()
+        rows = rows.withColumn("load_no", F.lit(load_no))
+        days, *_ = side_by_side(
+            self.spark,
+            partial(distinct_days, rows.select(F.coalesce("item_date", "order_date").alias("batch_date"))),
+            partial(batch.append, self._items, rows.where(F.isnotnull("item_row_id"))),
+            partial(batch.append, self._orders, rows.where(F.isnotnull("order_row_id"))),
+        )
+        items, orders = self._items.read(self._around(days)), self._orders.read(self._around(days))
+        is_new = F.col("load_no") == load_no
+        found = [self._pair(items.where(is_new), narrowed_to(orders, rows, ["order_reference"]), "left")]
+        if load_no:
+            late = self._pair(items.where(~is_new), orders.where(is_new), "inner")
+            found.append(late.withColumn("order_came_later", F.lit(True)))
+        batch.append(self._matches, stack(found))
 
     def _around(self, days: Iterable[date]) -> set[date]:
         return {day + timedelta(offset) for day in days for offset in range(-self._reach, self._reach + 1)}
@@ -138,8 +141,8 @@ class OrderItemMatch(LiveResult):
         """Rows meet by reference and period. An order near the edge of its period is offered in the next too."""
         first, last = (_period(F.date_add("order_date", days)) for days in (-self._reach, self._reach))
         return skew_join(
-            items.withColumn("period", _period(F.col("item_date"))),
-            orders.withColumn("period", F.explode(F.sequence(first, last))),
+            items.drop("load_no").withColumn("period", _period(F.col("item_date"))),
+            orders.drop("load_no").withColumn("period", F.explode(F.sequence(first, last))),
             ["order_reference", "period"],
             how,
             left_id="item_row_id",

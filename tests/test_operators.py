@@ -65,7 +65,7 @@ def test_skew_join_spreads_a_hot_key_against_an_aggregate(spark):
 
 
 def test_only_keys_beyond_half_a_partition_are_hot(spark):
-    assert set(hot_keys(with_hot_key(spark, 1_000), ["key"]).slices) == {(0,)}
+    assert bag(hot_keys(with_hot_key(spark, 1_000), ["key"]).table) == {((0,), 32): 1}
     assert not hot_keys(spark.range(1_000), ["id"])
     assert not hot_keys(spark.range(0), ["id"])
 
@@ -73,7 +73,7 @@ def test_only_keys_beyond_half_a_partition_are_hot(spark):
 def test_one_pass_finds_the_hot_values_of_several_keys(spark):
     rows = with_hot_key(spark, 1_000).withColumns({"day": F.lit("monday"), "blank": F.lit(None).cast("string")})
     found = hot_keys_of_each(rows, ["key", "day"], ["row_id", "day"], ["blank"])
-    assert [set(hot.slices) for hot in found] == [{(0, "monday")}, set(), {(None,)}]
+    assert [set(bag(hot.table, "_key.*")) if hot else set() for hot in found] == [{(0, "monday")}, set(), {(None,)}]
 
 
 def test_nothing_is_sampled_or_salted_against_a_side_that_is_broadcast(spark):

@@ -23,6 +23,7 @@ def plan_of(spark, data_dir):
 @pytest.mark.parametrize(
     "name",
     [
+        "compact_messages",
         "profile_comparison",
         "errors_referential",
         "error_trace",
