@@ -171,7 +171,9 @@ def _transport(spark: SparkSession, options: Namespace) -> transports.Transport:
     build, names = TRANSPORTS[options.transport]
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
     transport = build(options.broker, login=_login(options), max_connections=options.max_connections, **given)
-    return transport.through(Recording(spark, options.record_to).connect) if options.record_to else transport
+    if options.record_to:
+        return transport.through(Recording(spark, options.record_to).connect, dry_run=True)
+    return transport
 
 
 def _sqs_access(options: Namespace) -> dict:

@@ -97,22 +97,20 @@ class QuarantinedSummary:
 
 
 class BuyerSplit:
-    """Stores item lines in two tables by day: `present` if their order names a customer, `blank` if not."""
+    """Stores item lines in two tables: `present` if their order names a customer, `blank` if not."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
         schema = "row_id bigint, batch_date date, order_reference string, customer_reference string"
-        self.present = Table(spark, f"{output}/present", schema, by_day="batch_date", rebalance=False)
-        self.blank = Table(spark, f"{output}/blank", schema, by_day="batch_date")
+        self.present = Table(spark, f"{output}/present", schema)
+        self.blank = Table(spark, f"{output}/blank", schema)
 
     def run(self, feed: Feed) -> None:
-        """Replace, in both tables, the days on which the feed has items."""
+        """Replace both tables."""
         items = lines.items_with_buyer(feed).select("row_id", *feed.order_key, "customer_reference")
         with cached(items):
-            days = distinct_days(items)
             present, blank = split_on_blank(items, "customer_reference")
-            writes = partial(self.present.replace, present, days), partial(self.blank.replace, blank, days)
-            side_by_side(self._spark, *writes)
+            side_by_side(self._spark, partial(self.present.replace, present), partial(self.blank.replace, blank))
 
 
 def _typed_schema(fields: tuple[str, ...]) -> str:

@@ -22,12 +22,17 @@ def with_record_fields(messages: DataFrame) -> DataFrame:
     The columns are `enveloped`, `envelope_id`, `customer_reference`, `order_reference`, `order_count`,
     `total_price` and `message`, and `is_summary` if the record has a customer, a count and a total.
     """
-    inner = F.col("_inner")
+    names = ["Id", "MessageBody", "customer_reference", *_COUNT_FIELDS, *_TOTAL_FIELDS, *_TEXT_FIELDS]
+    outer = with_object_fields(messages, "_outer", F.col("body"), names)
+    opened = outer.withColumn("_content", as_string(F.col("_outer.MessageBody")))
+    parsed = with_object_fields(opened, "_inner", F.col("_content"), names)
+
+    enveloped = F.isnotnull("_content")
+    parsed = parsed.withColumn("_record", F.when(enveloped, F.col("_inner")).otherwise(F.col("_outer")))
     record = F.col("_record")
-    names = ["customer_reference", *_COUNT_FIELDS, *_TOTAL_FIELDS, *_TEXT_FIELDS]
     fields = {
-        "enveloped": inner.isNotNull(),
-        "envelope_id": F.when(inner.isNotNull(), as_string(F.col("_outer.Id"))),
+        "enveloped": enveloped,
+        "envelope_id": F.when(enveloped, as_string(F.col("_outer.Id"))),
         "customer_reference": as_string(record["customer_reference"]),
         "order_reference": as_string(record["order_reference"]),
         "order_count": as_integer(first_given(*(record[name] for name in _COUNT_FIELDS))),
@@ -35,14 +40,8 @@ def with_record_fields(messages: DataFrame) -> DataFrame:
         "message": F.coalesce(*(as_string(record[name]) for name in _TEXT_FIELDS)),
     }
     has_customer, has_count, has_total = map(F.isnotnull, ("customer_reference", "order_count", "total_price"))
-    opened = with_object_fields(messages, "_outer", F.col("body"), ["Id", "MessageBody"])
-    opened = opened.withColumn("_inner", as_string(F.col("_outer.MessageBody")))
-    return (
-        with_object_fields(opened, "_record", F.coalesce(inner, "body"), names)
-        .withColumns(fields)
-        .withColumn("is_summary", has_customer & has_count & has_total)
-        .drop("_outer", "_inner", "_record")
-    )
+    is_summary = has_customer & has_count & has_total
+    return parsed.withColumns(fields).select(*messages.columns, *fields, is_summary.alias("is_summary"))
 
 
 def decode(messages: DataFrame) -> DataFrame:

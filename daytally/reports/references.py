@@ -60,13 +60,12 @@ def resolve_unknown_customers(feed: Feed) -> DataFrame:
 
 def repair_candidates(feed: Feed) -> DataFrame:
     """All listed customers that an unknown one differs from only by case, padding or one character."""
-    listed = feed.customers.select(*feed.customer_key).distinct()
-    buyers = count_per_key(feed.orders, feed.customer_key, "order_rows")
-    unknown = unmatched_keys(buyers, listed, feed.customer_key)
+    named = F.trim("customer_reference") != ""
+    listed = feed.customers.where(named).select(*feed.customer_key).distinct()
+    buyers = count_per_key(feed.orders.where(named), feed.customer_key, "order_rows")
 
-    typed = unknown.withColumn("typed", fold("customer_reference")).where(F.col("typed") != "")
-    candidates = listed.withColumnRenamed("customer_reference", "candidate")
-    meant = candidates.withColumn("meant", fold("candidate")).where(F.col("meant") != "")
+    typed = unmatched_keys(buyers, listed, feed.customer_key).withColumn("typed", fold("customer_reference"))
+    meant = listed.withColumnRenamed("customer_reference", "candidate").withColumn("meant", fold("candidate"))
     pairs = one_edit_join(typed, meant, feed.batch, "typed", "meant")
     return pairs.select(*feed.batch, "customer_reference", "candidate", "distance", "order_rows")
 

@@ -55,5 +55,6 @@ class Outbox:
         counts: SendCounts = Counter()
         for step in batched(due, days_per_step):
             counts += publish(self.read(step), transport)
-            self._table.annotate({day.isoformat(): _SENT for day in step})
+            if not transport.dry_run:
+                self._table.annotate({day.isoformat(): _SENT for day in step})
         return counts

@@ -32,6 +32,7 @@ class Transport:
         messages_per_call: how many messages are handed to the connection at once.
         pause: seconds that a connection rests after each call.
         max_connections: how many tasks may send at once; by default one per partition.
+        dry_run: an outbox does not count what goes over this transport as sent.
     """
 
     name: str
@@ -44,10 +45,11 @@ class Transport:
     messages_per_call: int = 100
     pause: float = 0.0
     max_connections: int | None = None
+    dry_run: bool = False
 
-    def through(self, connect: Callable[[], Sender]) -> Transport:
+    def through(self, connect: Callable[[], Sender], *, dry_run: bool = False) -> Transport:
         """The same transport over another connection, such as that of a `Recording`."""
-        return replace(self, connect=connect)
+        return replace(self, connect=connect, dry_run=dry_run)
 
     def route(self, messages: DataFrame) -> DataFrame:
         """Add `destination` and `payload` to messages that have their JSON text in `record`."""

@@ -32,7 +32,7 @@ _ITEM = "item_row_id bigint, item_date date"
 _ORDER = "order_row_id bigint, order_date date, customer_reference string"
 _ITEMS = f"{_ITEM}, order_reference string, load_no bigint"
 _ORDERS = f"{_ORDER}, order_reference string, load_no bigint"
-_MATCHES = f"{_ITEM}, {_ORDER}, order_reference string, order_came_later boolean"
+_MATCHES = f"{_ITEM}, {_ORDER}, order_reference string, order_came_later boolean, found_on date"
 
 
 class CustomerSpend(LiveResult):
@@ -87,7 +87,8 @@ class OrderItemMatch(LiveResult):
         self._reach = max_days_apart
         self._items = Table(spark, f"{root}/items", _ITEMS, by_day="item_date", rebalance=False)
         self._orders = Table(spark, f"{root}/orders", _ORDERS, by_day="order_date", rebalance=False)
-        self._matches = Table(spark, f"{root}/matches", _MATCHES, by_day="item_date", rebalance=False)
+        # All pairs of a micro-batch are filed under its latest day, so that each task writes a single file.
+        self._matches = Table(spark, f"{root}/matches", _MATCHES, by_day="found_on", rebalance=False)
 
     @classmethod
     def over_tables(cls, spark: SparkSession, folder: str, root: str) -> tuple[Self, DataFrame]:
@@ -132,7 +133,7 @@ class OrderItemMatch(LiveResult):
         if load_no:
             late = self._pair(items.where(~is_new), orders.where(is_new), "inner")
             found.append(late.withColumn("order_came_later", F.lit(True)))
-        batch.append(self._matches, stack(found))
+        batch.append(self._matches, stack(found).withColumn("found_on", F.lit(max(days, default=None))))
 
     def _around(self, days: Iterable[date]) -> set[date]:
         return {day + timedelta(offset) for day in days for offset in range(-self._reach, self._reach + 1)}

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from daytally.operators.skew import MIN_HOT_ROWS_SETTING
 from daytally.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 SMALL_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
@@ -40,12 +39,5 @@ def awkward_dir(tmp_path_factory) -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths of many: salted keys, shuffle joins and several partitions."""
-    overrides = {
-        MIN_HOT_ROWS_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, overrides):
+    with settings(spark, AS_IF_LARGE):
         yield

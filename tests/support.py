@@ -23,12 +23,21 @@ from pyspark.sql.types import StructType
 
 from daytally.feed import ENTITIES, FIELDS, Feed
 from daytally.functions.dates import file_name
+from daytally.operators.skew import MIN_HOT_ROWS_SETTING
 from daytally.sinks.clients import Delivery
 from daytally.sources.tables import SCHEMAS
 from daytally.storage.folder import Folder
 
 DAY = date(2024, 2, 28)
 
+# These settings make a few rows take the paths of many: salted keys, shuffle joins and several partitions.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "date": pa.date32(),

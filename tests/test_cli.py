@@ -27,7 +27,7 @@ def printed(capsys) -> list[dict]:
     return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
 
-def test_run_now_and_publish_later(spark, tmp_path, folders, capsys):
+def test_a_dry_run_records_the_sends_and_leaves_the_day_unsent(spark, tmp_path, folders, capsys):
     assert main(["run", *folders, "--profile", "matched", "--date", "2024-02-28", "2024-02-29"]) == 1
     assert [(line["batch_date"], line["outcome"]) for line in printed(capsys)] == [
         ("2024-02-28", "ok"),
@@ -39,6 +39,7 @@ def test_run_now_and_publish_later(spark, tmp_path, folders, capsys):
     assert printed(capsys) == [{"messages_sent": 6}]
     received = Recording(spark, str(tmp_path / "broker")).messages()
     assert bag(received, "destination") == {("customer_messages",): 2, ("faults",): 4}
+    assert Outbox(spark, str(tmp_path / "out" / "outbox")).unsent_days() == [DAY]
 
 
 def test_watch_runs_the_complete_days(spark, tmp_path, folders):

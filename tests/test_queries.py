@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from daytally.queries import catalogue
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 QUERIES = catalogue()
 STATEMENTS = {
@@ -17,16 +20,28 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder) > 0
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, data_dir, awkward_dir):
+    """Run the selected comparisons a few at a time, since one small query leaves most of the cores idle."""
+    folder, overrides = (data_dir / "sf0.001", {}) if request.param == "sample" else (awkward_dir, AS_IF_LARGE)
+    cases = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+
+    with settings(spark, overrides), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), STATEMENTS[name], awkward_dir) > 0
+def test_a_query_gives_the_rows_of_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.M)
+    assert {(name, query.__doc__.splitlines()[0]) for name, query in QUERIES.items()} <= set(listed)
 
 
 def test_queries_without_sql_are_those_with_tests_of_their_own():
