@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.skew import broadcast_if_small
+from daytally.session import pin
+
+_MAX_BROADCAST_LOOKUPS = 250_000
+
 
 def one_edit_join(
     left: DataFrame, right: DataFrame, groups: Sequence[str], left_text: str, right_text: str
@@ -20,6 +25,7 @@ def one_edit_join(
 
     The texts should be distinct, or nearly so, within a group, and `left` should be the smaller side.
     """
+    left = pin(left)
     position, whole = F.col("_position"), F.lit(0)
     text = F.col(left_text)
     replaced = F.xxhash64(position, _without(text, position))
@@ -33,10 +39,11 @@ def one_edit_join(
         F.xxhash64(right_text).alias("_right"),
         F.xxhash64(position, _without(F.col(right_text), position)).alias("_entry"),
     )
-    pairs = lookups.join(entries, [*groups, "_entry"]).select(*groups, "_left", "_right").distinct()
+    met = entries.join(broadcast_if_small(lookups, max_rows=_MAX_BROADCAST_LOOKUPS), ["_entry", *groups])
+    pairs = met.select(*groups, "_left", "_right").distinct()
     return (
-        pairs.join(left.withColumn("_left", F.xxhash64(left_text)), [*groups, "_left"])
-        .join(right.withColumn("_right", F.xxhash64(right_text)), [*groups, "_right"])
+        pairs.join(left.withColumn("_left", F.xxhash64(left_text)), ["_left", *groups])
+        .join(right.withColumn("_right", F.xxhash64(right_text)), ["_right", *groups])
         .withColumn("distance", F.levenshtein(left_text, right_text, 1))
         .where(F.col("distance") >= 0)
         .drop("_left", "_right")

@@ -159,10 +159,14 @@ def skew_join(
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000, max_bytes: int = 32 * 2**20) -> DataFrame:
-    """Fetch `rows` and mark them for broadcast if they are within both limits; else leave them to a shuffle."""
+    """Prepare the smaller side of a join: for a broadcast if it is within both limits, else for a shuffle.
+
+    This takes the choice from Spark where its estimates mislead it: rows that were exploded, and copies that
+    compress to nothing, look small enough to broadcast when they are not.
+    """
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > max_bytes:
-        return rows
+        return rows.hint("merge")
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

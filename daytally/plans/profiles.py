@@ -18,7 +18,7 @@ from daytally.plans import summaries
 from daytally.plans.books import Books, JoinedBooks, PriceParser
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ITEM_DRIVEN_LAYOUT, MATCHED_LAYOUT, Layout, as_messages
 from daytally.plans.validation import ITEM_DRIVEN_RULES, REFERENTIAL_RULES, Rule, errors
-from daytally.session import cached
+from daytally.session import cached, pin
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def reconcile(feed: Feed, profile: Profile = ALL_ORDERS) -> Iterator[Reconciled]
         messages = as_messages(profile.summarise(books), errors(books, profile.rules), feed.batch)
         if profile.stop_if:
             example = F.min("order_reference").alias("order_reference")
-            stopped = broadcast_if_small(basis.where(profile.stop_if).groupBy(*feed.batch).agg(example))
-            yield Reconciled(messages.join(stopped, list(feed.batch), "left_anti"), stopped)
+            stopped = pin(basis.where(profile.stop_if).groupBy(*feed.batch).agg(example))
+            yield Reconciled(messages.join(broadcast_if_small(stopped), list(feed.batch), "left_anti"), stopped)
         else:
             yield Reconciled(messages, basis.select(*feed.batch, "order_reference").limit(0))

@@ -11,7 +11,7 @@ from daytally.functions.amounts import INTEGER_PATTERN, NUMBER_PATTERN
 from daytally.functions.dates import utc_date
 from daytally.functions.text import or_empty
 from daytally.operators.sequence import number_rows
-from daytally.operators.skew import skew_join
+from daytally.operators.skew import broadcast_if_small, skew_join
 from daytally.plans import summaries
 from daytally.plans.books import Books
 from daytally.session import pin
@@ -135,7 +135,8 @@ def corrections(uploads: DataFrame) -> DataFrame:
         F.col("upload_id").alias("overwrite"),
         F.posexplode(F.array("previous_upload_id", "upload_id")).alias("is_new", "upload_id"),
     )
-    records = _comparable_records(objects.decoded(files.join(sides, "upload_id")), ["overwrite", "is_new"])
+    compared = objects.decoded(files.join(broadcast_if_small(sides), "upload_id"))
+    records = _comparable_records(compared, ["overwrite", "is_new"])
     kept = F.least("old", "new")
     changes = (
         records.groupBy(F.col("overwrite").alias("upload_id"), "record")
@@ -163,7 +164,7 @@ def summary_changes(uploads: DataFrame) -> DataFrame:
     )
     corrected = F.bool_or(F.col("old") != F.col("new")).over(Window.partitionBy(*BATCH_KEY))
     changed = ends.withColumn("corrected", corrected).where("corrected")
-    compared = changed.unpivot([], ["old", "new"], "side", "upload_id")
+    compared = broadcast_if_small(changed.unpivot([], ["old", "new"], "side", "upload_id"))
     feed = objects.as_feed(pin(objects.decoded(files.join(compared, "upload_id"))), [*BATCH_KEY, "side"])
 
     measures = {"count": "order_count", "total": "total_price"}

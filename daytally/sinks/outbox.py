@@ -17,6 +17,8 @@ from daytally.storage.table import Table
 
 _COLUMNS = {"batch_date": "date", "message_id": "string", **MESSAGE_COLUMNS, "record": "string"}
 _STORED, _SENT = "stored", "sent"
+# Sending takes far longer than reading, so files are kept small enough for many tasks to share a large day.
+_MESSAGES_PER_FILE = 100_000
 
 
 class Outbox:
@@ -24,7 +26,7 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-        self._table = Table(spark, root, schema, by_day="batch_date", rebalance=False)
+        self._table = Table(spark, root, schema, by_day="batch_date", rebalance=False, rows_per_file=_MESSAGES_PER_FILE)
 
     def store(self, messages: DataFrame, days: Sequence[date], layout: Layout) -> None:
         """Replace the messages of these days, which makes the days due for sending again.

@@ -58,6 +58,7 @@ class Table:
         by_day: str | None = None,
         file_format: str = "parquet",
         rebalance: bool = True,
+        rows_per_file: int | None = None,
     ) -> None:
         """`by_day` names the date column to partition by.
 
@@ -70,6 +71,7 @@ class Table:
         self._by_day = by_day
         self._format = file_format
         self._rebalance = rebalance
+        self._write_options = KEEP_NULLS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
         self._data = Folder(spark, f"{root}/data")
         self._manifests = Folder(spark, f"{root}/manifests")
         self._last_seen: _Manifest | None = None
@@ -150,7 +152,7 @@ class Table:
         rows = rows.to(self._schema)
         if self._rebalance and partitioning:
             rows = rows.hint("rebalance", *partitioning)
-        writer = rows.write.format(self._format).options(**KEEP_NULLS).partitionBy(*partitioning)
+        writer = rows.write.format(self._format).options(**self._write_options).partitionBy(*partitioning)
         writer.save(self._data.address(load))
         return [f"{load}/{day}" for day in self._data.names(load)] if partitioning else [load]
 

@@ -106,6 +106,13 @@ def test_broadcast_happens_only_within_the_limits(spark, limits, small):
     assert joined.count() == 10
 
 
+def test_beyond_the_limits_the_other_side_is_not_broadcast_either(spark):
+    looks_small = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(99_999))).alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = looks_small.join(broadcast_if_small(spark.range(1_000), max_rows=10), "id")
+        assert "Broadcast" not in physical_plan(joined)
+
+
 def test_rows_are_picked_whole_with_their_nulls(spark):
     rows = frame(spark, "key string, row_id bigint, a string, b string", [("k", 2, None, "y"), ("k", 1, "x", None)])
     assert bag(keyed.first_per_key(rows, ["key"])) == {("k", 1, "x", None): 1}
