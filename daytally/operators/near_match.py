@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.skew import broadcast_if_small
-from daytally.session import pin
+from daytally.session import fits_broadcast, pin
 
 _MAX_BROADCAST_LOOKUPS = 250_000
 
@@ -39,8 +39,8 @@ def one_edit_join(
         F.xxhash64(right_text).alias("_right"),
         F.xxhash64(position, _without(F.col(right_text), position)).alias("_entry"),
     )
-    met = entries.join(broadcast_if_small(lookups, max_rows=_MAX_BROADCAST_LOOKUPS), ["_entry", *groups])
-    pairs = met.select(*groups, "_left", "_right").distinct()
+    lookups = broadcast_if_small(lookups, _MAX_BROADCAST_LOOKUPS) if fits_broadcast(left) else lookups.hint("merge")
+    pairs = entries.join(lookups, ["_entry", *groups]).select(*groups, "_left", "_right").distinct()
     return (
         pairs.join(left.withColumn("_left", F.xxhash64(left_text)), ["_left", *groups])
         .join(right.withColumn("_right", F.xxhash64(right_text)), ["_right", *groups])
