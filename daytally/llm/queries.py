@@ -7,13 +7,17 @@ digests in place of bulky outputs. Models learn from all but one fold of the doc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import byte_bpe
 from daytally.llm.columns import in_fold
+from daytally.llm.embedding_dedup import embedding_classes
 from daytally.llm.language_id import train_language_identifier
+from daytally.llm.lm_scoring import train_language_model
 from daytally.llm.packing import cut_into_pieces, pack_pieces
+from daytally.llm.pii import train_pii_tagger
+from daytally.llm.pii_patterns import PATTERN_KINDS
 from daytally.llm.simhash import simhash_classes
 from daytally.llm.token_files import read_token_files, write_token_files
 from daytally.llm.tokenizing import tokenizer_file
@@ -30,6 +34,31 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of partners with a cosine of 0.9 or more, its class, and whether it is the one kept."""
+    return embedding_classes(read_corpus_table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the fixed forms."""
+    documents = read_corpus_table(spark, folder, "documents")
+    found = documents.select("doc_id", train_pii_tagger(documents).spans().alias("spans"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its class of documents linked within three bits."""
     classes = simhash_classes(read_corpus_table(spark, folder, "documents"), shingle_length=3, max_distance=3)
@@ -89,6 +118,16 @@ THRESHOLD_TOP_K_SQL = """
 """
 
 
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a language model of nine tenths of them, and under unigrams."""
+    documents, held_out = read_corpus_table(spark, folder, "documents"), in_fold(10, 0)
+    model = train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labels of three quarters of them."""
     documents, held_out = read_corpus_table(spark, folder, "documents"), in_fold(4, 2)

@@ -22,7 +22,7 @@ from daytally.llm.arrays import offsets_of
 MAX_BLOCK_IDS = 2**14
 MAX_VOCABULARY = 2**22
 
-_HEADER = struct.Struct("<III")
+_HEADER, _HEADER_BYTES = "<III", 12
 _MAX_LANES = 2048
 
 # The coder's interval is at most 62 bits wide, and gives off a digit when it falls below 30 bits.
@@ -189,14 +189,14 @@ def _encode_lanes(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[by
         digits[later - 1] += digits[later] >> _DIGIT_BITS
     code = digits.astype("<u4")
     return [
-        _HEADER.pack(len(block), vocabulary_size, _checksum(block)) + code[: needed[lane], lane].tobytes()
+        struct.pack(_HEADER, len(block), vocabulary_size, _checksum(block)) + code[: needed[lane], lane].tobytes()
         for lane, block in enumerate(blocks)
     ]
 
 
 def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     lengths, vocabulary_sizes, checksums = zip(*map(_header_of, blocks))
-    codes = [np.frombuffer(block, "<u4", offset=_HEADER.size) for block in blocks]
+    codes = [np.frombuffer(block, "<u4", offset=_HEADER_BYTES) for block in blocks]
     digits = np.concatenate(codes)
     place = offsets_of([len(code) for code in codes])[:-1]
     # The 62-bit window ends inside a digit, so each refill takes the rest of one digit and most of the next.
@@ -227,9 +227,9 @@ def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _header_of(block: bytes) -> tuple[int, int, int]:
-    if len(block) < _HEADER.size + 8 or len(block) % 4:
+    if len(block) < _HEADER_BYTES + 8 or len(block) % 4:
         raise CorruptBlock("A block is cut short.")
-    length, vocabulary_size, checksum = _HEADER.unpack_from(block)
+    length, vocabulary_size, checksum = struct.unpack_from(_HEADER, block)
     if not (0 < length <= MAX_BLOCK_IDS and 0 < vocabulary_size <= MAX_VOCABULARY):
         raise CorruptBlock("A block has an impossible header.")
     return length, vocabulary_size, checksum
