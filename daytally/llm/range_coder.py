@@ -1,11 +1,11 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Every block starts from a blank model, so it can be decoded alone. Coding is sequential within a block; numpy
-therefore advances many blocks side by side, one *lane* each. All arithmetic is on integers, so every machine
-decodes alike.
+Every block starts from a blank model (see `id_mixture`), so it can be decoded alone. Coding is sequential
+within a block; numpy therefore advances many blocks side by side, one *lane* each. All arithmetic is exact, so
+every machine decodes alike.
 
 A block is three little-endian 32-bit integers (the number of ids, the size of the vocabulary, and the CRC-32
-of the ids as such integers) followed by the 32-bit digits of the code.
+of the ids as such integers) followed by the code, a big-endian binary fraction.
 """
 
 from __future__ import annotations
@@ -18,135 +18,27 @@ from itertools import batched
 import numpy as np
 
 from daytally.llm.arrays import offsets_of
-
-MAX_BLOCK_IDS = 2**14
-MAX_VOCABULARY = 2**22
+from daytally.llm.id_mixture import MAX_STEPS, MAX_VOCABULARY, TOTAL_BITS, IdMixture, quotient
 
 _HEADER, _HEADER_BYTES = "<III", 12
-_MAX_LANES = 2048
-
-# The coder's interval is at most 62 bits wide, and gives off a digit when it falls below 30 bits.
-_DIGIT_BITS, _MIN_WIDTH_BITS = 32, 30
-_MIN_WIDTH = 1 << _MIN_WIDTH_BITS
+_MAX_LANES = 2_560
 
-_SLOTS = 2048
-_STEPS_PER_REWEIGHING = 32
-_RECOUNT_STEPS = frozenset((64, 256, 512, 1024, 2048, 4096, 8192))
+# The coder's interval is at most two digits wide, and gives off a digit when it becomes narrower than one.
+_DIGIT_BITS = TOTAL_BITS
+_DIGIT_BYTES = _DIGIT_BITS // 8
+_DIGIT = 1 << _DIGIT_BITS
 
 
 class CorruptBlock(ValueError):
     """A block does not decode to the ids that its checksum was made of."""
 
 
-class _Mixture:
-    """Predicts the next id of each lane, as integer frequencies.
-
-    Ids are hashed to slots, each of which stands for the last id that fell into it. A slot's frequency is a
-    weighted sum of three predictions: how often the slot has occurred (order 0), and whether it came next the
-    last time after the same one id (order 1) or the same two ids (order 2). Ids that no slot stands for share
-    a flat range beyond the slots. The weights follow each order's recent success in the lane.
-    """
-
-    def __init__(self, vocabulary_sizes: np.ndarray) -> None:
-        lanes = len(vocabulary_sizes)
-        self._vocabulary_sizes = vocabulary_sizes.astype(np.int32)
-        self._lane_start = np.arange(lanes) * _SLOTS
-        # All that is known of a slot lies together, which spares a trip to memory for each field.
-        fields = [("id", "i4"), ("next", "i2"), ("count", "u2"), ("below", "u2"), ("share", "u2")]
-        slots = np.zeros(lanes * _SLOTS, fields)
-        self._id_in, self._after_one, self._count, self._below, self._share = (slots[name] for name, _ in fields)
-        self._id_in[:] = self._after_one[:] = -1
-        self._after_two = np.full(lanes * _SLOTS, -1, np.int16)
-        self._context_one = self._context_two = self._lane_start
-        self._last_slot = np.zeros(lanes, np.int32)
-        self._outcomes: list[tuple[np.ndarray, ...]] = []
-        self._tallies = np.zeros((5, lanes), np.int64)
-        self._step = self._recent_steps = 0
-        self._recount()
-        self._reweigh()
-
-    def total(self) -> np.ndarray:
-        """Make the predictions for the next id, and return the sum of all frequencies."""
-        self._guess_one = self._after_one[self._context_one].astype(np.int32)
-        self._guess_two = self._after_two.take(self._context_two).astype(np.int32)
-        self._has_one, self._has_two = self._guess_one >= 0, self._guess_two >= 0
-        self._bet_one, self._bet_two = self._weight_one * self._has_one, self._weight_two * self._has_two
-        self._slots_total = self._order_zero_total + self._bet_one + self._bet_two
-        return self._slots_total + self._flat_total
-
-    def id_at(self, target: np.ndarray) -> np.ndarray:
-        """The id whose interval holds a cumulative frequency."""
-        if self._slot_at is None:
-            self._slot_at = np.repeat(np.tile(np.arange(_SLOTS, dtype=np.int16), len(target)), self._share)
-            self._share_start = np.arange(len(target)) * self._shares
-        one_is_first = self._guess_one <= self._guess_two
-        past_one = target - self._weight_zero * self._below[self._lane_start + self._guess_one]
-        past_two = target - self._weight_zero * self._below[self._lane_start + self._guess_two]
-        bets = np.minimum(np.maximum(past_one - self._bet_two * ~one_is_first, 0), self._bet_one)
-        bets += np.minimum(np.maximum(past_two - self._bet_one * one_is_first, 0), self._bet_two)
-
-        in_slots = target < self._slots_total
-        units = (target - np.where(in_slots, bets, self._slots_total)) // np.where(
-            in_slots, self._weight_zero, self._weight_flat
-        )
-        slot = self._slot_at.take(self._share_start + units * in_slots)
-        return np.where(in_slots, self._id_in[self._lane_start + slot], units)
-
-    def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and size of the interval of each id, and learn from the ids."""
-        slot = ids & (_SLOTS - 1)
-        cell = self._lane_start + slot
-        known = self._id_in[cell] == ids
-        one_right, two_right = self._guess_one == slot, self._guess_two == slot
-        start = self._weight_zero * self._below[cell]
-        start += self._bet_one * (self._guess_one < slot) + self._bet_two * (self._guess_two < slot)
-        size = self._weight_zero * self._share[cell] + self._bet_one * one_right + self._bet_two * two_right
-        start = np.where(known, start, self._slots_total + self._weight_flat * ids)
-        size = np.where(known, size, self._weight_flat)
-
-        self._id_in[cell] = ids
-        self._count[cell] += 1
-        self._after_one[self._context_one] = self._after_two[self._context_two] = slot.astype(np.int16)
-        self._context_one = cell
-        self._context_two = self._lane_start + ((self._last_slot * 773 + slot) & (_SLOTS - 1))
-        self._last_slot = slot
-        self._outcomes.append((known, self._has_one, one_right, self._has_two, two_right))
-        self._step += 1
-        if self._step in _RECOUNT_STEPS:
-            self._recount()
-        if self._step % _STEPS_PER_REWEIGHING == 0:
-            self._reweigh()
-        return start, size
-
-    def _recount(self) -> None:
-        """Bring the cumulative order-0 table up to date, which is too dear to do at every step."""
-        shares = (2 * self._count + 1).reshape(-1, _SLOTS)
-        self._share[:] = shares.ravel()
-        self._below[:] = (shares.cumsum(1, dtype=np.uint16) - shares).ravel()
-        self._shares = _SLOTS + 2 * self._step
-        self._slot_at = None
-
-    def _reweigh(self) -> None:
-        """Weigh orders 1 and 2 by their odds of being right, and order 0 by the share of known ids."""
-        self._tallies += 16 * np.sum(self._outcomes, 0, np.uint8).astype(np.int64) - (self._tallies >> 2)
-        self._recent_steps += 16 * len(self._outcomes) - (self._recent_steps >> 2)
-        self._outcomes.clear()
-        known, tries_one, right_one, tries_two, right_two = self._tallies
-        known_mass = MAX_VOCABULARY * (known + 16) // (self._recent_steps + 64)
-        self._weight_zero = (known_mass // self._shares + 1).astype(np.int32)
-        self._weight_flat = ((MAX_VOCABULARY - known_mass) // self._vocabulary_sizes + 1).astype(np.int32)
-        self._weight_one = (MAX_VOCABULARY * (right_one + 4) // (tries_one - right_one + 64)).astype(np.int32)
-        self._weight_two = (MAX_VOCABULARY * (right_two + 4) // (tries_two - right_two + 64)).astype(np.int32)
-        self._order_zero_total = self._weight_zero * self._shares
-        self._flat_total = self._weight_flat * self._vocabulary_sizes
-
-
 def encode_blocks(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[bytes]:
-    """Compress each array of 1 to `MAX_BLOCK_IDS` ids below `vocabulary_size`."""
+    """Compress each array of 1 to 16,384 ids below `vocabulary_size`."""
     if vocabulary_size > MAX_VOCABULARY:
         raise ValueError(f"A vocabulary may have at most {MAX_VOCABULARY} ids.")
-    if not all(0 < len(ids) <= MAX_BLOCK_IDS and 0 <= ids.min() and ids.max() < vocabulary_size for ids in blocks):
-        raise ValueError(f"A block must hold 1 to {MAX_BLOCK_IDS} ids of the vocabulary.")
+    if not all(0 < len(ids) <= MAX_STEPS and 0 <= ids.min() and ids.max() < vocabulary_size for ids in blocks):
+        raise ValueError(f"A block must hold 1 to {MAX_STEPS} ids of the vocabulary.")
     return [block for lanes in batched(blocks, _MAX_LANES) for block in _encode_lanes(lanes, vocabulary_size)]
 
 
@@ -157,80 +49,85 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
 def _encode_lanes(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[bytes]:
     lanes, steps = len(blocks), max(map(len, blocks))
-    ids = np.zeros((steps, lanes), np.int32)
+    ids = np.zeros((lanes, steps), np.min_scalar_type(vocabulary_size))
     ending_at: dict[int, list[int]] = {}
     for lane, block in enumerate(blocks):
-        ids[: len(block), lane] = block
+        ids[lane, : len(block)] = block
         ending_at.setdefault(len(block) - 1, []).append(lane)
 
-    model = _Mixture(np.full(lanes, vocabulary_size))
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, _MIN_WIDTH << _DIGIT_BITS)
-    digits, place = np.zeros((steps + 2) * lanes, np.int64), np.arange(lanes)
+    model = IdMixture(np.full(lanes, vocabulary_size))
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, _DIGIT**2)
+    digits, place = np.zeros((steps + 2) * lanes, np.int32), np.arange(lanes)
     needed = np.zeros(lanes, np.int64)
-    for step in range(steps):
-        unit = width // model.total()
-        start, size = model.accept(ids[step])
+    for step, next_ids in enumerate(_transposed(ids)):
+        unit = quotient(width, model.total())
+        start, size = model.encode(next_ids.astype(np.int32))
         low += unit * start
         width = unit * size
-        narrow = (width < _MIN_WIDTH).nonzero()[0]
+        narrow = (width < _DIGIT).nonzero()[0]
         settled, at = low[narrow], place[narrow]
-        digits[at] = settled >> _MIN_WIDTH_BITS
+        digits[at] = settled >> _DIGIT_BITS
         place[narrow] = at + lanes
-        low[narrow] = (settled & (_MIN_WIDTH - 1)) << _DIGIT_BITS
+        low[narrow] = (settled & (_DIGIT - 1)) << _DIGIT_BITS
         width[narrow] <<= _DIGIT_BITS
         if step in ending_at:
             # The padding after a short block only narrows its interval, so the later digits can be left out.
             needed[ending_at[step]] = place[ending_at[step]] // lanes + 2
-    digits[place] = low >> _MIN_WIDTH_BITS
-    digits[place + lanes] = (low & (_MIN_WIDTH - 1)) << (_DIGIT_BITS - _MIN_WIDTH_BITS)
+    digits[place], digits[place + lanes] = np.divmod(low, _DIGIT)
 
+    # Digits were written with their carries, which are only now passed on.
     digits = digits.reshape(-1, lanes)[: place.max() // lanes + 2]
     for later in range(len(digits) - 1, 0, -1):
         digits[later - 1] += digits[later] >> _DIGIT_BITS
-    code = digits.astype("<u4")
+    code = _transposed(digits).astype(">u4").view("V1, V3")["f1"]
     return [
-        struct.pack(_HEADER, len(block), vocabulary_size, _checksum(block)) + code[: needed[lane], lane].tobytes()
+        struct.pack(_HEADER, len(block), vocabulary_size, _checksum(block)) + code[lane, : needed[lane]].tobytes()
         for lane, block in enumerate(blocks)
     ]
 
 
 def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     lengths, vocabulary_sizes, checksums = zip(*map(_header_of, blocks))
-    codes = [np.frombuffer(block, "<u4", offset=_HEADER_BYTES) for block in blocks]
-    digits = np.concatenate(codes)
-    place = offsets_of([len(code) for code in codes])[:-1]
-    # The 62-bit window ends inside a digit, so each refill takes the rest of one digit and most of the next.
-    spare_bits = _DIGIT_BITS - _MIN_WIDTH_BITS
-    refills = (digits[:-1] << _MIN_WIDTH_BITS) | (digits[1:] >> spare_bits)
-    above_low = (digits[place].astype(np.int64) << _MIN_WIDTH_BITS) | (digits[place + 1] >> spare_bits)
-
-    model = _Mixture(np.array(vocabulary_sizes))
-    width = np.full(len(blocks), _MIN_WIDTH << _DIGIT_BITS)
-    ids = np.zeros((max(lengths), len(blocks)), np.int32)
+    code = np.frombuffer(b"".join(block[_HEADER_BYTES:] for block in blocks), "u1, >u2")
+    digits = code["f0"].astype(np.int32) << 16 | code["f1"]
+    place = offsets_of([len(block) - _HEADER_BYTES for block in blocks])[:-1] // _DIGIT_BYTES + 1
+    above_low = digits[place - 1].astype(np.int64) << _DIGIT_BITS | digits[place]
+
+    model = IdMixture(np.array(vocabulary_sizes))
+    width = np.full(len(blocks), _DIGIT**2)
+    ids = np.zeros((max(lengths), len(blocks)), np.min_scalar_type(max(vocabulary_sizes)))
     for step in range(len(ids)):
         total = model.total()
-        unit = width // total
+        unit = quotient(width, total)
         # A lane that is past its end or corrupt decodes nonsense, which must stay within the model's tables.
-        ids[step] = model.id_at(np.minimum(np.maximum(above_low // unit, 0), total - 1).astype(np.int32))
-        start, size = model.accept(ids[step])
+        target = np.minimum(quotient(above_low & (_DIGIT**2 - 1), unit), total - 1)
+        ids[step], start, size = model.decode(target.astype(np.int32))
         above_low -= unit * start
         width = unit * size
-        narrow = (width < _MIN_WIDTH).nonzero()[0]
+        narrow = (width < _DIGIT).nonzero()[0]
         place[narrow] = at = place[narrow] + 1
-        above_low[narrow] = (above_low[narrow] << _DIGIT_BITS) | refills.take(at, mode="clip")
+        above_low[narrow] = above_low[narrow] << _DIGIT_BITS | digits.take(at, mode="clip")
         width[narrow] <<= _DIGIT_BITS
 
-    decoded = [ids[:length, lane].copy() for lane, length in enumerate(lengths)]
+    decoded = [lane[:length] for lane, length in zip(_transposed(ids), lengths)]
     if tuple(map(_checksum, decoded)) != checksums:
         raise CorruptBlock("The ids of a block do not match its checksum.")
     return decoded
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row in range(0, len(matrix), 32):
+        result[:, row : row + 32] = matrix[row : row + 32].T
+    return result
+
+
 def _header_of(block: bytes) -> tuple[int, int, int]:
-    if len(block) < _HEADER_BYTES + 8 or len(block) % 4:
+    if len(block) < _HEADER_BYTES + 2 * _DIGIT_BYTES or (len(block) - _HEADER_BYTES) % _DIGIT_BYTES:
         raise CorruptBlock("A block is cut short.")
     length, vocabulary_size, checksum = struct.unpack_from(_HEADER, block)
-    if not (0 < length <= MAX_BLOCK_IDS and 0 < vocabulary_size <= MAX_VOCABULARY):
+    if not (0 < length <= MAX_STEPS and 0 < vocabulary_size <= MAX_VOCABULARY):
         raise CorruptBlock("A block has an impossible header.")
     return length, vocabulary_size, checksum
 
