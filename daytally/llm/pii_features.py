@@ -36,7 +36,8 @@ class TokenizedTexts:
         self._first = np.flatnonzero((classes != SPACE) & ~continues[:-1])
         self._stop = np.flatnonzero((classes != SPACE) & ~continues[1:]) + 1
         self._is_sign = classes[self._first] == OTHER
-        self._cases = ((classes == LETTER) << (points != self._folded)) | ((classes == NUMBER) * np.int8(_DIGIT))
+        letter_cases = np.where(points == self._folded, np.int8(_SMALL), np.int8(_CAPITAL))
+        self._cases = letter_cases * (classes == LETTER) + np.int8(_DIGIT) * (classes == NUMBER)
 
         self.offsets = np.searchsorted(self._first, text_offsets)
         self.text_of = owners(self.offsets)
