@@ -2,65 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import lenient_amount, strict_amount
+from daytally.functions.amounts import PRICE_LIMIT, lenient_amount, strict_amount
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import count_per_key
-from daytally.operators.skew import broadcast_if_small, skew_join
+from daytally.operators.sequence import middle_values
+from daytally.operators.skew import broadcast_if_small
 from daytally.session import pin
 
-_MAX_ELASTICITY = 2.0
-_SIGNIFICANT_DIGITS = 5
+_CELL = ["name", "log_units", "price"]
+_LOWEST_PRICE = 0.01
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """price = the item's unit price x quantity ^ elasticity.
+    """price = the item's unit price x quantity ^ elasticity. Prices are held as their logarithms.
 
-    Every part is a median, so prices that are off by a factor of 100 do not pull it. Without a readable
+    Every part is an exact median, so prices that are off by a factor of 100 do not pull it. Without a readable
     quantity the item's median line price is predicted, and unseen items get the medians over all items.
     """
 
     catalogue: DataFrame
     elasticity: float
-    unit_price: float | None
-    line_price: float | None
+    per_unit: float | None
+    per_line: float | None
 
     @classmethod
     def fit(cls, items: DataFrame) -> PriceModel:
         """Learn from the item rows that have a valid price above 0."""
-        rows = _with_inputs(items).withColumn("price", strict_amount(F.col("total_price")).cast("double"))
-        cells = pin(count_per_key(rows, ["name", "units", "price"], "rows")).where(F.col("price") > 0)
+        return cls.from_counts(pin(count_per_key(_with_inputs(items), _CELL, "rows")))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> PriceModel:
+        """Learn from how many `rows` have each name, quantity and price. The counts are read several times."""
+        cells = counts.where(F.col("price") > 0).withColumn("log_price", F.log("price"))
         elasticity = _elasticity(cells)
-        medians = pin(
-            cells.rollup("name").agg(
-                _median(F.col("price") / F.pow("units", elasticity)).alias("unit_price"),
-                _median(F.col("price")).alias("line_price"),
-            )
-        )
-        overall = medians.where(F.col("name").isNull()).drop("name").first() or (None, None)
-        return cls(medians.where(F.col("name").isNotNull()), elasticity, *overall)
+        twice = cells.withColumn("overall", F.explode(F.lit([False, True])))
+        twice = twice.withColumn("name", F.when(F.col("overall"), "").otherwise(F.col("name")))
+        per_unit = F.col("log_price") - elasticity * F.col("log_units")
+        medians = pin(_medians(twice, ["overall", "name"], per_unit=per_unit, per_line=F.col("log_price")))
+        overall = medians.where("overall").select("per_unit", "per_line").first() or (None, None)
+        return cls(medians.where("NOT overall").drop("overall"), elasticity, *overall)
 
     def predict(self, items: DataFrame) -> DataFrame:
-        """Add `predicted_price`, which is above 0, and null only if there was nothing to learn from."""
-        scale = F.pow("units", self.elasticity)
-        unit_price, line_price = (F.lit(price).cast("double") for price in (self.unit_price, self.line_price))
-        predicted = F.coalesce(F.col("unit_price") * scale, "line_price", unit_price * scale, line_price)
-        known = skew_join(_with_inputs(items), broadcast_if_small(self.catalogue), ["name"], "left")
-        return known.select(*items.columns, predicted.alias("predicted_price"))
+        """Add `predicted_price`, which is in the range of valid prices, and null only if nothing was learned."""
+        rise = self.elasticity * F.col("log_units")
+        per_unit, per_line = (F.lit(value).cast("double") for value in (self.per_unit, self.per_line))
+        price = F.exp(F.coalesce(F.col("per_unit") + rise, "per_line", per_unit + rise, per_line))
+        valid = F.when(price.isNotNull(), F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(PRICE_LIMIT)))
+        known = _with_inputs(items).join(broadcast_if_small(self.catalogue), "name", "left")
+        return known.select(*items.columns, valid.alias("predicted_price"))
 
 
 def impute_prices(items: DataFrame) -> DataFrame:
     """Predict every invalid price (`role` 'imputed'), and as a check all others of the latest day ('holdout').
 
-    The model learns only from the days before the latest.
+    The model learns only from the days before the latest. The items are scanned once to learn and once to predict.
     """
-    latest = F.lit(items.agg(F.max("batch_date")).first()[0]).cast("date")
-    model = PriceModel.fit(items.where(F.col("batch_date") < latest))
+    counts = pin(count_per_key(_with_inputs(items), [*_CELL, "batch_date"], "rows"))
+    latest = F.lit(counts.agg(F.max("batch_date")).first()[0]).cast("date")
+    model = PriceModel.from_counts(counts.where(F.col("batch_date") < latest))
     invalid = F.col("actual_price").isNull()
     wanted = items.withColumn("actual_price", strict_amount(F.col("total_price"))).where(
         (F.col("batch_date") == latest) | invalid
@@ -71,24 +77,25 @@ def impute_prices(items: DataFrame) -> DataFrame:
 
 def _with_inputs(items: DataFrame) -> DataFrame:
     """Quantities such as '2 pcs', '2.0' and '-2' all mean two units; '0' and other text say nothing."""
-    units = F.nullif(F.abs(lenient_amount(F.col("quantity"))).cast("double"), F.lit(0.0))
-    return items.withColumns({"name": or_empty("item_name"), "units": units})
+    log_units = F.log(F.abs(lenient_amount(F.col("quantity"))))
+    price = strict_amount(F.col("total_price"))
+    return items.withColumns({"name": or_empty("item_name"), "log_units": log_units, "price": price})
 
 
 def _elasticity(cells: DataFrame) -> float:
     """The median slope of log price over log quantity, each measured from its own item's typical line."""
-    counted = cells.where(F.col("units").isNotNull())
-    typical = counted.groupBy("name").agg(
-        _median(F.col("price")).alias("typical_price"), _median(F.col("units")).alias("typical_units")
-    )
-    rise, run = F.log(F.col("price") / F.col("typical_price")), F.log(F.col("units") / F.col("typical_units"))
-    slope = F.round(F.least(F.greatest(rise / run, F.lit(0.0)), F.lit(_MAX_ELASTICITY)), 3)
-    unusual = skew_join(counted, typical, ["name"], left_id="price").where(run != 0)
-    learned = unusual.agg(F.percentile(slope, 0.5, F.col("rows"))).first()[0]
+    counted = cells.where(F.col("log_units").isNotNull())
+    typical = _medians(counted, ["name"], typical_price=F.col("log_price"), typical_units=F.col("log_units"))
+    slope = F.try_divide(F.col("log_price") - F.col("typical_price"), F.col("log_units") - F.col("typical_units"))
+    learned = _medians(counted.join(broadcast_if_small(typical), "name"), [], slope=slope).first()[0]
     return 1.0 if learned is None else learned
 
 
-def _median(positive: Column) -> Column:
-    """The median over all rows behind the cells. Rounding bounds the distinct values that a task must hold."""
-    scale = F.pow(10.0, _SIGNIFICANT_DIGITS - 1 - F.floor(F.log10(positive)))
-    return F.percentile(F.rint(positive * scale) / scale, 0.5, F.col("rows"))
+def _medians(cells: DataFrame, groups: Sequence[str], **measures: Column) -> DataFrame:
+    """Per group, the median of each measure over all rows behind the cells."""
+    each = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+    middles = middle_values(cells.select(*groups, "rows", each), [*groups, "measure"], "value", "rows")
+    median = (F.col("lower_middle") + F.col("upper_middle")) / 2
+    return middles.groupBy(*groups).agg(
+        *(F.max(F.when(F.col("measure") == place, median)).alias(name) for place, name in enumerate(measures))
+    )

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from daytally.operators.keyed import count_per_key
 from daytally.session import pin
 
-# Customers whose features agree to this many decimals are one weighted example.
-_FEATURE_DECIMALS = 2
-
 
 def repeat_order_forecast(orders: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast, as of `horizon` days before the last one, who orders again, and set that beside what happened.
@@ -50,9 +47,9 @@ def _as_of(visits: DataFrame, first_day: int, cutoff: int, horizon: int) -> Data
 def _learn(lessons: DataFrame) -> Column:
     """The fitted probability. Without both outcomes to learn from, it is that of a Poisson process."""
     features = ["log_rate", "idle"]
-    rounded = lessons.withColumns({name: F.round(name, _FEATURE_DECIMALS) for name in features})
-    cell = [*features, "ordered_again"]
-    examples = pin(count_per_key(rounded, cell, "weight").sortWithinPartitions(*cell))
+    # Customers who are equal in all respects are one weighted example.
+    example = [*features, "ordered_again"]
+    examples = pin(count_per_key(lessons, example, "weight").sortWithinPartitions(*example))
     if examples.select("ordered_again").distinct().count() < 2:
         return 1 - F.exp(-F.exp("log_rate"))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, tol=1e-4).fit(

@@ -6,22 +6,19 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import total
 from daytally.session import pin, side_by_side
 
-# Customers who differ by less than this many standard deviations are one weighted point in training.
-_CELL_WIDTH = 0.005
-
 
 def customer_segments(daily: DataFrame, segments: int = 5, starts: int = 5) -> DataFrame:
     """Sum up daily customer summaries, and put each customer into a `segment` from 1 by k-means.
 
     The features are the logarithms of order count and spend, and `idle_days` since the customer's last
-    order, each standardised. Training runs on a fine weighted grid, whose size does not grow with the
-    number of customers, so several `starts` are affordable; the one with the least inertia is kept.
+    order, each standardised. The model is fitted on all customers from several `starts`, and the one with the
+    least inertia is kept.
     """
     customers = pin(
         daily.groupBy("customer_reference").agg(
@@ -36,21 +33,16 @@ def customer_segments(daily: DataFrame, segments: int = 5, starts: int = 5) -> D
     points = customers.withColumns(
         {"idle_days": F.lit(latest).cast("int") - F.col("last_day"), "features": array_to_vector(F.array(*features))}
     )
-    grid = pin(_weighted_grid(customers, features))
-    if grid.count() < 2:
+    if not any(spread for _, spread in moments):
         assigned = points.withColumn("prediction", F.lit(0))
     else:
+        # Sorting keeps the seeded starts from depending on the order of a shuffle's blocks.
+        examples = pin(points.sortWithinPartitions("customer_reference").select("features"))
         # The default solver fails if there are fewer distinct points than segments.
-        learner = partial(KMeans, k=segments, weightCol="weight", maxIter=50, tol=0.002, solver="row")
-        models = side_by_side(daily.sparkSession, *(partial(learner(seed=seed).fit, grid) for seed in range(starts)))
+        learner = partial(KMeans, k=segments, maxIter=50, tol=0.002, solver="row")
+        fits = (partial(learner(seed=seed).fit, examples) for seed in range(starts))
+        models = side_by_side(daily.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     return assigned.select(
         "customer_reference", "order_count", "total_price", "idle_days", (F.col("prediction") + 1).alias("segment")
     )
-
-
-def _weighted_grid(customers: DataFrame, features: list[Column]) -> DataFrame:
-    """The cells are sorted, so that the seeded starts do not depend on the order of a shuffle's blocks."""
-    cell = F.array(*(F.floor(feature / _CELL_WIDTH) for feature in features)).alias("cell")
-    centre = array_to_vector(F.array(*(F.avg(feature) for feature in features))).alias("features")
-    return customers.groupBy(cell).agg(centre, F.count("*").alias("weight")).sortWithinPartitions("cell")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.session import fits_broadcast
+from daytally.session import fits_broadcast, is_small
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -36,16 +36,16 @@ def unmatched_keys(reduced: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     return reduced.join(marked, list(keys), "left").where(F.isnull("_known")).select(*reduced.columns)
 
 
-def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = 1_000_000) -> DataFrame:
     """At least the rows of `stored` that have a key of `wanted`, as the other side of a join with it.
 
-    If Spark finds the wanted keys few enough to broadcast, all other rows are dropped where they are
-    scanned. So a small micro-batch does not make its job shuffle everything that it has stored.
+    If the wanted keys prove few enough to broadcast, all other rows are dropped where they are scanned.
+    So a small load does not make its job shuffle everything that it has stored.
     """
     probe = wanted.select(*keys)
-    if fits_broadcast(stored) or not fits_broadcast(probe):
+    if fits_broadcast(stored) or not is_small(probe, max_keys, 64 * 2**20):
         return stored
-    return stored.join(probe, list(keys), "left_semi")
+    return stored.join(F.broadcast(probe), list(keys), "left_semi")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, name: str) -> DataFrame:

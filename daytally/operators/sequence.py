@@ -56,6 +56,17 @@ def running_total(
     return ranges.join(carried, [*groups, "_range"]).select(*rows.columns, running.alias(so_far), overall)
 
 
+def middle_values(rows: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's exact `lower_middle` and `upper_middle` value, counting a row `weight` times and nulls never."""
+    histogram = pin(rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.sum(weight).alias(weight)))
+    ranked = running_total(histogram, groups, [value], weight, "_so_far", "_overall")
+    past_half = 2 * F.col("_so_far") - F.col("_overall")
+    return ranked.groupBy(*groups).agg(
+        F.min(F.when(past_half >= 0, F.col(value))).alias("lower_middle"),
+        F.min(F.when(past_half > 0, F.col(value))).alias("upper_middle"),
+    )
+
+
 def pages_of(numbered: DataFrame, groups: Sequence[str], number: str, element: Column, page_size: int) -> DataFrame:
     """Nest numbered rows into pages: `groups`, `page_no` from 1, and `page`, an array of `element` in order."""
     if page_size < 1:

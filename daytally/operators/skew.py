@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField
 
 from daytally.operators.keyed import count_per_key
 from daytally.operators.reshape import stack
-from daytally.session import fits_broadcast
+from daytally.session import fits_broadcast, is_small, pin
 
 MIN_HOT_ROWS_SETTING = "spark.daytally.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
@@ -162,12 +162,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000, max_bytes: int
     """Prepare the smaller side of a join: for a broadcast if it is within both limits, else for a shuffle.
 
     This takes the choice from Spark where its estimates mislead it: rows that were exploded, and copies that
-    compress to nothing, look small enough to broadcast when they are not.
+    compress to nothing, look small enough to broadcast when they are not. The rows are pinned, so they are
+    computed only once, and adaptive execution can split the hot keys of the other side in a shuffle.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
-        return rows.hint("merge")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    rows = pin(rows)
+    return F.broadcast(rows) if is_small(rows, max_rows, max_bytes) else rows.hint("merge")
 
 
 def _salt(

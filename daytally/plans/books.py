@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from daytally.feed import Feed
 from daytally.functions.amounts import starts_negative, strict_amount, total
 from daytally.operators.keyed import count_per_key, first_per_key
 from daytally.operators.skew import HotKeys, hot_keys_of_each, skew_join
+from daytally.session import pin
 
 # Turns the text of a price into an amount, or into null if the price is invalid.
 PriceParser = Callable[[Column], Column]
@@ -117,6 +119,11 @@ class JoinedBooks(Books):
         """Every order row with its listing and its item totals, and the item totals that have no order."""
         return self._with_item_totals(self._with_listings(self.orders).withColumn("has_order", F.lit(True)), "full")
 
+    def pinned(self) -> Self:
+        """Compute the ledger now, so that all frames that are later read off it share one scan of the feed."""
+        self.ledger = pin(self.ledger)
+        return self
+
     @cached_property
     def priced_orders(self) -> DataFrame:
         return self.ledger.where("has_order")

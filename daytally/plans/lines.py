@@ -15,7 +15,7 @@ from daytally.functions.amounts import starts_negative
 from daytally.operators.keyed import first_per_key
 from daytally.operators.reshape import prefer_right, suffix_clashes
 from daytally.operators.sequence import collect_pages
-from daytally.operators.skew import hot_keys, skew_join
+from daytally.operators.skew import HotKeys, hot_keys, hot_keys_of_each, skew_join
 from daytally.plans.books import first_buyers
 
 
@@ -68,8 +68,11 @@ def matched_lines(feed: Feed) -> DataFrame:
     """
     customers, orders, items = _with_named_row_ids(feed)
     orders, items = suffix_clashes(orders, items, feed.order_key)
-    orders = skew_join(orders, customers, feed.customer_key, left_id="order_row_id", right_id="customer_row_id")
-    return _attach_items(feed, orders, items, "inner")
+    hot_buyers, hot_orders = hot_keys_of_each(feed.orders, feed.customer_key, feed.order_key)
+    orders = skew_join(
+        orders, customers, feed.customer_key, left_id="order_row_id", right_id="customer_row_id", left_hot=hot_buyers
+    )
+    return _attach_items(feed, orders, items, "inner", hot_orders)
 
 
 def known_order_lines(feed: Feed) -> DataFrame:
@@ -122,8 +125,6 @@ def _with_named_row_ids(feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def _attach_items(feed: Feed, orders: DataFrame, items: DataFrame, how: str) -> DataFrame:
-    hot_orders = hot_keys(feed.orders, feed.order_key)
-    return skew_join(
-        orders, items, feed.order_key, how, left_id="order_row_id", right_id="item_row_id", left_hot=hot_orders
-    )
+def _attach_items(feed: Feed, orders: DataFrame, items: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
+    hot = hot_keys(feed.orders, feed.order_key) if hot is None else hot
+    return skew_join(orders, items, feed.order_key, how, left_id="order_row_id", right_id="item_row_id", left_hot=hot)

@@ -16,21 +16,38 @@ from daytally.functions.json_text import encode
 from daytally.operators.keyed import unmatched_keys
 from daytally.operators.reshape import stack
 from daytally.operators.sequence import number_large_groups, pages_of
+from daytally.operators.skew import broadcast_if_small, skew_join
 from daytally.plans import summaries
-from daytally.plans.books import Books, first_buyers
-from daytally.plans.messages import ALL_ORDERS_LAYOUT, ERROR, tagged
-from daytally.plans.profiles import ITEM_DRIVEN, MATCHED
+from daytally.plans.books import first_buyers
+from daytally.plans.messages import ALL_ORDERS_LAYOUT, ERROR, MESSAGE_COLUMNS, SUMMARY, tagged
+from daytally.plans.profiles import ITEM_DRIVEN, MATCHED, Profile, Reconciled
 from daytally.plans.validation import REFERENTIAL_RULES, Rule, traced_errors
 from daytally.session import pin
 
 
+def numbered_messages(feed: Feed, profile: Profile, result: Reconciled) -> DataFrame:
+    """The messages of a reconciled feed with `seq`: summaries in the profile's order, then errors rule by rule.
+
+    Summaries follow the customer's first order row, their reference if `MATCHED`, or their first item if
+    `ITEM_DRIVEN`. A rule's errors follow the rows that caused them.
+    """
+    placed = result.messages.where(F.col("type") == SUMMARY).withColumn("rule", F.lit(SUMMARY))
+    if profile.name == ITEM_DRIVEN.name:
+        placed = placed.join(_first_credited_items(feed, _first_items(feed)), feed.customer_key)
+    elif profile.name != MATCHED.name:
+        placed = placed.join(_first_orders(feed), feed.customer_key)
+    errors = traced_errors(feed, profile.rules).join(broadcast_if_small(result.stopped), list(feed.batch), "left_anti")
+    sections = [SUMMARY, *(rule.name for rule in profile.rules)]
+    numbered = _number_by_section(stack([placed, tagged(errors, ERROR)]), feed.batch, "rule", sections)
+    return numbered.select(*feed.batch, "seq", *MESSAGE_COLUMNS)
+
+
 def message_sequence(feed: Feed) -> DataFrame:
     """Number the all-orders messages: summaries by first order row, then each rule's errors in file order.
 
     `section` is 'summary' or the rule's name, and `row_id` is the row that placed the message.
     """
-    buyers = feed.orders.groupBy(*feed.customer_key).agg(F.min("row_id").alias("row_id"))
-    listed = buyers.join(feed.customers.select(*feed.customer_key).distinct(), feed.customer_key)
+    listed = _first_orders(feed).join(feed.customers.select(*feed.customer_key).distinct(), feed.customer_key)
     errors = traced_errors(feed, REFERENTIAL_RULES).withColumnRenamed("rule", "section").drop("message")
     messages = stack([listed.withColumn("section", F.lit("summary")), errors])
     sections = ["summary", *(rule.name for rule in REFERENTIAL_RULES)]
@@ -45,18 +62,14 @@ def error_sequence(feed: Feed, rules: Sequence[Rule] = REFERENTIAL_RULES) -> Dat
 
 def summary_sequence(feed: Feed) -> DataFrame:
     """Number the summaries of the other two profiles: matched by reference, item-driven by first item."""
-    by_reference = summaries.matched(Books(feed)).select(*feed.customer_key, F.lit(MATCHED.name).alias("profile"))
-    by_first_item = (
-        feed.items.groupBy(*feed.order_key)
-        .agg(F.min("row_id").alias("first_item"))
-        .join(first_buyers(feed.orders, feed.order_key), feed.order_key, "left")
-        .groupBy(summaries.credited_customer(), *feed.batch)
-        .agg(F.min("first_item").alias("first_item"))
-        .withColumn("profile", F.lit(ITEM_DRIVEN.name))
-    )
+    sold = pin(_first_items(feed))
+    buyers = skew_join(feed.orders, sold, feed.order_key, "left_semi").where(F.col("customer_reference") != "")
+    listed = feed.customers.select(*feed.customer_key).distinct()
+    by_reference = buyers.select(*feed.customer_key).distinct().join(listed, feed.customer_key)
+    parts = {MATCHED.name: by_reference, ITEM_DRIVEN.name: _first_credited_items(feed, sold)}
+    both = stack(rows.withColumn("profile", F.lit(name)) for name, rows in parts.items())
     groups = [*feed.batch, "profile"]
-    both = stack([by_reference, by_first_item])
-    numbered = number_large_groups(both, groups, ["first_item", "customer_reference"], "seq")
+    numbered = number_large_groups(both, groups, ["row_id", "customer_reference"], "seq")
     return numbered.select(*groups, "seq", "customer_reference")
 
 
@@ -76,7 +89,20 @@ def error_pages(feed: Feed, page_size: int = 100, rules: Sequence[Rule] = REFERE
     return stack([filled, clean.withColumns({"page_no": F.lit(1), "record_count": F.lit(0), "json_text": F.lit("[]")})])
 
 
+def _first_orders(feed: Feed) -> DataFrame:
+    return feed.orders.groupBy(*feed.customer_key).agg(F.min("row_id").alias("row_id"))
+
+
+def _first_items(feed: Feed) -> DataFrame:
+    return feed.items.groupBy(*feed.order_key).agg(F.min("row_id").alias("row_id"))
+
+
+def _first_credited_items(feed: Feed, first_items: DataFrame) -> DataFrame:
+    credited = first_items.join(first_buyers(feed.orders, feed.order_key), feed.order_key, "left")
+    return credited.groupBy(summaries.credited_customer(), *feed.batch).agg(F.min("row_id").alias("row_id"))
+
+
 def _number_by_section(rows: DataFrame, batch: Sequence[str], column: str, sections: list[str]) -> DataFrame:
     """Pinning spares the joins behind the rows a second run when they are sampled for the ranges."""
     ranked = pin(rows).withColumn("_section", F.array_position(F.lit(sections), F.col(column)))
-    return number_large_groups(ranked, batch, ["_section", "row_id"], "seq").drop("_section")
+    return number_large_groups(ranked, batch, ["_section", "row_id", "customer_reference"], "seq").drop("_section")

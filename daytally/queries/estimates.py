@@ -27,7 +27,7 @@ def approx_hot_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """A quick screen for items of unknown orders that raises no false alarm and misses very few."""
+    """A quick screen for items of unknown orders that reads nothing but references."""
     return estimates.screen_orphans(read_feed(spark, folder))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daytally.jobs.daily import DailyJob
 from daytally.operators.reshape import stack
 from daytally.plans import ordering, summaries, validation
-from daytally.plans.books import Books
+from daytally.plans.books import Books, JoinedBooks
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, COMPACT_LAYOUT, ERROR, SUMMARY, as_messages, tagged
 from daytally.plans.profiles import ALL_ORDERS, ITEM_DRIVEN, MATCHED, Profile
 from daytally.queries.definitions import FEED
@@ -224,5 +224,5 @@ def _error_records(spark: SparkSession, folder: str, rules: Sequence[validation.
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    books = Books(read_feed(spark, folder))
+    books = JoinedBooks(read_feed(spark, folder)).pinned()
     return as_messages(summaries.all_orders(books), validation.errors(books, ALL_ORDERS.rules), books.batch)

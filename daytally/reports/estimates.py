@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +20,6 @@ _RANK_ACCURACY = 2_000
 # A count of the frequent-values sketch is too high by at most 3.5 rows in this many.
 _TRACKED_VALUES = 10_000
 _MERGE_TASKS = 256
-# Two orders to a 64-bit word, with six bits each, let about one orphan in 3,000 pass.
-_ORDERS_PER_WORD = 2
-_BITS_PER_ORDER = 6
-_MIN_FILTER_WORDS = 2**16
 
 
 def distinct_counts(orders: DataFrame) -> DataFrame:
@@ -93,27 +88,11 @@ def dominant_values(feed: Feed, min_share: float = 0.0015) -> DataFrame:
     return estimates.where(F.col("estimated_rows") > min_share * F.col("table_rows"))
 
 
-def screen_orphans(feed: Feed, max_filter_words: int = 4 * 2**20) -> DataFrame:
-    """Nearly all order references that have items but no order, with their `item_rows`; never a false alarm.
+def screen_orphans(feed: Feed) -> DataFrame:
+    """The order references that have items but no order, with their `item_rows`.
 
-    The orders are packed into a blocked Bloom filter, which the items probe as they are scanned, so only
-    orphans are shuffled. A filter of more than `max_filter_words` 64-bit words is too large to broadcast;
-    then the items are counted per order and checked by a join, which misses nothing.
+    It is quick because it reads only references and reduces both sides before the shuffle. It misses nothing.
     """
-    key = [*feed.batch, "order_reference"]
-    words = max(feed.orders.count() // _ORDERS_PER_WORD, _MIN_FILTER_WORDS)
-    if words > max_filter_words:
-        return unmatched_keys(count_per_key(feed.items, key, "item_rows"), feed.orders.select(*key).distinct(), key)
-
-    bloom = _with_filter_bits(feed.orders, key, words).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    probed = _with_filter_bits(feed.items, key, words).join(F.broadcast(bloom), "word", "left")
-    certainly_absent = ~F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return count_per_key(probed.where(certainly_absent), key, "item_rows")
-
-
-def _with_filter_bits(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
-    """The low bits of a key's hash choose its bits, six to each, and the remaining ones choose its word."""
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(hash, {6 * n}) & 63))") for n in range(_BITS_PER_ORDER))
-    word = F.pmod(F.shiftrightunsigned("hash", 6 * _BITS_PER_ORDER), words)
-    hashed = rows.select(*keys, F.xxhash64(*keys).alias("hash"))
-    return hashed.select(*keys, word.alias("word"), reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
+    key = feed.order_key
+    orphans = unmatched_keys(count_per_key(feed.items, key, "item_rows"), feed.orders.select(*key).distinct(), key)
+    return orphans.select(*feed.batch, "order_reference", "item_rows")

@@ -14,8 +14,8 @@ from daytally.functions.dates import order_date
 from daytally.functions.text import or_empty
 from daytally.operators.keyed import count_per_key, last_per_key, top_per_key
 from daytally.operators.reshape import stack
-from daytally.operators.sequence import running_total
-from daytally.operators.skew import broadcast_if_small, hot_keys, skew_join
+from daytally.operators.sequence import middle_values
+from daytally.operators.skew import broadcast_if_small
 from daytally.plans import lines
 from daytally.plans.books import Books
 from daytally.plans.period import LINE_FIELDS
@@ -195,8 +195,10 @@ def price_outliers(items: DataFrame, factor: int = 10) -> DataFrame:
     unit_cents = F.expr("if(cents > 0, (2 * cents + units) div (2 * units), NULL)").alias("unit_cents")
     priced = named.withColumns({"cents": cents, "units": units}).select("row_id", "batch_date", "item_name", unit_cents)
 
-    medians = broadcast_if_small(_median_unit_cents(priced))
-    judged = skew_join(priced, medians, ["item_name"], left_hot=hot_keys(named, ["item_name"]))
+    counts = count_per_key(priced, ["item_name", "unit_cents"], "rows")
+    middles = middle_values(counts, ["item_name"], "unit_cents", "rows")
+    medians = broadcast_if_small(middles.select("item_name", F.col("lower_middle").alias("median_cents")))
+    judged = priced.join(medians, "item_name")
     price, median = F.col("unit_cents"), F.col("median_cents")
     far = (price > F.try_multiply(median, F.lit(factor))) | (median > F.try_multiply(price, F.lit(factor)))
     return judged.where(far).select(
@@ -209,13 +211,5 @@ def price_outliers(items: DataFrame, factor: int = 10) -> DataFrame:
     )
 
 
-def _median_unit_cents(priced: DataFrame) -> DataFrame:
-    """The lower median per item, read off a histogram so that no item's prices are gathered in one task."""
-    histogram = priced.groupBy("item_name", "unit_cents").agg(F.count("unit_cents").alias("rows")).where("rows > 0")
-    ranked = running_total(histogram, ["item_name"], ["unit_cents"], "rows", "rows_so_far", "all_rows")
-    upper_half = ranked.where(2 * F.col("rows_so_far") >= F.col("all_rows"))
-    return upper_half.groupBy("item_name").agg(F.min("unit_cents").alias("median_cents"))
-
-
 def _keyed(feed: Feed, entity: str) -> DataFrame:
     return feed.entity(entity).withColumn("reference", F.col(_UNIQUE_FIELD[entity]))

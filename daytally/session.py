@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -62,10 +63,25 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
+    plan = rows._jdf.queryExecution().logical()
+    if plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed():
+        return rows
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def is_small(rows: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether the rows are within both limits, as measured by one aggregate on the executors."""
+
+    def size(column: Column, kind: str) -> Column:
+        varies = kind.startswith(("string", "binary", "array", "map", "struct"))
+        return F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) + 8 if varies else F.lit(8)
+
+    row_bytes = sum((size(rows[name], kind) for name, kind in rows.dtypes), F.lit(0).cast("bigint"))
+    count, total_bytes = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= max_rows and (total_bytes or 0) <= max_bytes
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: float = math.inf) -> bool:
     """Whether Spark's own estimate of the size is within `spark.sql.autoBroadcastJoinThreshold` and `max_bytes`."""
     limit = min(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), max_bytes)

@@ -6,7 +6,7 @@ so the number of buckets and dialects costs no extra scan and no file listing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,23 +21,29 @@ OBJECT_KEY = ("bucket_name", "object_key")
 BATCH_KEY = ("bucket_name", "batch_date")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
+# The columns that the file of each entity must have.
+Required = Mapping[str, Sequence[str]]
 
-def read_buckets(spark: SparkSession, buckets: Sequence[str]) -> DataFrame:
-    """The CSV objects now at the top of these buckets or folders, as uploads. An address may be a pattern.
+
+def read_buckets(spark: SparkSession, buckets: Sequence[str], names: str = "*.csv") -> DataFrame:
+    """The objects with these `names` at the top of some buckets or folders, as uploads. All may be patterns.
 
     A file's `bucket_name` is the last part of its address: 'shop-1' for `s3a://shop-1` or `/data/shop-1`.
     """
-    files = spark.read.format("binaryFile").load(list(buckets), pathGlobFilter="*.csv")
-    segments = F.split("path", "/")
+    files = spark.read.format("binaryFile").load(list(buckets), pathGlobFilter=names)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.element_at(segments, -2).alias("bucket_name"),
-        F.element_at(segments, -1).alias("object_key"),
+        *address_of_file(),
         F.col("modificationTime").alias("uploaded_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def address_of_file() -> list[Column]:
+    """The `bucket_name` and `object_key` in a file's `path`."""
+    return [F.element_at(F.split("path", "/"), place).alias(name) for place, name in enumerate(OBJECT_KEY, start=-2)]
+
+
 def current_objects(uploads: DataFrame) -> DataFrame:
     """The upload that each bucket now holds under each key."""
     return last_per_key(uploads, OBJECT_KEY, UPLOAD_ORDER)
@@ -102,36 +108,24 @@ def as_feed(files: DataFrame, batch: Sequence[str] = BATCH_KEY) -> Feed:
     return Feed.of({entity: rows.withColumnRenamed("record_no", "row_id") for entity, rows in frames.items()}, batch)
 
 
-def current_batch_files(uploads: DataFrame) -> DataFrame:
+def current_batch_files(uploads: DataFrame, required: Required = REQUIRED_FIELDS) -> DataFrame:
     """The latest upload of every batch file, `decoded` and judged.
 
     `status` is the first that applies of 'undecodable', 'empty', 'missing_columns' and 'ok', and
-    `batch_ok` says whether the batch has all three files and they are all 'ok'. The three files of a batch
-    are chosen by one aggregate, so that their bytes are shuffled only once.
+    `batch_ok` says whether the batch has all three files and they are all 'ok'.
     """
-    upload = F.struct(*UPLOAD_ORDER, "entity", "file_bytes")
-    latest = (F.max(F.when(F.col("entity") == entity, upload)) for entity in ENTITIES)
-    batches = batch_files(uploads).groupBy(*BATCH_KEY).agg(F.array(*latest).alias("files"))
-    files = decoded(batches.select(*BATCH_KEY, F.inline("files")).where(F.col("upload_id").isNotNull()))
+    latest = _latest_files(batch_files(uploads), "file_bytes")
+    return _with_batch_ok(_judged(decoded(latest), required))
 
-    required = F.create_map(*(F.lit(part) for entity in ENTITIES for part in (entity, sorted(REQUIRED_FIELDS[entity]))))
-    absent = F.array_except(required[F.col("entity")], "header")
-    status = (
-        F.when(F.col("text").isNull(), "undecodable")
-        .when(F.col("header").isNull(), "empty")
-        .when(F.col("missing_columns").isNotNull(), "missing_columns")
-        .otherwise("ok")
-    )
-    good_files = F.count_if(F.col("status") == "ok").over(Window.partitionBy(*BATCH_KEY))
-    return (
-        files.withColumn("missing_columns", or_null(F.array_join(absent, ",")))
-        .withColumn("status", status)
-        .withColumn("batch_ok", good_files == len(ENTITIES))
-    )
+
+def current_statuses(uploads: DataFrame) -> DataFrame:
+    """`current_batch_files` without the texts. Each upload is judged where it lies, so no file is shuffled."""
+    judged = _judged(decoded(batch_files(uploads)), REQUIRED_FIELDS)
+    return _with_batch_ok(_latest_files(judged, "status", "missing_columns"))
 
 
 def check_batches(files: DataFrame) -> DataFrame:
-    """Three rows for each batch in `current_batch_files`; a file that never came has the status 'missing'."""
+    """Three rows for each batch of judged files; a file that never came has the status 'missing'."""
     finding = F.struct("upload_id", "status", "missing_columns")
     batches = files.groupBy(*BATCH_KEY, "batch_ok").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", finding))).alias("findings")
@@ -146,3 +140,28 @@ def check_batches(files: DataFrame) -> DataFrame:
         found["missing_columns"].alias("missing_columns"),
         "batch_ok",
     )
+
+
+def _latest_files(files: DataFrame, *keep: str) -> DataFrame:
+    """One aggregate chooses all three files of a batch, so that what is kept of them is shuffled only once."""
+    upload = F.struct(*UPLOAD_ORDER, "entity", *keep)
+    latest = (F.max(F.when(F.col("entity") == entity, upload)) for entity in ENTITIES)
+    batches = files.groupBy(*BATCH_KEY).agg(F.array(*latest).alias("files"))
+    return batches.select(*BATCH_KEY, F.inline("files")).where(F.col("upload_id").isNotNull())
+
+
+def _judged(files: DataFrame, required: Required) -> DataFrame:
+    names = F.create_map(*(F.lit(part) for entity in ENTITIES for part in (entity, sorted(required[entity]))))
+    absent = F.array_except(names[F.col("entity")], "header")
+    status = (
+        F.when(F.col("text").isNull(), "undecodable")
+        .when(F.col("header").isNull(), "empty")
+        .when(F.col("missing_columns").isNotNull(), "missing_columns")
+        .otherwise("ok")
+    )
+    return files.withColumn("missing_columns", or_null(F.array_join(absent, ","))).withColumn("status", status)
+
+
+def _with_batch_ok(files: DataFrame) -> DataFrame:
+    good_files = F.count_if(F.col("status") == "ok").over(Window.partitionBy(*BATCH_KEY))
+    return files.withColumn("batch_ok", good_files == len(ENTITIES))

@@ -6,7 +6,7 @@ import csv
 import io
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -163,6 +163,28 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action shuffled or wrote."""
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and return the metrics that the status tracker keeps of its stages."""
+    context = spark.sparkContext
+
+    def marker_stage() -> int:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context.statusTracker().getJobInfo(*context.statusTracker().getJobIdsForGroup(group)).stageIds[0]
+
+    first = marker_stage()
+    action()
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, range(first + 1, marker_stage())))
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in overrides}

@@ -19,7 +19,6 @@ from daytally.models.repeat_orders import repeat_order_forecast
 from daytally.models.segments import customer_segments
 from daytally.queries import estimates, quality
 from daytally.queries.definitions import FEED
-from daytally.reports.estimates import screen_orphans
 from daytally.sources.tables import read_feed
 from tests.support import assert_matches_sql, bag, database, day, edit_distance, feed_of, frame, money
 
@@ -83,9 +82,7 @@ def test_hot_values_are_all_found_and_no_rare_one_is(spark, sketched_folder):
 def test_the_orphan_screen_raises_no_false_alarm_and_misses_few(spark, sketched_folder):
     orphans = "SELECT batch_date, order_reference, count(*) FROM all_errors WHERE rule = 'unknown_order' GROUP BY ALL"
     exact = set(fetch(sketched_folder, orphans))
-    screened = set(bag(estimates.approx_orphan_screen(spark, str(sketched_folder))))
-    assert screened <= exact and len(screened) >= 0.99 * len(exact)
-    assert set(bag(screen_orphans(read_feed(spark, str(sketched_folder)), max_filter_words=1))) == exact
+    assert set(bag(estimates.approx_orphan_screen(spark, str(sketched_folder)))) == exact
 
 
 def test_repair_candidates_are_all_listed_customers_within_one_edit(spark, folder):

@@ -86,7 +86,7 @@ def test_nothing_is_sampled_or_salted_against_a_side_that_is_broadcast(spark):
 @pytest.mark.parametrize(("wanted", "kept"), [(10, 10), (50_000, 100_000)])
 def test_a_large_stored_side_is_narrowed_only_to_few_keys(spark, wanted, kept):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        narrowed = keyed.narrowed_to(spark.range(100_000), spark.range(wanted), ["id"])
+        narrowed = keyed.narrowed_to(spark.range(100_000), spark.range(wanted), ["id"], max_keys=1_000)
         assert "hashpartitioning" not in physical_plan(narrowed)
         assert narrowed.count() == kept
 
