@@ -23,6 +23,8 @@ REQUIRED_FIELDS = {
     "items": ("order_reference", "total_price"),
 }
 ENTITIES = tuple(FIELDS)
+# Where a source is asked to keep a file's further columns, it maps their names to their text in this one.
+EXTRA, EXTRA_TYPE = "extra", "map<string, string>"
 REFERENCES = ("customer_reference", "order_reference")
 
 
@@ -72,7 +74,7 @@ class Feed:
 
 
 class FileProblem(NamedTuple):
-    """Why an input file cannot be used: 'missing', 'undecodable', 'empty' or 'missing_columns'."""
+    """Why an input file cannot be used: 'missing', 'undecodable', 'unclosed_quote', 'empty', 'missing_columns'."""
 
     file_name: str
     status: str
@@ -81,6 +83,8 @@ class FileProblem(NamedTuple):
     def __str__(self) -> str:
         if self.missing_columns:
             return f"{self.file_name} lacks {', '.join(self.missing_columns)}"
+        if self.status == "unclosed_quote":
+            return f"{self.file_name} has a quote that is never closed"
         return f"{self.file_name} is {self.status}"
 
 

@@ -7,10 +7,13 @@ quantifiers are possessive, so matching never backtracks and long fields cannot
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -18,8 +21,19 @@ _BYTE_ORDER_MARK = "\ufeff"
 def decode_utf8(content: Column) -> Column:
     """The text of UTF-8 bytes without a leading byte-order mark; null if they are not valid UTF-8."""
     text = content.cast("string")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.when(F.is_valid_utf8(text), unmarked)
+    return F.when(F.is_valid_utf8(text), without_byte_order_mark(text))
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The text less the mark that it may start with."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def header_of(start: str) -> list[str] | None:
+    """The names in the header at the `start` of a file; None unless a line break shows that it is complete."""
+    header = re.match(rf"{_BYTE_ORDER_MARK}?+[\r\n]*+({_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+)[\r\n]", start)
+    fields = re.findall(r'(?:"((?:[^"]++|"")*+)")?+([^,]*+),', f"{header[1]},") if header else None
+    return fields and [quoted.replace('""', '"') + plain for quoted, plain in fields]
 
 
 def header_names(text: Column) -> Column:

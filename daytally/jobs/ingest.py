@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from daytally.feed import ENTITIES, FIELDS
+from daytally.feed import ENTITIES
 from daytally.jobs.daily import DayStatus
 from daytally.operators.keyed import distinct_days
 from daytally.session import side_by_side
@@ -25,7 +25,7 @@ def ingest_days(source: DatedFiles, folder: str, days: Sequence[date]) -> list[D
     """Append the readable days to `daily_customers`, `daily_orders` and `daily_items` in `folder`.
 
     A table is not given a day that it already has, so the job can be repeated, and the streaming jobs
-    that follow the tables see every row once.
+    that follow the tables see every row once. If the source keeps extra columns, so do the tables.
     """
     spark = source.spark
     stored = {entity: _stored_days(spark, folder, f"daily_{entity}") for entity in ENTITIES}
@@ -35,7 +35,7 @@ def ingest_days(source: DatedFiles, folder: str, days: Sequence[date]) -> list[D
         if due := set(intake.days) - stored[entity]:
             row_id = F.unix_date("batch_date").cast("bigint") * _IDS_PER_DAY + F.col("record_no")
             records = number_records(intake.feed, entity).where(F.col("batch_date").isin(due))
-            rows = records.select(row_id.alias("row_id"), "batch_date", *FIELDS[entity])
+            rows = records.select(row_id.alias("row_id"), *intake.feed.entity(entity).drop("row_id").columns)
             rows.write.mode("append").parquet(f"{folder}/daily_{entity}.parquet")
 
     side_by_side(spark, *(partial(append, entity) for entity in ENTITIES))

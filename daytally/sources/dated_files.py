@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from daytally.feed import ENTITIES, FIELDS, REQUIRED_FIELDS, Feed, FileProblem, Intake
-from daytally.functions.csv_text import is_whole_record, raw_fields, unquote
+from daytally.feed import ENTITIES, EXTRA, EXTRA_TYPE, FIELDS, REQUIRED_FIELDS, Feed, FileProblem, Intake
+from daytally.functions.csv_text import header_of, is_whole_record, raw_fields, unquote, without_byte_order_mark
 from daytally.functions.dates import batch_file_name, day_of_file, file_name
 from daytally.functions.text import or_empty
-from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import no_rows, stack
-from daytally.operators.sequence import number_large_groups, number_runs
-from daytally.operators.skew import broadcast_if_small
+from daytally.operators.sequence import number_runs
 from daytally.session import pin, side_by_side
 from daytally.sources.long_records import SplitLines
 from daytally.storage.folder import Folder
@@ -34,8 +31,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_HEADER_READ_SIZES = (2**10, 2**14, 2**17)
-_PART = ["batch_date", "part"]
+# Spark's CSV reader fails on a record that has this many fields more than its header.
+_MAX_SURPLUS_FIELDS = 20_480
 _POSITION_TYPE = "struct<part: struct<length: int, name: string>, split: bigint, counter: bigint>"
 
 
@@ -51,10 +48,12 @@ class UnreadableInput(Exception):
 class _File:
     entity: str
     day: date
-    exists: bool = False
+    exists: bool
+    first_part: str | None
     header: tuple[str, ...] = ()
     undecodable: bool = False
     long_records: bool = False
+    unclosed_quote: bool = False
 
     @property
     def name(self) -> str:
@@ -66,6 +65,8 @@ class _File:
             return FileProblem(self.name, "missing")
         if self.undecodable:
             return FileProblem(self.name, "undecodable")
+        if self.unclosed_quote:
+            return FileProblem(self.name, "unclosed_quote")
         if not self.header:
             return FileProblem(self.name, "empty")
         absent = tuple(column for column in REQUIRED_FIELDS[self.entity] if column not in self.header)
@@ -79,15 +80,11 @@ class DatedFiles:
     also be a folder of parts with the same header, which count in the order of their names, shorter first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, trusted: bool = False) -> None:
-        """A first pass over the lines finds out whether a file is UTF-8, and how it can be split among tasks.
-
-        `trusted` skips that pass and gives each part to one task. It is for exports such as those of
-        `write_dated_files`, which are known to be UTF-8 with LF line ends, in parts of a task's size.
-        """
+    def __init__(self, spark: SparkSession, root: str, *, keep_extra: bool = False) -> None:
+        """With `keep_extra`, every row also has the map `extra` of all columns that are not among its `FIELDS`."""
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._trusted = trusted
+        self._keep_extra = keep_extra
 
     def days(self) -> list[date]:
         """The days that have at least one file."""
@@ -96,18 +93,25 @@ class DatedFiles:
     def intake(self, days: Sequence[date]) -> Intake:
         """Check the files of these days, and read the days that have three good ones.
 
-        Every field is read as text, and an empty field as ''.
+        Every field is read as text, and an empty field as ''. A first pass over the lines finds out whether a
+        file is UTF-8, and whether it has records that span lines.
         """
         days = sorted(set(days))
-        files = [self._with_header(_File(entity, day)) for day in days for entity in ENTITIES]
-        if not self._trusted:
-            files = self._examined(files)
+        files = self._examined([self._looked_up(entity, day) for day in days for entity in ENTITIES])
+        with_long_records = _grouped((file for file in files if file.long_records), "entity")
+        split_lines = {alike[0].entity: SplitLines(self._lines(alike)) for alike in with_long_records}
+        unclosed = {(entity, day) for entity, lines in split_lines.items() for day in lines.unclosed_days}
+        files = [self._with_header(replace(file, unclosed_quote=(file.entity, file.day) in unclosed)) for file in files]
+
         problems = defaultdict(list)
         for file in files:
             if file.problem:
                 problems[file.day].append(file.problem)
-        good = [file for file in files if file.day not in problems]
-        frames = {name: self._scan_entity(name, [file for file in good if file.entity == name]) for name in ENTITIES}
+        scans = defaultdict(list)
+        for alike in _grouped((file for file in files if file.day not in problems), "entity", "header", "long_records"):
+            entity, is_plain = alike[0].entity, not alike[0].long_records
+            scans[entity].append(self._scan(alike) if is_plain else self._cut_into_fields(alike, split_lines[entity]))
+        frames = {entity: stack(scans[entity] or [self._no_rows(entity)]) for entity in ENTITIES}
         return Intake(Feed.of(frames), [day for day in days if day not in problems], dict(problems))
 
     def read(self, days: Sequence[date] | None = None) -> Feed:
@@ -122,66 +126,71 @@ class DatedFiles:
         feed = self.read(days)
         return stack(side_by_side(self.spark, *(partial(number_records, feed, entity) for entity in ENTITIES)))
 
+    def _looked_up(self, entity: str, day: date) -> _File:
+        exists = self._folder.exists(file_name(entity, day))
+        return _File(entity, day, exists, self._folder.any_part(file_name(entity, day)) if exists else None)
+
     def _with_header(self, file: _File) -> _File:
-        """Read more of the file until a second record shows that the first one is complete."""
-        if not self._folder.exists(file.name):
+        """Read more and more of the file, until its first record ends."""
+        if not file.first_part or file.undecodable or file.unclosed_quote:
             return file
-        part = self._folder.any_part(file.name)
-        for size in _HEADER_READ_SIZES:
-            start = self._folder.read(part, size) if part else b""
-            records = filter(None, csv.reader(io.StringIO(start.decode("utf-8-sig", "replace"), newline="")))
-            header = next(records, [])
-            if len(start) < size or next(records, None):
-                break
-        return replace(file, exists=True, header=tuple(header))
+        for size in (2**bits for bits in count(10, 2)):
+            start = self._folder.read(file.first_part, size)
+            is_all = len(start) < size
+            header = header_of(start.decode("utf-8", "replace") + "\n" * is_all)
+            if header or is_all:
+                return replace(file, header=tuple(header or ()))
 
     def _examined(self, files: Sequence[_File]) -> list[_File]:
         """Look at every line of all the files in one job, which returns a row for each file that is unusual."""
-        by_entity = _grouped((file for file in files if file.header), "entity")
+        by_entity = _grouped((file for file in files if file.first_part), "entity")
         if not by_entity:
             return list(files)
         lines = stack(self._lines(alike).withColumn("entity", F.lit(alike[0].entity)) for alike in by_entity)
         line = F.col("line")
         undecodable = ~F.is_valid_utf8(line)
         # Spark's CSV reader would also end a line at a carriage return inside a field.
-        goes_on = ~is_whole_record(line) | (line.contains('"') & line.contains("\r") & line.rlike(r'\r[^"]*+"'))
+        has_quoted_return = line.contains('"') & line.contains("\r") & line.rlike(r'\r[^"]*+"')
+        goes_on = ~is_whole_record(without_byte_order_mark(line)) | has_quoted_return
         unusual = lines.where(undecodable | goes_on).groupBy("entity", "batch_date").agg(F.bool_or(undecodable))
-        found = {(entity, day): {"undecodable": bad, "long_records": True} for entity, day, bad in unusual.collect()}
+        found = {(name, day): {"undecodable": bad, "long_records": not bad} for name, day, bad in unusual.collect()}
         return [replace(file, **found.get((file.entity, file.day), {})) for file in files]
 
-    def _scan_entity(self, entity: str, files: Sequence[_File]) -> DataFrame:
-        """Spark binds CSV columns by position, so there is one scan for each distinct header and way of reading."""
-        if not files:
-            fields = ", ".join(f"{name} string" for name in FIELDS[entity])
-            return no_rows(self.spark, f"batch_date date, row_id {_POSITION_TYPE}, {fields}")
-        return stack(
-            self._scan_long_records(alike) if alike[0].long_records else self._scan(alike, by_line=not self._trusted)
-            for alike in _grouped(files, "header", "long_records")
-        )
-
-    def _scan(self, files: Sequence[_File], by_line: bool) -> DataFrame:
+    def _scan(self, files: Sequence[_File]) -> DataFrame:
+        """Spark binds CSV columns by position, so these files must have the same header."""
         entity, header = files[0].entity, files[0].header
         # Under their own names, Spark verifies the header of every part. It cannot where names repeat.
         verifiable = len({name.lower() for name in header} - {"", "_metadata"}) == len(header)
         names = header if verifiable else [f"field_{index}" for index in range(len(header))]
-        reader = self.spark.read.options(**CSV_DIALECT, multiLine=not by_line, enforceSchema=not verifiable)
+        reader = self.spark.read.options(
+            **CSV_DIALECT, enforceSchema=not verifiable, maxColumns=len(header) + _MAX_SURPLUS_FIELDS
+        )
         rows = reader.csv(self._paths(files), StructType([StructField(name, StringType()) for name in names]))
-        fields = _fields(entity, dict(zip(header, names, strict=True)))
+        fields = self._fields(files[0], lambda index: F.col(f"`{names[index].replace('`', '``')}`"))
         return rows.select(self._batch_date(entity), _position(), *fields)
 
-    def _scan_long_records(self, files: Sequence[_File]) -> DataFrame:
-        """Only a file that has stray quotes as well, against RFC 4180, must be read from its start by one task."""
-        lines = SplitLines(self._lines(files), _PART)
-        stray_days = distinct_days(lines.with_stray_quotes())
-        records = lines.records().where(~F.col("batch_date").isin(stray_days))
-        rows = _data_fields(records, files[0].entity, files[0].header)
-        strays = [file for file in files if file.day in stray_days]
-        return stack([rows, self._scan(strays, by_line=False)]) if strays else rows
+    def _cut_into_fields(self, files: Sequence[_File], lines: SplitLines) -> DataFrame:
+        records = lines.data_records().where(F.col("batch_date").isin([file.day for file in files]))
+        fields = self._fields(files[0], lambda index: unquote(F.get("fields", index)))
+        return records.withColumn("fields", raw_fields(F.col("record"))).select("batch_date", "row_id", *fields)
+
+    def _fields(self, file: _File, value_at: Callable[[int], Column]) -> list[Column]:
+        """Of columns with the same name, the last counts."""
+        places, known = {name: index for index, name in enumerate(file.header)}, FIELDS[file.entity]
+        fields = [(or_empty(value_at(places[name])) if name in places else F.lit("")).alias(name) for name in known]
+        if not self._keep_extra:
+            return fields
+        others = [name for name in places if name not in known]
+        names, values = F.array(*map(F.lit, others)), F.array(*(or_empty(value_at(places[name])) for name in others))
+        return [*fields, F.map_from_arrays(names, values).cast(EXTRA_TYPE).alias(EXTRA)]
+
+    def _no_rows(self, entity: str) -> DataFrame:
+        fields = [f"{name} string" for name in FIELDS[entity]] + [f"{EXTRA} {EXTRA_TYPE}"] * self._keep_extra
+        return no_rows(self.spark, f"batch_date date, row_id {_POSITION_TYPE}, {', '.join(fields)}")
 
     def _lines(self, files: Sequence[_File]) -> DataFrame:
         text = self.spark.read.text(self._paths(files), lineSep="\n")
-        part, line = F.col("_metadata.file_name").alias("part"), F.col("value").alias("line")
-        return text.select(self._batch_date(files[0].entity), part, _position(), line)
+        return text.select(self._batch_date(files[0].entity), _position(), F.col("value").alias("line"))
 
     def _paths(self, files: Sequence[_File]) -> list[str]:
         return [self._folder.address(file.name) for file in files]
@@ -196,13 +205,12 @@ class DatedFiles:
 
 def number_records(feed: Feed, entity: str) -> DataFrame:
     """One entity's part of `DatedFiles.records`, given the feed that was read from the files."""
+    fields = feed.entity(entity).drop("batch_date", "row_id").columns
     # The scan is pinned, since its splits depend on how many executors there are when an action starts.
-    scanned = pin(feed.entity(entity).select("batch_date", "row_id.*", *FIELDS[entity]))
+    scanned = pin(feed.entity(entity).select("batch_date", "row_id.*", *fields))
     numbered = number_runs(scanned, ["batch_date"], ["part", "split"], "counter", "record_no")
     name = batch_file_name(F.lit(entity), F.col("batch_date"))
-    return numbered.select(
-        F.lit(entity).alias("entity"), "batch_date", "record_no", name.alias("file_name"), *FIELDS[entity]
-    )
+    return numbered.select(F.lit(entity).alias("entity"), "batch_date", "record_no", name.alias("file_name"), *fields)
 
 
 def _grouped(files: Iterable[_File], *attributes: str) -> list[list[_File]]:
@@ -218,17 +226,3 @@ def _position() -> Column:
     part = F.struct(F.octet_length(name), name)
     position = F.struct(part, "_metadata.file_block_start", F.monotonically_increasing_id())
     return position.cast(_POSITION_TYPE).alias("row_id")
-
-
-def _fields(entity: str, by_header_name: Mapping[str, Column | str]) -> list[Column]:
-    return [or_empty(by_header_name.get(name, F.lit(""))).alias(name) for name in FIELDS[entity]]
-
-
-def _data_fields(records: DataFrame, entity: str, header: Sequence[str]) -> DataFrame:
-    """Cut `SplitLines.records` into the entity's fields, leaving out the first record of each part."""
-    headers = broadcast_if_small(records.groupBy(*_PART).agg(F.min("row_id").alias("row_id")))
-    data = records.join(headers, [*_PART, "row_id"], "left_anti").withColumn("fields", raw_fields(F.col("record")))
-    fields = _fields(entity, {name: unquote(F.get("fields", index)) for index, name in enumerate(header)})
-    # The counter counted lines, and `number_records` needs it without gaps.
-    numbered = number_large_groups(data.select("batch_date", "row_id", *fields), ["batch_date"], ["row_id"], "counter")
-    return numbered.withColumn("row_id", F.col("row_id").withField("counter", F.col("counter"))).drop("counter")

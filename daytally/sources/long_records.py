@@ -1,49 +1,133 @@
 """Records that span lines, put together from a file that many tasks have read line by line.
 
-A task that starts in the middle of a CSV file cannot see whether it is inside a quoted field, so Spark
-reads such a file in one task. But a line with an odd number of quotes either opens a long record or closes
-it, and which of the two follows from how many such lines precede it: a running total.
+A task that starts in the middle of a CSV file cannot see whether it is inside a quoted field, so Spark reads
+such a file in one task. Here each split is followed under both assumptions instead. That leaves one summary
+per split, and a walk over those tells which assumption was right. Quotes that stand inside an unquoted field,
+against RFC 4180, are plain text and do no harm. Only the lines of long records are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from datetime import date
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daytally.functions import csv_text
+from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import stack
-from daytally.operators.sequence import running_total
+from daytally.session import pin, ship_with_tasks
+
+# A field that runs on for longer than this is taken to lack its closing quote.
+MAX_RECORD_BYTES = 2**28
+
+# What is known after a line: whether it ends in quotes, and how many records and runs of lines began so far.
+_PROGRESS = ("in_quotes", "records", "runs")
+_ASSUMPTIONS = ("from_outside", "from_inside")
 
 
 class SplitLines:
-    """The `line`s of some files, each with its `file` columns and a `row_id` that sorts in file order.
+    """The `line`s of one entity's files, each with its `batch_date` and a `row_id` of part, split and counter.
 
     The lines must have been cut at line feeds only, so that a carriage return inside a field is kept.
+
+    Attributes:
+        unclosed_days: the days whose file has a quote that is never closed. They give no records.
     """
 
-    def __init__(self, lines: DataFrame, file: Sequence[str]) -> None:
-        self._file = file
-        quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-        self._lines = running_total(lines.withColumn("odd", quotes % 2), file, ["row_id"], "odd", "odd_so_far")
-        self._ends_in_quotes = F.col("odd_so_far") % 2 == 1
-
-    def with_stray_quotes(self) -> DataFrame:
-        """The files for which counting quotes goes wrong, because one stands inside an unquoted field."""
-        starts_in_quotes = (F.col("odd_so_far") - F.col("odd")) % 2 == 1
-        reopened = F.when(starts_in_quotes, F.concat(F.lit('"'), "line")).otherwise(F.col("line"))
-        miscounted = csv_text.is_whole_record(reopened) == self._ends_in_quotes
-        return self._lines.where(miscounted).select(*self._file).distinct()
-
-    def records(self) -> DataFrame:
-        """Each `record`, headers included, with the `file` columns and the `row_id` of its first line."""
-        is_piece = self._ends_in_quotes | (F.col("odd") == 1)
+    def __init__(self, lines: DataFrame) -> None:
+        ship_with_tasks(__name__)
+        split = F.xxhash64("batch_date", "row_id.part", "row_id.split").alias("split")
+        effects = (_effect(F.col("line"), inside).alias(name) for inside, name in enumerate(_ASSUMPTIONS))
+        judged = lines.select("batch_date", "row_id", "line", split, *effects)
+        followed = pin(judged.mapInArrow(_follow_splits, judged.schema))
+
+        starts, open_at_the_end = _walk_over_splits(followed)
+        progress = F.when(F.col("start.in_quotes") == 1, F.col("from_inside")).otherwise(F.col("from_outside"))
+        self._lines = followed.join(F.broadcast(starts), "split").select(
+            "batch_date",
+            "row_id",
+            "line",
+            ((progress["in_quotes"] == 1) | (progress["continues"] == 1)).alias("is_piece"),
+            *((F.col("start")[name] + progress[name]).alias(name) for name in ("records", "runs")),
+        )
+        sizes = self._long_records().agg(F.sum(F.octet_length("line")).alias("bytes"))
+        self.unclosed_days = {*open_at_the_end, *distinct_days(sizes.where(F.col("bytes") > MAX_RECORD_BYTES))}
+        self._lines = self._lines.where(~F.col("batch_date").isin(self.unclosed_days))
+
+    def data_records(self) -> DataFrame:
+        """Each `record` but the header of a part. The counter of its `row_id` has no gaps within a split."""
         pieces = F.sort_array(F.collect_list(F.struct("row_id", "line")))["line"]
-        joined = (
-            self._lines.where(is_piece)
-            .groupBy(*self._file, F.expr("(odd_so_far - odd) div 2").alias("long_record"))
-            .agg(F.min("row_id").alias("row_id"), F.array_join(pieces, "\n").alias("line"))
+        joined = self._long_records().agg(
+            F.min("row_id").alias("row_id"), F.max("records").alias("records"), F.array_join(pieces, "\n").alias("line")
         )
-        record = F.explode(csv_text.records(F.col("line"))).alias("record")
-        return stack([self._lines.where(~is_piece), joined]).select(*self._file, "row_id", record)
+        # A carriage return outside quotes also ends a record, so the records of a line are counted backwards.
+        last_first = F.posexplode(F.reverse(csv_text.records(F.col("line")))).alias("later", "record")
+        records = stack([self._lines.where("NOT is_piece"), joined]).select("*", last_first)
+        number = F.col("records") - F.col("later")
+        row_id = F.col("row_id").withField("counter", number).alias("row_id")
+        return records.where(number > 1).select("batch_date", row_id, "record")
+
+    def _long_records(self) -> GroupedData:
+        return self._lines.where("is_piece").groupBy("batch_date", "row_id.part", "runs")
+
+
+def _effect(line: Column, starts_inside: int) -> Column:
+    """The `_PROGRESS` that one line makes, and whether it `continues` a record."""
+    text = F.concat(F.lit('"'), line) if starts_inside else csv_text.without_byte_order_mark(line)
+    is_whole = csv_text.is_whole_record(text)
+    closed = F.when(is_whole, text).otherwise(F.concat(text, F.lit('"')))
+    records = F.when(text.contains("\r"), F.size(csv_text.records(closed))).otherwise((text != "").cast("int"))
+    effect = F.struct((~is_whole).cast("int"), records - starts_inside, F.lit(1 - starts_inside), F.lit(starts_inside))
+    return effect.cast("struct<in_quotes: bigint, records: bigint, runs: bigint, continues: bigint>")
+
+
+def _follow_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the effect of each line, from either state, into the progress since the start of its split."""
+    split = None
+    for batch in batches:
+        effects = np.array([[field.to_numpy() for field in batch[name].flatten()] for name in _ASSUMPTIONS])
+        splits, progress = batch["split"].to_numpy(), np.empty_like(effects)
+        for start, stop in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]):
+            if splits[start] != split:
+                split, before = splits[start], [(0, 0, 0, 0), (1, 0, 0, 0)]
+            progress[..., start:stop] = [_follow(effects[..., start:stop], *state[:3]) for state in before]
+            before = progress[..., stop - 1]
+        for name, fields in zip(_ASSUMPTIONS, progress, strict=True):
+            column = pa.StructArray.from_arrays(list(fields), fields=list(batch[name].type))
+            batch = batch.set_column(batch.schema.get_field_index(name), name, column)
+        yield batch
+
+
+def _follow(effects: np.ndarray, in_quotes: int, records: int, runs: int) -> list[np.ndarray]:
+    """A line keeps the state, flips it or sets it. So the flips since the last line that set it decide."""
+    from_outside, from_inside = np.append(in_quotes, effects[0, 0]), np.append(in_quotes, effects[1, 0])
+    places = np.arange(len(from_outside))
+    last_setter, flips = np.maximum.accumulate(places * (from_outside == from_inside)), from_outside.cumsum()
+    states = (from_outside[last_setter] + flips - flips[last_setter]) % 2
+    actual = effects[states[:-1], :, places[:-1]]
+    return [states[1:], records + actual[:, 1].cumsum(), runs + actual[:, 2].cumsum(), states[:-1]]
+
+
+def _walk_over_splits(followed: DataFrame) -> tuple[DataFrame, set[date]]:
+    """The progress at the `start` of each `split`, and the days with a part that ends in quotes.
+
+    One row per split is collected and broadcast, which is no more than Spark holds to plan the scan.
+    """
+    last = F.max_by(F.array(*_ASSUMPTIONS), "row_id.counter")
+    summaries = followed.groupBy("batch_date", "row_id.part", F.col("row_id.split").alias("offset"), "split").agg(last)
+    starts, open_at_the_end = [], set()
+    for (day, _), splits in groupby(sorted(summaries.collect()), lambda summary: summary[:2]):
+        in_quotes = records = runs = 0
+        for *_, split, ends in splits:
+            starts.append((split, (in_quotes, records, runs)))
+            end = ends[in_quotes]
+            in_quotes, records, runs = end.in_quotes, records + end.records, runs + end.runs
+        if in_quotes:
+            open_at_the_end.add(day)
+    schema = f"split bigint, start struct<{', '.join(f'{name}: bigint' for name in _PROGRESS)}>"
+    return followed.sparkSession.createDataFrame(starts, schema), open_at_the_end

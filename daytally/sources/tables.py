@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.feed import ENTITIES, FIELDS, Feed, Intake
+from daytally.feed import ENTITIES, EXTRA, EXTRA_TYPE, FIELDS, Feed, Intake
 from daytally.operators.keyed import distinct_days
 from daytally.storage.folder import Folder
 
@@ -26,6 +26,7 @@ SCHEMAS = {
         "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp, file_bytes binary"
     ),
     "queue_messages": "message_id string, sent_at timestamp, body string",
+    "sent_messages": "send_id bigint, sent_at timestamp, body string",
 }
 
 
@@ -43,9 +44,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """All days of the tables daily_customers, daily_orders and daily_items."""
-    return Feed.of(FeedTables(spark, folder).frames)
+def read_feed(spark: SparkSession, folder: str, *, keep_extra: bool = False) -> Feed:
+    """All days of the tables daily_customers, daily_orders and daily_items.
+
+    With `keep_extra`, every row also has the map `extra` of the further columns that `ingest` found for it.
+    """
+    more = f", {EXTRA} {EXTRA_TYPE}" if keep_extra else ""
+    readers = {entity: spark.read.schema(_feed_schema(entity) + more) for entity in ENTITIES}
+    return Feed.of({entity: reader.parquet(f"{folder}/daily_{entity}.parquet") for entity, reader in readers.items()})
 
 
 class FeedTables:

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from daytally.feed import FIELDS
 from daytally.functions.dates import file_name
 from daytally.sinks.dated_files import write_dated_files
+from daytally.sources import long_records
 from daytally.sources.dated_files import DatedFiles, UnreadableInput, number_records
 from daytally.sources.tables import read_feed
-from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, settings, write_batch
+from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, rows_moved, settings, with_item, write_batch
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("trusted", [False, True])
-def test_a_feed_survives_the_round_trip_exactly_and_in_order(spark, awkward_dir, tmp_path, trusted):
+def test_a_feed_survives_the_round_trip_exactly_and_in_order(spark, awkward_dir, tmp_path):
     feed = read_feed(spark, str(awkward_dir))
     root = str(tmp_path / "é 100%" / "items_01012000.csv")
     days = write_dated_files(feed, root)
-    records = DatedFiles(spark, root, trusted=trusted).records(days)
+    records = DatedFiles(spark, root).records(days)
 
     assert DatedFiles(spark, root).days() == days
     for entity, fields in FIELDS.items():
@@ -43,8 +45,7 @@ def test_an_export_never_overwrites(spark, tmp_path):
     assert (tmp_path / file_name("customers", DAY)).read_text() == "keep me"
 
 
-@pytest.mark.parametrize("trusted", [False, True])
-def test_every_file_is_read_by_its_own_header(spark, tmp_path, trusted):
+def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     dialects = [
         "order_reference,total_price\n007,1.5",
         '﻿total_price,note,order_reference\r\n1.5,"a, ""b""",007\r\n',
@@ -56,7 +57,7 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, trusted):
     ]
     for offset, items in enumerate(dialects):
         write_batch(tmp_path, day(offset), {**EDGE_BATCH, "items": items})
-    source = DatedFiles(spark, tmp_path.as_uri(), trusted=trusted)
+    source = DatedFiles(spark, tmp_path.as_uri())
 
     items = bag(source.read(source.days()).items, "batch_date", "order_reference", "total_price", "item_name")
     assert items == {(day(offset), "007", "1.5", ""): 1 for offset in range(len(dialects))}
@@ -64,30 +65,58 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, trusted):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    ("endings", "in_parallel"),
+    "endings",
     [
-        (['"a, ""b"""\n', 'cable 12"\r\n'], True),
-        (['"carriage\rreturn"\n', "plain\r\n"], True),
-        (['"two\nlines"\n', "plain\r\n", '"crlf\r\n\n""and"" 1,2\n"\r\n', '"one\nfield","and\nanother"\n'], True),
-        (['"two\nlines"\n', 'cable 12"\n'], False),
+        ['"a, ""b"""\n', 'cable 12"\r\n'],
+        ['"carriage\rreturn"\n', "plain\r\n", "ends in a return\r"],
+        ['"two\nlines"\n', "plain\r\n", '"crlf\r\n\n""and"" 1,2\n"\r\n', '"one\nfield","and\nanother"\n'],
+        ['"two\nlines"\n', 'cable 12"\n', '"\n"\n', *["plain\n"] * 500, '"' + "longer than a split\n" * 900 + '"\n'],
     ],
     ids=["single_lines", "carriage_returns", "long_records", "long_records_and_stray_quotes"],
 )
-def test_a_large_file_is_read_in_parallel_unless_its_quotes_forbid_that(spark, tmp_path, endings, in_parallel):
+def test_a_large_file_is_read_in_parallel_whatever_its_quotes(spark, tmp_path, endings):
     lines = "".join(f"{n},o{n},1,{endings[n % len(endings)]}" for n in range(1, 3_001))
     write_batch(tmp_path, DAY, {**EDGE_BATCH, "items": "\ufeff\nid,order_reference,total_price,item_name\n" + lines})
     source = DatedFiles(spark, str(tmp_path))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+    with settings(spark, SMALL_SPLITS):
         feed = source.read([DAY])
         rows_per_task = bag(feed.items.select(F.spark_partition_id()))
         numbered = bag(number_records(feed, "items"), "record_no", "id", "item_name")
 
-    assert (max(rows_per_task.values()) < 1_000) == in_parallel
+    assert max(rows_per_task.values()) < 1_000
     records = csv.reader(io.StringIO(lines, newline=""))
     assert numbered == Counter((number, record[0], record[3]) for number, record in enumerate(records, start=1))
 
 
+def test_only_the_lines_of_a_long_record_are_shuffled(spark, tmp_path):
+    write_batch(tmp_path, DAY, with_item('8,o1,"two\nlines",1,1\n' + "9,o1,plain,1,1\n" * 3_000))
+    source = DatedFiles(spark, str(tmp_path))
+    assert rows_moved(spark, lambda: source.read([DAY]).items.count()) < 30
+
+
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    header = "".join(f"a_further_column_{n}," for n in range(9_000)) + '"order_reference",total_price\n'
+    write_batch(tmp_path, DAY, {**EDGE_BATCH, "items": header + "," * 9_000 + "007,1.5\n"})
+    items = DatedFiles(spark, str(tmp_path)).read([DAY]).items
+    assert len(header) > 2**17 and bag(items, "order_reference", "total_price") == {("007", "1.5"): 1}
+
+
+def test_a_quote_that_is_never_closed_stops_only_its_own_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_records, "MAX_RECORD_BYTES", 1_000)
+    runaway = '8,o1,"12 inch,1,1\n' + "9,o1,plain,1,1\n" * 100 + '10,o1,cable 3",1,1'
+    batches = [with_item('8,o1,"two\nlines",1,1'), with_item('8,o1,"12 inch,1,1\n9,o1,plain,1,1'), with_item(runaway)]
+    for offset, batch in enumerate([*batches, {**EDGE_BATCH, "orders": '"' + EDGE_BATCH["orders"]}]):
+        write_batch(tmp_path, day(offset), batch)
+
+    intake = DatedFiles(spark, str(tmp_path)).intake([day(offset) for offset in range(4)])
+
+    assert bag(intake.feed.items, "batch_date") == {(DAY,): 8}
+    names = ("items_29022024.csv", "items_01032024.csv", "orders_02032024.csv")
+    reasons = [str(problem) for [problem] in intake.problems.values()]
+    assert reasons == [f"{name} has a quote that is never closed" for name in names]
+
+
 def test_parts_count_in_natural_order_and_must_share_their_header(spark, tmp_path):
     write_batch(tmp_path, DAY, {"customers": EDGE_BATCH["customers"], "orders": EDGE_BATCH["orders"]})
     parts = tmp_path / file_name("items", DAY)
