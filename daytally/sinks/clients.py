@@ -44,12 +44,16 @@ class Message(NamedTuple):
 
 
 class Delivery(NamedTuple):
-    """What a queue hands to a consumer. The receipt is needed to delete the message."""
+    """What a queue hands to a consumer. The receipt is needed to delete the message.
+
+    `message_id` is the broker's. A send that was retried has a new one, but the same `outbox_id`.
+    """
 
     message_id: str
     sent_at: datetime
     body: str
     receipt: str
+    outbox_id: str | None = None
 
 
 class Sender(Protocol):
@@ -101,6 +105,7 @@ class SqsClient:
             WaitTimeSeconds=wait_seconds,
             VisibilityTimeout=hide_seconds,
             AttributeNames=["SentTimestamp"],
+            MessageAttributeNames=["message_id"],
         )
         return [
             Delivery(
@@ -108,6 +113,7 @@ class SqsClient:
                 sent_at=_EPOCH + timedelta(milliseconds=int(message["Attributes"]["SentTimestamp"])),
                 body=message["Body"],
                 receipt=message["ReceiptHandle"],
+                outbox_id=message.get("MessageAttributes", {}).get("message_id", {}).get("StringValue"),
             )
             for message in answer.get("Messages", [])
         ]
@@ -121,7 +127,10 @@ class SqsClient:
 
 
 class AmqpClient:
-    """A `Sender` for AMQP 0-9-1 that publishes on the default exchange and waits for confirmations."""
+    """A `Sender` for AMQP 0-9-1 that publishes on the default exchange.
+
+    Each call is one transaction. Confirmations on a blocking channel would cost a round trip per message.
+    """
 
     def __init__(self, host: str, port: int, virtual_host: str, login: Login | None = None) -> None:
         self._pika = _library("pika", "amqp")
@@ -129,7 +138,8 @@ class AmqpClient:
         address = self._pika.ConnectionParameters(host=host, port=port, virtual_host=virtual_host, **credentials)
         self._connection = self._pika.BlockingConnection(address)
         self._channel = self._connection.channel()
-        self._channel.confirm_delivery()
+        self._channel.tx_select()
+        self._channel.add_on_return_callback(_refuse_returned_message)
         self._durable: dict[str, bool] = {}
 
     def declare(self, destination: str, durable: bool) -> None:
@@ -144,6 +154,8 @@ class AmqpClient:
                 content_type="application/json", delivery_mode=mode, headers=_labels(message)
             )
             self._channel.basic_publish("", destination, message.payload.encode(), properties, mandatory=True)
+        self._channel.tx_commit()
+        self._connection.process_data_events(0)
 
     def close(self) -> None:
         if self._connection.is_open:
@@ -185,6 +197,10 @@ def _library(module: str, extra: str) -> ModuleType:
         raise ImportError(f"{module} is missing on this executor; install daytally[{extra}].") from error
 
 
+def _refuse_returned_message(channel, method, properties, body) -> None:
+    raise BrokerError(f"The broker has no queue {method.routing_key}.")
+
+
 def _labels(message: Message) -> dict[str, str]:
     return {"message_id": message.message_id, "batch_date": message.batch_date}
 

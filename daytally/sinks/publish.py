@@ -11,6 +11,7 @@ from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,14 @@ def _send_partition(transport: Transport, destination: str, rows: Iterator[pa.Re
         for batch in chain([first], rows):
             messages = map(Message, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             for call in batched(messages, transport.messages_per_call):
-                client.send(destination, call)
                 if transport.pause:
-                    time.sleep(transport.pause)
+                    _wait_for_turn(transport.pause, transport.max_connections or 1)
+                client.send(destination, call)
             yield pa.record_batch(batch["batch_date"].value_counts().flatten(), ["batch_date", "sent"])
+
+
+def _wait_for_turn(pause: float, senders: int) -> None:
+    """Several senders take turns by the clock, which keeps their common rate without any talk between them."""
+    time.sleep(pause)
+    if senders > 1:
+        time.sleep((TaskContext.get().partitionId() * pause - time.time()) % (senders * pause))

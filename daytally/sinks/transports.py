@@ -30,7 +30,7 @@ class Transport:
         enveloped: wrap each record as `{"Id": ..., "MessageBody": ...}`.
         declared: declare both destinations, `durable` or not, before sending.
         messages_per_call: how many messages are handed to the connection at once.
-        pause: seconds that a connection rests after each call.
+        pause: seconds from one call to the next, over all connections together.
         max_connections: how many tasks may send at once; by default one per partition.
         dry_run: an outbox does not count what goes over this transport as sent.
     """
@@ -122,7 +122,11 @@ def mqtt(
     pause: float = MQTT_PAUSE,
     max_connections: int | None = None,
 ) -> Transport:
-    """Bare JSON to one topic per message type. The broker gets at most `max_connections / pause` a second."""
+    """Bare JSON to one topic per message type.
+
+    All connections together send at most one message per `pause`, ten a second by default. With a pause there
+    is one connection unless `max_connections` asks for more.
+    """
     return Transport(
         name="mqtt",
         connect=partial(MqttClient, host, port, login),
@@ -130,5 +134,5 @@ def mqtt(
         error_destination=error_topic,
         messages_per_call=1 if pause else Transport.messages_per_call,
         pause=pause,
-        max_connections=max_connections,
+        max_connections=max_connections or (1 if pause else None),
     )

@@ -18,9 +18,7 @@ from daytally.session import ship_with_tasks
 from daytally.sinks.clients import SQS_MAX_ENTRIES, Delivery, Login, Receiver, SqsClient
 
 _DELIVERIES_PER_BATCH = 1_000
-_DELIVERIES = pa.schema(
-    {"message_id": pa.string(), "sent_at": pa.timestamp("us", tz="UTC"), "body": pa.string(), "receipt": pa.string()}
-)
+_DELIVERIES = pa.schema(dict.fromkeys(Delivery._fields, pa.string()) | {"sent_at": pa.timestamp("us", tz="UTC")})
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class Queue:
         return cls(url, partial(SqsClient, region, endpoint_url, login))
 
     def deliveries(self, spark: SparkSession, pollers: int = 8) -> DataFrame:
-        """An endless stream of `message_id`, `sent_at`, `body` and `receipt`, polled by `pollers` tasks.
+        """An endless stream with the fields of a `Delivery`, polled by `pollers` tasks.
 
         Reading a micro-batch twice polls twice, so give this stream only to an `Inbox`.
         """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from datetime import datetime, timezone
-from unittest.mock import MagicMock, call
+from unittest.mock import ANY, MagicMock, call
 
 import pytest
 
@@ -58,25 +58,28 @@ def test_sqs_retries_only_refused_entries_and_then_gives_up(library):
 def test_sqs_receives_and_deletes(library):
     sqs = library.client.return_value
     answer = {"MessageId": "m", "Body": "text", "ReceiptHandle": "r", "Attributes": {"SentTimestamp": "1500"}}
-    sqs.receive_message.side_effect = [{"Messages": [answer]}, {}]
+    labelled = {**answer, "MessageAttributes": {"message_id": {"DataType": "String", "StringValue": "id-1"}}}
+    sqs.receive_message.side_effect = [{"Messages": [answer, labelled]}, {}]
     client = SqsClient()
     sent_at = datetime(1970, 1, 1, 0, 0, 1, 500_000, timezone.utc)
-    assert [client.receive("url", 10, 5, 300) for _ in range(2)] == [[Delivery("m", sent_at, "text", "r")], []]
+    deliveries = [Delivery("m", sent_at, "text", "r", outbox_id) for outbox_id in (None, "id-1")]
+    assert [client.receive("url", 10, 5, 300) for _ in range(2)] == [deliveries, []]
     sqs.receive_message.assert_called_with(
         QueueUrl="url",
         MaxNumberOfMessages=10,
         WaitTimeSeconds=5,
         VisibilityTimeout=300,
         AttributeNames=["SentTimestamp"],
+        MessageAttributeNames=["message_id"],
     )
     client.delete("url", ["r"])
     sqs.delete_message_batch.assert_called_once_with(QueueUrl="url", Entries=[{"Id": "0", "ReceiptHandle": "r"}])
 
 
-def test_amqp_publishes_persistently_on_the_default_exchange(library):
+def test_amqp_publishes_persistently_on_the_default_exchange_and_waits_once_per_call(library):
     client = transports.amqp("host", virtual_host="sales", login=LOGIN).connect()
     client.declare("queue", True)
-    client.send("queue", MESSAGES[:1])
+    client.send("queue", MESSAGES)
     client.close()
 
     library.PlainCredentials.assert_called_once_with("test-user", "test-password")
@@ -84,11 +87,16 @@ def test_amqp_publishes_persistently_on_the_default_exchange(library):
         host="host", port=5672, virtual_host="sales", credentials=library.PlainCredentials.return_value
     )
     connection = library.BlockingConnection.return_value
+    publish = call.basic_publish("", "queue", '{"a":"é"}'.encode(), ANY, mandatory=True)
     assert connection.channel.return_value.method_calls == [
-        call.confirm_delivery(),
+        call.tx_select(),
+        call.add_on_return_callback(ANY),
         call.queue_declare(queue="queue", durable=True),
-        call.basic_publish("", "queue", '{"a":"é"}'.encode(), library.BasicProperties.return_value, mandatory=True),
+        publish,
+        publish,
+        call.tx_commit(),
     ]
+    assert connection.channel.return_value.basic_publish.call_args.args[3] is library.BasicProperties.return_value
     assert library.BasicProperties.call_args.kwargs["delivery_mode"] is library.DeliveryMode.Persistent
     connection.close.assert_called_once_with()
 

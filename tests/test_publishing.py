@@ -89,12 +89,22 @@ def test_sqs_gets_envelopes_in_calls_of_at_most_ten(outbox, broker):
 
 
 def test_mqtt_rests_after_each_message(outbox, broker):
-    outbox.publish(transports.mqtt("localhost", max_connections=1).through(broker.connect), DAYS[:1])
+    outbox.publish(transports.mqtt("localhost").through(broker.connect), DAYS[:1])
     times = sorted(call.called_at for call in broker.calls().where("action = 'send'").collect())
     assert len(times) == 15
     assert min(later - earlier for earlier, later in pairwise(times)) >= timedelta(seconds=0.1)
 
 
+@pytest.mark.parametrize(("max_connections", "senders"), [(None, 1), (3, 3)])
+def test_all_mqtt_senders_together_keep_to_ten_messages_a_second(outbox, broker, max_connections, senders):
+    assert outbox.read().rdd.getNumPartitions() == 3
+    outbox.publish(transports.mqtt("localhost", max_connections=max_connections).through(broker.connect))
+    sends = broker.calls().where("action = 'send'").orderBy("called_at").collect()
+    assert len({send.connection for send in sends[:36]}) == senders
+    # A sender may wake a little late, which shortens the time to the tenth message after its own.
+    assert min(later.called_at - send.called_at for send, later in zip(sends, sends[10:])) > timedelta(seconds=0.9)
+
+
 def test_a_restart_sends_only_the_days_that_are_not_marked(spark, tmp_path, outbox, broker):
     transport = transports.sqs("results")
     with pytest.raises(PythonException, match="broker went down"):
