@@ -2,6 +2,8 @@
 
 Loads may come in any order and any grouping, and merging a day again changes nothing. Readers see a
 table as it was before a merge or after it; a merge that stopped half-way is simply run again.
+
+A merge appends its own reduced rows and does not rewrite the table (see `Deltas`).
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from daytally.functions.amounts import TOTAL_TYPE, total, whole_total
 from daytally.operators.keyed import narrowed_to
 from daytally.operators.reshape import stack
 from daytally.plans.period import LATEST_ROW, LINE_FIELDS, line_texts, line_totals
+from daytally.session import pin
+from daytally.storage.deltas import Deltas
 from daytally.storage.table import Table
 
 
@@ -26,10 +30,10 @@ class CustomerTotals:
         measures = f"customer_reference string, order_count bigint, total_price {TOTAL_TYPE}"
         self._daily = Table(spark, f"{root}/daily", f"batch_date date, {measures}", by_day="batch_date")
         activity = "active_days bigint, first_date date, last_date date"
-        self._totals = Table(spark, f"{root}/totals", f"{measures}, {activity}")
+        self.result = Deltas(Table(spark, f"{root}/totals", f"{measures}, {activity}"), self._combine)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self.result.read()
 
     def merge(self, summaries: DataFrame, days: Sequence[date]) -> None:
         """Merge the daily customer summaries of these days.
@@ -38,23 +42,25 @@ class CustomerTotals:
         to be a repeat, which is left out, or a correction, after which the kept daily rows are added up anew.
         """
         self._daily.replace(summaries, days)
-        merged = {date.fromisoformat(day): checksum for day, checksum in self._totals.notes().items()}
+        merged = {date.fromisoformat(day): checksum for day, checksum in self.result.notes().items()}
         changed = {day: checksum for day, checksum in self._checksums(days).items() if merged.get(day) != checksum}
         if not changed:
             return
-        if merged.keys().isdisjoint(changed):
-            parts = stack([self._totals.read(), self._single_days(list(changed))])
-        else:
+        is_correction = not merged.keys().isdisjoint(changed)
+        if is_correction:
             changed = self._checksums([*merged, *changed])
-            parts = self._single_days(list(changed))
-        totals = parts.groupBy("customer_reference").agg(
+        store = self.result.replace if is_correction else self.result.append
+        store(self._single_days(list(changed)), {day.isoformat(): checksum for day, checksum in changed.items()})
+
+    @staticmethod
+    def _combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("customer_reference").agg(
             F.sum("order_count").alias("order_count"),
             total("total_price").alias("total_price"),
             F.sum("active_days").alias("active_days"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
-        self._totals.replace(totals, notes={day.isoformat(): checksum for day, checksum in changed.items()})
 
     def _checksums(self, days: Sequence[date]) -> dict[date, int]:
         checksums = self._daily.read(days).groupBy("batch_date").agg(F.bit_xor(F.xxhash64(*self._daily.columns)))
@@ -72,44 +78,41 @@ class CustomerMaster:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         details = ", ".join(f"{name} string" for name in self._DETAILS)
-        self._table = Table(
-            spark, root, f"customer_reference string, {details}, first_date date, last_date date, row_id bigint"
-        )
+        columns = f"customer_reference string, {details}, first_date date, last_date date, row_id bigint"
+        self.result = Deltas(Table(spark, root, columns), self._combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("row_id")
+        return self.result.read().drop("row_id")
 
     def merge(self, customers: DataFrame) -> None:
         """Merge customer rows. A stored row keeps its day and position, so a late file cannot undo it."""
         day = F.col("batch_date")
         incoming = customers.where(F.col("customer_reference") != "").withColumns({"first_date": day, "last_date": day})
-        merged = (
-            stack([self._table.read(), incoming])
-            .groupBy("customer_reference")
-            .agg(
-                F.max(F.struct("last_date", "row_id", *self._DETAILS)).alias("latest"),
-                F.min("first_date").alias("first_date"),
-            )
-        )
-        self._table.replace(merged.select("customer_reference", "first_date", "latest.*"))
+        self.result.append(incoming)
+
+    def _combine(self, parts: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("last_date", "row_id", *self._DETAILS)).alias("latest")
+        merged = parts.groupBy("customer_reference").agg(latest, F.min("first_date").alias("first_date"))
+        return merged.select("customer_reference", "first_date", "latest.*")
 
 
 class OrderBook:
     """One current row per order, with the count and sum of its distinct lines from all days."""
 
+    _HEAD = (*LATEST_ROW, "customer_reference", "order_status")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         line = ", ".join(f"{name} string" for name in LINE_FIELDS)
         self._lines = Table(spark, f"{root}/lines", f"{line}, merge_no bigint")
-        self._book = Table(
-            spark,
-            f"{root}/book",
+        columns = (
             "order_reference string, customer_reference string, order_status string, batch_date date, row_id bigint, "
-            f"line_count bigint, total_price {TOTAL_TYPE}",
+            f"line_count bigint, total_price {TOTAL_TYPE}"
         )
+        self.result = Deltas(Table(spark, f"{root}/book", columns), self._combine)
 
     def read(self) -> DataFrame:
         """The orders that have come. Lines that came before their order wait in the book, unseen."""
-        arrived = self._book.read().where(F.col("row_id").isNotNull())
+        arrived = self.result.read().where(F.col("row_id").isNotNull())
         return arrived.drop("row_id").withColumnRenamed("batch_date", "last_date")
 
     def merge(self, orders: DataFrame, items: DataFrame) -> None:
@@ -118,21 +121,19 @@ class OrderBook:
         Lines that were never seen are stored under the number of this merge and then added to the book.
         The number only advances with the book, so lines that a stopped merge left behind are added too.
         """
-        merge_no = self._book.notes().get("merges", 0) + 1
-        old_and_new = stack([narrowed_to(self._lines.read(), items, ["order_reference"]), line_texts(items)])
-        lines = old_and_new.groupBy(*LINE_FIELDS).agg(F.min("merge_no").alias("seen"))
-        self._lines.append(lines.where(F.isnull("seen")).withColumn("merge_no", F.lit(merge_no)))
+        merge_no = self.result.notes().get("merges", 0) + 1
+        incoming = pin(line_texts(items).distinct())
+        unseen = incoming.join(narrowed_to(self._lines.read(), incoming, ["order_reference"]), LINE_FIELDS, "left_anti")
+        self._lines.append(unseen.withColumn("merge_no", F.lit(merge_no)))
 
-        head = [*LATEST_ROW, "customer_reference", "order_status"]
         added = line_totals(self._lines.read().where(F.col("merge_no") == merge_no))
-        named = orders.where(F.col("order_reference") != "").select("order_reference", *head)
-        book = (
-            stack([self._book.read(), named, added])
-            .groupBy("order_reference")
-            .agg(
-                F.max(F.struct(*head)).alias("head"),
-                whole_total("line_count").alias("line_count"),
-                total("total_price").alias("total_price"),
-            )
+        named = orders.where(F.col("order_reference") != "").select("order_reference", *self._HEAD)
+        self.result.append(stack([named, added]), {"merges": merge_no})
+
+    def _combine(self, parts: DataFrame) -> DataFrame:
+        book = parts.groupBy("order_reference").agg(
+            F.max(F.struct(*self._HEAD)).alias("head"),
+            whole_total("line_count").alias("line_count"),
+            total("total_price").alias("total_price"),
         )
-        self._book.replace(book.select("*", "head.*"), notes={"merges": merge_no})
+        return book.select("*", "head.*")

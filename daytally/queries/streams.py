@@ -37,7 +37,7 @@ def stream_consume_messages(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_folder(spark, "inbox")
     inbox = Inbox(spark, root, Queue("results", Recording(spark, f"{root}/deletes").connect))
     inbox.catch_up(stream_table(spark, folder, "queue_messages").withColumn("receipt", F.col("message_id")))
-    return inbox.read()
+    return inbox.read().drop("outbox_id")
 
 
 STREAM_CONSUME_MESSAGES_SQL = "SELECT DISTINCT message_id, sent_at, body FROM queue_messages"

@@ -68,7 +68,7 @@ class Table:
         self.spark = spark
         self._empty = _Manifest(schema, by_day, file_format)
         self._schema = StructType.fromDDL(schema)
-        self._by_day = by_day
+        self.by_day = by_day
         self._format = file_format
         self._rebalance = rebalance
         self._write_options = KEEP_NULLS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
@@ -120,12 +120,13 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows. A day that has come to lie in too many folders, as in a stream, is then rewritten as one."""
         base = self._current()
-        folders = base.folders + self._write(rows)
-        self._commit(base, folders, notes)
-        if self._by_day:
-            crowded = [day for day, count in Counter(map(_day_of, folders)).items() if count > MAX_FOLDERS_PER_DAY]
-            if crowded:
-                self.replace(self.read(crowded), crowded)
+        self._commit(base, base.folders + self._write(rows), notes)
+        if self.by_day and (crowded := self.crowded_days(MAX_FOLDERS_PER_DAY)):
+            self.replace(self.read(crowded), crowded)
+
+    def crowded_days(self, max_folders: int) -> list[date]:
+        """The days that lie in more than this many folders."""
+        return [day for day, count in Counter(map(_day_of, self._current().folders)).items() if count > max_folders]
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None, notes: Notes | None = None) -> None:
         """Replace the whole table, or exactly these days. A listed day without rows becomes empty."""
@@ -148,7 +149,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         # The letter keeps Spark from taking an id that happens to look like a number for one.
         load = f"load=x{uuid.uuid4().hex}"
-        partitioning = [self._by_day] if self._by_day else []
+        partitioning = [self.by_day] if self.by_day else []
         rows = rows.to(self._schema)
         if self._rebalance and partitioning:
             rows = rows.hint("rebalance", *partitioning)
@@ -157,7 +158,7 @@ class Table:
         return [f"{load}/{day}" for day in self._data.names(load)] if partitioning else [load]
 
     def _of_days(self, folders: list[str], days: Iterable[date]) -> list[str]:
-        if not self._by_day:
+        if not self.by_day:
             raise ValueError("This table is not stored by day.")
         wanted = set(days)
         return [name for name in folders if _day_of(name) in wanted]

@@ -20,6 +20,7 @@ from daytally.plans.books import first_buyers, sum_items
 from daytally.plans.summaries import credited_customer
 from daytally.session import pin, side_by_side
 from daytally.sources.tables import read_table, stream_table
+from daytally.storage.deltas import Deltas
 from daytally.storage.table import Table
 from daytally.streaming.job import LiveResult, MicroBatch
 
@@ -41,7 +42,7 @@ class CustomerSpend(LiveResult):
     def __init__(self, orders: DataFrame, root: str) -> None:
         super().__init__(orders.sparkSession, root)
         self._orders = orders.withColumns({name: or_empty(name) for name in REFERENCES})
-        self.table = Table(self.spark, f"{root}/summary", _SUMMARY, by_day="batch_date")
+        self.result = Deltas(Table(self.spark, f"{root}/summary", _SUMMARY, by_day="batch_date"), _add_up_spend)
         self._counted = Table(self.spark, f"{root}/counted", _COUNTED, by_day="batch_date")
 
     @classmethod
@@ -49,7 +50,7 @@ class CustomerSpend(LiveResult):
         return cls(read_table(spark, folder, "daily_orders"), root), stream_table(spark, folder, "daily_items")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.result.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("batch_date", or_empty("order_reference").alias("order_reference"), "total_price")
@@ -62,16 +63,7 @@ class CustomerSpend(LiveResult):
         counted = narrowed_to(self._counted.read(days), totals, _ORDER_KEY).withColumn("counted", F.lit(True))
         totals = totals.join(counted, _ORDER_KEY, "left").withColumn("order_count", F.isnull("counted").cast("int"))
 
-        summary = (
-            stack([self.table.read(days), totals.join(first_buyers(orders, _ORDER_KEY), _ORDER_KEY, "left")])
-            .groupBy("batch_date", credited_customer())
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("item_rows").alias("item_rows"),
-                total("total_price").alias("total_price"),
-            )
-        )
-        batch.replace(self.table, summary, days)
+        batch.append(self.result, totals.join(first_buyers(orders, _ORDER_KEY), _ORDER_KEY, "left"))
         batch.append(self._counted, totals.where(F.isnull("counted")))
 
 
@@ -152,5 +144,13 @@ class OrderItemMatch(LiveResult):
         )
 
 
+def _add_up_spend(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("batch_date", credited_customer()).agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("item_rows").alias("item_rows"),
+        total("total_price").alias("total_price"),
+    )
+
+
 def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / _DAYS_PER_PERIOD)

@@ -8,15 +8,14 @@ days that it touches, and old days cost nothing but storage.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally.sources.tables import stream_table
+from daytally.storage.deltas import Deltas
 from daytally.storage.table import Table
 
 _NOTE = "micro_batch"
@@ -32,14 +31,10 @@ class MicroBatch:
 
     name: str
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table | Deltas, rows: DataFrame) -> None:
         if table.notes().get(_NOTE) != self.name:
             table.append(rows, {_NOTE: self.name})
 
-    def replace(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
-        if table.notes().get(_NOTE) != self.name:
-            table.replace(rows, days, {_NOTE: self.name})
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables under one `root`. Starting it there again resumes it."""

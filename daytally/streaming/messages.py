@@ -19,6 +19,7 @@ from daytally.plans.decoding import INVALID, decode, with_record_fields
 from daytally.plans.messages import ERROR, SUMMARY
 from daytally.session import cached, pin, side_by_side
 from daytally.sources.queue import Queue
+from daytally.storage.deltas import Deltas
 from daytally.storage.table import Table
 from daytally.streaming.job import LiveResult, MicroBatch, StreamJob
 
@@ -26,12 +27,16 @@ _IDS = "sent_date date, message_id string"
 
 
 class Inbox(StreamJob):
-    """Drains a queue into a table. A delivery is deleted by its `receipt` only after its body is stored."""
+    """Drains a queue into a table. A delivery is deleted by its `receipt` only after its body is stored.
+
+    Stored messages with the same `outbox_id` are one message whose send was retried.
+    """
 
     def __init__(self, spark: SparkSession, root: str, queue: Queue) -> None:
         super().__init__(spark, root)
         self._queue = queue
-        self.table = Table(spark, f"{root}/messages", f"{_IDS}, sent_at timestamp, body string", by_day="sent_date")
+        columns = f"{_IDS}, sent_at timestamp, body string, outbox_id string"
+        self.table = Table(spark, f"{root}/messages", columns, by_day="sent_date")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("sent_date")
@@ -107,7 +112,7 @@ class _RunningAggregate(LiveResult):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = Table(spark, f"{root}/result", self.schema, by_day="sent_date")
+        self.result = Deltas(Table(spark, f"{root}/result", self.schema, by_day="sent_date"), self.combine)
         self._seen = Table(spark, f"{root}/seen", _IDS, by_day="sent_date")
 
     @abstractmethod
@@ -117,7 +122,7 @@ class _RunningAggregate(LiveResult):
         with cached(rows):
             days = distinct_days(rows, "sent_date")
             fresh = pin(_unseen(rows, self._seen.read(days)))
-        batch.replace(self.table, self.combine(stack([self.table.read(days), fresh])), days)
+        batch.append(self.result, fresh)
         batch.append(self._seen, fresh)
 
 
@@ -130,11 +135,11 @@ class LatestSummaries(_RunningAggregate):
     )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("sent_at")
+        return self.result.read().drop("sent_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         summaries = with_record_fields(_dated(stream)).where("is_summary").withColumn("versions", F.lit(1))
-        return summaries.select(*self.table.columns)
+        return summaries.select(*self.result.table.columns)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("sent_at", "message_id", "order_count", "total_price")).alias("latest")
@@ -151,7 +156,7 @@ class HourlyErrorCounts(_RunningAggregate):
     )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("sent_date")
+        return self.result.read().drop("sent_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         errors = with_record_fields(_dated(stream)).where(F.col("message").isNotNull())
@@ -162,7 +167,7 @@ class HourlyErrorCounts(_RunningAggregate):
             "first_at": F.col("sent_at"),
             "last_at": F.col("sent_at"),
         }
-        return errors.withColumns(single).select("message_id", *self.table.columns)
+        return errors.withColumns(single).select("message_id", *self.result.table.columns)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("sent_date", "hour_start", "message").agg(
