@@ -28,7 +28,7 @@ from daytally.llm.columns import dealt, is_finite_vector
 from daytally.llm.components import smallest_reachable, stars
 from daytally.llm.proximity_graph import build_graph, medoids, range_search
 from daytally.llm.tasks import Batches, bounded_sample, once_per_worker, per_group, sum_over_tasks
-from daytally.operators.reshape import stack
+from daytally.operators.reshape import no_rows, stack
 from daytally.operators.skew import broadcast_if_small, skew_join
 from daytally.session import pin
 
@@ -83,7 +83,7 @@ def embedding_classes(
     copies = rows.dropna(subset="digest").groupBy("digest", "embedding")
     nodes = pin(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    found, recall = [embeddings.sparkSession.createDataFrame([], _LINKS).limit(0)], 1.0
+    found, recall = [no_rows(embeddings.sparkSession, _LINKS)], 1.0
     for width, count in nodes.groupBy(F.size("embedding")).count().where("count > 1").collect():
         alike = nodes.where(F.size("embedding") == width).drop("digest")
         links, audited = _audited_links(alike, count, width, min_cosine, settings)
@@ -91,8 +91,8 @@ def embedding_classes(
 
     links = stack(found)
     partners = links.groupBy("node").agg(F.sum("n_vectors").alias("n_vectors"))
-    classes = nodes.join(partners, "node", "left").join(smallest_reachable(links.select("node", "root")), "node", "left")
-    classes = classes.select(
+    components = smallest_reachable(links.select("node", "root"))
+    classes = nodes.join(partners, "node", "left").join(components, "node", "left").select(
         "digest",
         (F.coalesce("n_vectors", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
@@ -138,7 +138,7 @@ def _links(nodes: DataFrame, count: int, clusters: Clusters, min_cosine: float,
     nodes = pin(nodes.withColumn("clusters", nearest_clusters("embedding")))
     sizes = nodes.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
     large = sizes.select("cluster", F.ceil(F.col("count") / settings.shard_size).alias("shards")).where("shards > 1")
-    large = broadcast_if_small(pin(large))
+    large = broadcast_if_small(large)
 
     def in_shards(rows: DataFrame) -> DataFrame:
         members = rows.withColumn("cluster", F.explode("clusters")).join(large, "cluster", "left").fillna(1, "shards")

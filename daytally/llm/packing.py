@@ -73,8 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 16_384,
     """
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length").cast("bigint")).otherwise(F.raise_error("A piece does not fit a sequence."))
-    row = F.struct("*").alias("row")
-    keyed = pin(pieces.drop(*_PLACEMENT).select(F.monotonically_increasing_id().alias("key"), length.alias("length"), row))
+    key, row = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
+    keyed = pin(pieces.drop(*_PLACEMENT).select(key, length.alias("length"), row))
 
     alone = keyed.select("key", "length", F.col("key").alias("sequence_id"))
     settled = [alone.where(F.col("length") == capacity).withColumns(_constants(offset=0, partition=-1, gap=0))]

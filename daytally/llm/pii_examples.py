@@ -16,18 +16,18 @@ from daytally.llm.pii_patterns import Span
 # Phrases in English, German, French and Spanish that introduce each kind of personal data.
 _CUES = {
     "name": (
-        *("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Miss", "Dr", "Dr.", "Prof.", "Professor", "my name is", "Name:"),
-        *("signed by", "Herr", "Herrn", "Frau", "Name ist", "Monsieur", "Madame", "Mme", "je m'appelle", "Sr.", "Sra."),
-        *("Señor", "Señora", "me llamo"),
-    ),
+        "Mr | Mr. | Mrs | Mrs. | Ms | Ms. | Miss | Dr | Dr. | Prof. | Professor | my name is | Name: | signed by | "
+        "Herr | Herrn | Frau | Name ist | Monsieur | Madame | Mme | je m'appelle | Sr. | Sra. | Señor | Señora | "
+        "me llamo"
+    ).split(" | "),
     "contact": (
-        *("phone", "phone:", "phone number", "telephone", "tel.", "tel:", "mobile", "fax", "fax:", "call", "call me at"),
-        *("call me on", "Telefon", "Telefon:", "téléphone", "teléfono"),
-    ),
+        "phone | phone: | phone number | telephone | tel. | tel: | mobile | fax | fax: | call | call me at | "
+        "call me on | Telefon | Telefon: | téléphone | teléfono"
+    ).split(" | "),
     "account": (
-        *("account", "account number", "account no.", "IBAN", "IBAN:", "passport", "passport number", "SSN", "SSN:"),
-        *("card number", "Konto", "Kontonummer", "compte", "passeport", "cuenta", "pasaporte"),
-    ),
+        "account | account number | account no. | IBAN | IBAN: | passport | passport number | SSN | SSN: | "
+        "card number | Konto | Kontonummer | compte | passeport | cuenta | pasaporte"
+    ).split(" | "),
 }
 # Layouts of numbers, with # for a digit.
 _LAYOUTS = {

@@ -49,8 +49,8 @@ class TokenizedTexts:
         marks = np.zeros(len(self.starts), np.uint8)
         for own_spans, first, stop in zip(spans, self.offsets, self.offsets[1:]):
             for kind, start, end in own_spans:
-                low, high = self.ends[first:stop].searchsorted(start, "right"), self.starts[first:stop].searchsorted(end)
-                marks[first + low : first + high] = mark_of_kind[kind]
+                low = first + self.ends[first:stop].searchsorted(start, "right")
+                marks[low : first + self.starts[first:stop].searchsorted(end)] = mark_of_kind[kind]
         return marks
 
     def graph(self) -> TokenGraph:

@@ -112,7 +112,7 @@ def _signed(bits: int) -> int:
 def _tiles(cells: DataFrame, tile_size: int) -> DataFrame:
     """Deal the points of each crowded cell into slices, and give every pair of slices a `tile`."""
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
-    marked = cells.join(broadcast_if_small(pin(sizes.where("slices > 1"))), "cell", "left").fillna(1, "slices")
+    marked = cells.join(broadcast_if_small(sizes.where("slices > 1")), "cell", "left").fillna(1, "slices")
     own = dealt(F.col("slices"), "fingerprint")
     copies = marked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))

@@ -23,7 +23,6 @@ from daytally.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
 from daytally.llm.tasks import Batches, text_slices
 from daytally.llm.tokenizing import TOKENIZER_SLICE, DocumentTokenizer, shared_tokenizer
 from daytally.operators.skew import broadcast_if_small
-from daytally.session import pin
 
 _SEGMENT = "start_in_shard bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 _IDS_PER_SEGMENT = 2**19
@@ -81,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # This window runs over one row per file.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = segments.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
-    shards = pin(shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("shard_start")))
+    shards = shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("shard_start"))
     placed = segments.join(broadcast_if_small(shards), "shard")
     placed = placed.select(F.expr("shard_start + start_in_shard AS start"), "n_ids", "doc_ids", "lengths", "blocks")
     return placed.mapInArrow(_decode_segments, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

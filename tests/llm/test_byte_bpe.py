@@ -74,9 +74,8 @@ def test_a_table_with_odd_rows_and_an_empty_one(spark, library):
     path = tokenizer_file(RANKS_FILE)
     for rows in ([*odd_corpus(), (None, "no id")], []):
         found = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), path), path).collect()
-        assert Counter((row.doc_id, tuple(row.ids), tuple(row.offsets), bytes(row.decoded)) for row in found) == Counter(
-            expected(doc_id, text or "") for doc_id, text in rows
-        )
+        hashable = Counter((row.doc_id, tuple(row.ids), tuple(row.offsets), bytes(row.decoded)) for row in found)
+        assert hashable == Counter(expected(doc_id, text or "") for doc_id, text in rows)
 
 
 def test_offsets_allow_a_slice_and_expose_lost_or_unknown_ids(codec):

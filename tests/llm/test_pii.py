@@ -38,7 +38,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, is_valid in rules for m in re.finditer(pattern, text) if is_valid(m[0])]
+    return [(kind, *m.span()) for kind, pattern, passes in rules for m in re.finditer(pattern, text) if passes(m[0])]
 
 
 @pytest.fixture(scope="module")

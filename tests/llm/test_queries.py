@@ -82,7 +82,7 @@ def test_personal_data_lists_the_fixed_forms_first_and_leaves_clean_documents_al
     for row in rows.itertuples():
         listed = ",".join(":".join(map(str, span)) for span in plain_spans(row.text))
         assert row.base_sha256 == sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [*map(listed.count, ("email", "ip", "card", "phone"))]
+        assert all(getattr(row, f"n_{kind}") == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
     assert rows.spans.str.match("name|contact|account").mean() < 0.005
 
 
@@ -111,7 +111,8 @@ def test_the_held_out_fold(beside_documents, name, folds, fold):
 
 
 def test_the_models_do_well_on_held_out_documents(beside_documents, folder):
-    scored, languages, toxicity = (beside_documents(n).query("held_out") for n in ("lm_scoring", "language_id", "toxicity"))
+    names = ("lm_scoring", "language_id", "toxicity")
+    scored, languages, toxicity = (beside_documents(name).query("held_out") for name in names)
     labelled = toxicity.merge(pd.read_parquet(folder / "labels.parquet"))
     assert scored.score.sum() > 0.97 * scored.base_score.sum()
     assert (languages.lang_pred == languages.lang).mean() > 0.99

@@ -24,7 +24,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_classes(prints: dict[int, int], max_distance: int) -> dict[int, int]:
-    links = (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= max_distance)
+    links = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
     return smallest_reachable_by_search(prints, links)
 
 
