@@ -20,6 +20,10 @@ _OPTIONS = {
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "default: the latest day"},
     "--profile": {"choices": PROFILES, "default": ALL_ORDERS.name, "help": "which orders count"},
     "--no-json": {"action": "store_true", "help": "do not write the two JSON outputs"},
+    "--compact": {"action": "store_true", "help": "use the compact layouts for messages and JSON Lines"},
+    "--ordered": {"action": "store_true", "help": "number each day's messages as seq"},
+    "--page-size": {"type": int, "help": "write ordered JSON arrays of this many entries instead of JSON Lines"},
+    "--fold": {"action": "store_true", "help": "afterwards store one row per key, for tools that read the files"},
     "--every": {"help": "keep running at an interval such as '1 minute'; default: stop when caught up"},
     "--queue-url": {"required": True, "help": "the SQS queue"},
     "--pollers": {"type": int, "default": 8, "help": "how many tasks poll at once"},
@@ -35,7 +39,7 @@ _OPTIONS = {
     "--durable": {"action": "store_true", "help": "declare the AMQP queues as durable"},
     "--summary-topic": {"help": "MQTT topic for summaries"},
     "--error-topic": {"help": "MQTT topic for errors"},
-    "--pause": {"type": float, "help": f"seconds after each MQTT message; default {MQTT_PAUSE}"},
+    "--pause": {"type": float, "help": f"seconds between MQTT messages of all senders; default {MQTT_PAUSE}"},
     "--max-connections": {"type": int, "help": "how many tasks may send at once"},
     "--record-to": {"metavar": "FOLDER", "help": "dry run: record the sends there and contact no broker"},
 }
@@ -45,6 +49,8 @@ _MQTT = ("--summary-topic", "--error-topic", "--pause")
 _BROKER = ("--transport", "--broker", "--port", *_AMQP, *_MQTT, "--max-connections", "--record-to", *_LOGIN)
 _QUEUE = ("--queue-url", "--pollers", *_LOGIN)
 _DAILY_JOB = ("--source", "--output", "--profile")
+_SHAPE = ("--no-json", "--compact", "--ordered", "--page-size")
+_BUCKETS = {"nargs": "+", "help": "addresses or patterns such as '/data/shop-*'"}
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
@@ -61,16 +67,18 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
             subparser.add_argument(flag, **_OPTIONS[flag])
         return subparser
 
-    add(commands.run, *_DAILY_JOB, "--date", "--no-json", *_BROKER)
-    add(commands.watch, *_DAILY_JOB, "--every", "--no-json", *_BROKER)
+    add(commands.run, *_DAILY_JOB, "--date", *_SHAPE, *_BROKER)
+    add(commands.watch, *_DAILY_JOB, "--every", *_SHAPE, *_BROKER)
     add(commands.publish, "--output", *_BROKER)
     add(commands.backfill, *_DAILY_JOB, "--first", "--last")
-    buckets = add(commands.buckets, "--output", "--profile")
-    buckets.add_argument("bucket", nargs="+", help="addresses or patterns such as '/data/shop-*'")
+    add(commands.buckets, "--output", "--profile").add_argument("bucket", **_BUCKETS)
+    add(commands.watch_buckets, "--output", "--profile", "--every", *_BROKER).add_argument("bucket", **_BUCKETS)
+    add(commands.ingest_buckets, "--output").add_argument("bucket", **_BUCKETS)
     add(commands.consume, "--output", "--every", *_QUEUE)
     add(commands.round_trip, *_DAILY_JOB, "--date", *_QUEUE)
     add(commands.ingest, "--source", "--tables", "--first", "--last")
-    add(commands.merge, "--tables", "--output", "--date")
+    add(commands.merge, "--tables", "--output", "--date", "--fold")
+    add(commands.audit, "--tables", "--output")
     stream = add(commands.stream, "--tables", "--output", "--every")
     stream.add_argument("job", choices=commands.STREAMS)
     query = add(commands.query, "--tables")

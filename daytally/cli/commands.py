@@ -11,13 +11,16 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from daytally.jobs.backfill import Backfill
+from daytally.jobs.bucket_ingest import BucketIngest
 from daytally.jobs.buckets import BucketJob
 from daytally.jobs.daily import OK, DailyJob, DayStatus
 from daytally.jobs.ingest import ingest_days
 from daytally.jobs.round_trip import run_round_trip
 from daytally.jobs.standing import CustomerMaster, CustomerTotals, OrderBook
+from daytally.plans.messages import COMPACT_LAYOUT
 from daytally.plans.profiles import PROFILES
 from daytally.queries import catalogue
+from daytally.reports.deliveries import DeliveryAudit
 from daytally.reports.spend import daily_summaries
 from daytally.sinks import transports
 from daytally.sinks.clients import Login
@@ -25,13 +28,13 @@ from daytally.sinks.outbox import Outbox
 from daytally.sinks.recording import Recording
 from daytally.sources.dated_files import DatedFiles
 from daytally.sources.queue import Queue
-from daytally.sources.tables import FeedTables
+from daytally.sources.tables import FeedTables, read_table
 from daytally.sources.uploads import read_buckets
 from daytally.storage.table import Table
-from daytally.streaming.arrivals import RunOnArrival, new_files
 from daytally.streaming.corrections import BucketErrorReports
 from daytally.streaming.items import CustomerSpend, OrderItemMatch
 from daytally.streaming.messages import DecodedMessages, HourlyErrorCounts, Inbox, LatestSummaries
+from daytally.streaming.watch import FolderWatch, WatchBuckets, WatchDays
 
 # Read from the environment, so that the password shows in no process list or shell history.
 PASSWORD_VARIABLE = "DAYTALLY_BROKER_PASSWORD"
@@ -58,10 +61,8 @@ def run(spark: SparkSession, options: Namespace) -> int:
 
 
 def watch(spark: SparkSession, options: Namespace) -> int:
-    """Run each day as soon as its three files are there."""
-    trigger = RunOnArrival(_daily_job(spark, options), f"{options.output}/arrivals")
-    trigger.start(new_files(spark, options.source), options.every).awaitTermination()
-    return 0
+    """Run each day as soon as its three files are there, and again when one of them is overwritten."""
+    return _watch(WatchDays(_daily_job(spark, options), options.source, f"{options.output}/watch"), options)
 
 
 def publish(spark: SparkSession, options: Namespace) -> int:
@@ -81,9 +82,20 @@ def buckets(spark: SparkSession, options: Namespace) -> int:
     """Reconcile all days of many shops, each of which has a bucket or folder of small files."""
     job = BucketJob(spark, options.output, PROFILES[options.profile])
     job.run(read_buckets(spark, options.bucket))
-    failures = job.failures.read().count()
-    _print(failures=failures)
-    return int(failures > 0)
+    return _report_failures(job.failures)
+
+
+def watch_buckets(spark: SparkSession, options: Namespace) -> int:
+    """Reconcile and publish the batches of many shops whenever one of their files is new or overwritten."""
+    transport = _transport(spark, options) if options.broker else None
+    return _watch(WatchBuckets(spark, options.bucket, options.output, PROFILES[options.profile], transport), options)
+
+
+def ingest_buckets(spark: SparkSession, options: Namespace) -> int:
+    """Load the files of many shops into three tables, with whatever further columns they have."""
+    job = BucketIngest(spark, options.output)
+    job.run(read_buckets(spark, options.bucket))
+    return _report_failures(job.failures)
 
 
 def consume(spark: SparkSession, options: Namespace) -> int:
@@ -112,7 +124,7 @@ def round_trip(spark: SparkSession, options: Namespace) -> int:
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
     """Add dated files to the Parquet feed tables that the merges, streams and queries read."""
-    source = DatedFiles(spark, options.source)
+    source = DatedFiles(spark, options.source, keep_extra=True)
     days = [day for day in source.days() if options.first <= day <= options.last]
     return _report(ingest_days(source, options.tables, days))
 
@@ -121,13 +133,28 @@ def merge(spark: SparkSession, options: Namespace) -> int:
     """Merge some days into the standing customer totals, customer master and order book."""
     days = _days(options)
     feed = FeedTables(spark, options.tables).read(days)
-    CustomerTotals(spark, f"{options.output}/customer-totals").merge(daily_summaries(feed), days)
-    CustomerMaster(spark, f"{options.output}/customer-master").merge(feed.customers)
-    OrderBook(spark, f"{options.output}/order-book").merge(feed.orders, feed.items)
+    totals = CustomerTotals(spark, f"{options.output}/customer-totals")
+    master = CustomerMaster(spark, f"{options.output}/customer-master")
+    book = OrderBook(spark, f"{options.output}/order-book")
+    totals.merge(daily_summaries(feed), days)
+    master.merge(feed.customers)
+    book.merge(feed.orders, feed.items)
+    for standing in (totals, master, book) if options.fold else ():
+        standing.result.fold()
     _print(merged=days)
     return 0
 
 
+def audit(spark: SparkSession, options: Namespace) -> int:
+    """Compare the log of sent messages with the stored ones: write the differences and print each day's totals."""
+    findings = DeliveryAudit(*(read_table(spark, options.tables, name) for name in ("sent_messages", "queue_messages")))
+    findings.differences().write.parquet(options.output)
+    days = sorted(findings.daily_totals().collect())
+    for totals in days:
+        _print(**totals.asDict())
+    return int(any(totals.missing_count for totals in days))
+
+
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Keep a result current while files are added to the Parquet tables."""
     job, rows = STREAMS[options.job].over_tables(spark, options.tables, options.output)
@@ -164,9 +191,20 @@ def _daily_job(spark: SparkSession, options: Namespace) -> DailyJob:
         profile=PROFILES[options.profile],
         transport=_transport(spark, options) if options.broker else None,
         write_json=not options.no_json,
+        layout=COMPACT_LAYOUT if options.compact else None,
+        ordered=options.ordered,
+        page_size=options.page_size,
     )
 
 
+def _watch(watcher: FolderWatch, options: Namespace) -> int:
+    if options.every:
+        watcher.keep_looking(options.every).awaitTermination()
+    else:
+        watcher.look()
+    return 0
+
+
 def _transport(spark: SparkSession, options: Namespace) -> transports.Transport:
     build, names = TRANSPORTS[options.transport]
     given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
@@ -191,5 +229,11 @@ def _report(statuses: Sequence[DayStatus]) -> int:
     return int(any(status.outcome != OK for status in statuses))
 
 
+def _report_failures(failures: Table) -> int:
+    count = failures.read().count()
+    _print(failures=count)
+    return int(count > 0)
+
+
 def _print(**fields) -> None:
     print(json.dumps(fields, default=str))

@@ -26,13 +26,16 @@ def with_object_fields(rows: DataFrame, name: str, text: Column, fields: Sequenc
     """Add the column `name`: a struct of a JSON object's `fields` as variants, or null if the text is no object.
 
     `from_json` stops after the first value and keeps what it has read of a text that breaks off. So the
-    text is parsed as the first of two array elements, and counts only if the second one is reached. The
-    result comes out of a generator, which keeps later filters from parsing the text again.
+    text is parsed as the first of two array elements, and counts only if the second one is reached. That
+    one holds the text's SHA-256, which the text cannot hold itself in order to forge it.
+
+    The result comes out of a generator, which keeps later filters from parsing the text again.
     """
     variants = ", ".join(f"`{field}`: variant" for field in fields)
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(marked, f"array<struct<{variants}, {_END_MARK}: boolean>>", _STANDARD_JSON)
-    if_complete = F.when(F.get(name, 1)[_END_MARK], F.slice(name, 1, 1))
+    seal = F.sha2(text, 256)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(marked, f"array<struct<{variants}, {_END_MARK}: string>>", _STANDARD_JSON)
+    if_complete = F.when(F.get(name, 1)[_END_MARK] == seal, F.slice(name, 1, 1))
     return rows.withColumn(name, parsed).withColumn(name, F.explode_outer(if_complete))
 
 

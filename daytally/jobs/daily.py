@@ -12,12 +12,13 @@ from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.feed import FeedSource, FileProblem
-from daytally.plans.messages import ERROR, SUMMARY
+from daytally.feed import FeedSource, FileProblem, Intake
+from daytally.plans.messages import ERROR, SUMMARY, Layout
+from daytally.plans.ordering import numbered_messages
 from daytally.plans.profiles import ALL_ORDERS, Profile, reconcile
 from daytally.session import side_by_side
-from daytally.sinks.json_files import JsonResults
-from daytally.sinks.outbox import Outbox
+from daytally.sinks.json_files import JsonArrays, JsonResults
+from daytally.sinks.outbox import DAYS_PER_STEP, Outbox
 from daytally.sinks.publish import SendCounts
 from daytally.sinks.transports import Transport
 
@@ -28,6 +29,9 @@ MISSING_FILE = "missing_file"
 UNREADABLE_FILE = "unreadable_file"
 INVALID_PRICE = "invalid_price"
 
+# For each day that was reconciled: the order whose price stopped it, or None.
+Stopped = dict[date, str | None]
+
 
 @dataclass(frozen=True)
 class DayStatus:
@@ -81,29 +85,49 @@ class DailyJob:
         profile: Profile = ALL_ORDERS,
         transport: Transport | None = None,
         write_json: bool = True,
+        layout: Layout | None = None,
+        ordered: bool = False,
+        page_size: int | None = None,
     ) -> None:
+        """The options beyond the profile and the transport shape the output.
+
+        Args:
+            layout: the JSON fields of the messages and of JSON Lines, if not those of the profile.
+            ordered: number each day's messages from 1 as `seq`, which costs a second scan and a sort.
+            page_size: write JSON arrays of this many entries instead of JSON Lines. This implies `ordered`.
+        """
         self.source = source
         self.profile = profile
         self.transport = transport
+        self.layout = layout or profile.layout
+        self.ordered = ordered or page_size is not None
         self.outbox = Outbox(source.spark, f"{output}/outbox")
-        self.json = JsonResults(source.spark, output, profile.layout, rebalance=False) if write_json else None
+        self.json: JsonResults | JsonArrays | None = None
+        if write_json and page_size is not None:
+            self.json = JsonArrays(source.spark, output, page_size)
+        elif write_json:
+            labels = {"seq": "bigint"} if ordered else None
+            self.json = JsonResults(source.spark, output, self.layout, labels, rebalance=False)
 
     def run(self, day: date | None = None) -> DayStatus:
         """Run one day, by default today."""
         return self.run_days([day or date.today()])[0]
 
-    def run_days(self, days: Iterable[date]) -> list[DayStatus]:
-        """Run many days in the same Spark jobs. A day that fails sends nothing and stops no other."""
+    def run_days(self, days: Iterable[date], run_id: str | None = None) -> list[DayStatus]:
+        """Run many days in the same Spark jobs. A day that fails sends nothing and stops no other.
+
+        A run with a `run_id` is resumed by calling it again. The days that it has stored keep their messages
+        and ids, and since it sends day by day, those that it has finished are not sent again.
+        """
         days = sorted(set(days))
-        intake = self.source.intake(days)
-        stopped, sent = {}, Counter()
+        stopped = self._stored_by(run_id)
+        intake = self.source.intake([day for day in days if day not in stopped])
         if intake.days:
-            with reconcile(intake.feed, self.profile) as result:
-                self.outbox.store(result.messages, intake.days, self.profile.layout)
-                stopped = dict(result.stopped.collect())
-            _, sent = side_by_side(
-                self.source.spark, partial(self._write_json, intake.days), partial(self._publish, intake.days)
-            )
+            stopped = self._store(intake, stopped, run_id)
+        sent: SendCounts = Counter()
+        if stopped:
+            publish = partial(self._publish, list(stopped), day_by_day=run_id is not None)
+            _, sent = side_by_side(self.source.spark, partial(self._write_json, list(stopped)), publish)
 
         statuses = []
         for day in days:
@@ -116,12 +140,29 @@ class DailyJob:
             statuses.append(status)
         return statuses
 
+    def _store(self, intake: Intake, earlier: Stopped, run_id: str | None) -> Stopped:
+        """The run is noted in the same commit as its messages, so the two cannot disagree after a stop."""
+        with reconcile(intake.feed, self.profile) as result:
+            stopped = earlier | dict.fromkeys(intake.days) | dict(result.stopped.collect())
+            messages = numbered_messages(intake.feed, self.profile, result) if self.ordered else result.messages
+            run = {"id": run_id, "stopped": {day.isoformat(): order for day, order in stopped.items()}}
+            self.outbox.store(messages, intake.days, self.layout, notes={"run": run})
+        return stopped
+
+    def _stored_by(self, run_id: str | None) -> Stopped:
+        run = self.outbox.notes().get("run", {})
+        if run_id is None or run.get("id") != run_id:
+            return {}
+        return {date.fromisoformat(day): order for day, order in run["stopped"].items()}
+
     def _write_json(self, days: list[date]) -> None:
         if self.json:
             self.json.write(self.outbox.read(days), days)
 
-    def _publish(self, days: list[date]) -> SendCounts:
-        return self.outbox.publish(self.transport, days) if self.transport else Counter()
+    def _publish(self, days: list[date], day_by_day: bool) -> SendCounts:
+        if not self.transport:
+            return Counter()
+        return self.outbox.publish(self.transport, days, 1 if day_by_day else DAYS_PER_STEP)
 
 
 def status_report(spark: SparkSession, statuses: Iterable[DayStatus]) -> DataFrame:

@@ -34,7 +34,7 @@ class ErrorNotices:
             )
             for rule in self._rules
         )
-        self.outbox.store(tagged(errors, ERROR), distinct_days(feed.batches()), ALL_ORDERS_LAYOUT)
+        self.outbox.store(tagged(errors, ERROR), distinct_days(feed.batches()), ALL_ORDERS_LAYOUT, F.col("message_id"))
 
     @staticmethod
     def trace(received: DataFrame) -> DataFrame:

@@ -87,6 +87,8 @@ ITEM_DRIVEN_LAYOUT = Layout(
     summary=_fields("customer_reference", "order_count", "total_price", "type"),
     error=_ERROR_FIELDS,
 )
+# The entries of JSON arrays, whatever the profile.
+ARRAY_LAYOUT = Layout(summary=_fields("type", "customer_reference", "order_count", "total_price"), error=_ERROR_FIELDS)
 COMPACT_LAYOUT = Layout(
     summary={
         "customer_reference": "customer_reference",

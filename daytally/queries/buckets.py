@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.feed import REFERENCES
+from daytally.jobs.bucket_ingest import BucketIngest
 from daytally.jobs.buckets import BucketJob
 from daytally.plans.messages import SUMMARY
-from daytally.queries.definitions import UPLOADS
+from daytally.queries.definitions import UPLOADS, suffixed
 from daytally.reports import uploads as reports
 from daytally.session import new_work_folder
 from daytally.sources import uploads as objects
@@ -35,6 +36,35 @@ QUALIFY sum(count(i.record_no) - count(i.amount)) OVER (PARTITION BY bucket_name
 """
 
 
+def ingest_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every shop's files with all their columns, and return the order lines that carry them."""
+    job = BucketIngest(spark, new_work_folder(spark, "bucket-ingest"))
+    job.run(_uploads(spark, folder))
+    return job.lines()
+
+
+INGEST_EXTRA_COLUMNS_SQL = f"""{UPLOADS}, loaded AS (
+    SELECT r.*, coalesce(others, []) AS others
+    FROM (FROM batch_records WHERE is_latest) r LEFT JOIN (
+        SELECT upload_id, record_no, list({{name: column_name, value: coalesce(value, '')}} ORDER BY place) AS others
+        FROM cells JOIN headers USING (upload_id, column_name) JOIN uploads USING (upload_id)
+        WHERE (column_name <> 'customer_reference' OR entity = 'items')
+            AND (column_name <> 'order_reference' OR entity = 'customers')
+        GROUP BY ALL
+    ) USING (upload_id, record_no)
+    ANTI JOIN (FROM file_checks WHERE status <> 'ok' AND missing_columns IS DISTINCT FROM 'total_price')
+        USING (bucket_name, batch_date)
+), lines AS (
+    SELECT bucket_name, batch_date, o.record_no AS order_no, i.record_no AS item_no, o.customer_reference,
+        order_reference, {suffixed("o.others", "i.others")} AS others
+    FROM (FROM loaded WHERE entity = 'orders') o
+    JOIN (FROM loaded WHERE entity = 'items') i USING (bucket_name, batch_date, order_reference)
+)
+SELECT l.* EXCLUDE (others), c.record_no AS customer_no, {suffixed("l.others", "c.others")} AS fields
+FROM lines l JOIN (FROM loaded WHERE entity = 'customers') c USING (bucket_name, batch_date, customer_reference)
+"""
+
+
 def object_store_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The references and prices in every current batch file, addressed by bucket and key; '' where absent."""
     files = objects.decoded(objects.current_objects(objects.batch_files(_uploads(spark, folder))))
@@ -80,7 +110,7 @@ FROM judged GROUP BY upload_id, column_name
 
 def batch_input_check(spark: SparkSession, folder: str) -> DataFrame:
     """For every batch, which of its three files is missing or unreadable, and why."""
-    return objects.check_batches(objects.current_batch_files(_uploads(spark, folder)))
+    return objects.check_batches(objects.current_statuses(_uploads(spark, folder)))
 
 
 BATCH_INPUT_CHECK_SQL = f"""{UPLOADS}

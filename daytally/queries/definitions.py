@@ -185,3 +185,11 @@ WITH bodies AS (
 def folded(column: str) -> str:
     """A status without surrounding spaces and with A to Z in lower case."""
     return f"translate(trim(coalesce({column}, ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def suffixed(left: str, right: str) -> str:
+    """Two lists of named values as one, in which the names that both have end in _x and _y."""
+    return " || ".join(
+        f"[{{name: f.name || if(f.name IN [g.name FOR g IN {other}], '{suffix}', ''), value: f.value}} FOR f IN {own}]"
+        for own, other, suffix in ((left, right, "_x"), (right, left, "_y"))
+    )

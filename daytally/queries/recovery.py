@@ -13,11 +13,12 @@ from daytally.jobs.error_notices import ErrorNotices
 from daytally.jobs.standing import CustomerMaster, CustomerTotals, OrderBook
 from daytally.operators.keyed import distinct_days
 from daytally.queries.definitions import FEED
+from daytally.reports.deliveries import DeliveryAudit
 from daytally.reports.spend import daily_summaries
 from daytally.session import new_work_folder
 from daytally.sinks import transports
 from daytally.sinks.recording import OUTAGE, Recording
-from daytally.sources.tables import FeedTables, read_feed
+from daytally.sources.tables import FeedTables, read_feed, read_table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +68,23 @@ SELECT if(rule = 'unknown_customer', 'orders', 'items') AS source, * EXCLUDE (ru
 """
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that were sent but not stored, or stored but not sent. Each day's totals are logged."""
+    audit = DeliveryAudit(read_table(spark, folder, "sent_messages"), read_table(spark, folder, "queue_messages"))
+    for totals in sorted(audit.daily_totals().collect()):
+        log.info("%s: %d sent, %d stored, %d missing, %d surplus", *totals)
+    return audit.differences()
+
+
+DELIVERY_AUDIT_SQL = """
+SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_date, body, count(send_id) AS sent_count,
+    count(DISTINCT message_id) AS stored_count, greatest(sent_count - stored_count, 0) AS missing_count,
+    greatest(stored_count - sent_count, 0) AS surplus_count
+FROM (FROM sent_messages UNION ALL BY NAME FROM queue_messages)
+GROUP BY sent_date, body HAVING sent_count <> stored_count
+"""
+
+
 def customer_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the daily summaries into standing totals per customer, the last day twice over."""
     source = FeedTables(spark, folder)

@@ -9,12 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.json_text import encode
 from daytally.operators.keyed import distinct_days
 from daytally.operators.reshape import stack
-from daytally.plans.messages import ERROR, MESSAGE_COLUMNS, SUMMARY, Layout, tagged
-from daytally.session import side_by_side
+from daytally.operators.sequence import pages_of
+from daytally.plans.messages import ARRAY_LAYOUT, ERROR, MESSAGE_COLUMNS, SUMMARY, Layout, tagged
+from daytally.session import pin, side_by_side
 from daytally.storage.table import Table
 
+_OUTPUTS = {SUMMARY: "summaries", ERROR: "errors"}
+
 
 class JsonResults:
     """Two JSON Lines outputs, `<root>/summaries` and `<root>/errors`, with null fields written out."""
@@ -41,7 +45,7 @@ class JsonResults:
                 file_format="json",
                 rebalance=rebalance,
             )
-            for message_type, name in ((SUMMARY, "summaries"), (ERROR, "errors"))
+            for message_type, name in _OUTPUTS.items()
         }
 
     def write(self, messages: DataFrame, days: Sequence[date] | None = None) -> None:
@@ -62,6 +66,36 @@ class JsonResults:
         return stack(outputs).select(*self._labels, *MESSAGE_COLUMNS)
 
 
+class JsonArrays:
+    """Two outputs, `<root>/summaries` and `<root>/errors`, with one JSON array of `page_size` on each line."""
+
+    def __init__(self, spark: SparkSession, root: str, page_size: int) -> None:
+        if page_size < 1:
+            raise ValueError("A page must hold at least one row.")
+        self._spark, self._root, self._page_size = spark, root, page_size
+
+    def write(self, messages: DataFrame, days: Sequence[date]) -> None:
+        """Replace these days by the messages in the order of their `seq`. A day without any gets '[]'."""
+        writes = (partial(self._write, messages.where(F.col("type") == kind), kind, days) for kind in _OUTPUTS)
+        side_by_side(self._spark, *writes)
+
+    def paged(self, messages: DataFrame) -> DataFrame:
+        """Add each message's `entry_no` among those of its day and type, and the `page_no` that it is on."""
+        firsts = messages.groupBy("batch_date", "type").agg(F.min("seq").alias("first_seq"))
+        numbered = messages.join(F.broadcast(firsts), ["batch_date", "type"])
+        page_no = F.expr(f"(seq - first_seq) div {self._page_size} + 1")
+        return numbered.withColumns({"entry_no": F.expr("seq - first_seq + 1"), "page_no": page_no}).drop("first_seq")
+
+    def _write(self, messages: DataFrame, message_type: str, days: Sequence[date]) -> None:
+        entry = F.struct(*ARRAY_LAYOUT.fields(message_type))
+        pages = pages_of(self.paged(messages), ["batch_date"], "entry_no", entry, self._page_size)
+        filled = pages.select("batch_date", "page_no", encode(F.col("page")).alias("json_text"))
+        each_day = F.explode(F.lit(list(days))).alias("batch_date")
+        first_pages = self._spark.range(1, 2).select(each_day, F.col("id").alias("page_no"))
+        all_pages = filled.join(first_pages, ["batch_date", "page_no"], "full").fillna("[]", "json_text")
+        write_json_arrays(pin(all_pages), f"{self._root}/{_OUTPUTS[message_type]}")
+
+
 def write_json_arrays(pages: DataFrame, root: str) -> Table:
     """Replace the days in `pages` by their `json_text`: one array per line, in page order across the parts.
 

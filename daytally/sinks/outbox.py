@@ -7,15 +7,17 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.plans.messages import MESSAGE_COLUMNS, Layout
 from daytally.sinks.publish import SendCounts, publish
 from daytally.sinks.transports import Transport
-from daytally.storage.table import Table
+from daytally.storage.table import Notes, Table
 
-_COLUMNS = {"batch_date": "date", "message_id": "string", **MESSAGE_COLUMNS, "record": "string"}
+DAYS_PER_STEP = 31
+
+_COLUMNS = {"batch_date": "date", "message_id": "string", "seq": "bigint", **MESSAGE_COLUMNS, "record": "string"}
 _STORED, _SENT = "stored", "sent"
 # Sending takes far longer than reading, so files are kept small enough for many tasks to share a large day.
 _MESSAGES_PER_FILE = 100_000
@@ -28,18 +30,29 @@ class Outbox:
         schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
         self._table = Table(spark, root, schema, by_day="batch_date", rebalance=False, rows_per_file=_MESSAGES_PER_FILE)
 
-    def store(self, messages: DataFrame, days: Sequence[date], layout: Layout) -> None:
+    def store(
+        self,
+        messages: DataFrame,
+        days: Sequence[date],
+        layout: Layout,
+        message_id: Column | None = None,
+        notes: Notes | None = None,
+    ) -> None:
         """Replace the messages of these days, which makes the days due for sending again.
 
-        Messages that do not bring a `message_id` get a random one. Equal errors rightly repeat, so only
-        this id tells a consumer a second delivery from a second error.
+        By default a message gets a random id, followed by `/<seq>` if it is numbered. Equal errors rightly
+        repeat, so only this id tells a consumer a second delivery from a second error.
         """
+        if message_id is None:
+            message_id = F.concat_ws("/", F.expr("uuid()"), *{"seq"}.intersection(messages.columns))
         # Ids are drawn after the last shuffle. Before it, a task that is run again could give one to another row.
-        messages = messages.hint("rebalance", "batch_date")
-        if "message_id" not in messages.columns:
-            messages = messages.withColumn("message_id", F.expr("uuid()"))
-        marks = {day.isoformat(): _STORED for day in days}
-        self._table.replace(messages.withColumn("record", layout.encode()), days, marks)
+        spread = messages.hint("rebalance", "batch_date")
+        rows = spread.withColumns({"message_id": message_id, "record": layout.encode()})
+        self._table.replace(rows, days, {day.isoformat(): _STORED for day in days} | dict(notes or {}))
+
+    def notes(self) -> Notes:
+        """The `notes` that were stored together with the messages."""
+        return self._table.notes()
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         return self._table.read(days)
@@ -47,7 +60,9 @@ class Outbox:
     def unsent_days(self) -> list[date]:
         return sorted(date.fromisoformat(day) for day, mark in self._table.notes().items() if mark == _STORED)
 
-    def publish(self, transport: Transport, days: Sequence[date] | None = None, days_per_step: int = 31) -> SendCounts:
+    def publish(
+        self, transport: Transport, days: Sequence[date] | None = None, days_per_step: int = DAYS_PER_STEP
+    ) -> SendCounts:
         """Send the unsent days, or those of them that are among `days`, oldest first.
 
         The days of a step are sent together and marked only when all their messages are out. A restart

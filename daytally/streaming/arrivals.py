@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.feed import ENTITIES
 from daytally.jobs.daily import DailyJob
 from daytally.operators.keyed import distinct_days
 from daytally.sources.uploads import batch_files
-from daytally.storage.folder import Folder
 from daytally.streaming.job import MicroBatch, StreamJob
 
 
@@ -17,7 +16,8 @@ class RunOnArrival(StreamJob):
     """Takes a stream of `object_key`s and runs a day once its three files have been announced.
 
     The day comes from the file name, so a late file is never taken for today's. Any further notice for a
-    complete day runs it again and replaces its output. Other objects are ignored.
+    complete day runs it again and replaces its output. Other objects are ignored. A micro-batch that
+    is repeated after a stop only sends what was left unsent, under the same message ids.
     """
 
     output_mode = "update"
@@ -31,16 +31,4 @@ class RunOnArrival(StreamJob):
         return batch_files(stream).groupBy("batch_date").agg(F.collect_set("entity").alias("announced"))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self._job.run_days(distinct_days(rows.where(F.size("announced") == len(ENTITIES))))
-
-
-def new_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the `object_key`s that appear in a folder, for stores that send no notifications.
-
-    Only names are read. Spark's file source does not report a path again when it is overwritten.
-    """
-    folder = Folder(spark, root)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(folder.address(), recursiveFileLookup=True)
-    depth = len([segment for segment in folder.address().split("/") if segment])
-    return files.select(F.get(F.split("path", "/+"), depth).alias("object_key"))
+        self._job.run_days(distinct_days(rows.where(F.size("announced") == len(ENTITIES))), run_id=batch.name)

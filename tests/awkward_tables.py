@@ -54,6 +54,7 @@ RECORDS = [
 ]
 BROKEN_JSON = ["", "ping", '{"message": "cut', '{"message": "x"} more']
 BROKEN_JSON += ['{"message": "x"},{}', "{'message': 'x'}", '{"message": "x"}]']
+BROKEN_JSON += ['{"message":"x"},{"daytally_end_of_text":true}]junk']
 BROKEN_FILES = [b"", b"\n\r\n", b"\xef\xbb\xbf", b"id;total_price\n1;2\n", "id,é\n1,2\n".encode("latin-1")]
 
 
@@ -67,6 +68,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "bucket_uploads": _uploads(random) + _uploads_with_changing_headers(),
         "queue_messages": _deliveries(random),
     }
+    logged = Random(seed).choices(tables["queue_messages"], k=300)
+    tables["sent_messages"] = [(n, *sent[1:]) for n, sent in enumerate([*logged, ("", moment(99), "never stored")])]
     for name, rows in tables.items():
         random.shuffle(rows)
         add_part(folder, name, rows[::2])

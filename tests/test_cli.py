@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from daytally.cli import main
+from daytally.plans.lines import matched_lines
 from daytally.sinks.outbox import Outbox
 from daytally.sinks.recording import Recording
+from daytally.sources.tables import read_feed
 from daytally.storage.table import Table
-from tests.support import DAY, EDGE_BATCH, bag, day, write_batch
+from tests.support import DAY, EDGE_BATCH, add_part, bag, day, moment, write_batch
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +50,57 @@ def test_watch_runs_the_complete_days(spark, tmp_path, folders):
     assert bag(Outbox(spark, str(tmp_path / "out" / "outbox")).read(), "batch_date") == {(DAY,): 7}
 
 
+def test_paged_arrays_and_compact_messages(spark, tmp_path, folders):
+    write_batch(tmp_path / "in", day(1), {entity: text.splitlines()[0] for entity, text in EDGE_BATCH.items()})
+    broker = ["--transport", "amqp", "--broker", "localhost", "--record-to", str(tmp_path / "broker")]
+    assert main(["run", *folders, "--date", "2024-02-28", "2024-02-29", "--page-size", "2", "--compact", *broker]) == 0
+
+    def arrays(output: str, when) -> list[list[dict]]:
+        [folder] = Table.open(spark, str(tmp_path / "out" / output)).folders([when])
+        parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+    summaries = [
+        {"type": "customer_message", "customer_reference": name, "order_count": count, "total_price": spend}
+        for name, count, spend in (("c1", 3, 11.5), ("c2", 1, 4), ("c3", 1, 0))
+    ]
+    lost = {"customer_reference": None, "order_reference": "o9", "message": "Order reference not found in orders."}
+    unlisted, orphans = arrays("errors", DAY)
+    assert arrays("summaries", DAY) == [summaries[:2], summaries[2:]]
+    assert [error["order_reference"] for error in unlisted] == ["o5", "o6"]
+    assert orphans == [{"type": "error_message", **lost}] * 2
+    assert arrays("summaries", day(1)) == arrays("errors", day(1)) == [[]]
+    payloads = bag(Recording(spark, str(tmp_path / "broker")).messages(), "payload")
+    assert payloads['{"customer_reference":"c1","total_amount_spent":11.50,"number_of_orders":3}',] == 1
+    assert payloads['{"customer_reference":null,"error_message":"Order reference not found in orders."}',] == 2
+
+
+def test_ingest_keeps_further_columns_and_joins_carry_them(spark, tmp_path, folders):
+    customers, items = 'address,customer_reference\n"1 Way\nTown",c2\n', "order_reference,a.b`,total_price\no3,x,4\n"
+    write_batch(tmp_path / "in", DAY, {"customers": customers, "items": items})
+    assert main(["ingest", *folders[:2], "--tables", str(tmp_path / "tables"), "--last", "2024-02-28"]) == 0
+    [line] = matched_lines(read_feed(spark, str(tmp_path / "tables"), keep_extra=True)).collect()
+    assert (line.extra_x, line.extra_y, line.extra) == ({}, {"a.b`": "x"}, {"address": "1 Way\nTown"})
+
+
+def test_the_commands_for_many_shops(spark, tmp_path, folders, capsys):
+    assert main(["watch-buckets", folders[1], "--output", str(tmp_path / "watched")]) == 0
+    assert main(["ingest-buckets", folders[1], "--output", str(tmp_path / "loaded")]) == 1
+    assert printed(capsys) == [{"failures": 2}]
+    for table in ("watched/messages", "loaded/items"):
+        assert bag(Table.open(spark, str(tmp_path / table)).read(), "bucket_name", "batch_date") == {("in", DAY): 7}
+
+
+def test_audit_prints_the_totals_of_every_day(spark, tmp_path, capsys):
+    add_part(tmp_path, "sent_messages", [(1, moment(0), "a"), (2, moment(24), "a"), (3, moment(25), "a")])
+    add_part(tmp_path, "queue_messages", [("m1", moment(0), "a")] * 2 + [("m2", moment(24), "A")])
+    assert main(["audit", "--tables", str(tmp_path), "--output", str(tmp_path / "differences")]) == 1
+    totals = [tuple(line.values()) for line in printed(capsys)]
+    assert totals == [("2024-02-28", 1, 1, 0, 0), ("2024-02-29", 2, 1, 2, 1)]
+    differences = bag(spark.read.parquet(str(tmp_path / "differences")))
+    assert differences == {(day(1), "a", 2, 0, 2, 0): 1, (day(1), "A", 0, 1, 0, 1): 1}
+
+
 def test_backfill_takes_a_range(folders, capsys):
     assert main(["backfill", *folders, "--last", "2024-02-28"]) == 0
     assert [line["status_code"] for line in printed(capsys)] == [200]
@@ -61,7 +115,7 @@ def test_query_writes_its_result(spark, data_dir, tmp_path):
 def test_ingested_files_feed_the_merges_and_streams(spark, tmp_path, folders, capsys):
     source, output, tables = folders[:2], folders[2:], ["--tables", str(tmp_path / "tables")]
     assert main(["ingest", *source, *tables, "--last", "2024-02-28"]) == 0
-    assert main(["merge", *tables, *output, "--date", "2024-02-28"]) == 0
+    assert main(["merge", *tables, *output, "--date", "2024-02-28", "--fold"]) == 0
     assert main(["stream", "customer-spend", *tables, *output]) == 0
 
     totals = Table.open(spark, str(tmp_path / "out" / "customer-totals" / "totals")).read()

@@ -127,3 +127,25 @@ def test_a_rerun_replaces_only_the_days_that_it_could_read(spark, tmp_path):
     job.run_days(days[:3])
 
     assert bag(job.json.read(), "batch_date") == {(DAY,): 8, (day(2),): 7, (day(3),): 7}
+
+
+@pytest.mark.parametrize(
+    ("profile", "customers", "orders"),
+    [
+        (ALL_ORDERS, ["c3", "c1", "c2"], ["o5", "o6", "o9", "o9", "a"]),
+        (MATCHED, ["c1", "c2", "c3"], ["o5", "o6", "o9", "o9", "a"]),
+        (ITEM_DRIVEN, ["c1", "c2", "c9", "", "undefined", "c3"], ["o1", "o9", "o6", "o9", "o9", "a"]),
+    ],
+    ids=["all_orders", "matched", "item_driven"],
+)
+def test_an_ordered_run_numbers_summaries_and_then_errors(spark, tmp_path, profile, customers, orders):
+    with_first_order = EDGE_BATCH["orders"].replace("\n", "\n0,c3,Delivered,o0,0\n", 1)
+    write_batch(tmp_path / "in", DAY, {**with_item("8,a,H,1,1\n9,o0,I,1,1"), "orders": with_first_order})
+    job = DailyJob(DatedFiles(spark, str(tmp_path / "in")), str(tmp_path / "out"), profile=profile, ordered=True)
+
+    job.run(DAY)
+
+    written = {record["seq"]: record["customer_reference"] for record in written_records(job, SUMMARY)}
+    written |= {record["seq"]: record["order_reference"] for record in written_records(job, ERROR)}
+    assert written == dict(enumerate(customers + orders, start=1))
+    assert all(row.message_id.endswith(f"/{row.seq}") for row in job.outbox.read().collect())

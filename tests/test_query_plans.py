@@ -9,7 +9,7 @@ import pytest
 from daytally.plans.profiles import PROFILES, reconcile
 from daytally.queries import catalogue
 from daytally.sources.tables import FeedTables
-from tests.support import DAY, physical_plan, settings
+from tests.support import DAY, physical_plan, settings, stages_of
 
 QUERIES = catalogue()
 
@@ -49,6 +49,30 @@ def test_all_item_rules_share_one_scan(plan_of, name):
     assert plan_of(name).count("daily_items.parquet") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("compact_messages", {"items": 1, "orders": 2, "customers": 1}),
+        ("ordered_summaries", {"items": 1, "orders": 3, "customers": 1}),
+        ("matched_lines", {"items": 2, "orders": 2, "customers": 2}),
+        ("approx_orphan_screen", {"items": 1, "orders": 1}),
+        ("price_outliers", {"items": 2}),
+        ("price_imputation", {"items": 2}),
+    ],
+)
+def test_how_often_a_query_scans_each_table(spark, data_dir, name, passes):
+    folder = str(data_dir / "sf0.001")
+    stages = stages_of(spark, lambda: QUERIES[name](spark, folder).collect())
+    allowed = sum(count * FeedTables(spark, folder).frames[entity].count() for entity, count in passes.items())
+    assert 0 < sum(stage.inputRecords() for stage in stages) <= allowed
+
+
+def test_the_input_check_judges_files_before_its_shuffle(plan_of):
+    *above_a_shuffle, at_the_scan = plan_of("batch_input_check").split("Exchange")
+    assert "file_bytes" not in "".join(above_a_shuffle) + at_the_scan.splitlines()[1]
+
+
 def test_a_rule_reads_only_what_it_needs(plan_of):
     assert "daily_orders" not in plan_of("check_negative_price")
     assert "total_price" not in plan_of("check_unknown_order")
