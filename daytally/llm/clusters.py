@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _ITERATIONS = 8
+_MAX_CLIQUES = 256
+_ROUNDING_MARGIN = 1e-5
 _VECTORS_PER_STEP = 1_024
 
 
@@ -34,6 +36,31 @@ class Clusters:
         return clusters.reshape(len(rows), -1)[rows, np.argsort(-closeness.reshape(len(rows), -1))[:, :overlap]]
 
 
+@dataclass(frozen=True)
+class Cliques:
+    """Balls of half the linking angle, inside which the triangle inequality links every pair."""
+
+    centres: np.ndarray
+    min_cosine_to_centre: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, min_cosine: float, min_members: float) -> Cliques:
+        """Put a ball on each clump that has at least `min_members` vectors of the sample."""
+        seeds = np.random.default_rng(0).permutation(sample)[:_MAX_CLIQUES]
+        centres, is_free = [], np.ones(len(sample), bool)
+        for is_near in seeds @ sample.T >= min_cosine:
+            if np.count_nonzero(is_near & is_free) >= min_members:
+                centre = sample[is_near & is_free].sum(0, np.float64)
+                centres.append(centre / np.linalg.norm(centre))
+                is_free &= ~is_near
+        return cls(np.reshape(centres, (-1, sample.shape[1])), np.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The last ball that holds each vector, numbered from 1, or 0 if none does."""
+        is_inside = vectors @ self.centres.T >= self.min_cosine_to_centre
+        return (is_inside * np.arange(1, len(self.centres) + 1)).max(1, initial=0)
+
+
 def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Higher for nearer centres: minus half the squared distance, up to a constant for each vector."""
     return np.ascontiguousarray(vectors) @ centres.T - np.vecdot(centres, centres) / 2

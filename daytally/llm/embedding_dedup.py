@@ -9,6 +9,8 @@
    repeated with more overlap and a wider beam.
 
 Tasks report counts and spanning stars, never pairs, so the output of a clump of near copies stays linear.
+So does the work for a tight clump that is larger than a shard: its members provably all link with each other,
+and only their links with other nodes are searched for.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.arrays import from_lists, item_sums, offsets_of, owners, padded, to_lists
-from daytally.llm.clusters import Clusters
+from daytally.llm.clusters import Cliques, Clusters
 from daytally.llm.columns import dealt, is_finite_vector
 from daytally.llm.components import smallest_reachable, stars
 from daytally.llm.proximity_graph import build_graph, medoids, range_search
@@ -35,6 +37,7 @@ from daytally.session import pin
 # The search also passes through points that are slightly out of range.
 _RANGE_SLACK = 0.03
 _ROWS_PER_STEP = 512
+_MIN_SAMPLED_CLIQUE = 16
 _LINKS = "node bigint, root bigint, n_nodes bigint, n_vectors bigint"
 
 
@@ -114,10 +117,12 @@ def _audited_links(
     sample = _unit_vectors(bounded_sample(nodes, "node", sample_size, count).toArrow().sort_by("node"))
     wanted_clusters = 2 * count * settings.overlap / settings.shard_size
     clusters = Clusters.fit(sample, max(round(math.sqrt(wanted_clusters)), 1))
+    cliques = Cliques.find(sample, min_cosine, max(settings.shard_size * len(sample) / count, _MIN_SAMPLED_CLIQUE))
     audited = bounded_sample(nodes, "node", min(settings.audit_size, sample_size), count).toArrow()
     true_links = _count_links_by_brute_force(nodes, audited, min_cosine)
     for _ in range(settings.max_attempts):
-        links = pin(_links(nodes, count, clusters, min_cosine, settings))
+        placed = pin(_placed(nodes, clusters, cliques, settings.overlap))
+        links = pin(stack([_searched_links(placed, count, min_cosine, settings), _links_within_cliques(placed)]))
         recall = _recall(links, audited["node"], true_links)
         if recall >= settings.min_recall:
             break
@@ -125,24 +130,44 @@ def _audited_links(
     return links, recall
 
 
-def _links(nodes: DataFrame, count: int, clusters: Clusters, min_cosine: float, settings: GraphSettings) -> DataFrame:
-    """For each tile and linked node in it: the `root` of its star, and the nodes and vectors linked to it."""
+def _placed(nodes: DataFrame, clusters: Clusters, cliques: Cliques, overlap: int) -> DataFrame:
+    """Add each node's nearest `clusters`, and its `clique`, which is 0 for most."""
     shared = once_per_worker(lambda: clusters)
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_clusters(embedding: pa.Array) -> pa.Array:
-        steps = pa.table({"embedding": embedding}).to_batches(_ROWS_PER_STEP)
-        nearest = np.vstack([shared().nearest(_unit_vectors(step), settings.overlap) for step in steps])
-        return to_lists(nearest.ravel(), np.arange(len(nearest) + 1) * nearest.shape[1])
+    def place(batches: Batches) -> Batches:
+        for step in _in_steps(batches):
+            vectors = _unit_vectors(step)
+            nearest = shared().nearest(vectors, overlap)
+            lists = to_lists(nearest.ravel(), np.arange(len(step) + 1) * nearest.shape[1])
+            yield step.append_column("clusters", lists).append_column("clique", pa.array(cliques.of(vectors)))
+
+    return nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, clusters array<bigint>, clique bigint")
+
+
+def _links_within_cliques(nodes: DataFrame) -> DataFrame:
+    members = nodes.where("clique > 0")
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("root"), (F.count("*") - 1).alias("n_nodes"), F.sum("copies").alias("vectors")
+    )
+    n_vectors = (F.col("vectors") - F.col("copies")).alias("n_vectors")
+    return members.join(F.broadcast(cliques), "clique").select("node", "root", "n_nodes", n_vectors)
 
-    nodes = pin(nodes.withColumn("clusters", nearest_clusters("embedding")))
-    sizes = nodes.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
-    large = sizes.select("cluster", F.ceil(F.col("count") / settings.shard_size).alias("shards")).where("shards > 1")
-    large = broadcast_if_small(large)
+
+def _searched_links(nodes: DataFrame, count: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """For each tile and linked node in it: the `root` of its star, and the nodes and vectors linked to it."""
+    # Within a cluster, each clique has shards of its own. A cluster that is not listed here is a single shard.
+    sizes = nodes.select(F.explode("clusters").alias("cluster"), "clique").groupBy("cluster", "clique").count()
+    parts = F.collect_list(F.struct("clique", F.ceil(F.col("count") / settings.shard_size)))
+    divided = sizes.groupBy("cluster").agg(F.map_from_entries(parts).alias("shards"))
+    divided = broadcast_if_small(divided.where("size(shards) > 1 OR shards[0] IS DISTINCT FROM 1"))
+
+    def shard(clique: Column, number: Column) -> Column:
+        return F.shiftleft(clique, 32) + number
 
     def in_shards(rows: DataFrame) -> DataFrame:
-        members = rows.withColumn("cluster", F.explode("clusters")).join(large, "cluster", "left").fillna(1, "shards")
-        return members.withColumn("shard", dealt(F.col("shards"), "node"))
+        members = rows.withColumn("cluster", F.explode("clusters")).join(divided, "cluster", "left")
+        members = members.withColumn("shards", F.expr("coalesce(shards, map(0L, 1L))"))
+        return members.withColumn("shard", shard(F.col("clique"), dealt(F.expr("shards[clique]"), "node")))
 
     groups = math.ceil(2 * count * settings.overlap / settings.shard_size)
     members = in_shards(nodes).select("cluster", "shard", "node", "embedding")
@@ -150,10 +175,17 @@ def _links(nodes: DataFrame, count: int, clusters: Clusters, min_cosine: float,
     lists = per_group(members, ["cluster", "shard"], groups, build, "node bigint, neighbours array<bigint>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
-    tiles = in_shards(nodes.join(united, "node")).withColumn("other", F.expr("explode(sequence(0, shards - 1))"))
-    tiles = tiles.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+    other = shard(F.col("other_clique"), F.col("other_number"))
+    tiles = (
+        in_shards(nodes.join(united, "node"))
+        .select("*", F.explode("shards").alias("other_clique", "other_shards"))
+        .where("clique = 0 OR clique != other_clique")
+        .withColumn("other_number", F.expr("explode(sequence(0, other_shards - 1))"))
+        .withColumns({"low": F.least("shard", other), "high": F.greatest("shard", other)})
+        .select("cluster", "low", "high", "shard", "node", "copies", "embedding", "clusters", "neighbours")
+    )
     search = partial(_search_tile, min_cosine=min_cosine, beam=settings.beam)
-    return per_group(tiles.drop("shards", "other"), ["cluster", "low", "high"], groups, search, _LINKS)
+    return per_group(tiles, ["cluster", "low", "high"], groups, search, _LINKS)
 
 
 def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -208,10 +240,9 @@ def _count_links_by_brute_force(nodes: DataFrame, audited: pa.Table, min_cosine:
 
     def count(batches: Batches) -> np.ndarray:
         links = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            for step in pa.table(batch).to_batches(_ROWS_PER_STEP):
-                is_close = _cosines(queries(), _scaled_vectors(step)) >= min_cosine
-                links += (is_close & (ids[:, None] != step["node"].to_numpy())).sum(1)
+        for step in _in_steps(batches):
+            is_close = _cosines(queries(), _scaled_vectors(step)) >= min_cosine
+            links += (is_close & (ids[:, None] != step["node"].to_numpy())).sum(1)
         return links
 
     return sum_over_tasks(nodes.select("node", "embedding"), count, len(ids))
@@ -227,6 +258,11 @@ def _recall(links: DataFrame, audited: pa.ChunkedArray, true_links: np.ndarray)
     return float(min(found.sum() / true_links.sum(), np.mean(found / true_links[true_links > 0])))
 
 
+def _in_steps(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from pa.table(batch).to_batches(_ROWS_PER_STEP)
+
+
 def _scaled_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Doubles, each vector divided by a power of two. That is exact, and keeps squares from overflowing."""
     vectors = from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)

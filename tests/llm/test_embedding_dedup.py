@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 
 from daytally.llm.embedding_dedup import GraphSettings, embedding_classes
 from daytally.llm.proximity_graph import build_graph, medoids, range_search, robust_prune
 from tests.llm.support import embeddings, smallest_reachable_by_search
-from tests.support import bag
+from tests.support import bag, rows_moved
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -27,8 +28,8 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
     return (exact @ exact.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_a_clump_larger_than_a_shard_has_every_link_counted_once(spark):
-    vectors = clumps([200, 30, *[2] * 50, *[1] * 200], 0.01)
+def test_clumps_larger_than_a_shard_have_every_link_counted_once(spark):
+    vectors = np.vstack([clumps([200], 0.038, seed=1), clumps([200, 120, 30, *[2] * 50, *[1] * 200], 0.01)])
     vectors = np.vstack([vectors, vectors[:3], 4 * vectors[-3:]])
     links = true_links(vectors)
     classes = smallest_reachable_by_search(range(len(vectors)), np.argwhere(links).tolist())
@@ -40,6 +41,17 @@ def test_a_clump_larger_than_a_shard_has_every_link_counted_once(spark):
     }
 
 
+def test_the_work_for_a_huge_clump_of_near_copies_is_linear(spark):
+    table, found = embeddings(spark, enumerate(clumps([4_000, *[1] * 50], 0.01))), Counter()
+
+    def search() -> None:
+        found.update(bag(embedding_classes(table, settings=GraphSettings(shard_size=128)), "n_links", "kept"))
+
+    # Tiles for all pairs of its shards would hold each vector about a hundred times.
+    assert rows_moved(spark, search) < 40 * 4_000
+    assert found == {(3_999, True): 1, (3_999, False): 3_999, (0, True): 50}
+
+
 def test_the_audit_widens_a_search_that_misses_pairs_near_the_threshold(spark):
     vectors = clumps([2] * 400, 0.056)
     links = true_links(vectors).sum(1)
