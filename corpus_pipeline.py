@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the Parquet tables `documents` and
-`labels`. It works on all of `docs`, and learns its model from them. Each result is written as Parquet to the
-shared folder and read again, so a lost executor never costs more than the tasks that it was running.
+`labels`, from which the two classifiers learn. It works on all of `docs`. Each result is written as Parquet to
+the shared folder and read again, so the loss of an executor never undoes a finished stage.
 
 All stages but the last keep the columns that they are given, whatever their names. An empty table stays empty.
 """
@@ -24,17 +24,19 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.3 or more for toxicity. Null texts score like empty ones, and repeats alike."""
-    classifier = train_toxicity_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
+    documents, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    classifier = train_toxicity_classifier(documents, labels)
     return docs.where(classifier.score() < TOXIC_FROM)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unless one language that `lang` names has a probability of at least one half.
+    """Drop documents unless one of the languages in the table `documents` has a probability of at least one half.
 
     Texts that are null or have no letter go. A document whose own `lang` is null is judged like any other, and
-    repeated rows alike. If no document names its language, none can be identified and all go.
+    repeated rows alike. If the table names no language, none can be identified and all go.
     """
-    return docs.where(train_language_identifier(docs).predict()["score"] >= MIN_LANGUAGE_SCORE)
+    identifier = train_language_identifier(read_corpus_table(spark, sf_dir, "documents"))
+    return docs.where(identifier.predict()["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
