@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
 
 from daytally.operators.sequence import number_large_groups
 from daytally.plans.profiles import PROFILES, reconcile
@@ -11,24 +10,15 @@ from daytally.queries.definitions import FEED
 from daytally.sinks.dated_files import write_dated_files
 from daytally.sources.dated_files import DatedFiles
 from daytally.sources.tables import read_feed
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import assert_matches_sql, bag, lose_the_executor, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def lose_the_executor(spark: SparkSession) -> None:
-    """Make Spark forget all shuffle output and drop all cached blocks, as it does when an executor dies."""
-    context = spark.sparkContext._jsc
-    environment = context.env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cache_id in context.getPersistentRDDs().keySet().toArray():
-        environment.blockManager().master().removeRdd(cache_id, True)
-
-
 @pytest.mark.parametrize("profile", ["all_orders", "item_driven"])
 def test_a_run_over_files_is_recomputed_alike_on_a_cluster_of_another_size(spark, awkward_dir, tmp_path, profile):
     days = write_dated_files(read_feed(spark, str(awkward_dir)), str(tmp_path))
-    with reconcile(DatedFiles(spark, str(tmp_path), trusted=True).read(days), PROFILES[profile]) as result:
+    with reconcile(DatedFiles(spark, str(tmp_path)).read(days), PROFILES[profile]) as result:
         result.messages.count()
         lose_the_executor(spark)
         with settings(spark, {"spark.sql.files.minPartitionNum": "3"}):
