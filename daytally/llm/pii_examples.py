@@ -2,7 +2,8 @@
 
 Ordinary texts teach the tagger what to leave alone. Randomly spelled names and numbers are set into copies of
 them: some after a phrase that gives them away and again without it, which teaches the skip edges, and others
-without any such phrase, which teaches that a capital or a digit alone is no evidence.
+without any such phrase, which teaches that a capital or a digit alone is no evidence. Card and phone numbers
+are also set beside other digits, where the fixed patterns take in too much and give up.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from random import Random
 from string import digits
 
-from daytally.llm.pii_patterns import Span
+from daytally.llm.pii_patterns import Span, is_card_number
 
 # Phrases in English, German, French and Spanish that introduce each kind of personal data.
 _CUES = {
@@ -34,6 +35,7 @@ _LAYOUTS = {
     "contact": ("###-####", "###-###-####", "(###) ###-####", "### ### ####", "#### ######", "### #######"),
     "account": ("########", "#########", "##########", "###-##-####", "DE####################", "X########"),
 }
+_INTERNATIONAL = ("+# (###) ###-####", "+## ### ### ####", "+## ## ########")
 _SYLLABLES = [consonant + vowel for consonant in "bdfghjklmnprstvz" for vowel in "aeiou"]
 
 Phrase = list[tuple[str, str | None]]
@@ -50,7 +52,7 @@ def weakly_annotated(backgrounds: Sequence[str], invented: int = 800) -> list[tu
 def _example(background: str, random: Random) -> tuple[str, list[Span]]:
     phrases: list[Phrase] = [[(word, None)] for word in background.split(" ")]
     for kind in ("name", random.choice(list(_CUES))):
-        for phrase in (*_mentions(kind, random), *_decoys(kind, random)):
+        for phrase in (*_mentions(kind, random), *_decoys(kind, random), *_beside_digits(kind, random)):
             phrases.insert(random.randint(0, len(phrases)), [*phrase, (random.choice(("", "", ",", ".")), None)])
 
     text, spans = "", []
@@ -81,10 +83,28 @@ def _decoys(kind: str, random: Random) -> list[Phrase]:
     return [[(idle_cue, None)], *half_cues, *[[(_value(kind, random), None)]] * random.randint(1, 4)]
 
 
+def _beside_digits(kind: str, random: Random) -> list[Phrase]:
+    if kind == "name":
+        return []
+    value = _number(random.choice(_INTERNATIONAL), random) if kind == "contact" else _sixteen_digits(random, True)
+    parts = [(value, kind), (" ", None), (_sixteen_digits(random, False), None)]
+    return [parts[::-1] if kind == "account" and random.random() < 0.5 else parts]
+
+
 def _value(kind: str, random: Random) -> str:
     if kind == "name":
         return " ".join(_word(random).title() for _ in range(random.choice((1, 2, 2))))
-    return "".join(random.choice(digits) if sign == "#" else sign for sign in random.choice(_LAYOUTS[kind]))
+    return _number(random.choice(_LAYOUTS[kind]), random)
+
+
+def _number(layout: str, random: Random) -> str:
+    return "".join(random.choice(digits) if sign == "#" else sign for sign in layout)
+
+
+def _sixteen_digits(random: Random, of_a_card: bool) -> str:
+    while is_card_number(number := _number("#" * 16, random)) != of_a_card:
+        pass
+    return number
 
 
 def _word(random: Random) -> str:

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daytally.llm.arrays import owners, scramble, shifted
+from daytally.llm.arrays import owners, run_offsets, scramble, shifted
 from daytally.llm.characters import CLASS_OF, LETTER, NUMBER, OTHER, SPACE, code_points
-from daytally.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from daytally.llm.pii_patterns import PATTERN_KINDS, Span, is_card_number, pattern_spans
 from daytally.llm.skip_chain import TokenGraph
 
 _SMALL, _CAPITAL, _DIGIT = 1, 2, 4
@@ -60,11 +60,13 @@ class TokenizedTexts:
         has a capital or a digit.
         """
         lengths, cases = self.ends - self.starts, np.bitwise_or.reduceat(self._cases, self._first)
-        words, shapes = self._word_hashes(), self._shapes(lengths, cases)
+        words = self._word_hashes()
         word = {distance: shifted(words, self.offsets, distance, 0) for distance in (-2, -1)}
-        # Whether its neighbours have capitals says nothing about a token, so their outlines leave that out.
-        outlines = np.where(cases & (_SMALL | _CAPITAL), np.uint64(1), shapes)
-        outline = {distance: shifted(outlines, self.offsets, distance, 0) for distance in (-2, -1, 1)}
+        shapes = self._shapes(lengths, cases, is_echo=words == word[-1])
+        # Outlines show the layout of a number. They say nothing about a word, so all words have the same.
+        has_no_letter = cases & (_SMALL | _CAPITAL) == 0
+        outlines = shapes * has_no_letter
+        outline = {distance: shifted(outlines, self.offsets, distance, 0) * has_no_letter for distance in (-2, -1, 1)}
         in_pattern = self.marks(self.pattern_spans, dict.fromkeys(PATTERN_KINDS, 1) | {"card": 2})
         templates = [
             (word[-1], shapes),
@@ -87,7 +89,9 @@ class TokenizedTexts:
         inherited = np.roll(features[:2], 1, axis=1) * continues
         features = np.vstack([features, inherited, np.roll(inherited, 1, axis=1) * (continues & is_numeric)])
         is_mention = (cases > _SMALL) & (lengths >= _MIN_MENTION_LENGTH)
-        return TokenGraph(features, self.offsets, (words + self.text_of.astype(np.uint64)) * is_mention)
+        # The patterns know where their matches end, so no label spreads from one to its neighbours.
+        chains = run_offsets(self.text_of, in_pattern)
+        return TokenGraph(features, chains, (words + self.text_of.astype(np.uint64)) * is_mention)
 
     def _word_hashes(self) -> np.ndarray:
         """A polynomial hash of each lower-cased token, as a difference of prefix sums modulo 2**64."""
@@ -96,9 +100,15 @@ class TokenizedTexts:
         prefixes = np.concatenate([np.zeros(1, np.uint64), (powers * self._folded).cumsum()])
         return scramble((prefixes[self._stop] - prefixes[self._first]) * inverse_powers[self._first])
 
-    def _shapes(self, lengths: np.ndarray, cases: np.ndarray) -> np.ndarray:
-        """A sign itself, the length of a number, or the case of a word; and whether it touches the token before."""
+    def _shapes(self, lengths: np.ndarray, cases: np.ndarray, is_echo: np.ndarray) -> np.ndarray:
+        """A sign itself, the length of a number or that it is a card's, or the case of a word.
+
+        Shapes also tell whether a token touches the one before, and whether it is the same again.
+        """
         detail = np.where(cases == _DIGIT, np.minimum(lengths, 20), self._cases[self._first])
         detail = np.where(self._is_sign, self._folded[self._first], detail)
+        for token in np.flatnonzero((cases == _DIGIT) & (detail >= 16) & (detail <= 19)):
+            if is_card_number("".join(map(chr, self._folded[self._first[token] : self._stop[token]]))):
+                detail[token] = 0
         touches = self.starts == shifted(self.ends, self.offsets, -1, -1)
-        return scramble((detail * 8 + cases) * 2 + touches)
+        return scramble(((detail * 8 + cases) * 2 + touches) * 2 + is_echo)

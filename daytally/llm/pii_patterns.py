@@ -22,6 +22,13 @@ class Span(NamedTuple):
     end: int
 
 
+def is_card_number(text: str) -> bool:
+    """Whether a text holds 16 to 19 digits that pass the Luhn check."""
+    digits = [int(digit) for digit in reversed(text) if digit.isdecimal()]
+    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(doubled)) % 10 == 0
+
+
 def _is_email(match: re.Match) -> bool:
     return match[1] is not None
 
@@ -32,9 +39,7 @@ def _is_ip(match: re.Match) -> bool:
 
 
 def _is_card(match: re.Match) -> bool:
-    digits = [int(digit) for digit in reversed(match[0]) if digit.isdigit()]
-    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(doubled)) % 10 == 0
+    return is_card_number(match[0])
 
 
 def _is_phone(match: re.Match) -> bool:

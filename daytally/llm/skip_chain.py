@@ -3,6 +3,9 @@
 Neighbouring tokens share one table of potentials. Successive mentions of the same word in a text, however far
 apart, share another. Both kinds of edges form chains, and where they cross they form loops, so marginals come
 from loopy belief propagation. Arrays have a row for each label and a column for each token.
+
+Label 0 is for ordinary tokens. A word gets skip edges only if the neighbours of some mention speak against that
+label, since mere repetition must not turn an ordinary word into an entity.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from daytally.llm.arrays import offsets_of, run_offsets, shifted
+from daytally.llm.arrays import offsets_of, run_offsets
 
 _ROUNDS = 3
 _NEIGHBOUR_STEPS, _MENTION_STEPS = 2, 6
@@ -22,7 +25,7 @@ _MIN_BATCHES_WITH_FEATURE = 4
 
 
 class TokenGraph(NamedTuple):
-    """Tokens with a row of hashed `features` for each template, and the `offsets` of their texts.
+    """Tokens with a row of hashed `features` for each template, and the `offsets` of unbroken runs of them.
 
     Tokens with the same `mention_keys` value, unless it is zero, are joined by skip edges.
     """
@@ -97,12 +100,13 @@ class SkipChainCrf:
     def _propagate(self, graph: TokenGraph, rows: np.ndarray) -> tuple[np.ndarray, _Chains, _Chains, np.ndarray]:
         logits = np.ascontiguousarray(sum(self.weights.take(template, 0) for template in rows).T)
         unary = np.exp(np.maximum(logits - logits.max(0), -25))
-        mentioned, mention_offsets = _mention_chains(graph.mention_keys, graph.offsets)
-        neighbours = _Chains(graph.offsets, self.between_neighbours)
-        mentions = _Chains(mention_offsets, self.between_mentions)
-
-        evidence = unary.copy()
+        evidence, neighbours = unary.copy(), _Chains(graph.offsets, self.between_neighbours)
         from_neighbours = neighbours.pass_messages(evidence, _NEIGHBOUR_STEPS)
+
+        is_suspect = _normalised(unary * from_neighbours)[0] < 0.5
+        keys = graph.mention_keys * np.isin(graph.mention_keys, graph.mention_keys[is_suspect])
+        mentioned, mention_offsets = _mention_chains(keys)
+        mentions = _Chains(mention_offsets, self.between_mentions)
         for _ in range(_ROUNDS):
             local = _normalised(unary[:, mentioned] * from_neighbours[:, mentioned])
             evidence[:, mentioned] = _normalised(unary[:, mentioned] * mentions.pass_messages(local, _MENTION_STEPS))
@@ -110,13 +114,9 @@ class SkipChainCrf:
         return _normalised(evidence * from_neighbours), neighbours, mentions, mentioned
 
 
-def _mention_chains(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens whose key occurs more than once, key by key, and the offsets of the keys among them.
-
-    A word that is said again at once is no new evidence, and is left out.
-    """
-    is_echo = (keys == shifted(keys, offsets, -1, 0)) | (keys == shifted(keys, offsets, -2, 0))
-    tokens = np.flatnonzero((keys != 0) & ~is_echo)
+def _mention_chains(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens whose key occurs more than once, key by key, and the offsets of the keys among them."""
+    tokens = np.flatnonzero(keys)
     tokens = tokens[np.argsort(keys[tokens], kind="stable")]
     lengths = np.diff(run_offsets(keys[tokens]))
     return tokens[np.repeat(lengths > 1, lengths)], offsets_of(lengths[lengths > 1])

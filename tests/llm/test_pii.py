@@ -81,6 +81,15 @@ def test_numbers_are_tagged_by_their_context(tagger):
     ]
 
 
+def test_numbers_that_run_into_each_other_are_told_apart_and_words_between_matches_stay(tagger):
+    merged, between = "so +1 (017) 555-0199 4111111111111111 it is", "it is 10.0.0.1 or a@b.org now"
+    assert pattern_spans(merged) == []
+    assert found_in(tagger, merged, between) == [
+        [("contact", "+1 (017) 555-0199"), ("account", "4111111111111111")],
+        [("email", "a@b.org"), ("ip", "10.0.0.1")],
+    ]
+
+
 def test_spans_count_code_points_and_clean_or_odd_texts_stay_as_they_are(spark, tagger):
     private = f"🙂 é a.1@x.example.com and 10.0.0.1 and {CARD} or 1.2.3.4@x.org"
     clean = odd_corpus()
