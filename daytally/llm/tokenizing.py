@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,13 @@ from daytally.llm.tasks import once_per_worker
 TOKENIZER_SLICE = 2**22
 
 _BYTES_PER_CALL = 2**13
+_WORDS_PER_TEXT = 64
+_PLAIN_WORD = r"\A[ \n]\pL+\z"
+# How byte-level vocabularies spell a space and a line feed.
+_SEPARATORS = ("\u0120", "\u010a")
 
 # A tokenizer that encodes this text alike with and without the cuts of `_word_starts` is taken to allow them.
-_PROBE = "It's one.Two, three  four \n five.\nSix\n\nof the U.S., e.g. 3.14, 1,000... Été, à x.com\tend. "
+_PROBE = "It's one.Two, three  four \n five.\nSix\n\nof the U.S., e.g. 3.14, 1,000... Été, à x.com/y\tA-b! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,17 +73,26 @@ class DocumentTokenizer:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # Spark gives each task one core, so the library should not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = PieceCache(self._encode_each)
-        self.vocabulary_size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(end_id, *vocabulary.values()) + 1
+
+        # Vocabularies mark either the last token of a word, or the first by the space before it.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_marked = np.zeros(self.vocabulary_size, bool)
+        for token, token_id in vocabulary.items():
+            self._is_marked[token_id] = token.endswith(self._suffix) if self._suffix else token.startswith(_SEPARATORS)
 
         utf8, offsets = from_binary(pa.array([_PROBE]))
         words = to_binary(utf8, np.append(_word_starts(utf8, offsets), len(utf8)))
-        self._by_word = self._encode_each(words).flatten() == self._encode_each(to_binary(utf8, offsets)).flatten()
+        self._by_word = self._encode_words(words).flatten() == self._encode_each(to_binary(utf8, offsets)).flatten()
+        self._cache = PieceCache(self._encode_words if self._by_word else self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text among them."""
@@ -87,8 +101,22 @@ class DocumentTokenizer:
         ids, id_offsets = self._cache.encode(utf8, offsets, starts)
         return np.insert(ids, id_offsets[1:], self._end_id), id_offsets + np.arange(len(id_offsets))
 
+    def _encode_words(self, pieces: pa.Array) -> pa.ListArray:
+        """Plain words go to the library as running text, which is much faster, and are told apart by the marks."""
+        is_plain = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        utf8, offsets = from_binary(pieces.filter(is_plain))
+        texts = to_binary(utf8, np.append(offsets[:-1:_WORDS_PER_TEXT], len(utf8))).cast(pa.string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        marks = np.flatnonzero(self._is_marked[ids])
+        if len(marks) != len(offsets) - 1:
+            return self._encode_each(pieces)
+        plain = to_lists(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, self._encode_each(pieces.filter(~is_plain))]).take(places)
+
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [], []
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for start, stop in runs_within(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
             words = pieces[start:stop].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -104,14 +132,16 @@ def shared_tokenizer(path: str, end_id: int) -> Callable[[], DocumentTokenizer]:
 
 
 def _word_starts(utf8: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, white space follows a visible character, or a comma or full stop follows a to z."""
+    """Where texts start, white space follows a visible character, or punctuation follows a Latin letter."""
     ends_visible = (utf8 > 0x20) & (utf8 < 0x7F)
     # Two-byte characters from U+00C0 on are never white space.
     ends_visible[1:] |= (utf8[:-1] >= 0xC3) & (utf8[:-1] < 0xE0)
-    is_letter = (utf8 >= ord("a")) & (utf8 <= ord("z"))
-    following = utf8[1:]
+    lower_case, following = utf8 | 0x20, utf8[1:]
+    is_letter = (lower_case >= ord("a")) & (lower_case <= ord("z"))
+    # From U+00C0 to U+00FF all are letters, but for the signs of multiplication and division.
+    is_letter[1:] |= (utf8[:-1] == 0xC3) & (lower_case[1:] != 0xB7)
     is_start = np.zeros(len(utf8) + 1, bool)
     is_start[1:-1] = ends_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    is_start[1:-1] |= is_letter[:-1] & ((following == ord(",")) | (following == ord(".")))
+    is_start[1:-1] |= is_letter[:-1] & (following >= ord("!")) & (following <= ord("/"))
     is_start[offsets] = True
     return np.flatnonzero(is_start[:-1])

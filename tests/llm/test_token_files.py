@@ -31,7 +31,7 @@ def named_tokenizer(request):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("  \n\n\t \u0085　.,'~stÉéΣİ́a1<|>", max_size=30) | st.text(), max_size=6))
+@given(st.lists(st.text("  \n\n\t \u0085　.,'!×÷~stÉéΣİ́a1<|>", max_size=30) | st.text(), max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(named_tokenizer, texts):
     name, tokenizer = named_tokenizer
     ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
