@@ -1,17 +1,30 @@
-"""The adaptive model behind the range coder: a mixture of order-0, order-1 and order-2 predictions of ids."""
+"""The adaptive model behind the range coder: a mixture of order-0, order-1 and order-2 predictions of ids.
+
+Ids fall into slots by their low bits, and a slot stands for the last id that fell into it. Its frequency is a
+weighted sum of three predictions: how often it has occurred (order 0), and whether it came next the last time
+after the same one id (order 1) or the same two ids (order 2). Ids that no slot stands for share a flat range
+beyond the slots. The weights follow each order's recent success.
+
+Many independent *lanes* are modelled at once. A decoder must go through them step by step (`StepwiseModel`).
+An encoder knows all ids, so it finds the same predictions for all steps together (`intervals_in_hindsight`).
+"""
 
 from __future__ import annotations
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 MAX_STEPS = 2**14
 MAX_VOCABULARY = 2**22
 TOTAL_BITS = 24
+STEPS_PER_REWEIGHING = 64
 
 _SLOT_BITS = 10
 _SLOTS = 1 << _SLOT_BITS
-_STEPS_PER_REWEIGHING = 64
-_RECOUNT_STEPS = frozenset((128, 512, 2048, 8192))
+# The cumulative order-0 table is too dear to keep current, so it is made anew after this many steps.
+_RECOUNT_STEPS = (0, 128, 512, 2048, 8192)
 
 
 def quotient(dividend: np.ndarray, divisor: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -19,120 +32,183 @@ def quotient(dividend: np.ndarray, divisor: np.ndarray, dtype: type = np.int64)
     return (dividend / divisor).astype(dtype)
 
 
-class IdMixture:
-    """Predicts the next id in many independent *lanes*, as integer frequencies whose sum fits `TOTAL_BITS`.
+class _Weights(NamedTuple):
+    """Slots are weighed in *shares*. Order 0 gives each slot some, and orders 1 and 2 *bet* more on their guess.
+
+    `share` is the frequency of one share, `flat` that of an id in the flat range, which starts at `slots_total`.
+    """
+
+    share: np.ndarray
+    flat: np.ndarray
+    bet_one: np.ndarray
+    bet_two: np.ndarray
+    slots_total: np.ndarray
+
+    @classmethod
+    def of(cls, tallies: np.ndarray, shares: np.ndarray | int, vocabulary_size: np.ndarray | int) -> _Weights:
+        """Weigh orders 1 and 2 by their odds of being right, and order 0 by how often ids were known."""
+        steps, known, right = tallies[0], tallies[1], tallies[2:]
+        odds = quotient(1024 * (right + 4), steps - right + 64)
+        # Room is left for rounding the weight of every share and id up.
+        mass = quotient(1024 * (2**TOTAL_BITS - shares - vocabulary_size), 1024 + odds.sum(0))
+        known_mass = quotient(mass * (known + 16), steps + 64)
+        share, flat = quotient(known_mass, shares) + 1, quotient(mass - known_mass, vocabulary_size) + 1
+        bets = quotient(mass * odds >> 10, share)
+        return cls(*np.array([share, flat, *bets, share * (shares + bets.sum(0))], np.int32))
+
+    def interval(self, ids: np.ndarray, seen: _Evidence) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each id's interval."""
+        below = seen.below + (self.bet_one & _if_negative(seen.off_one)) + (self.bet_two & _if_negative(seen.off_two))
+        shares = seen.shares + self.bet_one * (seen.off_one == 0) + self.bet_two * (seen.off_two == 0)
+        flat_start = self.slots_total + self.flat * ids
+        start = flat_start + ((self.share * below - flat_start) & seen.if_known)
+        return start, self.flat + ((self.share * shares - self.flat) & seen.if_known)
+
 
-    Ids fall into slots by their low bits, and a slot stands for the last id that fell into it. Its frequency is
-    a weighted sum of three predictions: how often it has occurred (order 0), and whether it came next the last
-    time after the same one id (order 1) or the same two ids (order 2). Ids that no slot stands for share a flat
-    range beyond the slots. The weights follow each order's recent success in the lane.
+class _Evidence(NamedTuple):
+    """What the model held of an id's slot when the id came.
 
-    A step is a call of `total`, and then one of `encode` or `decode`.
+    That is a mask of whether the slot stood for this id, its order-0 `shares`, those `below` it, and by how many
+    slots the guesses of orders 1 and 2 were off.
     """
 
+    if_known: np.ndarray
+    shares: np.ndarray
+    below: np.ndarray
+    off_one: np.ndarray
+    off_two: np.ndarray
+
+    def outcomes(self) -> tuple[np.ndarray, ...]:
+        return self.if_known != 0, self.off_one == 0, self.off_two == 0
+
+
+def intervals_in_hindsight(ids: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    """The start and size for each id of some lanes, whose length is a multiple of the reweighing."""
+    lanes, steps = ids.shape
+    slots, lane_start = ids & (_SLOTS - 1), np.arange(lanes)[:, None] * _SLOTS
+    # A lane starts as if it followed two ids 0.
+    extended = np.zeros((lanes, steps + 3), np.int32)
+    extended[:, 2:-1] = ids
+    high_bits, around = extended >> _SLOT_BITS, extended & (_SLOTS - 1)
+    remembered = _last_time(around[:, 1:-1], (high_bits[:, 1:-1] + 1) << 16 | around[:, 2:])
+    if_known = _if_negative(((remembered[:, 1:] >> 16) ^ (high_bits[:, 2:-1] + 1)) - 1)
+    off_one = (remembered[:, :-1] & 0xFFFF) - slots
+    off_two = _last_time(_pair_context(around[:, :-3], around[:, 1:-2]), slots) - slots
+
+    shares, below, all_shares = np.empty_like(ids), np.empty_like(ids), np.empty(steps, np.int64)
+    for start, stop in pairwise([*(step for step in _RECOUNT_STEPS if step < steps), steps]):
+        cells = lane_start + slots[:, start:stop]
+        shares[:, start:stop], below[:, start:stop] = (table.take(cells) for table in _order_zero(slots[:, :start]))
+        all_shares[start:stop] = _total_shares(start)
+
+    columns = if_known, shares, below, off_one, off_two
+    seen = _Evidence(*(column.reshape(lanes, -1, STEPS_PER_REWEIGHING) for column in columns))
+    counts = np.bitwise_count(np.packbits(seen.outcomes(), axis=-1).view(np.uint64))[..., 0]
+    tallies = np.zeros((len(counts) + 1, *counts.shape[1:]), np.int64)
+    for window in range(1, counts.shape[-1]):
+        tallies[..., window] = _tallied(tallies[..., window - 1], counts[..., window - 1])
+    weights = _Weights.of(tallies[..., None], all_shares[::STEPS_PER_REWEIGHING, None], vocabulary_size)
+    return np.reshape(weights.interval(ids.reshape(seen.shares.shape), seen), (2, lanes, steps))
+
+
+class StepwiseModel:
+    """The model as a decoder learns it."""
+
     def __init__(self, vocabulary_sizes: np.ndarray) -> None:
         lanes = len(vocabulary_sizes)
-        self._vocabulary_sizes = vocabulary_sizes.astype(np.int32)
+        self._vocabulary_sizes, self._last_ids = vocabulary_sizes, vocabulary_sizes.astype(np.int32) - 1
         self._lane_start = np.arange(lanes) * _SLOTS
         # One trip to memory fetches all four fields of a slot: the high bits of its id, the slot that last
         # followed it, its order-0 shares, and those of the slots before it.
         self._fields = np.full((lanes * _SLOTS, 4), -1, np.int16)
+        self._fields[:, 1] = 0
         self._whole_slots, self._half_slots = (self._fields.view(size).ravel() for size in (np.int64, np.int32))
-        self._after_two = np.full(lanes * _SLOTS, -1, np.int16)
+        self._after_two = np.zeros(lanes * _SLOTS, np.int16)
         self._cell = self._context_two = self._lane_start
-        self._slot = self._high_bits = np.zeros(lanes, np.int32)
-        self._guess_one = np.full(lanes, -1, np.int32)
+        self._slot = self._high_bits = self._guess_one = np.zeros(lanes, np.int32)
         self._history: list[np.ndarray] = []
         self._outcomes: list[tuple[np.ndarray, ...]] = []
-        self._tallies, self._recent_steps = np.zeros((5, lanes), np.int64), 0
-        self._recount()
-        self._reweigh()
-
-    def total(self) -> np.ndarray:
-        """Make the predictions for the next id, and return the sum of all frequencies."""
-        self._guess_two = self._after_two.take(self._context_two).astype(np.int32)
-        self._has_one, self._has_two = self._guess_one >= 0, self._guess_two >= 0
-        self._bet_one, self._bet_two = self._weight_one * self._has_one, self._weight_two * self._has_two
-        self._slots_total = self._order_zero_total + self._bet_one + self._bet_two
-        return self._slots_total + self._flat_total
-
-    def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each id's interval."""
-        slot = ids & (_SLOTS - 1)
-        return self._accept(ids, slot, self._move_to(slot))
+        self._tallies = np.zeros((4, lanes), np.int64)
 
     def decode(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id whose interval holds each cumulative frequency, and the start and size of that interval."""
-        if self._slot_of_share is None:
-            self._slot_of_share = np.repeat(np.tile(np.arange(_SLOTS, dtype=np.int16), len(target)), self._fields[:, 2])
-        # Without the parts of the two bets that lie below the target, what remains is a number of shares.
-        one_is_first = self._guess_one <= self._guess_two
-        past_one = target - self._weight_zero * self._below.take(self._lane_start + self._guess_one)
-        past_two = target - self._weight_zero * self._below.take(self._lane_start + self._guess_two)
-        bets = np.minimum(np.maximum(past_one - self._bet_two * ~one_is_first, 0), self._bet_one)
-        bets += np.minimum(np.maximum(past_two - self._bet_one * one_is_first, 0), self._bet_two)
-        in_slots = target < self._slots_total
-        share = quotient((target - bets) * in_slots, self._weight_zero)
-        ids = quotient(np.maximum(target - self._slots_total, 0), self._weight_flat, np.int32)
-        ids += self._slot_of_share.take(self._first_share + share) * in_slots
-
-        slot = ids & (_SLOTS - 1)
-        fields = self._move_to(slot)
-        ids += (fields[0] << _SLOT_BITS) * in_slots
-        return ids, *self._accept(ids, slot, fields)
+        if len(self._history) % STEPS_PER_REWEIGHING == 0:
+            self._adapt()
+        weights, guess_one, guess_two = self._weights, self._guess_one, self._after_two.take(self._context_two)
+
+        # Taking out the two bets, where they lie below the target, leaves one of the shares of order 0.
+        share = quotient(target, weights.share, np.int32)
+        below_one, below_two = (self._below.take(self._lane_start + guess) for guess in (guess_one, guess_two))
+        below_two = below_two + weights.bet_one * (below_one <= below_two)
+        share = np.maximum(np.minimum(share, below_two), share - weights.bet_two)
+        share = np.maximum(np.minimum(share, below_one), share - weights.bet_one)
+        beyond_slots = target - weights.slots_total
+        if_known = _if_negative(beyond_slots)
+        ids = np.minimum(quotient(beyond_slots & ~if_known, weights.flat, np.int32), self._last_ids)
+        ids |= self._slot_of_share.take(self._first_share + (share & if_known)) & if_known
+
+        resident, self._guess_one, shares, below = self._move_to(ids & (_SLOTS - 1))
+        ids |= (resident << _SLOT_BITS) & if_known
+        self._high_bits = ids >> _SLOT_BITS
+        seen = _Evidence(if_known, shares, below, guess_one - self._slot, guess_two - self._slot)
+        self._outcomes.append(seen.outcomes())
+        return ids, *weights.interval(ids, seen)
 
     def _move_to(self, slot: np.ndarray) -> np.ndarray:
         """Note that this slot followed the last one and the last two, and return its fields."""
         self._history.append(slot.astype(np.int16))
         self._half_slots[2 * self._cell] = (slot << 16) | self._high_bits
         self._after_two[self._context_two] = self._history[-1]
-        self._context_two = self._lane_start + ((self._slot * 773 + slot) & (_SLOTS - 1))
+        self._context_two = self._lane_start + _pair_context(self._slot, slot)
         self._slot, self._cell = slot, self._lane_start + slot
         return self._whole_slots.take(self._cell).view(np.int16).reshape(-1, 4).T.astype(np.int32, order="C")
 
-    def _accept(self, ids: np.ndarray, slot: np.ndarray, fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        resident, follower, shares, below = fields
-        self._high_bits = ids >> _SLOT_BITS
-        known = resident == self._high_bits
-        one_right, two_right = self._guess_one == slot, self._guess_two == slot
-        start = self._weight_zero * below
-        start += self._bet_one * (self._guess_one < slot) + self._bet_two * (self._guess_two < slot)
-        size = self._weight_zero * shares + self._bet_one * one_right + self._bet_two * two_right
-        flat_start = self._slots_total + self._weight_flat * ids
-        interval = flat_start + (start - flat_start) * known, self._weight_flat + (size - self._weight_flat) * known
-
-        self._guess_one = follower
-        self._outcomes.append((known, self._has_one, one_right, self._has_two, two_right))
-        if len(self._history) in _RECOUNT_STEPS:
-            self._recount()
-        if len(self._outcomes) == _STEPS_PER_REWEIGHING:
-            self._reweigh()
-        return interval
-
-    def _recount(self) -> None:
-        """Bring the cumulative order-0 table up to date, which is too dear to do at every step."""
-        lanes = len(self._lane_start)
-        shares = np.ones((lanes, _SLOTS), np.int16)
-        for lane, slots in enumerate(np.array(self._history).T.copy()):
-            shares[lane] += 2 * np.bincount(slots, minlength=_SLOTS)
-        self._below = (shares.cumsum(1, dtype=np.int16) - shares).ravel()
-        self._fields[:, 2], self._fields[:, 3] = shares.ravel(), self._below
-        self._shares = _SLOTS + 2 * len(self._history)
-        self._first_share, self._slot_of_share = np.arange(lanes) * self._shares, None
-
-    def _reweigh(self) -> None:
-        """Weigh orders 1 and 2 by their odds of being right, and order 0 by the share of known ids."""
-        # Tallies count in sixteenths, and fade by a quarter each time.
-        self._tallies += 16 * np.sum(self._outcomes, 0, np.uint8).astype(np.int64) - (self._tallies >> 2)
-        self._recent_steps += 16 * len(self._outcomes) - (self._recent_steps >> 2)
-        self._outcomes.clear()
-        known, tries, right = self._tallies[0], self._tallies[1::2], self._tallies[2::2]
-        odds = quotient(1024 * (right + 4), tries - right + 64)
-        # Half of the total is left for rounding the weights up.
-        mass = quotient(1024 << (TOTAL_BITS - 1), 1024 + odds.sum(0))
-        known_mass = mass * (known + 16) // (self._recent_steps + 64)
-        self._weight_one, self._weight_two = (mass * odds // 1024).astype(np.int32)
-        self._weight_zero = (known_mass // self._shares + 1).astype(np.int32)
-        self._weight_flat = quotient(mass - known_mass, self._vocabulary_sizes, np.int32) + 1
-        self._order_zero_total = self._weight_zero * self._shares
-        self._flat_total = self._weight_flat * self._vocabulary_sizes
+    def _adapt(self) -> None:
+        lanes, steps = len(self._lane_start), len(self._history)
+        if steps in _RECOUNT_STEPS:
+            shares, self._below = _order_zero(np.array(self._history, np.int16).reshape(steps, lanes).T.copy())
+            self._fields[:, 2], self._fields[:, 3] = shares, self._below
+            self._slot_of_share = np.repeat(np.tile(np.arange(_SLOTS, dtype=np.int16), lanes), shares)
+            self._first_share = np.arange(lanes) * _total_shares(steps)
+        if steps:
+            self._tallies = _tallied(self._tallies, np.sum(self._outcomes, 0, np.uint8))
+            self._outcomes.clear()
+        self._weights = _Weights.of(self._tallies, _total_shares(steps), self._vocabulary_sizes)
+
+
+def _if_negative(numbers: np.ndarray) -> np.ndarray:
+    """A mask of all 32 bits where a number is negative. Applying it is faster than multiplying by booleans."""
+    return numbers >> 31
+
+
+def _pair_context(earlier_slot: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (earlier_slot * 773 + slot) & (_SLOTS - 1)
+
+
+def _order_zero(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lane after lane, each slot's shares and those of the slots before it: one, and two for each occurrence."""
+    shares = 2 * np.array([np.bincount(slots, minlength=_SLOTS) for slots in history], np.int16) + 1
+    return shares.ravel(), (shares.cumsum(1, dtype=np.int16) - shares).ravel()
+
+
+def _total_shares(steps: int) -> int:
+    return _SLOTS + 2 * max(step for step in _RECOUNT_STEPS if step <= steps)
+
+
+def _tallied(tallies: np.ndarray, outcome_counts: np.ndarray) -> np.ndarray:
+    """Tallies of steps and of outcomes count in sixteenths, and fade by a quarter at each reweighing."""
+    faded = tallies - (tallies >> 2)
+    faded[0] += 16 * STEPS_PER_REWEIGHING
+    faded[1:] += np.int64(16) * outcome_counts
+    return faded
+
+
+def _last_time(contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value at the latest earlier step of the lane that had the same context, or 0."""
+    lanes, steps = contexts.shape
+    ordered = np.sort(contexts << 16 | np.arange(steps, dtype=np.int32))
+    places = (ordered & 0xFFFF) + np.arange(lanes)[:, None] * steps
+    if_same_context = _if_negative((ordered[:, 1:] ^ ordered[:, :-1]) - 0x10000)
+    earlier = np.zeros(lanes * steps, np.int32)
+    earlier[places[:, 1:].ravel()] = (values.take(places)[:, :-1] & if_same_context).ravel()
+    return earlier.reshape(lanes, steps)

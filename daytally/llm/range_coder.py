@@ -18,10 +18,20 @@ from itertools import batched
 import numpy as np
 
 from daytally.llm.arrays import offsets_of
-from daytally.llm.id_mixture import MAX_STEPS, MAX_VOCABULARY, TOTAL_BITS, IdMixture, quotient
+from daytally.llm.id_mixture import (
+    MAX_STEPS,
+    MAX_VOCABULARY,
+    STEPS_PER_REWEIGHING,
+    TOTAL_BITS,
+    StepwiseModel,
+    intervals_in_hindsight,
+    quotient,
+)
 
 _HEADER, _HEADER_BYTES = "<III", 12
 _MAX_LANES = 2_560
+# This many lanes or steps of a matrix fit the processor's cache.
+_STRIP = 16
 
 # The coder's interval is at most two digits wide, and gives off a digit when it becomes narrower than one.
 _DIGIT_BITS = TOTAL_BITS
@@ -49,19 +59,15 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
 def _encode_lanes(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[bytes]:
     lanes, steps = len(blocks), max(map(len, blocks))
-    ids = np.zeros((lanes, steps), np.min_scalar_type(vocabulary_size))
     ending_at: dict[int, list[int]] = {}
     for lane, block in enumerate(blocks):
-        ids[lane, : len(block)] = block
         ending_at.setdefault(len(block) - 1, []).append(lane)
 
-    model = IdMixture(np.full(lanes, vocabulary_size))
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _DIGIT**2)
     digits, place = np.zeros((steps + 2) * lanes, np.int32), np.arange(lanes)
     needed = np.zeros(lanes, np.int64)
-    for step, next_ids in enumerate(_transposed(ids)):
-        unit = quotient(width, model.total())
-        start, size = model.encode(next_ids.astype(np.int32))
+    for step, (start, size) in enumerate(_intervals(blocks, steps, vocabulary_size)):
+        unit = width >> TOTAL_BITS
         low += unit * start
         width = unit * size
         narrow = (width < _DIGIT).nonzero()[0]
@@ -86,6 +92,18 @@ def _encode_lanes(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[by
     ]
 
 
+def _intervals(blocks: Sequence[np.ndarray], steps: int, vocabulary_size: int) -> np.ndarray:
+    """For each step, the start and size of every lane. Shorter blocks are filled up with zeros."""
+    intervals = np.empty((steps, 2, len(blocks)), np.int32)
+    for first in range(0, len(blocks), _STRIP):
+        strip = blocks[first : first + _STRIP]
+        ids = np.zeros((len(strip), steps + -steps % STEPS_PER_REWEIGHING), np.int32)
+        for lane, block in zip(ids, strip):
+            lane[: len(block)] = block
+        intervals[..., first : first + _STRIP] = intervals_in_hindsight(ids, vocabulary_size).transpose(2, 0, 1)[:steps]
+    return intervals
+
+
 def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     lengths, vocabulary_sizes, checksums = zip(*map(_header_of, blocks))
     code = np.frombuffer(b"".join(block[_HEADER_BYTES:] for block in blocks), "u1, >u2")
@@ -93,15 +111,14 @@ def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
     place = offsets_of([len(block) - _HEADER_BYTES for block in blocks])[:-1] // _DIGIT_BYTES + 1
     above_low = digits[place - 1].astype(np.int64) << _DIGIT_BITS | digits[place]
 
-    model = IdMixture(np.array(vocabulary_sizes))
+    model = StepwiseModel(np.array(vocabulary_sizes))
     width = np.full(len(blocks), _DIGIT**2)
     ids = np.zeros((max(lengths), len(blocks)), np.min_scalar_type(max(vocabulary_sizes)))
     for step in range(len(ids)):
-        total = model.total()
-        unit = quotient(width, total)
+        unit = width >> TOTAL_BITS
         # A lane that is past its end or corrupt decodes nonsense, which must stay within the model's tables.
-        target = np.minimum(quotient(above_low & (_DIGIT**2 - 1), unit), total - 1)
-        ids[step], start, size = model.decode(target.astype(np.int32))
+        target = quotient(above_low & (_DIGIT**2 - 1), unit).astype(np.int32) & (2**TOTAL_BITS - 1)
+        ids[step], start, size = model.decode(target)
         above_low -= unit * start
         width = unit * size
         narrow = (width < _DIGIT).nonzero()[0]
@@ -116,10 +133,9 @@ def _decode_lanes(blocks: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A transposed copy, made in strips that fit the processor's cache."""
     result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for row in range(0, len(matrix), 32):
-        result[:, row : row + 32] = matrix[row : row + 32].T
+    for row in range(0, len(matrix), _STRIP):
+        result[:, row : row + _STRIP] = matrix[row : row + _STRIP].T
     return result
 
 
