@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding by a file of ranks, with the results of the tiktoken library.
 
 Neither direction shuffles. The ranks are broadcast, and each Python worker keeps a cache of the pieces that it
-has already merged.
+has already merged. Unless the session says how large Arrow batches may be, they are limited to 16 MB for it,
+since a task that both encodes and decodes holds several at once.
 """
 
 from __future__ import annotations
@@ -13,18 +14,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from daytally.llm.arrays import from_binary, from_lists, item_sums, offsets_of, runs_within, to_binary, to_lists
 from daytally.llm.characters import code_points, starts_character
 from daytally.llm.columns import texts_of
 from daytally.llm.pair_merging import PairMerger
 from daytally.llm.pretokenizer import match_starts
-from daytally.llm.tasks import Batches, once_per_worker, text_slices
+from daytally.llm.tasks import SMALL_SLICE, Batches, once_per_worker, text_slices
 from daytally.llm.tokenizing import TOKENIZER_SLICE, PieceCache
 
 _ENCODED = "doc_id bigint, ids array<int>, offsets array<int>"
 _IDS_PER_STEP = 2**18
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -32,7 +34,7 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     There are no special tokens. A null or empty text has no ids.
     """
-    codec = _shared_codec(ranks_path)
+    codec = _shared_codec(documents.sparkSession, ranks_path)
 
     def encode_batches(batches: Batches) -> Batches:
         for part in text_slices(batches, TOKENIZER_SLICE):
@@ -47,7 +49,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     The offsets guard against the wrong vocabulary and against lost ids. The result is null if a token would
     not land at its offset, if an id is unknown, or if either list is null or holds a null.
     """
-    codec = _shared_codec(ranks_path)
+    codec = _shared_codec(encoded.sparkSession, ranks_path)
 
     def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -71,8 +73,11 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of each text, and the byte offset of each id."""
         utf8, offsets = from_binary(texts)
-        starts = np.flatnonzero(starts_character(utf8))[match_starts(*code_points(texts))]
-        ids, id_offsets = self._cache.encode(utf8, offsets, starts)
+        starts = [np.zeros(0, np.int64)]
+        for first, stop in runs_within(np.diff(offsets), SMALL_SLICE):
+            characters = offsets[first] + np.flatnonzero(starts_character(utf8[offsets[first] : offsets[stop]]))
+            starts.append(characters[match_starts(*code_points(texts[first:stop]))])
+        ids, id_offsets = self._cache.encode(utf8, offsets, np.concatenate(starts))
         token_starts = offsets_of(self._sizes[ids])[:-1] - np.repeat(offsets[:-1], np.diff(id_offsets))
         return to_lists(ids, id_offsets), to_lists(token_starts.astype(np.int32), id_offsets)
 
@@ -97,6 +102,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _shared_codec(ranks_path: str) -> Callable[[], ByteBpe]:
+def _shared_codec(spark: SparkSession, ranks_path: str) -> Callable[[], ByteBpe]:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "16m")
     ranks = read_ranks(ranks_path)
     return once_per_worker(lambda: ByteBpe(ranks))
