@@ -182,7 +182,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
 
     first = marker_stage()
     action()
-    return list(map(context._jsc.sc().statusStore().lastStageAttempt, range(first + 1, marker_stage())))
+    # Stages that were skipped are the first that the tracker forgets.
+    remembered = filter(context.statusTracker().getStageInfo, range(first + 1, marker_stage()))
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, remembered))
 
 
 @contextmanager
@@ -218,7 +220,7 @@ class FolderQueue:
                 hidden = path.rename(path.with_suffix(".hidden"))
             except FileNotFoundError:
                 continue
-            taken.append(Delivery(path.stem, moment(0), hidden.read_text(), hidden.name))
+            taken.append(Delivery(path.stem, moment(0), hidden.read_text(), hidden.name, f"sent as {path.stem}"))
             if len(taken) == max_messages:
                 break
         return taken

@@ -134,7 +134,8 @@ def test_several_pollers_drain_a_live_queue_and_an_empty_poll_is_no_error(spark,
     (tmp_path / "m45.waiting").write_text("body 45")
     inbox.drain(pollers=3)
 
-    assert bag(inbox.read(), "message_id", "body") == {(f"m{n}", f"body {n}"): 1 for n in range(46)}
+    stored = bag(inbox.read(), "message_id", "body", "outbox_id")
+    assert stored == {(f"m{n}", f"body {n}", f"sent as m{n}"): 1 for n in range(46)}
     assert len(list(tmp_path.glob("*.deleted"))) == 46
 
 

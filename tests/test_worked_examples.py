@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pytest
 
+from daytally.feed import ENTITIES
 from daytally.queries import catalogue
 from tests.support import add_part, day, moment
 
@@ -58,6 +59,7 @@ TABLES = {
         (5, "shop", "items_29022024.csv", moment(27), b"order_reference,note\n"),
     ],
     "queue_messages": [*((f"m{n}", *sent) for n, sent in zip((1, 2, 3, 3), SENT)), ("m4", moment(3), FORGED_BODY)],
+    "arrival_notices": [(n, moment(n), f"{name}_28022024.csv") for n, name in enumerate(ENTITIES)],
     "sent_messages": [(n, *sent) for n, sent in enumerate(SENT)],
 }
 
@@ -71,7 +73,13 @@ ITEM_FIELDS = "item_name string, quantity string, total_price string"
 ORDER_ROW = f"row_id bigint, {DATE}, id string, {ORDER_FIELDS}"
 ITEM_ROW = f"row_id bigint, {DATE}, id string, {ORDER}, {ITEM_FIELDS}"
 ERROR_RECORD = f"{DATE}, type string, {CUSTOMER}, {ORDER}, message string"
+MESSAGE = f"{DATE}, type string, {CUSTOMER}, {ORDER}, {SPEND}, message string"
 
+MESSAGES_OF_A = [
+    (A, "customer_message", "c1", None, 1, 7.65, None),
+    (A, "error_message", "c9", "o2", None, None, UNLISTED),
+    (A, "error_message", None, "o3", None, None, ORPHAN),
+]
 ORDER_11, ORDER_12, ORDER_13, _ = (row[3:] for row in TABLES["daily_orders"])
 JAR, LID, DEAR_JAR, EARLY_LID, _ = (row[4:] for row in TABLES["daily_items"])
 
@@ -102,6 +110,19 @@ def compact_error(customer: str | None, message: str) -> tuple:
     return A, "error", customer, None, None, message, payload
 
 
+def routed(when, subject: str, record: str) -> list[tuple]:
+    kind = json.loads(record)["type"]
+    return [
+        ("sqs", when, kind, "results", compact_json({"Id": subject, "MessageBody": record})),
+        ("amqp", when, kind, "data_queue" if kind == "customer_message" else "data_queue_error", record),
+        ("mqtt", when, kind, f"{kind}s", record),
+    ]
+
+
+def summary_record(customer: str, spend: str) -> str:
+    return f'{{"type":"customer_message","customer_reference":"{customer}","orders":1,"total_price":{spend}}}'
+
+
 RECONCILIATION = {
     "summary_all_orders": (f"{DATE}, {CUSTOMER}, {SPEND}", [(A, "c1", 1, 7.65), (B, "c9", 1, 10), (B, "c1", 1, 0)]),
     "summary_matched": (f"{DATE}, {CUSTOMER}, {SPEND}", [(A, "c1", 1, 15.3), (B, "c9", 1, 10)]),
@@ -141,6 +162,24 @@ RECONCILIATION = {
             compact_error(None, ORPHAN),
         ],
     ),
+    "route_messages": (
+        f"transport string, {DATE}, type string, destination string, payload string",
+        [
+            *routed(A, "c1", summary_record("c1", "7.65")),
+            *routed(B, "c9", summary_record("c9", "10.00")),
+            *routed(B, "c1", summary_record("c1", "0.00")),
+            *routed(A, "o2", compact_json(error("c9", "o2", UNLISTED))),
+            *routed(A, "o3", compact_json(error(None, "o3", ORPHAN))),
+        ],
+    ),
+    "json_records_sink": (
+        MESSAGE,
+        [
+            *MESSAGES_OF_A,
+            (B, "customer_message", "c9", None, 1, 10, None),
+            (B, "customer_message", "c1", None, 1, 0, None),
+        ],
+    ),
     "ordered_output": (
         f"{DATE}, seq bigint, section string, row_id bigint, {CUSTOMER}, {ORDER}",
         [
@@ -490,6 +529,7 @@ UPLOADS = {
 }
 
 STREAMS = {
+    "stream_on_arrival": (MESSAGE, MESSAGES_OF_A),
     "stream_bucket_corrections": (f"{BATCH}, {CUSTOMER}, {ORDER}, message string", [("shop", A, "c9", "o2", UNLISTED)]),
     "stream_consume_messages": ("message_id string, sent_at timestamp, body string", set(TABLES["queue_messages"])),
     "stream_decode_messages": (
@@ -530,9 +570,46 @@ STREAMS = {
     ),
 }
 
-EXPECTED = RECONCILIATION | ROWS | QUALITY | SPENDING | UPLOADS | STREAMS
+STORED_TABLES = {
+    "typed_tables_load": (
+        f"entity string, row_id bigint, {DATE}, {counts('id', 'order_timestamp')}, quantity int, "
+        f"total_price {PRICE}, bad_columns string",
+        [
+            ("customers", 5, B, 9, None, None, None, ""),
+            ("orders", 11, A, None, int(NOON_OF_A), None, None, "id"),
+            ("orders", 14, B, None, None, None, None, "id,order_timestamp"),
+            ("items", 22, A, None, None, 1, -2.35, "id"),
+            ("items", 24, A, None, None, None, None, "id,quantity,total_price"),
+        ],
+    ),
+    "backfill_resume": (
+        f"{DATE}, {CUSTOMER}, {SPEND}, attempt int",
+        [(A, "c1", 1, 7.65, 1), (B, "c9", 1, 10, 2), (B, "c1", 1, 0, 2)],
+    ),
+    "customer_totals_upsert": (
+        f"{CUSTOMER}, {SPEND}, active_days bigint, first_date date, last_date date",
+        [("c1", 2, 7.65, 2, A, B), ("c9", 1, 10, 1, B, B)],
+    ),
+    "customer_master_upsert": (
+        f"{CUSTOMER}, id string, {NAMES}, first_date date, last_date date",
+        [
+            ("c1", "2", "Ada", "New", "Suspended", A, B),
+            ("c2", "3", "Bo", None, "Inactive", A, A),
+            ("c9", "9", "Cy", "Late", "Active", B, B),
+        ],
+    ),
+    "order_book_upsert": (
+        f"{ORDER}, {CUSTOMER}, order_status string, last_date date, line_count bigint, total_price {MONEY}",
+        [("o1", "c9", "Returned", B, 2, 7.65), ("o2", "c9", "Pending", A, 1, 500), ("o3", "c1", "Shipped", B, 1, 0)],
+    ),
+}
+
+EXPECTED = RECONCILIATION | ROWS | QUALITY | SPENDING | UPLOADS | STREAMS | STORED_TABLES
 # Of these long results, only a part was worked out.
-EXCERPTS = {"feed_profile": f"entity = 'customers' AND batch_date = '{A}'"}
+EXCERPTS = {
+    "feed_profile": f"entity = 'customers' AND batch_date = '{A}'",
+    "typed_tables_load": "row_id IN (5, 11, 14, 22, 24)",
+}
 
 
 def plain(value: object) -> object:
@@ -562,3 +639,17 @@ def test_a_query_gives_the_worked_out_columns_and_rows(results, name):
     (columns, rows), (expected_columns, expected_rows) = results[name].result(), EXPECTED[name]
     assert columns == expected_columns
     assert Counter(map(plain, rows)) == Counter(map(plain, expected_rows))
+
+
+def test_item_sets_need_ten_baskets_however_often_a_line_repeats(spark, tmp_path):
+    baskets = [["cup", "jar", "lid"]] * 10 + [["jar", "lid"]] + [["cup", "mug", "mug"]] * 9
+    lines = [(f"o{order}", name) for order, basket in enumerate(baskets) for name in basket]
+    add_part(tmp_path, "daily_items", [(n, A, "1", *line, "1", "1") for n, line in enumerate(lines)])
+    result = catalogue()["frequent_item_sets"](spark, str(tmp_path))
+    assert [kind for _, kind in result.dtypes] == ["string", "string", "string", "bigint", "double"]
+    assert sorted(result.collect()) == [
+        ("cup", "jar", "", 10, 0.5),
+        ("cup", "jar", "lid", 10, 0.5),
+        ("cup", "lid", "", 10, 0.5),
+        ("jar", "lid", "", 11, 0.55),
+    ]
