@@ -3,7 +3,7 @@
 Pieces are dealt into partitions of bounded size. Each is packed by best-fit decreasing, and its number of
 sequences is held against a lower bound. A partition that meets its bound is provably optimal and is done. The
 others exchange their unfilled sequences, and the partitions that result are packed and certified again. Only
-lengths take part in this; token ids are not moved until `assemble_sequences`.
+lengths take part in this; the pieces' other columns wait in a Parquet table until their places are known.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from daytally.llm.arrays import offsets_of, owners, ranges, run_offsets, to_binary
 from daytally.llm.bin_packing import best_fit_decreasing, lower_bound
 from daytally.llm.columns import dealt, texts_of
-from daytally.llm.tasks import Batches, per_group, text_slices
+from daytally.llm.tasks import Batches, per_group, stored, text_slices
 from daytally.llm.tokenizing import TOKENIZER_SLICE, shared_tokenizer
 from daytally.operators.reshape import stack
 from daytally.session import pin
@@ -74,7 +74,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 16_384,
     fits = F.col("length").between(1, capacity)
     length = F.when(fits, F.col("length").cast("bigint")).otherwise(F.raise_error("A piece does not fit a sequence."))
     key, row = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
-    keyed = pin(pieces.drop(*_PLACEMENT).select(key, length.alias("length"), row))
+    keyed = stored(pieces.drop(*_PLACEMENT).select(key, length.alias("length"), row), "pieces")
 
     alone = keyed.select("key", "length", F.col("key").alias("sequence_id"))
     settled = [alone.where(F.col("length") == capacity).withColumns(_constants(offset=0, partition=-1, gap=0))]

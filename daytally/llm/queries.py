@@ -85,15 +85,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents goes in sequences of 1,024 tokens, with a checksum of its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as byte-level token `ids` in pieces of at most 1,024, each with its checksum."""
     pieces = cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few training sequences as can be found, cutting only those that are too long."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"))
+    return pack_pieces(training_pieces(read_corpus_table(spark, folder, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def threshold_top_k(spark: SparkSession, folder: str) -> DataFrame:
