@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.language_id import train_language_identifier
+from daytally.llm.packing import pack_pieces
 from daytally.llm.pii import train_pii_tagger
-from daytally.llm.queries import TOXIC_FROM, packing_plan, read_corpus_table
+from daytally.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, read_corpus_table, training_pieces
 from daytally.llm.simhash import drop_near_duplicates
 from daytally.llm.tasks import stored
 from daytally.llm.toxicity import train_toxicity_classifier
@@ -61,8 +62,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each row's tokens in sequences of 1,024, repeats separately. A null text is the end id alone."""
-    return packing_plan(docs)
+    """Give every piece of token `ids` its place in a sequence of 1,024, ready for `assemble_sequences`.
+
+    A null or empty text is the end id alone, and repeated rows are placed separately.
+    """
+    packed = pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -75,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return where each piece of what is left was packed."""
+    """Apply all stages to the table `documents`, and return the packed pieces of what is left."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
