@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding by a file of ranks, with the results of the tiktoken library.
 
 Neither direction shuffles. The ranks are broadcast, and each Python worker keeps a cache of the pieces that it
-has already merged. Unless the session says how large Arrow batches may be, they are limited to 16 MB for it,
-since a task that both encodes and decodes holds several at once.
+has already merged.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from daytally.llm.arrays import from_binary, from_lists, item_sums, offsets_of, runs_within, to_binary, to_lists
 from daytally.llm.characters import code_points, starts_character
@@ -26,7 +25,6 @@ from daytally.llm.tokenizing import TOKENIZER_SLICE, PieceCache
 
 _ENCODED = "doc_id bigint, ids array<int>, offsets array<int>"
 _IDS_PER_STEP = 2**18
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -34,7 +32,7 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     There are no special tokens. A null or empty text has no ids.
     """
-    codec = _shared_codec(documents.sparkSession, ranks_path)
+    codec = _shared_codec(ranks_path)
 
     def encode_batches(batches: Batches) -> Batches:
         for part in text_slices(batches, TOKENIZER_SLICE):
@@ -49,7 +47,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     The offsets guard against the wrong vocabulary and against lost ids. The result is null if a token would
     not land at its offset, if an id is unknown, or if either list is null or holds a null.
     """
-    codec = _shared_codec(encoded.sparkSession, ranks_path)
+    codec = _shared_codec(ranks_path)
 
     def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -102,8 +100,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _shared_codec(spark: SparkSession, ranks_path: str) -> Callable[[], ByteBpe]:
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "16m")
+def _shared_codec(ranks_path: str) -> Callable[[], ByteBpe]:
     ranks = read_ranks(ranks_path)
     return once_per_worker(lambda: ByteBpe(ranks))

@@ -63,7 +63,8 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = 3, tile_size: int
     points = pin(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     tiles = _tiles(_cells(points, max_distance), tile_size).repartition("tile").sortWithinPartitions("tile", "visits")
     links = tiles.mapInArrow(partial(_links_in_tiles, max_distance=max_distance), "node bigint, root bigint")
-    classes = points.join(smallest_reachable(links), "node", "left")
+    # Two Python steps in one stage would double the executors' workers, and each keeps its memory afterwards.
+    classes = points.join(smallest_reachable(pin(links)), "node", "left")
     classes = pin(classes.select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return skew_join(prints, classes, ["fingerprint"], left_id="doc_id")
 

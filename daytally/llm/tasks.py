@@ -1,7 +1,12 @@
-"""Ways to run numpy code in Spark tasks with bounded memory."""
+"""Ways to run numpy code in Spark tasks with bounded memory.
+
+A task holds a few Arrow batches at once, outside the JVM's heap. So the first operator that a session runs limits
+them to 16 MB, unless `spark.sql.execution.arrow.maxBytesPerBatch` is already set.
+"""
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -22,6 +27,7 @@ Batches = Iterator[pa.RecordBatch]
 SMALL_SLICE = 2**18
 
 _SUM_BLOCKS = 2048
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SMALL_SLICE) -> Batches:
@@ -36,11 +42,14 @@ def once_per_worker[T](build: Callable[[], T]) -> Callable[[], T]:
 
     A Python worker builds the result once and keeps it from task to task, so it may hold a cache.
     """
-    shared = SparkSession.active().sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+    spark = SparkSession.active()
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "16m"))
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def built() -> T:
         state = shared.value
         if "result" not in state:
+            _release_memory()
             state["result"] = cloudpickle.loads(state["recipe"])()
         return state["result"]
 
@@ -117,3 +126,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _release_memory() -> None:
+    """Workers outlive jobs, and their allocators would keep what the last job's model and cache took up."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
