@@ -645,6 +645,8 @@ def test_item_sets_need_ten_baskets_however_often_a_line_repeats(spark, tmp_path
     baskets = [["cup", "jar", "lid"]] * 10 + [["jar", "lid"]] + [["cup", "mug", "mug"]] * 9
     lines = [(f"o{order}", name) for order, basket in enumerate(baskets) for name in basket]
     add_part(tmp_path, "daily_items", [(n, A, "1", *line, "1", "1") for n, line in enumerate(lines)])
+    for table in ("daily_customers", "daily_orders"):
+        add_part(tmp_path, table, [])
     result = catalogue()["frequent_item_sets"](spark, str(tmp_path))
     assert [kind for _, kind in result.dtypes] == ["string", "string", "string", "bigint", "double"]
     assert sorted(result.collect()) == [
