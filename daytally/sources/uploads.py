@@ -16,6 +16,7 @@ from daytally.functions import csv_text
 from daytally.functions.dates import batch_date_of, batch_file_name, entity_of
 from daytally.functions.text import or_empty, or_null
 from daytally.operators.keyed import last_per_key
+from daytally.sources.bucket_files import BucketFiles
 
 OBJECT_KEY = ("bucket_name", "object_key")
 BATCH_KEY = ("bucket_name", "batch_date")
@@ -30,7 +31,12 @@ def read_buckets(spark: SparkSession, buckets: Sequence[str], names: str = "*.cs
 
     A file's `bucket_name` is the last part of its address: 'shop-1' for `s3a://shop-1` or `/data/shop-1`.
     """
-    files = spark.read.format("binaryFile").load(list(buckets), pathGlobFilter=names)
+    files = BucketFiles(spark, buckets, names)
+    return as_uploads(files.with_content(files.listing()))
+
+
+def as_uploads(files: DataFrame) -> DataFrame:
+    """The rows of `BucketFiles.with_content` as uploads."""
     return files.select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         *address_of_file(),

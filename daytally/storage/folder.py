@@ -8,14 +8,15 @@ import uuid
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
 
 
 class Folder:
     """A local path or an address such as `s3a://bucket/prefix`. Names are relative to it. Nothing is deleted."""
 
     def __init__(self, spark: SparkSession, address: str) -> None:
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(address)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(root)
@@ -48,13 +49,22 @@ class Folder:
         if not self.exists(name):
             return []
         entries = (status.getPath().getName() for status in self._files.listStatus(self._path(name)))
-        return sorted(entry for entry in entries if not entry.startswith(_HIDDEN))
+        return sorted(entry for entry in entries if not entry.startswith(HIDDEN))
+
+    def matches(self) -> list[str]:
+        """The full addresses that this one stands for when it is taken as a pattern, such as `/data/shop-*`."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.globStatus(self._root))
+        if not paths:
+            return []
+        # They are fetched as one text, since every call into the JVM is a round trip.
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return [address.rstrip("/") for address in joined.split("\0")]
 
     def any_part(self, name: str) -> str | None:
         """The name of a file that is not empty, or of one such part if it is a folder; None if there is none."""
         for status in self._files.listStatus(self._path(name)):
             part = status.getPath().getName()
-            if status.getLen() and status.isFile() and not part.startswith(_HIDDEN):
+            if status.getLen() and status.isFile() and not part.startswith(HIDDEN):
                 return f"{name}/{part}" if self.is_folder(name) else name
         return None
 

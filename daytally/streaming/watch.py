@@ -25,6 +25,7 @@ from daytally.session import cached, pin, side_by_side
 from daytally.sinks.outbox import Outbox
 from daytally.sinks.transports import Transport
 from daytally.sources import uploads as objects
+from daytally.sources.bucket_files import BucketFiles
 from daytally.sources.uploads import BATCH_KEY
 from daytally.storage.folder import Folder
 from daytally.storage.table import Table
@@ -50,7 +51,8 @@ class FolderWatch(StreamJob):
     def look(self) -> None:
         """Handle whatever has changed since the last look."""
         self._finish_wave()
-        changed = pin(self.listing().select(*_VERSION).join(self._seen.read(), _VERSION, "left_anti"))
+        # Stored paths compress so well that Spark would take very many of them for a table to broadcast.
+        changed = pin(self.listing().select(*_VERSION).join(self._seen.read().hint("merge"), _VERSION, "left_anti"))
         if not changed.isEmpty():
             wave = self._seen.notes().get("found", 0) + 1
             self._seen.append(changed.withColumn("wave", F.lit(wave)), {"found": wave})
@@ -129,7 +131,7 @@ class WatchBuckets(FolderWatch):
         return current.drop("attempt")
 
     def listing(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self._buckets, pathGlobFilter="*.csv")
+        return BucketFiles(self.spark, self._buckets).listing()
 
     def handle(self, changed: DataFrame, wave: int) -> None:
         outbox = Outbox(self.spark, f"{self.root}/outboxes/{wave}")
@@ -147,9 +149,10 @@ class WatchBuckets(FolderWatch):
     def _run(self, changed: DataFrame, wave: int, outbox: Outbox) -> None:
         """The runs are stored last. Until then nothing is sent, and no reader sees the messages of this attempt."""
         touched = pin(objects.batch_files(changed.select(*objects.address_of_file())).select(*BATCH_KEY).distinct())
-        names = ",".join(file_name("*", day) for day in distinct_days(touched))
-        uploads = objects.batch_files(objects.read_buckets(self.spark, self._buckets, f"{{{names}}}"))
-        files = objects.current_batch_files(uploads.join(broadcast_if_small(touched), list(BATCH_KEY), "left_semi"))
+        source = BucketFiles(self.spark, self._buckets)
+        listed = objects.batch_files(source.listing().select("*", *objects.address_of_file()))
+        wanted = listed.join(broadcast_if_small(touched), list(BATCH_KEY), "left_semi")
+        files = objects.current_batch_files(objects.as_uploads(source.with_content(wanted)))
         labels = {"wave": F.lit(wave), "attempt": F.lit(self._messages.version())}
         with cached(files), reconcile(objects.as_feed(files.where("batch_ok")), self._profile) as result:
             messages = pin(result.messages.withColumns(labels))
