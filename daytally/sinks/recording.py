@@ -20,6 +20,9 @@ from daytally.storage.folder import Folder, open_in_task
 OUTAGE = "The broker went down for a drill."
 
 _ROWS_PER_FILE = 200_000
+# A connection holds one row group at a time, which ends at whichever of these limits comes first.
+_ROWS_PER_GROUP = 5_000
+_PAYLOAD_CHARACTERS_PER_GROUP = 2**20
 _CALLS = pa.schema(
     {
         "connection": pa.string(),
@@ -72,6 +75,10 @@ class RecordingClient:
         self._connection = uuid.uuid4().hex
         self._call_no = 0
         self._rows: list[tuple] = []
+        self._payload_characters = 0
+        self._writer: pq.ParquetWriter | None = None
+        self._file_name = ""
+        self._rows_in_file = 0
 
     def declare(self, destination: str, durable: bool) -> None:
         self._record("declare_durable" if durable else "declare", destination, [_NO_MESSAGE])
@@ -89,19 +96,29 @@ class RecordingClient:
 
     def close(self) -> None:
         self._record("close", None, [_NO_MESSAGE])
-        self._flush()
+        self._write_row_group()
+        self._finish_file()
 
     def _record(self, action: str, destination: str | None, messages: Sequence[tuple]) -> None:
-        if len(self._rows) >= _ROWS_PER_FILE:
-            self._flush()
+        if len(self._rows) >= _ROWS_PER_GROUP or self._payload_characters >= _PAYLOAD_CHARACTERS_PER_GROUP:
+            self._write_row_group()
+        if self._rows_in_file >= _ROWS_PER_FILE:
+            self._finish_file()
         self._call_no += 1
         call = (self._connection, self._call_no, time.time_ns() // 1_000, action, destination)
         self._rows.extend(call + message for message in messages)
+        self._payload_characters += sum(len(payload or "") for _, _, payload in messages)
 
-    def _flush(self) -> None:
+    def _write_row_group(self) -> None:
         """Write under a hidden name first, so that a lost executor leaves no half-written file to readers."""
-        name = f"{self._connection}-{self._call_no}.parquet"
-        calls = pa.table(list(zip(*self._rows, strict=True)), schema=_CALLS)
-        pq.write_table(calls, f"{self._folder}/_{name}", filesystem=self._files)
-        self._files.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
-        self._rows = []
+        if self._writer is None:
+            self._file_name = f"{self._connection}-{self._call_no}.parquet"
+            self._writer = pq.ParquetWriter(f"{self._folder}/_{self._file_name}", _CALLS, filesystem=self._files)
+        self._writer.write_table(pa.table(list(zip(*self._rows, strict=True)), schema=_CALLS))
+        self._rows_in_file += len(self._rows)
+        self._rows, self._payload_characters = [], 0
+
+    def _finish_file(self) -> None:
+        self._writer.close()
+        self._files.move(f"{self._folder}/_{self._file_name}", f"{self._folder}/{self._file_name}")
+        self._writer, self._rows_in_file = None, 0
