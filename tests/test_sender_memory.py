@@ -41,3 +41,11 @@ def test_a_long_sqs_run_is_recorded_in_little_memory(tmp_path):
     peak, _ = send(tmp_path, transports.sqs("results"), 40_000)
     assert peak < MAX_BYTES
     assert sorted(map(int, pq.read_table(tmp_path)["message_id"].drop_null().to_pylist())) == list(range(40_000))
+
+
+def test_the_counts_of_a_run_that_fills_several_files_are_those_of_its_sends(tmp_path):
+    peak, counts = send(tmp_path, transports.sqs("results"), 210_000)
+    assert peak < MAX_BYTES
+    assert len(list(tmp_path.iterdir())) == 2
+    recorded = Counter(pq.read_table(tmp_path)["batch_date"].drop_null().to_pylist())
+    assert counts == recorded == dict.fromkeys(DAYS, 105_000)
