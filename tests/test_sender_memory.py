@@ -49,3 +49,11 @@ def test_the_counts_of_a_run_that_fills_several_files_are_those_of_its_sends(tmp
     assert len(list(tmp_path.iterdir())) == 2
     recorded = Counter(pq.read_table(tmp_path)["batch_date"].drop_null().to_pylist())
     assert counts == recorded == dict.fromkeys(DAYS, 105_000)
+
+
+def test_a_long_mqtt_run_keeps_its_order_and_disconnects_last(tmp_path):
+    peak, _ = send(tmp_path, transports.mqtt("localhost", pause=0), 40_000)
+    assert peak < MAX_BYTES
+    calls = pq.read_table(tmp_path).sort_by("call_no")
+    assert calls["action"].to_pylist() == ["send"] * 40_000 + ["close"]
+    assert list(map(int, calls["message_id"].drop_null().to_pylist())) == list(range(40_000))
