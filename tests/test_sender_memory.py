@@ -57,3 +57,9 @@ def test_a_long_mqtt_run_keeps_its_order_and_disconnects_last(tmp_path):
     calls = pq.read_table(tmp_path).sort_by("call_no")
     assert calls["action"].to_pylist() == ["send"] * 40_000 + ["close"]
     assert list(map(int, calls["message_id"].drop_null().to_pylist())) == list(range(40_000))
+
+
+def test_large_mqtt_payloads_take_no_more_memory_than_small_ones(tmp_path):
+    peak, _ = send(tmp_path, transports.mqtt("localhost", pause=0), 4_000, width=10_000)
+    assert peak < MAX_BYTES
+    assert pq.read_table(tmp_path)["payload"].drop_null().to_pylist() == ["x" * 10_000] * 4_000
