@@ -18,7 +18,7 @@ from daytally.plans.ordering import numbered_messages
 from daytally.plans.profiles import ALL_ORDERS, Profile, reconcile
 from daytally.session import side_by_side
 from daytally.sinks.json_files import JsonArrays, JsonResults
-from daytally.sinks.outbox import DAYS_PER_STEP, Outbox
+from daytally.sinks.outbox import DAYS_PER_STEP, Outbox, ids_by_number
 from daytally.sinks.publish import SendCounts
 from daytally.sinks.transports import Transport
 
@@ -142,11 +142,12 @@ class DailyJob:
 
     def _store(self, intake: Intake, earlier: Stopped, run_id: str | None) -> Stopped:
         """The run is noted in the same commit as its messages, so the two cannot disagree after a stop."""
-        with reconcile(intake.feed, self.profile) as result:
+        with reconcile(intake.feed, self.profile, traced=self.ordered) as result:
             stopped = earlier | dict.fromkeys(intake.days) | dict(result.stopped.collect())
             messages = numbered_messages(intake.feed, self.profile, result) if self.ordered else result.messages
             run = {"id": run_id, "stopped": {day.isoformat(): order for day, order in stopped.items()}}
-            self.outbox.store(messages, intake.days, self.layout, notes={"run": run})
+            ids = ids_by_number() if self.ordered else None
+            self.outbox.store(messages, intake.days, self.layout, ids, {"run": run}, rebalance=not self.ordered)
         return stopped
 
     def _stored_by(self, run_id: str | None) -> Stopped:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], max_k
     return stored.join(F.broadcast(probe), list(keys), "left_semi")
 
 
+def screened_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = 2**20) -> DataFrame:
+    """All rows that have a key of `wanted` and few others, ahead of an exact join. The keys' types must agree.
+
+    This broadcasts a Bloom filter of at most `words` 64-bit words, however many keys there are. Five keys
+    to a word let about one other row in a hundred through, and more keys let more through.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(words))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, name: str) -> DataFrame:
     """The first `size` rows of each key, with their place from 1 in the column `name`.
 

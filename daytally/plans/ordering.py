@@ -21,7 +21,7 @@ from daytally.plans import summaries
 from daytally.plans.books import first_buyers
 from daytally.plans.messages import ALL_ORDERS_LAYOUT, ERROR, MESSAGE_COLUMNS, SUMMARY, tagged
 from daytally.plans.profiles import ITEM_DRIVEN, MATCHED, Profile, Reconciled
-from daytally.plans.validation import REFERENTIAL_RULES, Rule, traced_errors
+from daytally.plans.validation import REFERENTIAL_RULES, Rule, traced_errors, traced_in_books
 from daytally.session import pin
 
 
@@ -29,16 +29,17 @@ def numbered_messages(feed: Feed, profile: Profile, result: Reconciled) -> DataF
     """The messages of a reconciled feed with `seq`: summaries in the profile's order, then errors rule by rule.
 
     Summaries follow the customer's first order row, their reference if `MATCHED`, or their first item if
-    `ITEM_DRIVEN`. A rule's errors follow the rows that caused them.
+    `ITEM_DRIVEN`. A rule's errors follow the rows that caused them. The feed must be reconciled with `traced`.
     """
-    placed = result.messages.where(F.col("type") == SUMMARY).withColumn("rule", F.lit(SUMMARY))
+    placed = tagged(profile.summarise(result.books), SUMMARY).withColumn("rule", F.lit(SUMMARY))
     if profile.name == ITEM_DRIVEN.name:
         placed = placed.join(_first_credited_items(feed, _first_items(feed)), feed.customer_key)
-    elif profile.name != MATCHED.name:
+    elif profile.name != MATCHED.name and "row_id" not in placed.columns:
         placed = placed.join(_first_orders(feed), feed.customer_key)
-    errors = traced_errors(feed, profile.rules).join(broadcast_if_small(result.stopped), list(feed.batch), "left_anti")
-    sections = [SUMMARY, *(rule.name for rule in profile.rules)]
-    numbered = _number_by_section(stack([placed, tagged(errors, ERROR)]), feed.batch, "rule", sections)
+    errors = tagged(traced_in_books(feed, result.books, profile.rules), ERROR)
+    messages = stack([placed, errors]).select(*feed.batch, "rule", "row_id", *MESSAGE_COLUMNS)
+    passed = messages.join(broadcast_if_small(result.stopped), list(feed.batch), "left_anti")
+    numbered = _number_by_section(passed, feed.batch, "rule", [SUMMARY, *(rule.name for rule in profile.rules)])
     return numbered.select(*feed.batch, "seq", *MESSAGE_COLUMNS)
 
 

@@ -73,25 +73,28 @@ class Reconciled(NamedTuple):
     """The messages of all batches that went through, and one row for each batch that a price stopped.
 
     That row has the batch columns and the `order_reference` of one of the items with such a price.
+    Both were read off the `books`.
     """
 
     messages: DataFrame
     stopped: DataFrame
+    books: JoinedBooks
 
 
 @contextmanager
-def reconcile(feed: Feed, profile: Profile = ALL_ORDERS) -> Iterator[Reconciled]:
+def reconcile(feed: Feed, profile: Profile = ALL_ORDERS, *, traced: bool = False) -> Iterator[Reconciled]:
     """Reconcile all batches of a feed together, each by itself, scanning the items only once.
 
-    The profile's basis is cached until the block ends, so write the results inside it.
+    The profile's basis is cached until the block ends, so write the results inside it. With `traced`, the
+    books keep the `row_id` of every order row, which `numbered_messages` needs.
     """
-    books = JoinedBooks(feed, profile.parse)
+    books = JoinedBooks(feed, profile.parse, ["row_id"] if traced else [])
     basis = profile.basis(books)
     with cached(basis):
         messages = as_messages(profile.summarise(books), errors(books, profile.rules), feed.batch)
         if profile.stop_if:
             example = F.min("order_reference").alias("order_reference")
             stopped = pin(basis.where(profile.stop_if).groupBy(*feed.batch).agg(example))
-            yield Reconciled(messages.join(broadcast_if_small(stopped), list(feed.batch), "left_anti"), stopped)
+            yield Reconciled(messages.join(broadcast_if_small(stopped), list(feed.batch), "left_anti"), stopped, books)
         else:
-            yield Reconciled(messages, basis.select(*feed.batch, "order_reference").limit(0))
+            yield Reconciled(messages, basis.select(*feed.batch, "order_reference").limit(0), books)

@@ -23,13 +23,16 @@ def all_orders(books: Books) -> DataFrame:
     """Count and sum every order row of a listed customer, with or without items.
 
     The further column `invalid_prices` says how often an invalid price was met in the customer's sum.
+    If the books keep the orders' `row_id`, so does the summary: that of the customer's first order row.
     """
+    kept = {"row_id"}.intersection(books.orders.columns)
     buyers = books.priced_orders.groupBy(*books.buyer_key).agg(
         F.count("*").alias("order_count"),
         total("total_price").alias("total_price"),
         whole_total("invalid_prices").alias("invalid_prices"),
+        *(F.min(name).alias(name) for name in kept),
     )
-    return books.only_listed(buyers).select(*books.batch, *_COLUMNS, "invalid_prices")
+    return books.only_listed(buyers).select(*books.batch, *_COLUMNS, "invalid_prices", *kept)
 
 
 def matched(books: Books) -> DataFrame:

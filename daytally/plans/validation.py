@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from daytally.feed import Feed
 from daytally.functions.amounts import starts_negative
+from daytally.operators.keyed import screened_by
 from daytally.operators.reshape import repeat_rows, stack
+from daytally.operators.skew import skew_join
 from daytally.plans import lines
 from daytally.plans.books import Books
 
@@ -75,6 +77,24 @@ def traced_errors(feed: Feed, rules: Sequence[Rule]) -> DataFrame:
     return _offences(partial(_checked_rows, feed), rules, [*feed.batch, "row_id"]).drop("offenders")
 
 
+def traced_in_books(feed: Feed, books: Books, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of `traced_errors`, given the feed's books with the order field `row_id`.
+
+    The books already know which orders have offending items, so the items of other orders are not shuffled.
+    """
+
+    def checked(entity: str) -> DataFrame:
+        reduced = _checked_books(books, rules, entity)
+        if entity == "orders":
+            return reduced
+        offends = " OR ".join(f"{rule.offenders} > 0" for rule in rules if rule.entity == entity)
+        offending = reduced.where(offends).select(*feed.order_key, "customer_reference", "has_order")
+        suspects = screened_by(_with_negative_prices(feed.items), offending, feed.order_key)
+        return skew_join(suspects, offending, feed.order_key).withColumn("item_rows", F.lit(1))
+
+    return _offences(checked, rules, [*feed.batch, "row_id"]).drop("offenders")
+
+
 def _checked_books(books: Books, rules: Sequence[Rule], entity: str) -> DataFrame:
     """The cheapest frame of the books on which these rules can be evaluated for an entity."""
     if entity == "orders":
@@ -85,11 +105,14 @@ def _checked_books(books: Books, rules: Sequence[Rule], entity: str) -> DataFram
 def _checked_rows(feed: Feed, entity: str) -> DataFrame:
     if entity == "orders":
         return lines.orders_of_unlisted_customers(feed).withColumn("customer_rows", F.lit(None))
-    negative = starts_negative(F.col("total_price")).cast("int")
-    items = feed.items.withColumn("negative_prices", negative)
+    items = _with_negative_prices(feed.items)
     return lines.items_with_buyer(replace(feed, items=items)).withColumn("item_rows", F.lit(1))
 
 
+def _with_negative_prices(items: DataFrame) -> DataFrame:
+    return items.withColumn("negative_prices", starts_negative(F.col("total_price")).cast("int"))
+
+
 def _offences(checked: Callable[[str], DataFrame], rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """All rules of an entity share one pass over it. Only errors about orders name a customer."""
     passes = []

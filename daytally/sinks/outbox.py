@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -23,6 +24,15 @@ _STORED, _SENT = "stored", "sent"
 _MESSAGES_PER_FILE = 100_000
 
 
+def ids_by_number() -> Column:
+    """New ids for messages whose `seq` is unique within their day: a random id of the day, then `/<seq>`.
+
+    Unlike a random id for each message, these take next to no room in files and shuffles.
+    """
+    drawn = F.lit(str(uuid.uuid4())[:-8])
+    return F.concat(drawn, F.date_format("batch_date", "yyyyMMdd"), F.lit("/"), F.col("seq").cast("string"))
+
+
 class Outbox:
     """The messages of each day, with their JSON text, and a mark for the days that have been sent."""
 
@@ -37,16 +47,19 @@ class Outbox:
         layout: Layout,
         message_id: Column | None = None,
         notes: Notes | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the messages of these days, which makes the days due for sending again.
 
         By default a message gets a random id, followed by `/<seq>` if it is numbered. Equal errors rightly
         repeat, so only this id tells a consumer a second delivery from a second error.
+
+        Switch `rebalance` off if the messages already arrive clustered by day, in partitions of an even size.
         """
         if message_id is None:
             message_id = F.concat_ws("/", F.expr("uuid()"), *{"seq"}.intersection(messages.columns))
         # Ids are drawn after the last shuffle. Before it, a task that is run again could give one to another row.
-        spread = messages.hint("rebalance", "batch_date")
+        spread = messages.hint("rebalance", "batch_date") if rebalance else messages
         rows = spread.withColumns({"message_id": message_id, "record": layout.encode()})
         self._table.replace(rows, days, {day.isoformat(): _STORED for day in days} | dict(notes or {}))
 

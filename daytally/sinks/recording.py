@@ -62,7 +62,8 @@ class Recording:
 
     def messages(self) -> DataFrame:
         """One row per message that was sent. A retry or restart raises its `times_sent` above 1."""
-        sends = self.calls().where(F.col("action") == "send")
+        # Dealt by id alone, the messages need no second shuffle to be joined with those that were stored.
+        sends = self.calls().where(F.col("action") == "send").repartition("message_id")
         return sends.groupBy("message_id", "batch_date", "destination", "payload").agg(F.count("*").alias("times_sent"))
 
 
