@@ -10,7 +10,10 @@ from datetime import date
 from functools import partial
 from http import HTTPStatus
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daytally.feed import FeedSource, FileProblem, Intake
 from daytally.plans.messages import ERROR, SUMMARY, Layout
@@ -168,7 +171,7 @@ class DailyJob:
 
 def status_report(spark: SparkSession, statuses: Iterable[DayStatus]) -> DataFrame:
     """The statuses as a table for monitoring, one row per day."""
-    schema = (
+    schema = StructType.fromDDL(
         "batch_date date, outcome string, missing_files string, status_code int, sqs_send boolean, "
         "summaries_sent bigint, errors_sent bigint"
     )
@@ -184,4 +187,6 @@ def status_report(spark: SparkSession, statuses: Iterable[DayStatus]) -> DataFra
         )
         for status in statuses
     ]
-    return spark.createDataFrame(rows, schema)
+    # To read a plain list, executors would start a second set of Python workers beside the idle senders.
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

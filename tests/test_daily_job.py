@@ -9,13 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from daytally.jobs.daily import DailyJob, status_report
+from daytally.jobs.daily import DailyJob, DayStatus, status_report
 from daytally.plans.messages import ERROR, SUMMARY
 from daytally.plans.profiles import ALL_ORDERS, ITEM_DRIVEN, MATCHED, reconcile
 from daytally.sinks import transports
 from daytally.sinks.recording import Recording
 from daytally.sources.dated_files import DatedFiles
-from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, with_item, write_batch
+from tests.support import DAY, EDGE_BATCH, bag, day, feed_of, physical_plan, with_item, write_batch
 
 ERROR_FIELDS = ["type", "customer_reference", "order_reference", "message"]
 CREDITED_SPEND = {"c1": 7.5, "c2": 4, "c9": 7, "": 1.25, "undefined": 2}
@@ -114,6 +114,14 @@ def test_a_failed_day_sends_nothing_and_stops_no_other(spark, tmp_path, caplog):
     assert not (tmp_path / "out" / "summaries").exists()
 
 
+@pytest.mark.parametrize("days", [0, 3])
+def test_the_status_report_is_read_without_python_workers(spark, days):
+    report = status_report(spark, (DayStatus(day(n), sent_over="sqs", errors_sent=2**40) for n in range(days)))
+
+    assert physical_plan(report).startswith("LocalTableScan")
+    assert bag(report) == {(day(n), "ok", "", 200, True, 0, 2**40): 1 for n in range(days)}
+
+
 def test_a_rerun_replaces_only_the_days_that_it_could_read(spark, tmp_path):
     days = [day(offset) for offset in range(4)]
     for when in days:
