@@ -22,6 +22,8 @@ from daytally.sinks.transports import Transport
 
 SendCounts = Counter[tuple[date, str]]
 
+_ROWS_PER_SLICE = 100
+
 
 def publish(messages: DataFrame, transport: Transport) -> SendCounts:
     """Send all summaries and then all errors, and count them per (day, message type).
@@ -52,14 +54,20 @@ def _send_partition(transport: Transport, destination: str, rows: Iterator[pa.Re
             for name in dict.fromkeys([transport.summary_destination, transport.error_destination]):
                 client.declare(name, transport.durable)
         for batch in chain([first], rows):
-            messages = map(Message, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-            for call in batched(messages, transport.messages_per_call):
+            for call in batched(_messages(batch), transport.messages_per_call):
                 if transport.pause:
                     _wait_for_turn(transport.pause, transport.max_connections or 1)
                 client.send(destination, call)
             yield pa.record_batch(batch["batch_date"].value_counts().flatten(), ["batch_date", "sent"])
 
 
+def _messages(batch: pa.RecordBatch) -> Iterator[Message]:
+    """Unpack a few rows at a time, since a whole batch can take four times its size as Python text."""
+    for start in range(0, len(batch), _ROWS_PER_SLICE):
+        columns = batch.slice(start, _ROWS_PER_SLICE).columns
+        yield from map(Message, *(column.to_numpy(zero_copy_only=False) for column in columns))
+
+
 def _wait_for_turn(pause: float, senders: int) -> None:
     """Several senders take turns by the clock, which keeps their common rate without any talk between them."""
     time.sleep(pause)

@@ -63,3 +63,23 @@ def test_large_mqtt_payloads_take_no_more_memory_than_small_ones(tmp_path):
     peak, _ = send(tmp_path, transports.mqtt("localhost", pause=0), 4_000, width=10_000)
     assert peak < MAX_BYTES
     assert pq.read_table(tmp_path)["payload"].drop_null().to_pylist() == ["x" * 10_000] * 4_000
+
+
+def test_a_large_batch_of_wide_messages_is_not_unpacked_all_at_once(tmp_path):
+    # One such character makes Python take four bytes for every character of the text.
+    payloads = [f"{number}\N{SHOPPING TROLLEY}{'x' * 500}" for number in range(9_950)]
+    ids = list(map(str, range(9_950)))
+    batch = pa.record_batch({"message_id": ids, "batch_date": DAYS * 4_975, "payload": payloads})
+    transport = transports.mqtt("localhost", pause=0).through(lambda: RecordingClient(tmp_path.as_uri()))
+
+    tracemalloc.start()
+    try:
+        list(_send_partition(transport, "out", iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    assert peak < MAX_BYTES
+    sends = pq.read_table(tmp_path).drop_null().to_pydict()
+    assert (sends["message_id"], sends["payload"]) == (ids, payloads)
+    assert list(Counter(sends["call_no"]).values()) == [100] * 99 + [50]
