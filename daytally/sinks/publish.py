@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from datetime import date
 from functools import partial
-from itertools import batched, chain
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -46,19 +46,20 @@ def publish(messages: DataFrame, transport: Transport) -> SendCounts:
 
 
 def _send_partition(transport: Transport, destination: str, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = next(rows, None)
-    if first is None:
+    batch = next(rows, None)
+    if batch is None:
         return
     with closing(transport.connect()) as client:
         if transport.declared:
             for name in dict.fromkeys([transport.summary_destination, transport.error_destination]):
                 client.declare(name, transport.durable)
-        for batch in chain([first], rows):
+        while batch is not None:
             for call in batched(_messages(batch), transport.messages_per_call):
                 if transport.pause:
                     _wait_for_turn(transport.pause, transport.max_connections or 1)
                 client.send(destination, call)
             yield pa.record_batch(batch["batch_date"].value_counts().flatten(), ["batch_date", "sent"])
+            batch = next(rows, None)
 
 
 def _messages(batch: pa.RecordBatch) -> Iterator[Message]:

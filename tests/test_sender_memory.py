@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+import weakref
 from collections import Counter
 from pathlib import Path
 
@@ -83,3 +84,18 @@ def test_a_large_batch_of_wide_messages_is_not_unpacked_all_at_once(tmp_path):
     sends = pq.read_table(tmp_path).drop_null().to_pydict()
     assert (sends["message_id"], sends["payload"]) == (ids, payloads)
     assert list(Counter(sends["call_no"]).values()) == [100] * 99 + [50]
+
+
+def test_a_batch_is_released_once_the_next_one_is_being_sent(tmp_path):
+    handed_over = []
+
+    def batches():
+        for number in range(4):
+            batch = pa.record_batch({"message_id": [str(number)], "batch_date": DAYS[:1], "payload": ["x"]})
+            handed_over.append(weakref.ref(batch))
+            yield batch
+
+    transport = transports.mqtt("localhost", pause=0).through(lambda: RecordingClient(tmp_path.as_uri()))
+    held = [sum(batch() is not None for batch in handed_over) for _ in _send_partition(transport, "out", batches())]
+    assert held == [1, 1, 1, 1]
+    assert pq.read_table(tmp_path)["message_id"].to_pylist() == ["0", "1", "2", "3", None]
